@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.times import date_of, plus_hours
@@ -16,14 +16,27 @@ def days_between(spark: SparkSession, start: date, end: date, name: str) -> Data
     return offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
 
 
-def days_spanned(rows: DataFrame, moment: Column | str, name: str) -> DataFrame:
-    """One row per date from the earliest to the latest ``moment`` of the rows; none if they have no time."""
-    bounds = rows.agg(date_of(F.min(moment)).alias("first"), date_of(F.max(moment)).alias("last"))
-    return bounds.select(F.explode(F.sequence("first", "last")).alias(name))
+def hours_of_dates(spark: SparkSession, start: date, end: date, name: str) -> DataFrame:
+    """One row per hour of the dates from ``start`` through ``end``."""
+    return _with_hours(days_between(spark, start, end, "day"), name).select(name)
 
 
-def hours_of_days(days: DataFrame, name: str) -> DataFrame:
-    """The 24 hours of each date in a one-column DataFrame."""
-    (day,) = days.columns
+def days_spanned(rows: DataFrame, time: str, name: str) -> DataFrame:
+    """One row per date from the earliest to the latest ``time`` of the rows; none if they have no time."""
+    return _days_with_bounds(rows, time).select(F.col("day").alias(name))
+
+
+def hours_spanned(rows: DataFrame, hour: str) -> DataFrame:
+    """One row per hour from the earliest to the latest ``hour`` of the rows."""
+    hours = _with_hours(_days_with_bounds(rows, hour), hour)
+    return hours.where(F.col(hour).between(F.col("first"), F.col("last"))).select(hour)
+
+
+def _days_with_bounds(rows: DataFrame, time: str) -> DataFrame:
+    bounds = rows.agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    return bounds.withColumn("day", F.explode(F.sequence(date_of("first"), date_of("last"))))
+
+
+def _with_hours(days: DataFrame, name: str) -> DataFrame:
     clock = days.withColumn("clock_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    return clock.select(plus_hours(day, F.col("clock_hour")).alias(name))
+    return clock.withColumn(name, plus_hours("day", F.col("clock_hour")))

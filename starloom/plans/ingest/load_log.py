@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions.times import instant
-from starloom.operators.calendar import days_between, hours_of_days
+from starloom.operators.calendar import hours_of_dates
 from starloom.session import local_rows
 from starloom.sources.landing import file_name_column, lines_per_hour
 from starloom.sources.warehouse import Warehouse
@@ -67,7 +67,7 @@ def clear_dates(warehouse: Warehouse, start: date, end: date) -> int:
 
 def pending_hours(log: DataFrame, lines: DataFrame, start: date, end: date) -> DataFrame:
     """The hours of a date range that still need loading, with the non-blank lines that have landed for each."""
-    hours = hours_of_days(days_between(log.sparkSession, start, end, "day"), "partition_hour")
+    hours = hours_of_dates(log.sparkSession, start, end, "partition_hour")
     pending = hours.join(log, "partition_hour", "left").where(~succeeded())
     landed = lines_per_hour(lines).withColumnRenamed("row_count", "landed_lines")
     return pending.join(landed, "partition_hour", "left").select(

@@ -1,0 +1,45 @@
+"""Predicting, when a pull request is opened, whether it will be merged."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.functions.conditions import known
+from starloom.functions.events import CLOSED, OPENED, is_action, is_bot, is_merged, payload
+from starloom.operators.duplicates import first_per_key
+from starloom.plans.analytics.pull_requests import PULL_REQUEST_KEY
+from starloom.plans.learning.classifier import Scored, feature_array, fit_and_score, held_out
+
+# How an author may stand to the repository.
+ASSOCIATIONS = ("OWNER", "MEMBER", "COLLABORATOR", "CONTRIBUTOR", "NONE")
+
+_OPENING_MEMBERS = """pull_request struct<
+    title: string, body: string, draft: boolean, author_association: string,
+    additions: string, deletions: string, changed_files: string, labels: array<string>
+>"""
+
+
+def openings(staged: DataFrame) -> DataFrame:
+    """One example per pull request. Features come from its first opening alone; closings give only the label."""
+    pull_requests, pr = staged.where(known(*PULL_REQUEST_KEY)), F.col("pr")
+    features = [
+        pr["draft"],
+        *(pr["author_association"] == name for name in ASSOCIATIONS),
+        *(F.log1p(pr[size].try_cast("long")) for size in ("additions", "deletions", "changed_files")),
+        *(F.log1p(F.length(pr[text])) for text in ("title", "body")),
+        F.log1p(F.array_size(pr["labels"])),
+        pr.isNull(),
+        is_bot("actor_login"),
+    ]
+    opened = pull_requests.where(is_action(OPENED) & known("created_at"))
+    opened = opened.withColumn("pr", payload(_OPENING_MEMBERS)["pull_request"])
+    opened = opened.select(*PULL_REQUEST_KEY, "created_at", feature_array(features))
+    first = first_per_key(opened, PULL_REQUEST_KEY, [F.col("created_at"), F.col("features")])
+    labels = pull_requests.where(is_action(CLOSED)).groupBy(PULL_REQUEST_KEY).agg(F.bool_or(is_merged()).alias("merged"))
+    return first.join(labels, PULL_REQUEST_KEY, "left").select(*PULL_REQUEST_KEY, "merged", held_out("repo_id"), "features")
+
+
+def score_pull_requests(staged: DataFrame) -> Scored:
+    """Each pull request's ``merge_score``, measured on repositories that the model has not seen."""
+    return fit_and_score(openings(staged), "merged", "merge_score")

@@ -73,3 +73,14 @@ PR_MERGE_LATENCY = struct(repo_key=LONG, pr_number=LONG, opened_at=TIME, closed_
 TOP_EVENT_TYPES = struct(event_type=TEXT, event_count=LONG, type_rank=INT)
 STARS_PER_DAY = struct(event_date=DATE, star_count=LONG)
 DAILY_SKETCHES = struct(event_date=DATE, fact_rows=LONG, repo_sketch=BINARY, actor_sketch=BINARY)
+
+REPEATED_IDS = struct(partition_hour=TIME, event_id=TEXT, copies=LONG)
+LIVE_QUARANTINE_LOG = struct(partition_hour=TIME, reason=TEXT, detail_count=LONG, extra_rows=LONG)
+LIVE_ACTORS = struct(actor_id=LONG, actor_key=LONG, actor_login=TEXT, is_bot=BOOLEAN, last_seen_at=TIME)
+REPO_SIGHTINGS = struct(repo_id=LONG, created_at=TIME, repo_name=TEXT)
+LIVE_REPO_VERSIONS = struct(
+    repo_id=LONG, version_number=LONG, repo_name=TEXT, valid_from=TIME, valid_to=TIME, is_current=BOOLEAN
+)
+HOURLY_TYPE_COUNTS = struct(partition_hour=TIME, event_type=TEXT, event_count=LONG, commit_count=LONG)
+LIVE_PR_LATENCY = struct(repo_id=LONG, pr_number=LONG, opened_at=TIME, closed_at=TIME, latency_hours=LONG)
+HOURLY_STAR_TALLIES = struct(partition_hour=TIME, stars=LONG, has_repeats=BOOLEAN)

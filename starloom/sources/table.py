@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
-from typing import NoReturn
+from typing import NamedTuple, NoReturn
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,13 @@ class BuildRefusedError(RuntimeError):
         self.table_name = table_name
 
 
+class BatchId(NamedTuple):
+    """Identifies a micro-batch of a stream."""
+
+    stream_id: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Build:
     """Rows written beside a table. ``rows`` reads them back, with any columns beyond the table's own."""
@@ -96,10 +103,9 @@ class Table:
         names = self._folder.sizes("data/build=*").keys() - self._live.partitions_by_build.keys()
         return [f"{self._data_path}/{name}" for name in sorted(names)]
 
-    def has_batch(self, batch: tuple[str, int]) -> bool:
-        """Whether a micro-batch, given as stream id and batch number, is in the table already."""
-        stream_id, number = batch
-        return number <= self._live.batches_by_stream.get(stream_id, -1)
+    def has_batch(self, batch: BatchId) -> bool:
+        """Whether a micro-batch is in the table already."""
+        return batch.number <= self._live.batches_by_stream.get(batch.stream_id, -1)
 
     def read(self) -> DataFrame:
         """The live rows; none if the table does not exist yet."""
@@ -124,7 +130,7 @@ class Table:
         stored = self.spark.read.load(folder.path, self.file_format, rows.schema).select(rows.columns)
         return Build(folder, self.version, written.get["rows"], stored)
 
-    def publish(self, build: Build, replacing: Iterable | None = None, batch: tuple[str, int] | None = None) -> Build:
+    def publish(self, build: Build, replacing: Iterable | None = None, batch: BatchId | None = None) -> Build:
         """Make a build live in one step.
 
         It takes the place of the whole table or, if ``replacing`` is given, of those partition values only.
@@ -145,11 +151,11 @@ class Table:
         build.folder.remove()
         raise BuildRefusedError(self.name, reason)
 
-    def replace(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> Build:
+    def replace(self, rows: DataFrame, batch: BatchId | None = None) -> Build:
         """Replace the whole table."""
         return self.publish(self.build(rows), batch=batch)
 
-    def append(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> Build:
+    def append(self, rows: DataFrame, batch: BatchId | None = None) -> Build:
         """Add rows without rewriting any."""
         return self.publish(self.build(rows), replacing=(), batch=batch)
 

@@ -10,14 +10,16 @@ from pyspark.sql.types import StructType
 from starloom import schemas
 from starloom.sources.storage import Folder
 from starloom.sources.table import Table
+from starloom.sources.upserts import UpsertTable
 
 
 class Layout(NamedTuple):
-    """How a table is stored."""
+    """How a table is stored. One with ``keys`` takes upserts."""
 
     schema: StructType
     partition_by: str | None = None
     file_format: str = "parquet"
+    keys: tuple[str, ...] = ()
 
 
 LAYOUTS = {
@@ -40,6 +42,16 @@ LAYOUTS = {
     "top_event_types": Layout(schemas.TOP_EVENT_TYPES),
     "stars_per_day": Layout(schemas.STARS_PER_DAY),
     "daily_sketches": Layout(schemas.DAILY_SKETCHES),
+    # Kept by streams.
+    "unique_events": Layout(schemas.STAGED_EVENTS, "file_date"),
+    "repeated_ids": Layout(schemas.REPEATED_IDS, keys=("partition_hour", "event_id")),
+    "live_quarantine_log": Layout(schemas.LIVE_QUARANTINE_LOG, keys=("partition_hour",)),
+    "live_actors": Layout(schemas.LIVE_ACTORS, keys=("actor_id",)),
+    "repo_sightings": Layout(schemas.REPO_SIGHTINGS),
+    "live_repo_versions": Layout(schemas.LIVE_REPO_VERSIONS, keys=("repo_id", "version_number")),
+    "hourly_type_counts": Layout(schemas.HOURLY_TYPE_COUNTS, keys=("partition_hour", "event_type")),
+    "live_pr_latency": Layout(schemas.LIVE_PR_LATENCY, keys=("repo_id", "pr_number")),
+    "hourly_star_tallies": Layout(schemas.HOURLY_STAR_TALLIES),
 }
 
 
@@ -52,7 +64,10 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """Open a table at its live version."""
-        return Table(self.spark, f"{self.root}/{name}", *LAYOUTS[name])
+        layout, path = LAYOUTS[name], f"{self.root}/{name}"
+        if layout.keys:
+            return UpsertTable(self.spark, path, layout.schema, layout.keys)
+        return Table(self.spark, path, layout.schema, layout.partition_by, layout.file_format)
 
     def read(self, name: str) -> DataFrame:
         """A table's live rows."""
