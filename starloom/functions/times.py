@@ -17,6 +17,7 @@ from starloom.schemas import TIME
 END_OF_TIME = datetime(9999, 12, 31)
 
 _EPOCH = datetime(1970, 1, 1)
+_USUAL_FORM = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ$"
 _ISO_8601 = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?$"
 _OFFSET = r":\d\d(\.\d+)?[+-]"
 _MINUTES_BEFORE_ZONE = r"([T ]\d\d:\d\d)(?=[Z+-])"
@@ -63,7 +64,7 @@ def date_key(moment: Column | str) -> Column:
 
 def plus_hours(moment: Column | str, hours: Column) -> Column:
     """A time, or a date's midnight, moved by whole hours."""
-    return _column(moment).cast(TIME) + F.make_dt_interval(hours=hours.cast("int"))
+    return _column(moment).cast(TIME) + F.expr("INTERVAL 1 HOUR") * hours
 
 
 def hour_of(moment: Column | str) -> Column:
@@ -81,6 +82,11 @@ def hour_number(moment: Column | str) -> Column:
     return F.unix_date(date_of(moment)).cast("long") * 24 + F.hour(moment)
 
 
+def minute_number(moment: Column | str) -> Column:
+    """Whole minutes since 1970, rounded down."""
+    return hour_number(moment) * 60 + F.minute(moment)
+
+
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Clock-hour boundaries crossed from ``start`` to ``end``: 00:59 to 01:01 is 1, and 01:01 to 01:59 is 0."""
     return hour_number(end) - hour_number(start)
@@ -94,4 +100,5 @@ def parse_utc(text: Column | str) -> Column:
     text = F.trim(text)
     complete = F.regexp_replace(text, _MINUTES_BEFORE_ZONE, "$1:00")
     shifted = F.timestamp_add("MICROSECOND", F.unix_micros(complete.try_cast("timestamp_ltz")), instant(_EPOCH))
-    return F.when(text.rlike(_ISO_8601), F.when(text.rlike(_OFFSET), shifted).otherwise(complete.try_cast(TIME)))
+    unusual = F.when(text.rlike(_OFFSET), shifted).otherwise(complete.try_cast(TIME))
+    return F.when(text.rlike(_USUAL_FORM), text.try_cast(TIME)).when(text.rlike(_ISO_8601), unusual)

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.conditions import known
-from starloom.operators.duplicates import copies_per_key
-from starloom.operators.joins import forget_partitioning, key_set, lookup
+from starloom.operators.duplicates import repeated_keys
+from starloom.operators.joins import forget_partitioning, lookup
 from starloom.operators.ordered import SplitWindow, number_rows
 from starloom.sources.scratch import materialize
 
@@ -45,9 +45,8 @@ def timelines(versions: DataFrame, key: str) -> Timelines:
     without an end it never ends. Versions of one key must not overlap: see :func:`resolve_overlaps`.
     """
     covering = versions.where(known(key, "valid_from") & _before_end(F.col("valid_from"), F.col("valid_to")))
-    crowded = copies_per_key(covering, key).where(F.col("copies") > MAX_SCANNED_VERSIONS)
-    long_keys, count = key_set(crowded.select(key))
-    if count == 0:
+    long_keys, longest = repeated_keys(covering, key, more_than=MAX_SCANNED_VERSIONS)
+    if not longest:
         return Timelines(key, covering)
     short, long = (lookup(covering, long_keys, key, how) for how in ("left_anti", "left_semi"))
     return Timelines(key, short, long, long_keys)

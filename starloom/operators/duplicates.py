@@ -16,6 +16,11 @@ def copies_per_key(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("copies"))
 
 
+def repeated_keys(rows: DataFrame, key: str, more_than: int = 1) -> tuple[DataFrame, int]:
+    """The stored set of keys with more than so many ``copies``, and the most copies that any has; 0 if none."""
+    return key_set(copies_per_key(rows, key).where(F.col("copies") > more_than), F.max("copies"))
+
+
 def uniqueness(rows: DataFrame, *keys: str) -> DataFrame:
     """One row: ``row_count``, the ``duplicate_keys`` that occur repeatedly and the ``extra_rows`` they bring."""
     return copies_per_key(rows, *keys).agg(
@@ -54,7 +59,7 @@ def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     Repeats are found from the key column alone. While they are few, the wide rows are filtered where they lie.
     The second part has an extra column, ``copies``.
     """
-    repeated, _ = key_set(copies_per_key(rows, key).where(F.col("copies") > 1))
+    repeated, _ = repeated_keys(rows, key)
     return (
         lookup(rows, repeated, key, "left_anti").select(rows.columns),
         lookup(rows, repeated, key, "inner").select(*rows.columns, "copies"),

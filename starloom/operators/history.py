@@ -1,52 +1,85 @@
-"""Type-2 history: from sightings of a key's value over time to the versions that the key went through."""
+"""Type-2 history: from sightings of a key's value over time to the versions that the key went through.
+
+Sightings are ordered by time, then value, with nulls last. Validity is half-open and may be empty, and the last
+version's ``valid_to`` is null. Most keys only ever show one value. An aggregate settles those, so that only the
+sightings of the others are shuffled and sorted.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.conditions import known, or_zero, total
 from starloom.functions.times import END_OF_TIME, instant
+from starloom.operators.joins import broadcast_if_small, lookup, row_bytes
 from starloom.operators.ordered import SplitWindow
+from starloom.sources.scratch import materialize_measured
 
 
-def change_points(sightings: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """Each key's first sighting and every sighting whose value differs from the one just before.
-
-    Sightings are ordered by time, then value, with nulls last; null counts as a value. The struct ``before``
-    holds the earlier value, and is null for a first sighting.
-    """
-    changed = F.col("before").isNull() | ~F.col("before")[value].eqNullSafe(F.col(value))
-    distinct = sightings.select(key, time, value).distinct()
-    return SplitWindow.by_time(key, time, value).previous(distinct, F.struct(value), "before", keep=changed)
-
+class _Changes(NamedTuple):
+    """The one version of each ``steady`` key, the change ``points`` of all others, and the ``window`` over those."""
 
-def close_versions(starts: DataFrame, key: str, value: str) -> DataFrame:
-    """Add ``valid_to`` to versions that have a ``valid_from``: the next one's start, or null for the last."""
-    backwards = SplitWindow.by_time(key, "valid_from", value).reversed()
-    return backwards.previous(starts, F.col("valid_from"), "valid_to")
+    steady: DataFrame
+    points: DataFrame
+    window: SplitWindow
 
 
 def versions(sightings: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """One version per run of equal values, so A, B, A gives three. Validity is half-open and may be empty."""
-    starts = change_points(sightings, key, time, value).select(key, value, F.col(time).alias("valid_from"))
-    return close_versions(starts, key, value)
+    """One version per run of equal values, so A, B, A gives three. Null counts as a value.
+
+    Beside ``valid_from`` and ``valid_to``, each version has its ``previous_value`` and a ``version_number`` from 0.
+    Spark leaves out the work for those that the caller does not select.
+    """
+    steady, points, window = _find_changes(sightings, key, time, value)
+    starts = points.withColumn("previous_value", F.col("before")[value]).drop("before")
+    numbered = window.preceding(starts, version_number=("sum", F.lit(1)))
+    return _close(numbered, window).unionByName(steady.withColumn("version_number", F.lit(0)), allowMissingColumns=True)
 
 
 def versions_across_nulls(sightings: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """Like :func:`versions`, but a null is no evidence of change.
+    """Versions with ``valid_from`` and ``valid_to``, where a null value is no evidence of change.
 
     A run ends only between two neighbouring values that are both known and differ. Each value of a run, null
     too, is one version from its first sighting. So A, null, A gives two versions, and the null one is the last.
     """
+    steady, points, window = _find_changes(sightings, key, time, value)
     differs = F.when(F.col("before")[value] != F.col(value), 1).otherwise(0)
-    points = change_points(sightings, key, time, value).select(key, time, value, differs.alias("opens_run"))
-    counted = SplitWindow.by_time(key, time, value).preceding(points, earlier_runs=("sum", F.col("opens_run")))
+    points = points.withColumn("opens_run", differs).drop("before")
+    counted = window.preceding(points, earlier_runs=("sum", F.col("opens_run")))
     run = (F.col("earlier_runs") + F.col("opens_run")).alias("run")
-    starts = counted.groupBy(key, run, value).agg(F.min(time).alias("valid_from")).drop("run")
-    return close_versions(starts, key, value)
+    starts = counted.groupBy(key, run, value).agg(F.min("valid_from").alias("valid_from")).drop("run")
+    return _close(starts, window).unionByName(steady, allowMissingColumns=True)
 
 
 def mark_current(history: DataFrame) -> DataFrame:
     """Give open versions the dimension's form: ``is_current`` set, and the end of time as ``valid_to``."""
     end = F.col("valid_to")
     return history.withColumns({"is_current": end.isNull(), "valid_to": F.coalesce(end, instant(END_OF_TIME))})
+
+
+def _find_changes(sightings: DataFrame, key: str, time: str, value: str) -> _Changes:
+    """A change point is a key's first sighting, or one whose value differs from that in the struct ``before``."""
+    sightings = sightings.where(known(key)).select(key, value, F.col(time).alias("valid_from"))
+    earliest = F.min("valid_from").alias("valid_from")
+    per_value = sightings.groupBy(key, value).agg(earliest, F.count("*").alias("sightings"))
+    to_sort = F.when(F.count("*") > 1, F.sum("sightings")).alias("to_sort")
+    changes = known("to_sort")
+    keys, measured = materialize_measured(
+        per_value.groupBy(key).agg(F.min(value).alias(value), earliest, to_sort),
+        size=total(F.when(changes, row_bytes(sightings.select(key)))),
+        largest=or_zero(F.max("to_sort")),
+    )
+
+    changing = broadcast_if_small(keys.where(changes).select(key), measured["size"])
+    window = SplitWindow.by_time(key, "valid_from", value).sized_for(measured["largest"])
+    differs = F.col("before").isNull() | ~F.col("before")[value].eqNullSafe(F.col(value))
+    distinct = lookup(sightings, changing, key, "left_semi").distinct()
+    points = window.previous(distinct, F.struct(value), "before", keep=differs)
+    return _Changes(keys.where(~changes).drop("to_sort"), points, window)
+
+
+def _close(starts: DataFrame, window: SplitWindow) -> DataFrame:
+    return window.reversed().previous(starts, F.col("valid_from"), "valid_to")

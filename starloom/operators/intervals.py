@@ -7,11 +7,13 @@ every column are copies of one version: they overlap other versions, never each
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.conditions import known, total
-from starloom.operators.duplicates import copies_per_key
+from starloom.operators.duplicates import copies_per_key, repeated_keys
 from starloom.operators.joins import lookup
 from starloom.operators.ordered import SplitWindow
 from starloom.sources.scratch import materialize
@@ -24,11 +26,11 @@ _PAGE = 32
 
 
 def overlaps_and_gaps(versions: DataFrame, key: str) -> DataFrame:
-    """Per key with a dated version: ``overlap_pairs`` of rows, and uncovered ``gaps`` between covered times."""
-    distinct = _distinct_versions(versions)
+    """Per key: ``overlap_pairs`` of rows, and uncovered ``gaps`` between covered times. Absent keys have neither."""
+    distinct, in_order = _contested_versions(versions, key)
     is_reversed = F.col("valid_from") > F.col("valid_to")
     kind, copies = F.col("kind"), F.col("copies")
-    swept = SplitWindow.by_time(key, "at", "kind").preceding(
+    swept = in_order.preceding(
         distinct.where(~is_reversed).select(key, "copies", _boundaries()),
         open_rows=("sum", F.when(kind == _START, copies).when(kind == _END, -copies)),
         last_end=("max", F.when(kind == _END, F.col("at"))),
@@ -40,7 +42,7 @@ def overlaps_and_gaps(versions: DataFrame, key: str) -> DataFrame:
     )
     # A reversed version overlaps only versions that enclose it, which one running count cannot tell.
     if not versions.where(is_reversed).isEmpty():
-        enclosed = _pairs(distinct, key, is_reversed).select(key, "pairs")
+        enclosed = _pairs(distinct, in_order, is_reversed).select(key, "pairs")
         found = found.unionByName(enclosed, allowMissingColumns=True)
     return found.groupBy(key).agg(total("pairs").alias("overlap_pairs"), F.count_if("after_gap").alias("gaps"))
 
@@ -50,12 +52,16 @@ def overlapping_pairs(versions: DataFrame, key: str) -> DataFrame:
 
     The work grows with the versions and the pairs found, not with the square of a key's versions.
     """
-    pairs = _pairs(_distinct_versions(versions), key, F.lit(True))
+    pairs = _pairs(*_contested_versions(versions, key), F.lit(True))
     return pairs.withColumn("pairs", F.explode(F.sequence(F.lit(1), "pairs"))).drop("pairs")
 
 
-def _distinct_versions(versions: DataFrame) -> DataFrame:
-    return copies_per_key(versions.where(known("valid_from", "valid_to")), *versions.columns)
+def _contested_versions(versions: DataFrame, key: str) -> tuple[DataFrame, SplitWindow]:
+    """The distinct dated versions of keys that have several, with their ``copies``, and the order of the sweep."""
+    dated = versions.where(known("valid_from", "valid_to"))
+    several, most_versions = repeated_keys(dated, key)
+    distinct = copies_per_key(lookup(dated, several, key, "left_semi"), *versions.columns)
+    return distinct, SplitWindow.by_time(key, "at", "kind").sized_for(2 * most_versions)
 
 
 def _boundaries() -> Column:
@@ -69,16 +75,16 @@ def _boundaries() -> Column:
     return F.inline(F.when(F.col("valid_from") < F.col("valid_to"), both).otherwise(lone))
 
 
-def _pairs(distinct: DataFrame, key: str, is_partner: Column) -> DataFrame:
+def _pairs(distinct: DataFrame, in_order: SplitWindow, is_partner: Column) -> DataFrame:
     """Pair each version with the eligible partners that begin while it is open.
 
     Partners are numbered in time order, so those of one version are a range of numbers.
     """
-    kind, place = F.col("kind"), F.col("place")
+    key, kind, place = in_order.keys[0], F.col("kind"), F.col("place")
     marks = distinct.select(key, F.struct(*distinct.columns).alias("one"), is_partner.alias("eligible"), _boundaries())
     begins = F.col("eligible") & (kind != _END)
-    marks = SplitWindow.by_time(key, "at", "kind", "one").preceding(marks, place=("sum", begins.cast("long")))
-    marks = materialize(marks)
+    without_ties = replace(in_order, order=[*in_order.order, "one"])
+    marks = materialize(without_ties.preceding(marks, place=("sum", begins.cast("long"))))
 
     partners = marks.where(begins).select(key, F.col("one").alias("other"), place, F.floor(place / _PAGE).alias("page"))
     ranges = marks.groupBy(key, "one").agg(

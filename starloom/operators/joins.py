@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.scratch import materialize_counted
+from starloom.functions.conditions import or_zero, total
+from starloom.sources.scratch import materialize_measured
 
-# The most rows of a few short key columns that are sent to every executor.
-MAX_BROADCAST_KEYS = 2_000_000
+# A set of keys is sent to every executor only if it was measured to be no larger than this.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,10 +33,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return forget_partitioning(rows.join(forget_partitioning(table, keys), keys, how), keys)
 
 
-def key_set(keys: DataFrame) -> tuple[DataFrame, int]:
-    """Store and count a narrow set of keys, marked for broadcast if the count allows it.
+def row_bytes(rows: DataFrame) -> Column:
+    """The memory that one row of these flat columns takes in a hash table."""
+    texts = (or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    return sum(texts, F.lit(16 + 8 * len(rows.columns)).cast("long"))
 
-    Filtering a wide table by such a set then needs no shuffle. A larger set is joined by shuffle.
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark rows for broadcast if their size allows it. Larger ones are joined by shuffle."""
+    return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
+
+
+def key_set(keys: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int]:
+    """Store a narrow set of keys, so that a wide table can be filtered by it without a shuffle while it is small.
+
+    Also returns the number of keys or, in its place, another ``measure`` of them.
     """
-    stored, count = materialize_counted(keys)
-    return (F.broadcast(stored) if count <= MAX_BROADCAST_KEYS else stored), count
+    measure = F.count("*") if measure is None else or_zero(measure)
+    stored, measured = materialize_measured(keys, size=total(row_bytes(keys)), asked=measure)
+    return broadcast_if_small(stored, measured["size"]), measured["asked"]

@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.conditions import or_zero
-from starloom.functions.times import hour_number
-from starloom.sources.scratch import materialize
+from starloom.functions.times import minute_number
+from starloom.sources.scratch import materialize_measured
+
+# One task sorts this many rows of a key in a fraction of a second, which is less than splitting them would cost.
+MAX_UNSPLIT_ROWS = 50_000
 
 # For each aggregate: the function itself, and how two of its partial results combine.
 _AGGREGATES: dict[str, tuple[Callable, Callable]] = {
@@ -28,20 +31,25 @@ _ROW_BITS = 33
 class SplitWindow:
     """``Window.partitionBy(keys).orderBy(order)``, evaluated one block of a key at a time.
 
-    ``block`` cuts each key's ordered rows into consecutive stretches, such as the hours of a timeline. Blocks
+    ``block`` cuts each key's ordered rows into consecutive stretches, such as the minutes of a timeline. Blocks
     are sorted in separate tasks. Only their first rows then meet, to pass on what the earlier blocks held.
+    Without a ``block`` this is an ordinary window.
     """
 
     keys: Sequence[str]
-    block: Column
+    block: Column | None
     order: Sequence[str]
     descending: bool = False
     nulls_first: bool = False
 
     @classmethod
     def by_time(cls, key: str, time: str, *ties: str, nulls_first: bool = False) -> SplitWindow:
-        """Each key's rows in time order, in blocks of one hour."""
-        return cls([key], hour_number(time), [time, *ties], nulls_first=nulls_first)
+        """Each key's rows in time order, in blocks of one minute."""
+        return cls([key], minute_number(time), [time, *ties], nulls_first=nulls_first)
+
+    def sized_for(self, most_rows_per_key: int) -> SplitWindow:
+        """Do without blocks if no key is large. Consecutive steps then share one shuffle and one sort."""
+        return self if most_rows_per_key > MAX_UNSPLIT_ROWS else replace(self, block=None)
 
     def reversed(self) -> SplitWindow:
         """The same rows from last to first, which turns "previous" into "next"."""
@@ -52,22 +60,28 @@ class SplitWindow:
 
         ``keep`` filters the result. Most rows can be judged within their block and are not shuffled again.
         """
+        keep = F.lit(True) if keep is None else keep
         within = self._within_block()
-        rows = rows.withColumn("_block", self.block).withColumns(
-            {
-                name: F.lag(value).over(within),
-                "_opens": F.row_number().over(within) == 1,
-                "_last": F.last(value).over(_whole(within)),
-            }
-        )
-        if keep is not None:
-            rows = rows.where(F.col("_opens") | keep)
-        handed_on = F.lag("_last").over(self._across_blocks())
-        rows = rows.withColumn(name, F.when(F.col("_opens"), handed_on).otherwise(F.col(name)))
-        return (rows if keep is None else rows.where(keep)).drop("_block", "_opens", "_last")
+        if self.block is None:
+            return rows.withColumn(name, F.lag(value).over(within)).where(keep)
+        opens = F.row_number().over(within) == 1
+        last = F.when(opens, F.last(value).over(_whole(within)))
+        rows = rows.withColumn("_block", self.block)
+        rows = rows.withColumns({name: F.lag(value).over(within), "_opens": opens, "_last": last})
+        handed_on = F.when(F.col("_opens"), F.lag("_last").over(self._across_blocks())).otherwise(F.col(name))
+        rows = rows.where(F.col("_opens") | keep).withColumn(name, handed_on)
+        return rows.where(keep).drop("_block", "_opens", "_last")
 
     def preceding(self, rows: DataFrame, **aggregates: tuple[str, Column]) -> DataFrame:
         """Add the ``"sum"``, ``"min"`` or ``"max"`` of a value over all earlier rows; an empty sum is 0."""
+        if self.block is not None:
+            return self._preceding_by_block(rows, aggregates)
+        for name, (kind, value) in aggregates.items():
+            aggregate, combine = _AGGREGATES[kind]
+            rows = rows.withColumn(name, combine(aggregate(value).over(_earlier(self._within_block())), F.lit(None)))
+        return rows
+
+    def _preceding_by_block(self, rows: DataFrame, aggregates: dict[str, tuple[str, Column]]) -> DataFrame:
         within, across = self._within_block(), _earlier(self._across_blocks())
         block = Window.partitionBy(*self.keys, "_block")
         local, carried, combined = {"_opens": F.row_number().over(within) == 1}, {}, {}
@@ -87,7 +101,8 @@ class SplitWindow:
         return F.asc_nulls_first(name) if self.nulls_first else F.asc_nulls_last(name)
 
     def _within_block(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_block").orderBy(*map(self._sorted, self.order))
+        partition = self.keys if self.block is None else [*self.keys, "_block"]
+        return Window.partitionBy(*partition).orderBy(*map(self._sorted, self.order))
 
     def _across_blocks(self) -> WindowSpec:
         """Gathers the rows that open a key's blocks. All other rows stay spread out by block."""
@@ -109,10 +124,10 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     The rows are range-sorted and numbered within each partition, then shifted by the sizes of the partitions
     before it. They are stored in between, so a lost executor cannot change a number.
     """
-    ranged = rows.orderBy(*map(F.asc_nulls_last, order))
-    placed = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
+    placed = rows.orderBy(*map(F.asc_nulls_last, order)).withColumn(name, F.monotonically_increasing_id())
     partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
+    placed, measured = materialize_measured(placed, last=or_zero(F.max(partition)))
+    sizes = dict(placed.groupBy(partition).count().collect()) if measured["last"] else {}
+    firsts = accumulate((sizes.get(index, 0) for index in range(measured["last"])), initial=after + 1)
     place = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
     return placed.withColumn(name, F.get(F.lit(list(firsts)), partition) + place)

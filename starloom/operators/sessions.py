@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.conditions import known
-from starloom.functions.times import hour_number
+from starloom.functions.times import minute_number
 from starloom.operators.joins import lookup
 
 
@@ -16,7 +16,7 @@ def assign_sessions(rows: DataFrame, key: str, time: str, max_pause_minutes: int
     No session can break within a slot as long as the pause, so a slot's first and last time stand for all its
     rows. A key then has a few dozen rows a day to sort, however busy it is.
     """
-    slot = F.floor((hour_number(time) * 60 + F.minute(time)) / max_pause_minutes)
+    slot = F.floor(minute_number(time) / max_pause_minutes)
     slotted = rows.where(known(key, time)).withColumn("_slot", slot)
     slots = slotted.groupBy(key, "_slot").agg(F.min(time).alias("first"), F.max(time).alias("last"))
     in_order = Window.partitionBy(key).orderBy("_slot")

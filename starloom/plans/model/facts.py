@@ -23,6 +23,7 @@ def as_facts(keyed: DataFrame) -> DataFrame:
 
 def fact_events(events: DataFrame, actors: DataFrame, repos: Timelines, dim_date: DataFrame) -> DataFrame:
     """Exactly one fact row per event. ``actors`` must have one row per ``actor_id``."""
+    # The calendar has 365 rows a year, however many events there are.
     days = F.broadcast(dim_date.select("full_date", "date_key"))
     return as_facts(with_keys(events, actors, repos).join(days, date_of("created_at") == F.col("full_date"), "left"))
 

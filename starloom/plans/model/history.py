@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.conditions import known
 from starloom.functions.events import owner_of, short_name_of
 from starloom.functions.times import instant
-from starloom.operators.history import change_points
+from starloom.operators.history import versions
 
 
 def names_at(dim_repo: DataFrame, moments: Sequence[datetime]) -> DataFrame:
@@ -28,14 +28,14 @@ def names_at(dim_repo: DataFrame, moments: Sequence[datetime]) -> DataFrame:
 def rename_log(staged: DataFrame) -> DataFrame:
     """Every change of a repository's name, as a ``transfer`` to another owner, a ``rename`` or ``both``."""
     sightings = staged.where(known("repo_id", "created_at", "repo_name"))
-    changes = change_points(sightings, "repo_id", "created_at", "repo_name").where(known("before"))
-    old, new, nobody = F.col("before.repo_name"), F.col("repo_name"), F.lit("")
+    changes = versions(sightings, "repo_id", "created_at", "repo_name").where(known("previous_value"))
+    old, new, nobody = F.col("previous_value"), F.col("repo_name"), F.lit("")
     same_owner = F.coalesce(owner_of(old), nobody) == F.coalesce(owner_of(new), nobody)
     same_name = short_name_of(old) == short_name_of(new)
     kind = F.when(same_name & ~same_owner, "transfer").when(same_owner & ~same_name, "rename").otherwise("both")
     return changes.select(
         "repo_id",
-        F.col("created_at").alias("changed_at"),
+        F.col("valid_from").alias("changed_at"),
         new.alias("new_name"),
         old.alias("old_name"),
         kind.alias("change_kind"),

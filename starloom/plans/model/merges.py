@@ -12,8 +12,8 @@ from starloom.functions.conditions import known
 from starloom.functions.events import is_bot
 from starloom.functions.times import date_key
 from starloom.operators.duplicates import first_per_key, latest_value
-from starloom.operators.history import change_points, close_versions, mark_current
-from starloom.operators.joins import lookup
+from starloom.operators.history import mark_current, versions
+from starloom.operators.joins import key_set, lookup
 from starloom.operators.ordered import number_rows
 from starloom.plans.model.facts import as_facts, by_date, with_keys
 from starloom.plans.model.keys import actor_keys, greatest_key, repo_keys
@@ -63,11 +63,10 @@ def merged_repos(dim_repo: DataFrame, staged: DataFrame) -> DataFrame:
     heads = materialize(dim_repo.where("is_current").groupBy("repo_id").agg(head))
     sightings = lookup(staged.where(known("repo_id", "created_at", "repo_name")), heads, "repo_id")
     recent = sightings.where(F.col("head.valid_from").isNull() | (F.col("created_at") > F.col("head.valid_from")))
-    changes = lookup(change_points(recent, "repo_id", "created_at", "repo_name"), heads, "repo_id")
-    starts = changes.where(~F.coalesce("before.repo_name", "head.repo_name").eqNullSafe(F.col("repo_name")))
-    starts = starts.select("repo_id", "repo_name", F.col("created_at").alias("valid_from"))
+    history = lookup(versions(recent, "repo_id", "created_at", "repo_name"), heads, "repo_id")
+    new = history.where(~F.coalesce("previous_value", "head.repo_name").eqNullSafe(F.col("repo_name")))
     inserted = number_rows(
-        close_versions(starts, "repo_id", "repo_name"),
+        new.select("repo_id", "repo_name", "valid_from", "valid_to"),
         ["repo_id", "valid_from", "repo_name"],
         "repo_key",
         after=greatest_key(dim_repo, "repo_key"),
@@ -101,12 +100,21 @@ def merge_repos(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 
 def unseen_events(staged: DataFrame, facts: DataFrame, quarantine_log: DataFrame) -> DataFrame:
-    """The earliest copy of each event that the fact lacks, among the rows outside quarantined hours."""
+    """The earliest copy of each event that the fact lacks, among the rows outside quarantined hours.
+
+    One pass over the ids finds those that occur twice or are stored already. All other rows stay where they lie.
+    """
     events = outside_quarantine(staged, quarantine_log).select(schemas.STAGED_EVENTS.names)
     events = events.drop("payload_json", "file_date")
+    ids = events.select("event_id", F.lit(False).alias("stored")).union(facts.select("event_id", F.lit(True)))
+    needs_a_look = (F.count("*") > 1) & ~F.bool_and("stored")
+    ids = ids.groupBy("event_id").agg(F.bool_or("stored").alias("in_fact"), needs_a_look.alias("doubtful"))
+    doubtful, _ = key_set(ids.where("doubtful").drop("doubtful"))
+
+    repeated = lookup(events, doubtful.where(~F.col("in_fact")), "event_id", "left_semi")
     order = ["created_at", *events.drop("event_id", "created_at").columns]
-    earliest = first_per_key(events, ["event_id"], [F.asc_nulls_last(name) for name in order])
-    return earliest.join(facts.select("event_id").distinct(), "event_id", "left_anti")
+    earliest = first_per_key(repeated, ["event_id"], [F.asc_nulls_last(name) for name in order])
+    return lookup(events, doubtful, "event_id", "left_anti").unionByName(earliest)
 
 
 def _missing_actors(events: DataFrame, dim_actor: DataFrame) -> DataFrame:

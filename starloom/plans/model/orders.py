@@ -16,7 +16,8 @@ from starloom.sources.scratch import materialize
 def priority_history(orders: DataFrame) -> DataFrame:
     """One version per stretch of time in which a customer ordered with one priority. The last has no end."""
     sighting = ("o_custkey", "o_orderdate", "o_orderpriority")
-    return versions(orders.where(known(*sighting)), *sighting)
+    history = versions(orders.where(known(*sighting)), *sighting)
+    return history.select("o_custkey", "o_orderpriority", "valid_from", "valid_to")
 
 
 def priority_at_shipment(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions.times import END_OF_TIME, instant
-from starloom.operators.duplicates import first_per_key, split_repeated
+from starloom.operators.duplicates import first_per_key, repeated_keys, split_repeated
 from starloom.operators.joins import key_set, lookup
 from starloom.operators.ordered import SplitWindow
 from starloom.plans.model.facts import by_date
@@ -22,10 +22,13 @@ def mended_versions(dim_repo: DataFrame) -> DataFrame:
 
     Keys, names and starts stay, so facts keep pointing at the same rows. Undated versions count as oldest.
     """
+    several, most_versions = repeated_keys(dim_repo, "repo_id")
+    alone, among_others = (lookup(dim_repo, several, "repo_id", how) for how in ("left_anti", "left_semi"))
     backwards = SplitWindow.by_time("repo_id", "valid_from", "repo_key", nulls_first=True).reversed()
-    rows = backwards.preceding(
-        dim_repo.distinct(), next_start=("min", F.col("valid_from")), later_versions=("sum", F.lit(1))
+    rows = backwards.sized_for(most_versions).preceding(
+        among_others.distinct(), next_start=("min", F.col("valid_from")), later_versions=("sum", F.lit(1))
     )
+    rows = rows.unionByName(alone.withColumn("later_versions", F.lit(0)), allowMissingColumns=True)
     valid_to, is_current = F.coalesce("next_start", instant(END_OF_TIME)), F.col("later_versions") == 0
     intact = valid_to.eqNullSafe(F.col("valid_to")) & is_current.eqNullSafe(F.col("is_current"))
     mended = rows.withColumns({"valid_to": valid_to, "is_current": is_current, "repaired": ~intact})

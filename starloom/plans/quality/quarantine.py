@@ -18,7 +18,7 @@ from starloom.functions.conditions import known, total
 from starloom.functions.times import hour_of, instant
 from starloom.operators.duplicates import keep_one_copy
 from starloom.session import in_parallel
-from starloom.sources.scratch import materialize, scratch_scope
+from starloom.sources.scratch import materialize, materialize_measured, scratch_scope
 from starloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ def event_hour() -> Column:
 
 def filter_hours(rows: DataFrame, hour: Column, hours: DataFrame, how: str) -> DataFrame:
     """Keep (``left_semi``) or drop (``left_anti``) rows whose hour is a ``partition_hour`` of ``hours``, null too."""
-    listed = F.broadcast(hours.select(F.col("partition_hour").alias("listed_hour")))
+    listed = F.broadcast(hours.select(F.col("partition_hour").alias("listed_hour")).distinct())
     return rows.join(listed, hour.eqNullSafe(F.col("listed_hour")), how)
 
 
@@ -67,10 +67,10 @@ def hourly_health(staged: DataFrame) -> DataFrame:
     )
 
 
-def hour_totals(health: DataFrame) -> DataFrame:
-    """One row with the ``total``, ``passed`` and ``quarantined`` hours under the repeated-id rule."""
+def hour_totals() -> dict[str, Column]:
+    """Aggregates over :func:`hourly_health` that count the hours by their outcome at the standard gate."""
     hours, bad = F.count("partition_hour"), F.count_if(F.col("repeated_ids") > 0)
-    return health.agg(hours.alias("total"), (hours - bad).alias("passed"), bad.alias("quarantined"))
+    return {"total": hours, "passed": hours - bad, "quarantined": bad}
 
 
 def one_copy_per_event(staged: DataFrame, per_hour: bool = False) -> DataFrame:
@@ -91,9 +91,10 @@ def log_hours(warehouse: Warehouse, health: DataFrame, detail: str, reason: str,
 @scratch_scope()
 def quarantine_duplicates(warehouse: Warehouse, staged: DataFrame, run_time: datetime) -> QuarantineReport:
     """The standard gate: log every hour in which some event id occurs twice. Logged hours stay logged."""
-    health = materialize(hourly_health(staged).select("partition_hour", "repeated_ids"))
+    health = hourly_health(staged).select("partition_hour", "repeated_ids")
+    health, totals = materialize_measured(health, **hour_totals())
     newly_logged = log_hours(warehouse, health, "repeated_ids", DUPLICATE_EVENT_ID, run_time)
-    report = QuarantineReport(*hour_totals(health).first(), newly_logged)
+    report = QuarantineReport(**totals, newly_logged=newly_logged)
     logger.info("%s", report)
     return report
 

@@ -59,7 +59,8 @@ def quarantine_duplicate_hours(spark: SparkSession, data_dir: str, run_time: dat
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staged hours there are, and how many the standard gate would pass and quarantine."""
-    return quarantine.hour_totals(quarantine.hourly_health(read_table(spark, data_dir, "staged_events")))
+    health = quarantine.hourly_health(read_table(spark, data_dir, "staged_events"))
+    return health.agg(*(count.alias(name) for name, count in quarantine.hour_totals().items()))
 
 
 def quarantine_null_key_hours(spark: SparkSession, data_dir: str, run_time: datetime = GATE_TIME) -> DataFrame:

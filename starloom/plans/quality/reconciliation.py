@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.conditions import known, verdict
-from starloom.operators.as_of import as_of_join, resolve_overlaps, timelines
-from starloom.operators.duplicates import copies_per_key
-from starloom.operators.joins import key_set, lookup
+from starloom.operators.as_of import Timelines, as_of_join, resolve_overlaps, timelines
+from starloom.operators.duplicates import repeated_keys
+from starloom.operators.joins import lookup
 from starloom.plans.quality.quarantine import event_hour
 from starloom.session import in_parallel
 
@@ -19,16 +19,14 @@ def joined_rows_per_hour(staged: DataFrame, dim_actor: DataFrame, dim_repo: Data
     Only ids with several dimension rows can multiply anything, so only they are looked up.
     """
 
-    def with_several_rows(dimension: DataFrame, key: str) -> DataFrame:
-        return key_set(copies_per_key(dimension, key).where(F.col("copies") > 1))[0]
-
-    def covering_versions():
-        versions = lookup(dim_repo, with_several_rows(dim_repo, "repo_id"), "repo_id", "left_semi")
+    def covering_versions() -> Timelines:
+        several, _ = repeated_keys(dim_repo, "repo_id")
+        versions = lookup(dim_repo, several, "repo_id", "left_semi")
         versions = versions.select("repo_id", "valid_from", "valid_to", F.lit(1).alias("versions"))
         return resolve_overlaps(timelines(versions, "repo_id"), F.sum)
 
-    actors, repos = in_parallel(
-        staged.sparkSession, [lambda: with_several_rows(dim_actor, "actor_id"), covering_versions]
+    (actors, _), repos = in_parallel(
+        staged.sparkSession, [lambda: repeated_keys(dim_actor, "actor_id"), covering_versions]
     )
     matched = lookup(as_of_join(staged, repos, "created_at"), actors, "actor_id")
     joined_rows = F.coalesce("copies", F.lit(1)) * F.coalesce("versions", F.lit(1))

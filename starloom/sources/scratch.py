@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -60,8 +61,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize the rows and evaluate the named aggregates over them in the same pass."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *(measure.alias(name) for name, measure in measures.items())))
+    return stored, seen.get
+
+
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize the rows and count them, or those that meet a condition, in the same pass."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.count_if(F.lit(True) if where is None else where).alias("rows")))
-    return stored, seen.get["rows"]
+    stored, measured = materialize_measured(rows, count=F.count("*") if where is None else F.count_if(where))
+    return stored, measured["count"]

@@ -13,7 +13,7 @@ from starloom.functions.times import instant
 from starloom.operators.duplicates import latest_value
 from starloom.operators.history import mark_current, versions
 from starloom.operators.joins import key_set, lookup
-from starloom.operators.ordered import SplitWindow, number_rows
+from starloom.operators.ordered import number_rows
 from starloom.plans.model.facts import by_date, fact_events
 from starloom.plans.model.keys import actor_keys, greatest_key, repo_keys
 from starloom.plans.quality.quarantine import outside_quarantine
@@ -78,8 +78,7 @@ def _revised_versions(history: UpsertTable, sightings: DataFrame, fresh: DataFra
     recent = lookup(recent, disturbed, "repo_id", "inner").where(F.col("created_at") >= F.col("since")).drop("since")
     starts = history.read(matching=disturbed.select("repo_id")).withColumnRenamed("valid_from", "created_at")
     revised = versions(recent.unionByName(starts.select(recent.columns)), "repo_id", "created_at", "repo_name")
-    in_order = SplitWindow.by_time("repo_id", "valid_from", "repo_name")
-    return mark_current(in_order.preceding(revised, version_number=("sum", F.lit(1))))
+    return mark_current(revised.drop("previous_value"))
 
 
 def resolve_fact_keys(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
