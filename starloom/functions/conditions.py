@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column
@@ -17,6 +18,13 @@ def known(*columns: str) -> Column:
     return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
 
 
+def is_among(value: Column | str, choices: Collection) -> Column:
+    """Like ``isin``, but never null: a null value is among the choices if None is."""
+    value = F.col(value) if isinstance(value, str) else value
+    listed = value.isin([choice for choice in choices if choice is not None])
+    return value.isNull() | listed if None in choices else value.isNotNull() & listed
+
+
 def or_zero(number: Column | str) -> Column:
     """The number, or 0 in place of null."""
     return F.coalesce(number, F.lit(0))

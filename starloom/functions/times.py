@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from starloom.schemas import TIME
 
-# The valid_to of a version that has not ended.
+# The valid_from of a version that has always held, and the valid_to of one that has not ended.
+START_OF_TIME = datetime(1, 1, 1)
 END_OF_TIME = datetime(9999, 12, 31)
 
 _EPOCH = datetime(1970, 1, 1)
@@ -27,9 +28,14 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def as_utc(moment: datetime) -> datetime:
+    """The time in UTC, without a zone. One that has no zone is UTC already."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def utc_now() -> datetime:
     """The current UTC time, without a zone."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return as_utc(datetime.now(timezone.utc))
 
 
 def dates_in(start: date, end: date) -> list[date]:
@@ -46,9 +52,7 @@ def hours_in(start: date, end: date) -> list[datetime]:
 
 def instant(value: datetime | date) -> Column:
     """A time literal. A date means its midnight, and a time with a zone is converted to UTC."""
-    if isinstance(value, datetime) and value.tzinfo:
-        value = value.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(value.isoformat()).cast(TIME)
+    return F.lit((as_utc(value) if isinstance(value, datetime) else value).isoformat()).cast(TIME)
 
 
 def date_of(moment: Column | str) -> Column:

@@ -1,15 +1,20 @@
-"""Unbroken series of days and hours, for reports that must also show the quiet ones."""
+"""The dates that rows fall on, and unbroken series of days and hours for reports that must show quiet ones too."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.times import date_of, plus_hours
 
 
+def distinct_dates(rows: DataFrame, day: Column | str) -> list[date | None]:
+    """The dates that occur, in order with None last, for choosing folders. The calendar bounds their number."""
+    return sorted((found for (found,) in rows.select(day).distinct().collect()), key=lambda found: found or date.max)
+
+
 def days_between(spark: SparkSession, start: date, end: date, name: str) -> DataFrame:
     """One row per date from ``start`` through ``end``."""
     offsets = spark.range((end - start).days + 1, numPartitions=1)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,3 +75,19 @@ def keep_one_copy(rows: DataFrame, key: str, order: Sequence[Column], within: Se
     """
     single, repeated = split_repeated(rows, key)
     return single.unionByName(first_per_key(repeated.drop("copies"), [key, *within], order))
+
+
+def drop_repeats_in_stream(rows: DataFrame, key: str) -> DataFrame:
+    """The first row of each key in a stream. The state holds the keys only, for ever.
+
+    Spark's own operator has no step before the shuffle and would send a flood of copies to one task. Each task
+    therefore first drops the repeats within every few thousand rows that it reads.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch[key].dictionary_encode(null_encoding="encode").indices
+            _, first_places = np.unique(codes, return_index=True)
+            yield batch.take(first_places)
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])

@@ -33,6 +33,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return forget_partitioning(rows.join(forget_partitioning(table, keys), keys, how), keys)
 
 
+def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` lies between the least and the greatest in ``others``; no other row can match one.
+
+    The bounds reach the Parquet scan. Where keys grow with time, new data is thus compared with recent files only.
+    """
+    least, greatest = others.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(least, greatest))
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """The memory that one row of these flat columns takes in a hash table."""
     texts = (or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary"))

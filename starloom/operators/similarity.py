@@ -59,6 +59,7 @@ def _candidates(members: DataFrame, threshold: float, min_size: int) -> DataFram
     )
     larger = entries.select("item", F.pmod(F.xxhash64("set"), "tiles").alias("tile"), entry.alias("y"))
     x, y = F.col("x"), F.col("y")
-    pairs = larger.join(smaller, ["item", "tile"]).where((x < y) & (y["size"] <= x["reach"]) & (x["size"] <= y["reach"]))
+    within_reach = (y["size"] <= x["reach"]) & (x["size"] <= y["reach"])
+    pairs = larger.join(smaller, ["item", "tile"]).where((x < y) & within_reach)
     sizes = (x["size"] + y["size"]).alias("sizes")
     return pairs.select(x["set"].alias("small"), y["set"].alias("large"), sizes).distinct()

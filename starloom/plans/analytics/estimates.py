@@ -48,8 +48,8 @@ def store_daily_sketches(warehouse: Warehouse, facts: DataFrame) -> None:
 
 def active_counts(sketches: DataFrame) -> DataFrame:
     """Estimated active repositories and actors per day, week and month, from daily sketches alone."""
-    day = F.col("event_date")
-    periods = F.create_map(F.lit("day"), day, F.lit("week"), F.trunc(day, "week"), F.lit("month"), F.trunc(day, "month"))
+    week, month = F.trunc("event_date", "week"), F.trunc("event_date", "month")
+    periods = F.create_map(F.lit("day"), "event_date", F.lit("week"), week, F.lit("month"), month)
     by_period = sketches.select("*", F.explode(periods).alias("grain", "period_start")).groupBy("grain", "period_start")
     return by_period.agg(
         F.sum("fact_rows").alias("fact_rows"),

@@ -46,8 +46,8 @@ def top_starred(facts: DataFrame, dim_repo: DataFrame, limit: int = 10) -> DataF
 
     # The ranking holds a fixed number of rows per calendar week, so it may be broadcast.
     versions = dim_repo.join(F.broadcast(top), "repo_id", "left_semi")
-    names = versions.groupBy("repo_id").agg(F.max_by("repo_name", F.struct("valid_from", "repo_key")).alias("repo_name"))
-    named = top.join(names, "repo_id")
+    latest_name = F.max_by("repo_name", F.struct("valid_from", "repo_key")).alias("repo_name")
+    named = top.join(versions.groupBy("repo_id").agg(latest_name), "repo_id")
     return named.select("week_start", "star_rank", "repo_id", "repo_name", "star_count", "previous_week_stars")
 
 

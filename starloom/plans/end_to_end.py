@@ -1,16 +1,19 @@
-"""The whole warehouse in one run, from landed files to live serving tables."""
+"""The whole warehouse in one run, from landed files to live serving tables: in full, or as a daily update."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import functions as F
-
+from starloom.functions.times import date_of, dates_in
+from starloom.operators.calendar import distinct_dates
+from starloom.plans.ingest.load_log import logged_span
 from starloom.plans.ingest.loading import LoadReport, load_dates
-from starloom.plans.model.build import ModelReport, build_model
+from starloom.plans.ingest.staging import read_dates
+from starloom.plans.model.build import ModelReport, build_model, extend_model
 from starloom.plans.quality.checks import QualityReport, run_checks
-from starloom.plans.serving.refresh import Refreshed, refresh_serving
+from starloom.plans.serving.partial import refresh_dates
+from starloom.plans.serving.refresh import SERVING_TABLES, Refreshed, refresh_serving
 from starloom.sources.landing import LandingZone
 from starloom.sources.warehouse import Warehouse
 
@@ -25,6 +28,15 @@ class RunReport:
     serving: dict[str, Refreshed]
 
 
+@dataclass(frozen=True)
+class UpdateReport:
+    """What an update loaded and added to the model, and the event dates whose served rows it recomputed."""
+
+    load: LoadReport
+    model: ModelReport
+    refreshed_dates: list[date | None]
+
+
 def run_warehouse(warehouse: Warehouse, landing: LandingZone, start: date, end: date, run_time: datetime) -> RunReport:
     """Load and stage a date range, rebuild the model from all that is staged, check it and serve it.
 
@@ -32,8 +44,25 @@ def run_warehouse(warehouse: Warehouse, landing: LandingZone, start: date, end:
     checks are logged and reported but do not hold back serving: a backfill, for one, is never fresh.
     """
     load = load_dates(warehouse, landing, start, end, run_time)
-    first, last = warehouse.read("load_log").agg(F.min("partition_hour"), F.max("partition_hour")).first()
     staged = warehouse.read("staged_events")
-    model = build_model(warehouse, staged, first.date(), last.date(), run_time)
+    model = build_model(warehouse, staged, *logged_span(warehouse), run_time)
     quality = run_checks(warehouse, staged, run_time, model.hours)
     return RunReport(load, model, quality, refresh_serving(warehouse, warehouse.read("fact_events")))
+
+
+def update_warehouse(
+    warehouse: Warehouse, landing: LandingZone, start: date, end: date, run_time: datetime
+) -> UpdateReport:
+    """Add the files of the next dates to the model and the serving tables. No existing key changes.
+
+    Only the range's staged rows are read and no fact is rewritten. Each step finds its work in those rows, not
+    in the result of the step before, so an update that stopped midway is completed by running it again.
+    """
+    load = load_dates(warehouse, landing, start, end, run_time)
+    staged = read_dates(warehouse.table("staged_events"), dates_in(start, end))
+    model = extend_model(warehouse, staged, run_time)
+    dates = distinct_dates(staged, date_of("created_at"))
+    refresh_dates(warehouse, dates)
+    never_served = [name for name in SERVING_TABLES if not warehouse.table(name).version]
+    refresh_serving(warehouse, warehouse.read("fact_events"), never_served)
+    return UpdateReport(load, model, dates)

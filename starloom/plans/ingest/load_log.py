@@ -36,6 +36,14 @@ def hours_left(log: DataFrame, hours: Sequence[datetime]) -> list[datetime]:
     return sorted(set(hours) - {row.partition_hour for row in loaded})
 
 
+def logged_span(warehouse: Warehouse) -> tuple[date, date]:
+    """The first and the last date on which a load was tried."""
+    first, last = warehouse.read("load_log").agg(F.min("partition_hour"), F.max("partition_hour")).first()
+    if first is None:
+        raise ValueError(f"Nothing has been loaded into {warehouse.root}")
+    return first.date(), last.date()
+
+
 def upsert_tries(log: DataFrame, tries: DataFrame) -> DataFrame:
     """The log after new tries. A failed try keeps the hour's earlier ``row_count``, if there is one."""
     earlier = log.select("partition_hour", F.col("row_count").alias("earlier_count"))

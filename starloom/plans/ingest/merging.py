@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions.conditions import total
-from starloom.operators.duplicates import copies_per_key, first_per_key
-from starloom.operators.joins import key_set, lookup
+from starloom.operators.calendar import distinct_dates
+from starloom.operators.duplicates import copies_per_key, keep_one_copy
+from starloom.operators.joins import key_set, lookup, within_range_of
 from starloom.plans.ingest.parsing import flatten, parse_lines
-from starloom.plans.ingest.staging import file_dates, read_dates
+from starloom.plans.ingest.staging import read_dates
 from starloom.sources.scratch import materialize
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
@@ -20,39 +21,37 @@ from starloom.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def last_deliveries(lines: DataFrame) -> DataFrame:
-    """One staging row per event id: the one delivered last, by file hour and then line."""
-    delivered = flatten(parse_lines(lines), "line_id")
-    return first_per_key(delivered, ["event_id"], [F.desc("file_hour"), F.desc("line_id")]).drop("line_id")
-
-
 def merge_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Let each incoming event take the place of all staged rows with its id, on whichever date they lie.
 
-    Only dates that lose a row are rewritten, and all change in one step. Returns the incoming ids, each with
-    its ``merge_action``: inserted or updated.
+    Of an event's deliveries the last one counts, by file hour and then line. Only dates that lose a row are
+    rewritten, and all change in one step. Returns the incoming ids, each with its ``merge_action``.
     """
     staging = warehouse.table("staged_events")
-    incoming = materialize(last_deliveries(lines))
-    incoming_ids, _ = key_set(incoming.select("event_id"))
-    matched = lookup(staging.read(), incoming_ids, "event_id", "left_semi")
+    delivered = materialize(flatten(parse_lines(lines), "line_id"))
+    incoming = keep_one_copy(delivered, "event_id", [F.desc("file_hour"), F.desc("line_id")]).drop("line_id")
+    incoming_ids, _ = key_set(delivered.select("event_id").distinct())
+    matched = lookup(within_range_of(staging.read(), delivered, "event_id"), incoming_ids, "event_id", "left_semi")
     matched = materialize(copies_per_key(matched, "event_id", "file_date"))
 
-    changes = incoming.join(_merged_already(staging, incoming, matched), "event_id", "left_anti")
-    stale_dates = file_dates(matched.join(changes, "event_id", "left_semi"))
-    replaced_ids, replaced = key_set(changes.select("event_id").join(matched, "event_id", "left_semi"))
-    kept = lookup(read_dates(staging, stale_dates), replaced_ids, "event_id", "left_anti")
-    staging.replace_partitions(kept.unionByName(changes.hint("rebalance", "file_date")), stale_dates)
-    logger.info("Replaced %d staged events on %d dates", replaced, len(stale_dates))
+    done_ids = _merged_already(staging, incoming, matched)
+    outdated, _ = key_set(lookup(matched, done_ids, "event_id", "left_anti"))
+    stale_dates = distinct_dates(outdated, "file_date")
+    kept = lookup(read_dates(staging, stale_dates), outdated, "event_id", "left_anti")
+    staging.replace_partitions(kept.unionByName(lookup(incoming, done_ids, "event_id", "left_anti")), stale_dates)
+    logger.info("The merge rewrote %d staged dates", len(stale_dates))
 
     updated = matched.select("event_id", F.lit("updated").alias("merge_action")).distinct()
-    return incoming.select("event_id").join(updated, "event_id", "left").fillna({"merge_action": "inserted"})
+    return incoming_ids.join(updated, "event_id", "left").fillna({"merge_action": "inserted"})
 
 
 def _merged_already(staging: Table, incoming: DataFrame, matched: DataFrame) -> DataFrame:
     """The ids whose only staged row equals the incoming one, so that nothing need be written for them."""
     single = matched.groupBy("event_id").agg(F.min("file_date").alias("file_date"), total("copies").alias("copies"))
-    candidates = incoming.join(single.where(F.col("copies") == 1), ["event_id", "file_date"], "left_semi")
-    content = F.struct(*schemas.STAGING_TABLE.names).alias("content")
-    stored = read_dates(staging, file_dates(candidates)).select(content)
-    return materialize(candidates.select(content).join(stored, "content", "left_semi").select("content.event_id"))
+    single, _ = key_set(single.where(F.col("copies") == 1).drop("copies"))
+    new, old = (
+        lookup(rows, single, single.columns, "left_semi").select(schemas.STAGING_TABLE.names)
+        for rows in (incoming, read_dates(staging, distinct_dates(single, "file_date")))
+    )
+    equal_ids, _ = key_set(new.intersect(old).select("event_id"))
+    return equal_ids

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.conditions import known
-from starloom.functions.events import PULL_REQUEST, PUSH
+from starloom.functions.events import PULL_REQUEST, PUSH, is_type, payload
 from starloom.functions.times import parse_utc
 from starloom.sources.landing import WHITE_SPACE, file_date, file_hour, has_content
 
@@ -25,18 +25,6 @@ _PADDING = f"^[{WHITE_SPACE}]+|(?<=[}}])[{WHITE_SPACE}]+$"
 _TEXT_PAYLOAD = r'"payload"\s*:\s*"'
 
 
-def _read_enclosed(members: str) -> Column:
-    """Parse the line inside an envelope.
-
-    Spark's JSON functions stop after the first value and ignore the rest, so two events run together would
-    pass as one. The envelope's last member is reached only if the line was exactly one value.
-    """
-    line = F.col("line_text")
-    bare = F.when(line.startswith("{") & line.endswith("}"), line).otherwise(F.regexp_replace(line, _PADDING, ""))
-    envelope = F.concat(F.lit('{"items":['), bare, F.lit('],"complete":true}'))
-    return F.from_json(envelope, f"items array<struct<{members}>>, complete boolean, fault string", _STRICT_JSON)
-
-
 def parse_lines(lines: DataFrame, members: str = EVENT_SCHEMA) -> DataFrame:
     """Add the struct ``event``, which is null unless the line is one complete JSON object.
 
@@ -44,36 +32,30 @@ def parse_lines(lines: DataFrame, members: str = EVENT_SCHEMA) -> DataFrame:
     """
     # Going through a generator keeps later filters from copying the parse into themselves.
     parsed = lines.select("*", F.inline_outer(F.array(_read_enclosed(members))))
+    is_one_value = (F.size("enclosed") == 2) & F.get("enclosed", 1)["end_of_line"]
     # A fault may be a member of the wrong kind, which is tolerated. A parse that converts nothing tells.
     well_formed = F.col("fault").isNull() | _read_enclosed("id: string")["fault"].isNull()
-    is_object = F.col("complete") & (F.size("items") == 1) & well_formed
-    return parsed.select(*lines.columns, F.when(is_object, F.get("items", 0)).alias("event"))
+    return parsed.select(*lines.columns, F.when(is_one_value & well_formed, F.get("enclosed", 0)).alias("event"))
 
 
 def flatten(parsed: DataFrame, *carried: str) -> DataFrame:
     """One staging row per parsed line that has an id. Values that are missing or do not convert are null."""
     event = F.col("event")
-
-    def payload_of(event_type: str, members: str) -> Column:
-        return F.when(event["type"] == event_type, F.from_json(event["payload"], members))
-
-    # A payload that is itself a JSON string loses its quotes when read as text.
-    quoted = F.to_json(F.try_variant_get(F.try_parse_json("line_text"), "$.payload", "variant"))
-    is_text = event["payload"].isNotNull() & F.col("line_text").rlike(_TEXT_PAYLOAD)
-    pull_request = payload_of(PULL_REQUEST, "action string, pull_request struct<number: string>")
-    events = parsed.where(known("event.id")).withColumn("pr", pull_request)
-    return events.select(
+    events = parsed.where(known("event.id")).withColumns({"event_type": event["type"], "payload_json": _payload_json()})
+    push = F.when(is_type(PUSH), payload("commits array<string>"))
+    pull_request = F.when(is_type(PULL_REQUEST), payload("action string, pull_request struct<number: string>"))
+    return events.withColumn("pr", pull_request).select(
         event["id"].alias("event_id"),
-        event["type"].alias("event_type"),
+        "event_type",
         F.substring(event["actor"]["login"], 1, MAX_NAME_LENGTH).alias("actor_login"),
         event["actor"]["id"].try_cast("long").alias("actor_id"),
         F.substring(event["repo"]["name"], 1, MAX_NAME_LENGTH).alias("repo_name"),
         event["repo"]["id"].try_cast("long").alias("repo_id"),
         parse_utc(event["created_at"]).alias("created_at"),
-        F.array_size(payload_of(PUSH, "commits array<string>")["commits"]).alias("push_commit_count"),
+        F.array_size(push["commits"]).alias("push_commit_count"),
         F.col("pr.action").alias("pr_action"),
         F.col("pr.pull_request.number").try_cast("long").alias("pr_number"),
-        F.coalesce(F.when(is_text, quoted), event["payload"]).alias("payload_json"),
+        "payload_json",
         file_date().alias("file_date"),
         file_hour().alias("file_hour"),
         *carried,
@@ -87,3 +69,22 @@ def rejects(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("event.id").isNull()).select(
         "line_id", "file_name", reason.alias("reason"), "line_text", file_date().alias("file_date")
     )
+
+
+def _read_enclosed(members: str) -> Column:
+    """Parse the line inside a list, followed by an end marker.
+
+    Spark's JSON functions stop after the first value and ignore the rest, so two events run together would
+    pass as one. The marker is the list's second element only if the line was exactly one value.
+    """
+    line = F.col("line_text")
+    bare = F.when(line.startswith("{") & line.endswith("}"), line).otherwise(F.regexp_replace(line, _PADDING, ""))
+    envelope = F.concat(F.lit('{"enclosed":['), bare, F.lit(',{"end_of_line":true}]}'))
+    return F.from_json(envelope, f"enclosed array<struct<{members}, end_of_line: boolean>>, fault string", _STRICT_JSON)
+
+
+def _payload_json() -> Column:
+    """The payload as JSON. One that is itself a JSON string lost its quotes when read as text, and is read again."""
+    as_text = F.col("event.payload")
+    quoted = F.to_json(F.try_variant_get(F.try_parse_json("line_text"), "$.payload", "variant"))
+    return F.coalesce(F.when(as_text.isNotNull() & F.col("line_text").rlike(_TEXT_PAYLOAD), quoted), as_text)

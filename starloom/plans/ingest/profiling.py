@@ -58,7 +58,7 @@ def profile_dates(warehouse: Warehouse, landing: LandingZone, dates: Sequence[da
 
     sampled = F.col("event_type").isin(*SAMPLED_TYPES)
     leading = counts.where(sampled | (F.col("type_rank") <= REPORTED_TYPES)).collect()
-    first_files = landing.read_lines(row.first_hour for row in leading if row.event_type in SAMPLED_TYPES)
+    first_files = landing.read_lines({row.first_hour for row in leading if row.event_type in SAMPLED_TYPES})
     samples = first_line_per_type(first_files, per_date=True).where(sampled).drop("line_id")
     warehouse.table("type_samples").replace_partitions(samples.withColumn("file_date", file_date()), dates)
 

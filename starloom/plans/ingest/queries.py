@@ -120,13 +120,6 @@ def merge_raw_into_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the raw lines into the staging table by event id. Returns each stored row with what happened to it."""
     warehouse = sandbox(spark, data_dir, "staged_events")
     actions = merging.merge_lines(warehouse, read_table(spark, data_dir, "raw_lines"))
-    return lookup(warehouse.read("staged_events"), actions, "event_id").select(
-        "event_id",
-        "event_type",
-        "actor_id",
-        "repo_id",
-        "created_at",
-        "file_date",
-        known("payload_json").alias("has_payload"),
-        F.coalesce("merge_action", F.lit("unchanged")).alias("merge_action"),
-    )
+    shown = ("event_id", "event_type", "actor_id", "repo_id", "created_at", "file_date")
+    stored = warehouse.read("staged_events").select(*shown, known("payload_json").alias("has_payload"))
+    return lookup(stored, actions, "event_id").fillna({"merge_action": "unchanged"})

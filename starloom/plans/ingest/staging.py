@@ -10,6 +10,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starloom.functions.conditions import is_among
+from starloom.operators.calendar import distinct_dates
 from starloom.plans.ingest.parsing import flatten, parse_lines, rejects
 from starloom.sources.landing import LandingZone, file_date, file_name_column, file_name_of, has_content
 from starloom.sources.table import Table
@@ -26,11 +28,6 @@ class StagingReport:
     staged_rows: int
 
 
-def file_dates(rows: DataFrame) -> list[date]:
-    """The distinct values of ``file_date``, which name a table's folders."""
-    return sorted(row.file_date for row in rows.select("file_date").distinct().collect())
-
-
 def stage_dates(warehouse: Warehouse, landing: LandingZone, dates: Sequence[date]) -> StagingReport:
     """Stage all files of these dates in place of what the dates held. Other dates are not touched."""
     staging = warehouse.table("staged_events")
@@ -49,8 +46,9 @@ def stage_hours(warehouse: Warehouse, landing: LandingZone, hours: Sequence[date
     """
     staging = warehouse.table("staged_events")
     fresh = flatten(parse_lines(landing.read_lines(hours)))
-    from_these_files = file_name_column("file_hour").isin([file_name_of(hour) for hour in hours]).eqNullSafe(True)
-    stale_dates = file_dates(read_dates(staging, {hour.date() for hour in hours}).where(from_these_files))
+    from_these_files = is_among(file_name_column("file_hour"), [file_name_of(hour) for hour in hours])
+    left_behind = read_dates(staging, {hour.date() for hour in hours}).where(from_these_files)
+    stale_dates = distinct_dates(left_behind, "file_date")
     kept = read_dates(staging, stale_dates).where(~from_these_files)
     staging.replace_partitions(fresh.unionByName(kept), stale_dates)
 
@@ -65,7 +63,7 @@ def store_rejects(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
 
     ``lines`` must hold all the lines of each of its dates.
     """
-    dates = file_dates(lines.select(file_date().alias("file_date")))
+    dates = distinct_dates(lines, file_date())
     build = warehouse.table("rejected_lines").replace_partitions(rejects(lines).hint("rebalance", "file_date"), dates)
     counts = dict(build.rows.groupBy("reason").count().collect())
     logger.info("Rejected lines by reason: %s", counts)

@@ -67,5 +67,6 @@ def _probability(model: LogisticRegressionModel) -> Column:
     ``model.transform`` would ship the model's training summary and with it the session, which Spark 4.1 cannot
     serialize once an ``Observation`` has been used.
     """
-    terms = (F.col("features")[position] * float(weight) for position, weight in enumerate(model.coefficients.toArray()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col("features")[position] * weight for position, weight in enumerate(weights))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

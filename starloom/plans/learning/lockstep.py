@@ -22,6 +22,13 @@ from starloom.operators.ordered import SplitWindow
 from starloom.sources.scratch import materialize
 
 
+COORDINATED = "coordinated"
+INCONCLUSIVE = "inconclusive"
+
+# A star's place: a repository during one time window.
+_PLACE = ["repo_id", "window"]
+
+
 @dataclass(frozen=True)
 class LockstepRules:
     """What counts as moving together, and when a group is too large and too regular to be chance."""
@@ -33,38 +40,76 @@ class LockstepRules:
     min_density: float = 0.6
 
 
+DEFAULT_RULES = LockstepRules()
+
+
+def star_groups(staged: DataFrame, rules: LockstepRules = DEFAULT_RULES) -> DataFrame:
+    """One row per member of a group, with its ``lockstep_stars`` and the group's size, density and ``verdict``.
+
+    Density is the share of all pairs of a member and a target that have a star. Groups too small or too loose
+    to rule out chance are listed as inconclusive.
+    """
+    hits = materialize(lockstep_stars(staged, rules))
+    members = hits.groupBy("group", "actor_id").agg(F.count("*").alias("lockstep_stars"))
+    judged = lookup(members, _judge_groups(hits, rules), "group", "inner")
+    return judged.select("group_id", *judged.drop("group", "group_id").columns)
+
+
+def star_inflation(staged: DataFrame, rules: LockstepRules = DEFAULT_RULES) -> DataFrame:
+    """Per day: all star rows, and how many of them came from coordinated and from inconclusive groups."""
+    hits = materialize(lockstep_stars(staged, rules))
+    verdicts = lookup(hits, _judge_groups(hits, rules), "group", "inner").select("actor_id", "repo_id", "verdict")
+    stars = lookup(staged.where(is_type(STAR)), verdicts, ["actor_id", "repo_id"])
+    return stars.groupBy(date_of("created_at").alias("event_date")).agg(
+        F.count("*").alias("star_count"),
+        *(F.count_if(F.col("verdict") == verdict).alias(f"{verdict}_stars") for verdict in (COORDINATED, INCONCLUSIVE)),
+    )
+
+
 def lockstep_stars(staged: DataFrame, rules: LockstepRules) -> DataFrame:
     """The stars that members gave to their group's targets: ``group``, ``actor_id``, ``repo_id``, ``starred_at``."""
+    stars = materialize(_stars_in_company(staged, rules))
+    hits = materialize(_stars_on_targets(stars, materialize(_candidate_groups(stars, rules)), rules))
+    targets = hits.groupBy("group").agg(F.count_distinct("repo_id").alias("targets"))
+    members = lookup(hits.groupBy("group", "actor_id").agg(F.count("*").alias("hits")), targets, "group")
+    members = members.where((F.col("hits") > 1) & (2 * F.col("hits") >= F.col("targets")))
+    return lookup(hits, members, ["group", "actor_id"], "left_semi")
+
+
+def _stars_in_company(staged: DataFrame, rules: LockstepRules) -> DataFrame:
+    """Each star once per place that it shares with others: the ``crowd`` there, and where its actor ``came_from``."""
     stars = staged.where(is_type(STAR) & known("actor_id", "repo_id", "created_at"))
     stars = stars.groupBy("actor_id", "repo_id").agg(F.min("created_at").alias("starred_at"))
-    # Within a slot stars are ordered by repository, so that shuffling the order of starring hides nothing.
     stars = stars.withColumn("slot", F.floor(hour_number("starred_at") / rules.tolerance_hours))
-    stars = materialize(SplitWindow(["actor_id"], F.col("slot"), ["repo_id"]).previous(stars, F.col("repo_id"), "came_from"))
+    # Within a slot stars are ordered by repository, so that shuffling the order of starring hides nothing.
+    path = SplitWindow(["actor_id"], F.col("slot"), ["repo_id"])
+    stars = materialize(path.previous(stars, F.col("repo_id"), "came_from"))
     # Windows are two slots long and overlap, so stars within the tolerance always share one.
     stars = stars.withColumn("window", F.explode(F.array(F.col("slot") - 1, "slot")))
-    place = ["repo_id", "window"]
-    crowds = stars.groupBy(place).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    stars = materialize(lookup(stars, crowds, place, "inner"))
+    crowds = stars.groupBy(_PLACE).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    return lookup(stars, crowds, _PLACE, "inner")
 
-    def stand_out(accounts: Column) -> Column:
-        return (accounts > 1) & (accounts >= rules.min_share_of_window * F.col("crowd"))
 
-    step = [*place, "came_from", "crowd"]
+def _candidate_groups(stars: DataFrame, rules: LockstepRules) -> DataFrame:
+    """Each ``actor_id`` that shares a telling step, with its ``group``. A step's takers are tied to the lowest."""
+    step = [*_PLACE, "came_from", "crowd"]
     steps = stars.groupBy(step).agg(F.count("*").alias("takers"), F.min("actor_id").alias("neighbour"))
-    links = lookup(stars, steps.where(stand_out(F.col("takers"))), step, "inner").withColumnRenamed("actor_id", "node")
-    groups = materialize(connected_components(links).toDF("actor_id", "group"))
-
-    grouped = lookup(stars, groups, "actor_id", "inner")
-    targets = grouped.groupBy("group", *place, "crowd").agg(F.count("*").alias("present"))
-    targets = lookup(targets, groups.groupBy("group").count(), "group")
-    targets = targets.where(stand_out(F.col("present")) & (2 * F.col("present") >= F.col("count")))
-    hits = lookup(grouped, targets, ["group", *place], "left_semi")
-    hits = materialize(hits.select("group", "actor_id", "repo_id", "starred_at").distinct())
-
-    members = hits.groupBy("group", "actor_id").count()
-    members = lookup(members, hits.groupBy("group").agg(F.count_distinct("repo_id").alias("targets")), "group")
-    members = members.where((F.col("count") > 1) & (2 * F.col("count") >= F.col("targets")))
-    return lookup(hits, members, ["group", "actor_id"], "left_semi")
+    links = lookup(stars, steps.where(_stand_out(F.col("takers"), rules)), step, "inner")
+    return connected_components(links.withColumnRenamed("actor_id", "node")).toDF("actor_id", "group")
+
+
+def _stars_on_targets(stars: DataFrame, groups: DataFrame, rules: LockstepRules) -> DataFrame:
+    """The stars in places where at least half of their actor's group is present."""
+    grouped, present = lookup(stars, groups, "actor_id", "inner"), F.col("present")
+    places = grouped.groupBy("group", *_PLACE, "crowd").agg(F.count("*").alias("present"))
+    places = lookup(places, groups.groupBy("group").agg(F.count("*").alias("accounts")), "group")
+    targets = places.where(_stand_out(present, rules) & (2 * present >= F.col("accounts")))
+    hits = lookup(grouped, targets, ["group", *_PLACE], "left_semi")
+    return hits.select("group", "actor_id", "repo_id", "starred_at").distinct()
+
+
+def _stand_out(accounts: Column, rules: LockstepRules) -> Column:
+    return (accounts > 1) & (accounts >= rules.min_share_of_window * F.col("crowd"))
 
 
 def _judge_groups(hits: DataFrame, rules: LockstepRules) -> DataFrame:
@@ -78,29 +123,6 @@ def _judge_groups(hits: DataFrame, rules: LockstepRules) -> DataFrame:
         density.alias("density"),
         F.min("starred_at").alias("first_star_at"),
         F.max("starred_at").alias("last_star_at"),
-        F.when(convincing, "coordinated").otherwise("inconclusive").alias("verdict"),
+        F.when(convincing, COORDINATED).otherwise(INCONCLUSIVE).alias("verdict"),
     )
     return groups.where(F.col("group_accounts") > 1)
-
-
-def star_groups(staged: DataFrame, rules: LockstepRules = LockstepRules()) -> DataFrame:
-    """One row per member of a group, with its ``lockstep_stars`` and the group's size, density and ``verdict``.
-
-    Density is the share of all pairs of a member and a target that have a star. Groups too small or too loose
-    to rule out chance are listed as inconclusive.
-    """
-    hits = materialize(lockstep_stars(staged, rules))
-    members = hits.groupBy("group", "actor_id").agg(F.count("*").alias("lockstep_stars"))
-    judged = lookup(members, _judge_groups(hits, rules), "group", "inner")
-    return judged.select("group_id", *judged.drop("group", "group_id").columns)
-
-
-def star_inflation(staged: DataFrame, rules: LockstepRules = LockstepRules()) -> DataFrame:
-    """Per day: all star rows, and how many of them came from coordinated and from inconclusive groups."""
-    hits = materialize(lockstep_stars(staged, rules))
-    verdicts = lookup(hits, _judge_groups(hits, rules), "group", "inner").select("actor_id", "repo_id", "verdict")
-    stars = lookup(staged.where(is_type(STAR)), verdicts, ["actor_id", "repo_id"])
-    return stars.groupBy(date_of("created_at").alias("event_date")).agg(
-        F.count("*").alias("star_count"),
-        *(F.count_if(F.col("verdict") == verdict).alias(f"{verdict}_stars") for verdict in ("coordinated", "inconclusive")),
-    )

@@ -36,8 +36,9 @@ def openings(staged: DataFrame) -> DataFrame:
     opened = opened.withColumn("pr", payload(_OPENING_MEMBERS)["pull_request"])
     opened = opened.select(*PULL_REQUEST_KEY, "created_at", feature_array(features))
     first = first_per_key(opened, PULL_REQUEST_KEY, [F.col("created_at"), F.col("features")])
-    labels = pull_requests.where(is_action(CLOSED)).groupBy(PULL_REQUEST_KEY).agg(F.bool_or(is_merged()).alias("merged"))
-    return first.join(labels, PULL_REQUEST_KEY, "left").select(*PULL_REQUEST_KEY, "merged", held_out("repo_id"), "features")
+    closings = pull_requests.where(is_action(CLOSED)).groupBy(PULL_REQUEST_KEY)
+    labelled = first.join(closings.agg(F.bool_or(is_merged()).alias("merged")), PULL_REQUEST_KEY, "left")
+    return labelled.select(*PULL_REQUEST_KEY, "merged", held_out("repo_id"), "features")
 
 
 def score_pull_requests(staged: DataFrame) -> Scored:

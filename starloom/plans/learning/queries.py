@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.events import STAR
 from starloom.plans.analytics.networks import actor_repo_links
-from starloom.plans.learning import bots, forecast, lockstep, merges, recommendations, segments
+from starloom.plans.learning import bots, forecast, lockstep, pull_requests, recommendations, segments
 from starloom.sources.snapshot import read_table, read_tables
 
 
@@ -20,7 +20,7 @@ def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pr_merge_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each pull request looked to be merged when it was opened, beside what became of it."""
-    return merges.score_pull_requests(read_table(spark, data_dir, "staged_events")).rows
+    return pull_requests.score_pull_requests(read_table(spark, data_dir, "staged_events")).rows
 
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 12, 25)) -> DataFrame:
@@ -37,8 +37,9 @@ def star_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten repositories for each stargazer of the fact. ``starred_later`` shows which of them staging bears out."""
     model = read_tables(spark, data_dir, "prior_fact_events", "prior_dim_actor", "prior_dim_repo")
     chosen = recommendations.recommend(recommendations.known_stars(*model))
-    later = actor_repo_links(read_table(spark, data_dir, "staged_events"), STAR).withColumn("starred_later", F.lit(True))
-    return chosen.join(later, ["actor_id", "repo_id"], "left").fillna(False).select(*chosen.columns, "starred_later")
+    later = actor_repo_links(read_table(spark, data_dir, "staged_events"), STAR)
+    checked = chosen.join(later.withColumn("starred_later", F.lit(True)), ["actor_id", "repo_id"], "left")
+    return checked.fillna(False).select(*chosen.columns, "starred_later")
 
 
 def coordinated_star_groups(spark: SparkSession, data_dir: str) -> DataFrame:

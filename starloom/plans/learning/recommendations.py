@@ -33,7 +33,8 @@ _PAGE = 16
 
 def known_stars(facts: DataFrame, dim_actor: DataFrame, dim_repo: DataFrame) -> DataFrame:
     """The distinct pairs of ``actor_id`` and ``repo_id`` behind the fact's stars."""
-    return with_repo(with_actor(facts.where(is_type(STAR)), dim_actor), dim_repo).select("actor_id", "repo_id").distinct()
+    stars = with_repo(with_actor(facts.where(is_type(STAR)), dim_actor), dim_repo)
+    return stars.select("actor_id", "repo_id").distinct()
 
 
 def circles(stars: DataFrame) -> DataFrame:
@@ -62,31 +63,48 @@ def _vote(ballots: DataFrame, asker: str, weight: Column) -> DataFrame:
 def recommend(stars: DataFrame, limit: int = 10) -> DataFrame:
     """Each stargazer's ``limit`` best repositories among those that others, but not it, have starred."""
     stars, star_count = materialize_counted(stars)
-    repos = circles(stars)
-    # Every repository is on two lists: its circle's, and the overall one, whose circle is null.
-    on_lists = F.explode(F.array(F.struct("circle"), F.struct(F.lit(None).cast("long").alias("circle")))).alias("list")
-    listed = repos.select("*", (-F.col("degree")).alias("fewer_stars"), on_lists)
-    listed = number_rows(listed, ["list", "fewer_stars", "repo_id"], "place")
-    lists = listed.groupBy("list").agg(
+    entries = _ranked_lists(circles(stars))
+    readers = materialize(_readers(stars, entries))
+    candidates = _leading_entries(readers, entries, limit).join(stars, ["actor_id", "repo_id"], "left_anti")
+
+    score = F.col("degree") * (or_zero("pull") + POPULARITY_WEIGHT / max(star_count, 1))
+    scored = lookup(candidates, _pulls(readers), ["actor_id", "circle"])
+    scored = scored.select("actor_id", "repo_id", score.alias("score"))
+    best = top_per_key(scored, ["actor_id"], [F.desc("score"), F.asc("repo_id")], limit, "rec_rank")
+    return best.select("actor_id", "rec_rank", "repo_id")
+
+
+def _ranked_lists(repos: DataFrame) -> DataFrame:
+    """Put each repository on its circle's ``list`` and on the overall one, whose circle is null.
+
+    ``place`` runs on through all lists, within each from the most starred repository down.
+    """
+    both = F.array(F.struct("circle"), F.struct(F.lit(None).cast("long").alias("circle")))
+    entries = repos.select("*", F.explode(both).alias("list"), (-F.col("degree")).alias("fewer_stars"))
+    return number_rows(entries, ["list", "fewer_stars", "repo_id"], "place")
+
+
+def _readers(stars: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each actor with every list on which it has ``own_stars``, and that list's extent and total."""
+    lists = entries.groupBy("list").agg(
         F.min("place").alias("first"), F.max("place").alias("end"), F.sum("degree").alias("list_stars")
     )
+    own = lookup(stars, entries, "repo_id").groupBy("actor_id", "list").agg(F.count("*").alias("own_stars"))
+    return lookup(own, lists, "list")
+
 
-    own = lookup(stars, repos, "repo_id").select("actor_id", on_lists).groupBy("actor_id", "list").count()
-    own = materialize(lookup(own, lists, "list"))
-    # An actor's own stars may fill the top of a list, so it reads that many entries further.
-    wanted = own.select("actor_id", "first", F.least("end", F.col("first") + F.col("count") + limit - 1).alias("last"))
-    pages = F.explode(F.sequence(F.floor(F.col("first") / _PAGE), F.floor(F.col("last") / _PAGE)))
-    entries = listed.withColumn("page", F.floor(F.col("place") / _PAGE))
-    candidates = lookup(wanted.withColumn("page", pages).hint("rebalance"), entries, "page", "inner")
-    candidates = candidates.where(F.col("place").between(F.col("first"), F.col("last")))
-    candidates = candidates.groupBy("actor_id", "repo_id").agg(F.min("circle").alias("circle"), F.min("degree").alias("degree"))
-    candidates = candidates.join(stars, ["actor_id", "repo_id"], "left_anti")
+def _leading_entries(readers: DataFrame, entries: DataFrame, limit: int) -> DataFrame:
+    """The top of each reader's lists. Its own stars may fill the top, so it reads that many entries further."""
+    first, last = F.col("first"), F.col("last")
+    wanted = readers.select("actor_id", first, F.least("end", first + F.col("own_stars") + limit - 1).alias("last"))
+    pages = wanted.withColumn("page", F.explode(F.sequence(F.floor(first / _PAGE), F.floor(last / _PAGE))))
+    read = lookup(pages.hint("rebalance"), entries.withColumn("page", F.floor(F.col("place") / _PAGE)), "page", "inner")
+    return read.where(F.col("place").between(first, last)).select("actor_id", "repo_id", "circle", "degree").distinct()
 
+
+def _pulls(readers: DataFrame) -> DataFrame:
+    """How strongly each star in a circle draws an actor: its share of stars there, spread over the circle's."""
     is_overall = F.col("list.circle").isNull()
-    pull = (F.col("count") / (F.col("list_stars") + CIRCLE_PRIOR)).alias("pull")
-    pulls = own.where(~is_overall).select("actor_id", "list.circle", pull)
-    pulls = lookup(pulls, own.where(is_overall).select("actor_id", "count"), "actor_id")
-    score = F.col("degree") * (or_zero(F.col("pull") / F.col("count")) + POPULARITY_WEIGHT / max(star_count, 1))
-    scored = lookup(candidates, pulls, ["actor_id", "circle"]).select("actor_id", "repo_id", score.alias("score"))
-    best = top_per_key(scored, ["actor_id"], [F.desc("score"), F.asc("repo_id")], limit, "rec_rank")
-    return best.select("actor_id", "rec_rank", "repo_id")
+    totals = readers.where(is_overall).select("actor_id", F.col("own_stars").alias("all_stars"))
+    pull = F.col("own_stars") / F.col("all_stars") / (F.col("list_stars") + CIRCLE_PRIOR)
+    return lookup(readers.where(~is_overall), totals, "actor_id").select("actor_id", "list.circle", pull.alias("pull"))

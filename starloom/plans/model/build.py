@@ -1,4 +1,4 @@
-"""The full build of the star schema."""
+"""Building the star schema: in full, or by extending the stored one."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from starloom.plans.model import dimensions
+from starloom.functions.conditions import known
+from starloom.functions.times import date_of
+from starloom.plans.model import dimensions, merges
 from starloom.plans.model.facts import by_date, fact_events
 from starloom.plans.model.keys import repo_keys
 from starloom.plans.quality.quarantine import QuarantineReport, outside_quarantine, quarantine_duplicates
@@ -21,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ModelReport:
-    """The outcome of a build: the quarantine gate's counts, the fact's size and the tables now present."""
+    """The outcome of a build: the quarantine gate's counts, the fact rows written and the tables now present."""
 
     hours: QuarantineReport
     fact_rows: int
@@ -54,3 +56,29 @@ def build_model(warehouse: Warehouse, staged: DataFrame, start: date, end: date,
     report = ModelReport(hours, facts.row_count, warehouse.table_names())
     logger.info("%s", report)
     return report
+
+
+def extend_model(warehouse: Warehouse, staged: DataFrame, run_time: datetime) -> ModelReport:
+    """Merge newly staged rows into the stored dimensions, and append their events to the fact.
+
+    Unlike a full build, this stores each event id once, takes back no fact, and gives every event's date a row
+    in the calendar.
+    """
+    hours, *_ = in_parallel(
+        warehouse.spark,
+        [
+            lambda: quarantine_duplicates(warehouse, staged, run_time),
+            lambda: _extend_calendar(warehouse, staged),
+            lambda: merges.merge_actors(warehouse, staged),
+            lambda: merges.merge_repos(warehouse, staged),
+        ],
+    )
+    report = ModelReport(hours, merges.append_facts(warehouse, staged).count(), warehouse.table_names())
+    logger.info("%s", report)
+    return report
+
+
+def _extend_calendar(warehouse: Warehouse, staged: DataFrame) -> None:
+    dim_date = warehouse.table("dim_date")
+    days = staged.where(known("created_at")).select(date_of("created_at").alias("full_date")).distinct()
+    dim_date.append(dimensions.describe_days(days.join(dim_date.read(), "full_date", "left_anti")))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.functions.conditions import known
 from starloom.functions.events import is_bot
-from starloom.functions.times import date_key
+from starloom.functions.times import END_OF_TIME, START_OF_TIME, date_key, instant
 from starloom.operators.duplicates import first_per_key, latest_value
 from starloom.operators.history import mark_current, versions
-from starloom.operators.joins import key_set, lookup
+from starloom.operators.joins import key_set, lookup, within_range_of
 from starloom.operators.ordered import number_rows
 from starloom.plans.model.facts import as_facts, by_date, with_keys
 from starloom.plans.model.keys import actor_keys, greatest_key, repo_keys
@@ -106,7 +106,8 @@ def unseen_events(staged: DataFrame, facts: DataFrame, quarantine_log: DataFrame
     """
     events = outside_quarantine(staged, quarantine_log).select(schemas.STAGED_EVENTS.names)
     events = events.drop("payload_json", "file_date")
-    ids = events.select("event_id", F.lit(False).alias("stored")).union(facts.select("event_id", F.lit(True)))
+    stored_ids = within_range_of(facts, staged, "event_id").select("event_id", F.lit(True).alias("stored"))
+    ids = stored_ids.union(events.select("event_id", F.lit(False)))
     needs_a_look = (F.count("*") > 1) & ~F.bool_and("stored")
     ids = ids.groupBy("event_id").agg(F.bool_or("stored").alias("in_fact"), needs_a_look.alias("doubtful"))
     doubtful, _ = key_set(ids.where("doubtful").drop("doubtful"))
@@ -124,13 +125,21 @@ def _missing_actors(events: DataFrame, dim_actor: DataFrame) -> DataFrame:
 
 
 def _missing_repos(events: DataFrame, dim_repo: DataFrame) -> DataFrame:
-    """One open version per unknown repository, under its first name. A later merge adds the renames."""
+    """One version for all time per unknown repository, under its first name. A later merge adds the renames."""
     names = events.where(known("repo_id")).groupBy("repo_id", "repo_name").agg(F.min("created_at").alias("seen"))
     first_name = F.min(F.struct(F.isnull("repo_name"), F.isnull("seen"), "seen", "repo_name"))["repo_name"]
-    repos = names.groupBy("repo_id").agg(first_name.alias("repo_name"), F.min("seen").alias("valid_from"))
+    repos = names.groupBy("repo_id").agg(first_name.alias("repo_name"))
     missing = repos.join(dim_repo.select("repo_id").distinct(), "repo_id", "left_anti")
     keyed = number_rows(missing, ["repo_id"], "repo_key", after=greatest_key(dim_repo, "repo_key"))
-    return mark_current(keyed.withColumn("valid_to", F.lit(None).cast(schemas.TIME)))
+    all_time = {"valid_from": instant(START_OF_TIME), "valid_to": instant(END_OF_TIME), "is_current": F.lit(True)}
+    return keyed.withColumns(all_time)
+
+
+def _timeless_keys(dim_repo: DataFrame) -> DataFrame:
+    """The ``timeless_key`` of each repository with a version for all time, which also fits an event without a time."""
+    timeless = (F.col("valid_from") == instant(START_OF_TIME)) & (F.col("valid_to") == instant(END_OF_TIME))
+    keys, _ = key_set(dim_repo.where(timeless).groupBy("repo_id").agg(F.max("repo_key").alias("timeless_key")))
+    return keys
 
 
 @scratch_scope()
@@ -152,8 +161,8 @@ def append_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
         ],
     )
     keyed = with_keys(events, actor_keys(dim_actor.read()), known_repos)
-    keyed = lookup(keyed, new_repos.rows.select("repo_id", F.col("repo_key").alias("new_key")), "repo_id")
-    keyed = keyed.withColumns({"repo_key": F.coalesce("repo_key", "new_key"), "date_key": date_key("created_at")})
+    keyed = lookup(keyed, _timeless_keys(dim_repo.read()), "repo_id")
+    keyed = keyed.withColumns({"repo_key": F.coalesce("repo_key", "timeless_key"), "date_key": date_key("created_at")})
     appended = fact.append(by_date(as_facts(keyed)))
     logger.info(
         "Appended %d facts, %d actors and %d repositories",

@@ -14,7 +14,7 @@ from starloom.operators.history import mark_current
 from starloom.plans.model import dimensions, history, merges, orders, repairs
 from starloom.plans.model.build import build_model
 from starloom.plans.model.facts import by_date
-from starloom.plans.model.restatement import restate_history
+from starloom.plans.model.restatement import SERVED_BY_REPO_KEY, restate_history
 from starloom.plans.serving.refresh import SERVING_TABLES
 from starloom.session import in_parallel
 from starloom.sources.snapshot import read_table, read_tables, sandbox
@@ -97,7 +97,7 @@ def restate_history_for_late_events(spark: SparkSession, data_dir: str) -> DataF
     """
     warehouse = sandbox(spark, data_dir, "prior_dim_repo")
     staged, facts = read_tables(spark, data_dir, "staged_events", "prior_fact_events")
-    contents = {name: SERVING_TABLES[name].compute(facts) for name in ("weekly_active_repos", "pr_merge_latency")}
+    contents = {name: SERVING_TABLES[name].compute(facts) for name in SERVED_BY_REPO_KEY}
     contents["fact_events"] = by_date(facts)
     in_parallel(spark, (partial(warehouse.table(name).replace, rows) for name, rows in contents.items()))
     restated = restate_history(warehouse, staged).dim_repo

@@ -14,23 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.functions.conditions import known
-from starloom.functions.times import instant, week_of
+from starloom.functions.conditions import is_among, known
+from starloom.functions.times import date_of, instant
 from starloom.operators.as_of import as_of_join
+from starloom.operators.calendar import distinct_dates
 from starloom.operators.history import versions
-from starloom.operators.joins import key_set, lookup
+from starloom.operators.joins import lookup
 from starloom.operators.ordered import number_rows
 from starloom.plans.model.facts import by_date
 from starloom.plans.model.keys import greatest_key, repo_keys
 from starloom.plans.model.repairs import mended_versions
-from starloom.plans.serving import summaries
-from starloom.session import in_parallel
+from starloom.plans.serving.partial import refresh_dates
 from starloom.sources.scratch import materialize, materialize_counted, scratch_scope
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The serving tables that change when a fact gets another repo_key.
+SERVED_BY_REPO_KEY = ("weekly_active_repos", "pr_merge_latency")
+
 
 @dataclass(frozen=True)
 class Restatement:
@@ -38,7 +41,7 @@ class Restatement:
 
     dim_repo: DataFrame
     rekeyed_facts: int = 0
-    refreshed_weeks: int = 0
+    refreshed_dates: int = 0
 
 
 def late_sightings(staged: DataFrame, facts: DataFrame) -> DataFrame:
@@ -102,16 +105,12 @@ def restate_history(warehouse: Warehouse, staged: DataFrame) -> Restatement:
         return Restatement(restated)
 
     rekeyed = _rekey_facts(fact, affected)
-    facts = fact.read()
-    weeks, _ = in_parallel(
-        warehouse.spark,
-        [
-            lambda: _refresh_weeks(warehouse.table("weekly_active_repos"), facts, affected),
-            lambda: _refresh_latencies(warehouse.table("pr_merge_latency"), facts, affected),
-        ],
-    )
-    logger.info("Re-keyed %d facts and refreshed %d weeks", rekeyed, weeks)
-    return Restatement(restated, rekeyed, weeks)
+    after_cut = affected.where(F.col("valid_from") >= F.col("first_cut")).select("repo_key")
+    moved = lookup(fact.read().where(known("event_timestamp")), after_cut, "repo_key", "left_semi")
+    dates = distinct_dates(moved, date_of("event_timestamp"))
+    refresh_dates(warehouse, dates, SERVED_BY_REPO_KEY)
+    logger.info("Re-keyed %d facts and refreshed the served rows of %d dates", rekeyed, len(dates))
+    return Restatement(restated, rekeyed, len(dates))
 
 
 def _rekey_facts(fact: Table, affected: DataFrame) -> int:
@@ -124,30 +123,9 @@ def _rekey_facts(fact: Table, affected: DataFrame) -> int:
     moves = materialize(moves)
     per_date = dict(moves.groupBy("date_key").sum("count").collect())
     if per_date:
-        dates = [day for day in per_date if day is not None]
-        touched = facts.where(F.col("date_key").isin(dates) | (F.isnull("date_key") & F.lit(None in per_date)))
+        touched = facts.where(is_among("date_key", per_date))
         new_keys = moves.select(F.col("old_key").alias("repo_key"), moment, F.col("repo_key").alias("new_key"))
         moved = lookup(touched, new_keys.distinct(), ["repo_key", "event_timestamp"])
         moved = moved.withColumn("repo_key", F.coalesce("new_key", "repo_key")).drop("new_key")
         fact.replace_partitions(by_date(moved), per_date)
     return sum(per_date.values())
-
-
-def _refresh_weeks(served: Table, facts: DataFrame, affected: DataFrame) -> int:
-    if not served.version:
-        return 0
-    after_cut = affected.where(F.col("valid_from") >= F.col("first_cut")).select("repo_key")
-    week = week_of("event_timestamp")
-    moved = lookup(facts.where(known("event_timestamp")), after_cut, "repo_key", "left_semi")
-    weeks = [instant(start) for (start,) in sorted(moved.select(week).distinct().collect())]
-    if weeks:
-        fresh = summaries.weekly_active_repos(facts.where((F.col("event_timestamp") >= weeks[0]) & week.isin(weeks)))
-        served.replace(served.read().where(~F.col("week_start").isin(weeks).eqNullSafe(True)).unionByName(fresh))
-    return len(weeks)
-
-
-def _refresh_latencies(served: Table, facts: DataFrame, affected: DataFrame) -> None:
-    if served.version:
-        keys = affected.select("repo_key")
-        fresh = summaries.pr_merge_latency(lookup(facts, keys, "repo_key", "left_semi"))
-        served.replace(lookup(served.read(), keys, "repo_key", "left_anti").unionByName(fresh))

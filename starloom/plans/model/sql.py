@@ -158,7 +158,8 @@ MENDED_VERSIONS = """
     SELECT repo_key, repo_id, repo_name, valid_from, ends AS valid_to, is_last AS is_current,
            ends <> valid_to OR is_last <> is_current AS repaired
     FROM (
-        SELECT *, coalesce(min(valid_from) OVER later, TIMESTAMP '9999-12-31') AS ends, count(*) OVER later = 0 AS is_last
+        SELECT *, coalesce(min(valid_from) OVER later, TIMESTAMP '9999-12-31') AS ends,
+               count(*) OVER later = 0 AS is_last
         FROM (SELECT DISTINCT * FROM prior_dim_repo)
         WINDOW later AS (
             PARTITION BY repo_id ORDER BY valid_from NULLS FIRST, repo_key
@@ -199,8 +200,9 @@ PRIORITY_AT_SHIPMENT = f"""
            version.o_orderpriority AS priority_at_shipment, valid_from
     FROM lineitem
     LEFT JOIN orders ON o_orderkey = l_orderkey
-    LEFT JOIN (SELECT *, CASE WHEN is_current THEN 'infinity' ELSE valid_to END AS ends FROM ({PRIORITY_HISTORY})) AS version
-        ON version.o_custkey = orders.o_custkey AND valid_from <= l_shipdate AND l_shipdate < ends
+    LEFT JOIN (
+        SELECT *, CASE WHEN is_current THEN 'infinity' ELSE valid_to END AS ends FROM ({PRIORITY_HISTORY})
+    ) AS version ON version.o_custkey = orders.o_custkey AND valid_from <= l_shipdate AND l_shipdate < ends
 """
 
 HOURS_TO_FIRST_SHIPMENT = """

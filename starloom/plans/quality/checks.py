@@ -125,8 +125,9 @@ def run_checks(
     entries = local_rows(warehouse.spark, [(run_time, *result) for result in results], schemas.RECONCILIATION_LOG)
     warehouse.table("reconciliation_log").append(entries.coalesce(1))
     report = QualityReport(hours, results)
-    failed = [result.check_name for result in results if result.status == FAIL]
-    logger.info("Quality verdict: %s", PASS if report.passed else f"{FAIL} ({', '.join(failed)})")
+    for result in results:
+        logger.info("%s", result)
+    logger.info("Quality verdict: %s", PASS if report.passed else FAIL)
     return report
 
 

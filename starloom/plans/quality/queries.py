@@ -93,9 +93,7 @@ def reconcile_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values in each of the warehouse's surrogate and natural keys."""
     results = (
-        uniqueness(read_table(spark, data_dir, table), key).select(
-            F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "*"
-        )
+        _labelled(uniqueness(read_table(spark, data_dir, table), key), table_name=table, key_column=key)
         for table, key in UNIQUE_KEYS
     )
     return reduce(DataFrame.unionByName, results).withColumn("status", verdict(F.col("duplicate_keys") == 0))
@@ -113,7 +111,7 @@ def check_freshness(
 ) -> DataFrame:
     """How far the load log and the fact lag behind each moment."""
     results = (
-        checks.freshness(read_table(spark, data_dir, table), time, moments).select(F.lit(table).alias("table_name"), "*")
+        _labelled(checks.freshness(read_table(spark, data_dir, table), time, moments), table_name=table)
         for table, time in TIME_COLUMNS
     )
     return reduce(DataFrame.unionByName, results)
@@ -142,3 +140,7 @@ def diagnose_duplicate_actors(spark: SparkSession, data_dir: str) -> DataFrame:
 def diagnose_repo_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of overlapping repository versions."""
     return diagnostics.repo_overlaps(read_table(spark, data_dir, "prior_dim_repo"))
+
+
+def _labelled(results: DataFrame, **labels: str) -> DataFrame:
+    return results.select(*(F.lit(label).alias(name) for name, label in labels.items()), "*")

@@ -22,7 +22,9 @@ CLEAN_EVENTS = f"""
 
 QUARANTINE_SUMMARY = f"""
     SELECT total, total - quarantined AS passed, quarantined
-    FROM (SELECT count(partition_hour) AS total, count(*) FILTER (repeated_ids > 0) AS quarantined FROM ({HOURLY_HEALTH}))
+    FROM (
+        SELECT count(partition_hour) AS total, count(*) FILTER (repeated_ids > 0) AS quarantined FROM ({HOURLY_HEALTH})
+    )
 """
 
 QUARANTINE_LOG_AFTER_GATE = f"""
@@ -146,8 +148,8 @@ VERSION_TIMELINES = f"""
     ), islands AS (
         SELECT repo_id, count(DISTINCT valid_from) AS islands
         FROM covering AS one
-        ANTI JOIN covering AS earlier
-            ON earlier.repo_id = one.repo_id AND earlier.valid_from < one.valid_from AND one.valid_from <= earlier.valid_to
+        ANTI JOIN covering AS earlier ON earlier.repo_id = one.repo_id
+            AND earlier.valid_from < one.valid_from AND one.valid_from <= earlier.valid_to
         GROUP BY ALL
     )
     SELECT counts.*, coalesce(pairs, 0) AS overlap_pairs, coalesce(islands - 1, 0) AS gaps,
@@ -208,8 +210,8 @@ REDELIVERIES = """
     )
     SELECT event_id, count(*) AS copies, count(DISTINCT (content, created_at)) AS variants,
            count(DISTINCT [hour]) AS hours,
-           CASE WHEN variants = 1 THEN 'redelivery' WHEN count(DISTINCT content) = 1 THEN 'restamped' ELSE 'conflict' END
-               AS verdict,
+           CASE WHEN variants = 1 THEN 'redelivery'
+                WHEN count(DISTINCT content) = 1 THEN 'restamped' ELSE 'conflict' END AS verdict,
            max(in_hour) > 1 AS trips_quarantine
     FROM copies GROUP BY event_id HAVING count(*) > 1
 """

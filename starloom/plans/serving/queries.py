@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from datetime import date, datetime
-from functools import reduce
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.conditions import known, total
-from starloom.plans.end_to_end import run_warehouse
+from starloom.plans.end_to_end import run_warehouse, update_warehouse
+from starloom.plans.model.build import build_model
 from starloom.plans.serving import summaries
-from starloom.plans.serving.refresh import SERVING_TABLES, refresh_serving
-from starloom.session import local_rows
+from starloom.plans.serving.refresh import refresh_serving
+from starloom.plans.serving.totals import control_totals, live_serving_measures, model_measures
 from starloom.sources.snapshot import landed_files, read_table, sandbox
 from starloom.sources.table import BuildRefusedError
-from starloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -45,10 +43,8 @@ def stars_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the four serving tables live. Returns control totals of those that were swapped in."""
     warehouse = sandbox(spark, data_dir)
-    try:
+    with _refusal_logged():
         refresh_serving(warehouse, read_table(spark, data_dir, "prior_fact_events"))
-    except BuildRefusedError as refusal:
-        logger.warning("%s", refusal)
     return control_totals(warehouse, live_serving_measures(warehouse))
 
 
@@ -61,35 +57,33 @@ def raw_to_serving(
 ) -> DataFrame:
     """Run a new warehouse from landed files to serving tables. Returns control totals of every layer."""
     warehouse = sandbox(spark, data_dir)
-    try:
+    with _refusal_logged():
         run_warehouse(warehouse, landed_files(spark, data_dir), start, end, run_time)
-    except BuildRefusedError as refusal:
-        logger.warning("%s", refusal)
     return control_totals(warehouse, model_measures() | live_serving_measures(warehouse))
 
 
-def model_measures() -> dict[str, Column]:
-    """For each table up to the fact, one figure beside its size that shows whether it was built right."""
-    return {
-        "load_log": total("row_count"),
-        "staged_events": F.count_distinct("event_id"),
-        "quarantine_log": total("detail_count"),
-        "dim_date": F.count_if("is_weekend"),
-        "dim_actor": F.count_if("is_bot"),
-        "dim_repo": F.count_distinct("repo_id"),
-        "fact_events": F.count_if(known("actor_key", "repo_key", "date_key")),
-    }
-
-
-def live_serving_measures(warehouse: Warehouse) -> dict[str, Column]:
-    """For each serving table that is live, the sum of what it measures."""
-    return {name: total(SERVING_TABLES[name].measure) for name in warehouse.table_names() if name in SERVING_TABLES}
-
-
-def control_totals(warehouse: Warehouse, measures: Mapping[str, Column]) -> DataFrame:
-    """One row per table with its ``row_count`` and the value of its measure, read from storage."""
-    totals = (
-        warehouse.read(name).agg(F.lit(name), F.count("*"), measure) for name, measure in measures.items()
-    )
-    nothing = local_rows(warehouse.spark, [], "table_name string, row_count bigint, measure_total bigint")
-    return reduce(DataFrame.union, totals, nothing)
+def incremental_update(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2025, 1, 8),
+    end: date = date(2025, 1, 14),
+    run_time: datetime = datetime(2025, 1, 15, 6),
+) -> DataFrame:
+    """Model and serve the staged week, then add the landed files to it without a rebuild. Returns control totals."""
+    warehouse, staged = sandbox(spark, data_dir, "quarantine_log"), read_table(spark, data_dir, "staged_events")
+    build_model(warehouse, staged, start - timedelta(weeks=1), start - timedelta(days=1), run_time)
+    with _refusal_logged():
+        refresh_serving(warehouse, warehouse.read("fact_events"))
+    with _refusal_logged():
+        update_warehouse(warehouse, landed_files(spark, data_dir), start, end, run_time)
+    measures = {name: model_measures()[name] for name in ("dim_actor", "dim_repo", "fact_events")}
+    return control_totals(warehouse, measures | live_serving_measures(warehouse))
+
+
+@contextmanager
+def _refusal_logged() -> Iterator[None]:
+    """Go on after a refused serving table, so that the totals can show how far the refresh came."""
+    try:
+        yield
+    except BuildRefusedError as refusal:
+        logger.warning("%s", refusal)

@@ -1,11 +1,21 @@
-"""The landing zone: a folder of gzipped JSON-lines files, one per UTC hour of delivery."""
+"""The landing zone: a folder of gzipped JSON-lines files, one per UTC hour of delivery.
+
+A gzipped file is read and written by one task. A large hour may therefore land as a folder under the file's name,
+with its lines cut into numbered parts:
+
+    2025-01-08-2.json.gz
+    2025-01-08-3.json.gz/part-00000.gz
+    2025-01-08-3.json.gz/part-00001.gz
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+import posixpath
+from collections.abc import Collection, Iterable
 from datetime import date, datetime
 from functools import partial
+from itertools import groupby
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
+from starloom.functions.conditions import or_zero
 from starloom.functions.times import date_of
 from starloom.session import in_parallel, local_rows
 from starloom.sources.storage import Folder, NewFolder
@@ -21,14 +32,17 @@ logger = logging.getLogger(__name__)
 
 # Files are named YYYY-MM-DD-H.json.gz. The hour is not padded, so names do not sort by time.
 FILE_SUFFIX = ".json.gz"
-_ANY_DATE = "[0-9][0-9][0-9][0-9]-[01][0-9]-[0-3][0-9]"
-_ANY_HOUR = "{[0-9],1[0-9],2[0-3]}"
+_ANY_FILE = "[0-9][0-9][0-9][0-9]-[01][0-9]-[0-3][0-9]-{[0-9],1[0-9],2[0-3]}" + FILE_SUFFIX
+_PART = "part-"
 
 # The characters that Unicode counts as white space, and the four ASCII separators.
 WHITE_SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
 
 # Compressed bytes that one task parses in a few seconds.
-_BYTES_PER_TASK = 8 << 20
+BYTES_PER_TASK = 8 << 20
+
+# monotonically_increasing_id() sets this many numbers aside for each task.
+_IDS_PER_TASK = 1 << 33
 
 
 def file_name_of(hour: datetime) -> str:
@@ -71,83 +85,84 @@ class LandingZone:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
-    def hours(self, dates: Iterable[date] | None = None) -> list[datetime]:
+    def hours(self, dates: Collection[date] | None = None) -> list[datetime]:
         """The hours that have a file, on the given dates or on any."""
-        return sorted(self._sizes(dates))
+        landed = (datetime.strptime(name, f"%Y-%m-%d-%H{FILE_SUFFIX}") for name in self._folder.names(_ANY_FILE))
+        return sorted(hour for hour in landed if dates is None or hour.date() in dates)
 
     def dates(self) -> list[date]:
         """The dates that have a file."""
         return sorted({hour.date() for hour in self.hours()})
 
-    def read_lines(self, hours: Iterable[datetime]) -> DataFrame:
-        """The lines of these hours' files, and of no others. ``line_id`` rises through each file.
+    def read_lines(self, hours: Collection[datetime]) -> DataFrame:
+        """The lines of these landed hours; no other file is opened. ``line_id`` rises through each hour.
 
-        One task must unzip each file. If a file is so large that the cluster would wait for it, the lines are
-        spread out right after unzipping, and the far costlier parsing runs everywhere.
+        If a file is so large that the cluster would wait for its one task, the lines are spread out right after
+        unzipping, and the far costlier parsing runs everywhere.
         """
-        wanted = set(hours)
-        sizes = {hour: size for hour, size in self._sizes({hour.date() for hour in wanted}).items() if hour in wanted}
-        if not sizes:
+        if not hours:
             return local_rows(self.spark, [], schemas.RAW_LINES)
-        lines = self._scan(sizes).select(F.monotonically_increasing_id().alias("line_id"), "file_name", "line_text")
-        cores, size = self.spark.sparkContext.defaultParallelism, sum(sizes.values())
-        if max(sizes.values()) > max(_BYTES_PER_TASK, 2 * size // cores):
-            return lines.repartition(max(cores, size // _BYTES_PER_TASK), "line_id")
+        lines = self._scan(hours)
+        sizes = self._folder.sizes(_glob(hours)) + self._folder.sizes(f"{_glob(hours)}/{_PART}*")
+        cores = self.spark.sparkContext.defaultParallelism
+        if max(sizes) > max(BYTES_PER_TASK, 2 * sum(sizes) // cores):
+            return lines.repartition(max(cores, sum(sizes) // BYTES_PER_TASK), "line_id")
         return lines
 
     def count_lines(self, hours: Iterable[datetime]) -> dict[datetime, int]:
         """Non-blank lines per hour. An hour whose file is missing or cannot be read to its end is left out."""
-        wanted = set(hours)
-        landed = [hour for hour in self.hours({hour.date() for hour in wanted}) if hour in wanted]
-        counts = self._try_counting(landed) if landed else {}
-        if counts is not None:
-            return counts
-        file_by_file = in_parallel(self.spark, (partial(self._try_counting, [hour]) for hour in landed))
-        counts = {hour: count for found in file_by_file if found for hour, count in found.items()}
-        logger.warning("Unreadable files: %s", [file_name_of(hour) for hour in landed if hour not in counts])
-        return counts
+        landed = sorted(set(hours).intersection(self.hours()))
+        return self._count_readable(landed) if landed else {}
 
     def watch_lines(self, max_bytes_per_batch: int) -> DataFrame:
         """A stream of the lines of each file that lands."""
         reader = self.spark.readStream.schema("value string").option("maxBytesPerTrigger", max_bytes_per_batch)
         # Spark would otherwise skip a file that lands with a modification time over a week old.
-        return _as_lines(reader.option("maxFileAge", "36500d").text(self.path, pathGlobFilter=_pattern(None)))
+        reader = reader.option("maxFileAge", "36500d")
+        text = reader.text(self.path, pathGlobFilter=f"{{{_ANY_FILE},{_PART}*}}", recursiveFileLookup=True)
+        return text.select(_delivered_as().alias("file_name"), F.col("value").alias("line_text"))
 
     def write_lines(self, lines: DataFrame) -> None:
-        """Restore hourly files from archived lines. Each file appears whole, and none is overwritten."""
+        """Restore hourly files from archived lines. Each hour appears whole, and none is overwritten.
+
+        Every task gets an equal share of the lines, so an hour that is spread over several lands in parts.
+        """
         drafts = NewFolder(self.spark, self.path, "_restoring-")
-        ordered = lines.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
-        ordered = ordered.sortWithinPartitions("file_name", "line_id").select("file_name", "line_text")
+        ordered = lines.orderBy("file_name", "line_id").select("file_name", "line_text")
         ordered.write.option("maxRecordsPerFile", 0).partitionBy("file_name").text(drafts.path, compression="gzip")
-        for partition in drafts.sizes("file_name=*"):
-            part = drafts.last_name(f"{partition}/part-*")
-            self._folder.move(f"{drafts.name}/{partition}/{part}", partition.removeprefix("file_name="))
+        for folder, (first_part, *others) in groupby(drafts.names(f"file_name=*/{_PART}*"), posixpath.dirname):
+            self._folder.move(f"{drafts.name}/{folder if others else first_part}", folder.removeprefix("file_name="))
         drafts.remove()
 
-    def _sizes(self, dates: Iterable[date] | None) -> dict[datetime, int]:
-        found = self._folder.sizes(_pattern(dates))
-        return {datetime.strptime(name, f"%Y-%m-%d-%H{FILE_SUFFIX}"): size for name, size in found.items()}
-
     def _scan(self, hours: Iterable[datetime]) -> DataFrame:
-        names = _one_of(file_name_of(hour) for hour in hours)
-        return _as_lines(self.spark.read.schema("value string").text(self.path, pathGlobFilter=names))
-
-    def _try_counting(self, hours: list[datetime]) -> dict[datetime, int] | None:
+        text = self.spark.read.schema("value string").text(f"{self.path}/{_glob(hours)}")
+        part = or_zero(F.regexp_extract("_metadata.file_name", rf"^{_PART}(\d+)", 1).try_cast("long"))
+        return text.select(
+            (part * _IDS_PER_TASK + F.monotonically_increasing_id() % _IDS_PER_TASK).alias("line_id"),
+            _delivered_as().alias("file_name"),
+            F.col("value").alias("line_text"),
+        )
+
+    def _count_readable(self, hours: list[datetime]) -> dict[datetime, int]:
+        """Count all files in one job and, only if one of them is damaged, each in a job of its own."""
         try:
             return dict.fromkeys(hours, 0) | dict(lines_per_hour(self._scan(hours)).collect())
         except (Py4JJavaError, PySparkException) as error:
             if "FAILED_READ_FILE" not in str(error):
                 raise
-            return None
-
-
-def _as_lines(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text"))
+        if len(hours) == 1:
+            logger.warning("%s cannot be read", file_name_of(hours[0]))
+            return {}
+        file_by_file = in_parallel(self.spark, (partial(self._count_readable, [hour]) for hour in hours))
+        return {hour: count for counts in file_by_file for hour, count in counts.items()}
 
 
-def _one_of(choices: Iterable[object]) -> str:
-    return "{" + ",".join(map(str, choices)) + "}"
+def _delivered_as() -> Column:
+    """The name of the hourly file that a scanned line belongs to, which for a part is that of its folder."""
+    name = F.col("_metadata.file_name")
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return F.when(name.startswith(_PART), folder).otherwise(name)
 
 
-def _pattern(dates: Iterable[date] | None) -> str:
-    return f"{_ANY_DATE if dates is None else _one_of(dates)}-{_ANY_HOUR}{FILE_SUFFIX}"
+def _glob(hours: Iterable[datetime]) -> str:
+    return "{" + ",".join(map(file_name_of, hours)) + "}"

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,25 +14,21 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._locate("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def _locate(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
-
-    def exists(self, name: str = "") -> bool:
-        """Whether there is a file or folder of this name."""
-        return self._fs.exists(self._locate(name))
-
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The entries that match a glob pattern, by their own name, with their length in bytes."""
-        found = self._fs.globStatus(self._locate(pattern)) or []
-        return {entry.getPath().getName(): entry.getLen() for entry in found}
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, in order."""
+        return sorted(_relative_name(entry, pattern) for entry in self._match(pattern))
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, if any does. Hadoop returns the matches in order."""
-        found = self._fs.globStatus(self._locate(pattern))
-        return found[-1].getPath().getName() if found else None
+        found = self._match(pattern)
+        return _relative_name(found[-1], pattern) if found else None
+
+    def sizes(self, pattern: str) -> list[int]:
+        """The lengths in bytes of the entries that match a glob pattern."""
+        return [entry.getLen() for entry in self._match(pattern)]
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -59,6 +57,12 @@ class Folder:
         if not self._fs.rename(self._locate(source), destination):
             raise OSError(f"Could not rename {source} to {target} in {self.path}")
 
+    def _locate(self, name: str) -> JavaObject:
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def _match(self, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus(self._locate(pattern)) or []
+
 
 class NewFolder(Folder):
     """A folder under a fresh random name. It is the only kind that can be removed, and only by its maker."""
@@ -70,3 +74,7 @@ class NewFolder(Folder):
     def remove(self) -> None:
         """Delete the folder with all that was written to it."""
         self._fs.delete(self._locate(""), True)
+
+
+def _relative_name(entry: JavaObject, pattern: str) -> str:
+    return "/".join(entry.getPath().toString().split("/")[-1 - pattern.count("/") :])

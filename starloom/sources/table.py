@@ -82,8 +82,8 @@ class Table:
         self._folder = Folder(spark, path)
         self.name = self._folder.path.rpartition("/")[2]
         self._data_path = f"{self._folder.path}/data"
-        latest = self._folder.last_name("versions/*.json")
-        self._live = _Version(**json.loads(self._folder.read_text(f"versions/{latest}"))) if latest else _Version()
+        pointer = self._folder.last_name("versions/*.json")
+        self._live = _Version(**json.loads(self._folder.read_text(pointer))) if pointer else _Version()
 
     @property
     def version(self) -> int:
@@ -100,8 +100,8 @@ class Table:
 
     def unused_paths(self) -> list[str]:
         """Builds that were superseded or never published, for the storage's retention policy to expire."""
-        names = self._folder.sizes("data/build=*").keys() - self._live.partitions_by_build.keys()
-        return [f"{self._data_path}/{name}" for name in sorted(names)]
+        builds = Folder(self.spark, self._data_path).names("build=*")
+        return [f"{self._data_path}/{name}" for name in builds if name not in self._live.partitions_by_build]
 
     def has_batch(self, batch: BatchId) -> bool:
         """Whether a micro-batch is in the table already."""
@@ -141,7 +141,7 @@ class Table:
         kept = _Version() if replacing is None else self._without_partitions(list(replacing))
         builds = dict(kept.partitions_by_build)
         if build.row_count:
-            builds[build.folder.name] = sorted(build.folder.sizes("*=*")) if self.partition_by else []
+            builds[build.folder.name] = build.folder.names("*=*") if self.partition_by else []
         batches = {**self._live.batches_by_stream, **dict([batch] if batch else [])}
         self._switch_to(replace(kept, partitions_by_build=builds, batches_by_stream=batches))
         return build

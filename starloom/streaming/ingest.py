@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom import schemas
+from starloom.operators.duplicates import drop_repeats_in_stream
 from starloom.plans.ingest.parsing import flatten, parse_lines
 from starloom.sources.landing import LandingZone
 from starloom.sources.table import Table
@@ -20,12 +21,15 @@ def stage_files(warehouse: Warehouse, landing: LandingZone, every: str | None =
 
 
 def drop_redeliveries(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append the first copy of each event id to ``unique_events``. The state holds the ids only, for ever."""
-    first_copies = events.select(schemas.STAGED_EVENTS.names).dropDuplicates(["event_id"])
+    """Append the first copy of each event id to ``unique_events``, however late the other copies come."""
+    first_copies = drop_repeats_in_stream(events.select(schemas.STAGED_EVENTS.names), "event_id")
     return start_stream(first_copies, warehouse, "unique_events", Table.append, every=every)
 
 
 def repeats_dropped(query: StreamingQuery) -> int:
-    """How many rows the recent batches of :func:`drop_redeliveries` have dropped."""
-    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-    return sum(operator.customMetrics["numDroppedDuplicateRows"] for operator in operators)
+    """How many rows the recent batches of :func:`drop_redeliveries` have dropped: those read less the new ids."""
+    return sum(
+        progress.numInputRows - ids.numRowsUpdated
+        for progress in query.recentProgress
+        for ids in progress.stateOperators
+    )

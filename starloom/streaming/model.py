@@ -39,8 +39,8 @@ def track_actors(warehouse: Warehouse, events: DataFrame, every: str | None = No
         keyed = changed.where(known("actor_key")).unionByName(newcomers)
         actors.upsert(keyed.withColumn("is_bot", is_bot("actor_login")), batch)
 
-    logins = events.where(known("actor_id")).select("actor_id", "actor_login", F.col("created_at").alias("last_seen_at"))
-    return start_stream(logins, warehouse, "live_actors", write, every=every)
+    logins = events.select("actor_id", "actor_login", F.col("created_at").alias("last_seen_at"))
+    return start_stream(logins.where(known("actor_id")), warehouse, "live_actors", write, every=every)
 
 
 def track_repo_names(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:

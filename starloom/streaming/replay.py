@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom import schemas
 from starloom.sources.landing import LandingZone
 from starloom.sources.scratch import scratch_folder, scratch_scope
+from starloom.sources.storage import Folder
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import MAX_BYTES_PER_BATCH
 
@@ -39,8 +40,8 @@ def replay_events(
     delivery = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
     events.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{feed.path}/waiting")
     runs = []
-    for name in feed.sizes("waiting/delivery=*"):
-        feed.move(f"waiting/{name}", f"delivered/{name}")
+    for name in feed.names("waiting/delivery=*"):
+        _deliver(feed, name)
         runs.append(job(warehouse, watch_events(warehouse.spark, f"{feed.path}/delivered")))
         runs[-1].awaitTermination()
     return runs
@@ -56,8 +57,12 @@ def replay_files(
     """Restore archived lines to their hourly files, and let all of them land for a job."""
     feed = scratch_folder(warehouse.spark, "feed")
     LandingZone(warehouse.spark, f"{feed.path}/waiting").write_lines(lines)
-    names = list(feed.sizes("waiting/*"))
+    names = feed.names("waiting/*")
     for delivery in range(min(deliveries, len(names))):
         for name in names[delivery::deliveries]:
-            feed.move(f"waiting/{name}", f"delivered/{name}")
+            _deliver(feed, name)
         job(warehouse, LandingZone(warehouse.spark, f"{feed.path}/delivered")).awaitTermination()
+
+
+def _deliver(feed: Folder, name: str) -> None:
+    feed.move(name, name.replace("waiting/", "delivered/", 1))

@@ -5,20 +5,24 @@ import os
 import pytest
 
 from starloom import LandingZone, Warehouse, build_session
+from tests.odd_snapshot import write_odd_snapshot
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone is deliberately not UTC: no result may depend on it."""
+    """A local session that retries a failed task once. Its time zone is not UTC: no result may depend on it."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
+        # Thousands of tiny jobs end before the optimizing compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session = build_session("local[*,2]", settings)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -28,6 +32,24 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def sample_snapshot(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_snapshot(data_root):
+    """Enough rows to judge estimates and models by."""
+    return f"{data_root}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def odd_snapshot(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_snapshot(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
@@ -51,4 +73,7 @@ def settings(spark):
 
     yield change
     for key, value in earlier.items():
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

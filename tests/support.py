@@ -1,16 +1,21 @@
-"""Helpers for building small tables and comparing results."""
+"""Helpers for building small tables, stopping jobs and comparing results."""
 
 import gzip
 import json
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
+from io import StringIO
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pytest
 
 from starloom import schemas
+from starloom.functions.times import END_OF_TIME
 from starloom.session import local_rows
+from starloom.sources.table import Table
 
 START = datetime(2025, 1, 1)
 
@@ -22,15 +27,34 @@ def at(hours=0, minutes=0, seconds=0):
     return START + timedelta(hours=hours, minutes=minutes, seconds=seconds)
 
 
+def january(day):
+    return date(2025, 1, day)
+
+
 def table(spark, schema, records, **defaults):
     """A DataFrame from dicts that name only the columns that matter; the others take a default or null."""
-    return local_rows(spark, [[{**defaults, **record}.get(name) for name in schema.names] for record in records], schema)
+    return local_rows(spark, [list(map({**defaults, **record}.get, schema.names)) for record in records], schema)
 
 
-def staged(spark, records):
+def staged(spark, records, **defaults):
     """Staged events that have ids of their own unless a record says otherwise."""
     numbered = [{"event_id": f"auto{position}", **record} for position, record in enumerate(records)]
-    return table(spark, schemas.STAGED_EVENTS, numbered, file_date=date(2025, 1, 1))
+    return table(spark, schemas.STAGED_EVENTS, numbered, file_date=january(1), **defaults)
+
+
+def facts(spark, records, **defaults):
+    """Fact rows with ids of their own and the ``date_key`` of their time."""
+
+    def completed(position, record):
+        moment = record.get("event_timestamp")
+        return {"event_id": f"fact{position}", "date_key": moment and int(f"{moment:%Y%m%d}"), **record}
+
+    return table(spark, schemas.FACT_EVENTS, [completed(*entry) for entry in enumerate(records)], **defaults)
+
+
+def repo_versions(spark, *versions):
+    """A repository dimension from (key, id, name, start, end). A version without an end is current."""
+    return local_rows(spark, [(*rest, end or END_OF_TIME, end is None) for *rest, end in versions], schemas.DIM_REPO)
 
 
 def rows(frame, *columns):
@@ -43,14 +67,54 @@ def bag(*tuples):
     return Counter(tuples)
 
 
+def values(frame, column):
+    """One column's values in order, nulls last."""
+    return sorted((value for (value,) in frame.select(column).collect()), key=nulls_last)
+
+
+def nulls_last(value):
+    return value is None, value
+
+
+def plan_of(frame):
+    """The physical plan as text; the final one if the frame has been collected."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def components_of(edges):
+    """The sets of nodes that paths connect."""
+    groups = set()
+    for edge in edges:
+        touched = {group for group in groups if not group.isdisjoint(edge)}
+        groups = groups - touched | {frozenset(edge).union(*touched)}
+    return groups
+
+
 def land(landing, name, *lines):
     """Put an hourly file into a landing zone. Lines that are not text are written as JSON."""
     text = "".join(f"{line if isinstance(line, str) else json.dumps(line)}\n" for line in lines)
     path = Path(landing.path) / f"{name}.json.gz"
+    path.parent.mkdir(exist_ok=True)
     path.write_bytes(gzip.compress(text.encode()))
     return path
 
 
+@contextmanager
+def crash_before_publishing(table_name):
+    """Stop the enclosed job when it has written a table's new rows but has not made them live."""
+    publish = Table.publish
+
+    def publish_or_stop(target, *arguments, **options):
+        if target.name == table_name:
+            raise InterruptedError("stopped on purpose")
+        return publish(target, *arguments, **options)
+
+    with mock.patch.object(Table, "publish", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def run_sql(data_dir, sql):
     """Run DuckDB SQL over a snapshot's tables."""
     connection = duckdb.connect()
@@ -65,7 +129,7 @@ def assert_matches_sql(frame, data_dir, sql):
     """Same column names, types and rows as the SQL. Payloads compare by content, and fractions closely."""
     expected = run_sql(data_dir, sql)
     sql_types = [_SQL_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
-    assert frame.dtypes == list(zip(expected.columns, sql_types, strict=True))
+    assert frame.dtypes == list(zip(expected.columns, sql_types, strict=True)), frame.dtypes
     (exact, fractions), (sql_exact, sql_fractions) = (
         _comparable(found, frame.columns) for found in (frame.collect(), expected.fetchall())
     )
@@ -83,4 +147,4 @@ def _comparable(found, columns):
     split = sorted(
         (repr(tuple(map(settled, columns, row))), [value for value in row if isinstance(value, float)]) for row in found
     )
-    return [exact for exact, _ in split], [value for _, values in split for value in values]
+    return [exact for exact, _ in split], [fraction for _, fractions in split for fraction in fractions]
