@@ -20,6 +20,9 @@ from starloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Up to this many dates, a file per task and date costs less than shuffling the fact once more to gather them.
+MAX_DATES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class ModelReport:
@@ -50,7 +53,8 @@ def build_model(warehouse: Warehouse, staged: DataFrame, start: date, end: date,
         ],
     )
     clean = outside_quarantine(staged, warehouse.read("quarantine_log"))
-    facts = fact.build(by_date(fact_events(clean, actors.rows, repo_keys(repos.rows, may_overlap=False), days.rows)))
+    keyed = fact_events(clean, actors.rows, repo_keys(repos.rows, may_overlap=False), days.rows)
+    facts = fact.build(keyed if days.row_count <= MAX_DATES_PER_TASK else by_date(keyed))
     for table, build in zip(tables, (days, actors, repos, facts), strict=True):
         table.publish(build)
     report = ModelReport(hours, facts.row_count, warehouse.table_names())

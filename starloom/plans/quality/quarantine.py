@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions.conditions import known, total
-from starloom.functions.times import hour_of, instant
+from starloom.functions.times import hour_number, hour_of, instant
 from starloom.operators.duplicates import keep_one_copy
 from starloom.session import in_parallel
 from starloom.sources.scratch import materialize, materialize_measured, scratch_scope
@@ -27,6 +27,9 @@ logger = logging.getLogger(__name__)
 DUPLICATE_EVENT_ID = "duplicate_event_id"
 NULL_KEY = "null_key"
 
+# Stands for the null hour in joins. No time lies this many hours after 1970.
+_NULL_HOUR_NUMBER = 1 << 40
+
 
 @dataclass(frozen=True)
 class QuarantineReport:
@@ -43,15 +46,19 @@ def event_hour() -> Column:
     return hour_of("created_at").alias("partition_hour")
 
 
-def filter_hours(rows: DataFrame, hour: Column, hours: DataFrame, how: str) -> DataFrame:
-    """Keep (``left_semi``) or drop (``left_anti``) rows whose hour is a ``partition_hour`` of ``hours``, null too."""
-    listed = F.broadcast(hours.select(F.col("partition_hour").alias("listed_hour")).distinct())
-    return rows.join(listed, hour.eqNullSafe(F.col("listed_hour")), how)
+def filter_hours(rows: DataFrame, time: str, hours: DataFrame, how: str) -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) the rows whose ``time`` lies in a ``partition_hour``, null too."""
+
+    def hour_key(column: str) -> Column:
+        return F.coalesce(hour_number(column), F.lit(_NULL_HOUR_NUMBER))
+
+    listed = F.broadcast(hours.select(hour_key("partition_hour").alias("listed_hour")).distinct())
+    return rows.join(listed, hour_key(time) == F.col("listed_hour"), how)
 
 
 def outside_quarantine(staged: DataFrame, log: DataFrame) -> DataFrame:
     """The staged rows that may enter the fact."""
-    return filter_hours(staged, hour_of("created_at"), log.where(known("partition_hour")), "left_anti")
+    return filter_hours(staged, "created_at", log.where(known("partition_hour")), "left_anti")
 
 
 def hourly_health(staged: DataFrame) -> DataFrame:
@@ -83,7 +90,7 @@ def one_copy_per_event(staged: DataFrame, per_hour: bool = False) -> DataFrame:
 def log_hours(warehouse: Warehouse, health: DataFrame, detail: str, reason: str, run_time: datetime) -> int:
     """Log each hour whose count in column ``detail`` is above 0, unless it is logged already. Returns how many."""
     log = warehouse.table("quarantine_log")
-    new = filter_hours(health.where(F.col(detail) > 0), F.col("partition_hour"), log.read(), "left_anti")
+    new = filter_hours(health.where(F.col(detail) > 0), "partition_hour", log.read(), "left_anti")
     entries = {"reason": F.lit(reason), "detail_count": F.col(detail), "quarantined_at": instant(run_time)}
     return log.append(new.withColumns(entries).select(schemas.QUARANTINE_LOG.names)).row_count
 
@@ -108,9 +115,8 @@ def quarantine_null_keys(warehouse: Warehouse, staged: DataFrame, run_time: date
     staged = staged.select(schemas.STAGED_EVENTS.names)
     health = materialize(hourly_health(staged))
     corrupt, repeats = F.col("null_key_rows") > 0, F.col("repeated_ids") > 0
-    sound, aside = (
-        filter_hours(staged, hour_of("created_at"), health.where(corrupt), how) for how in ("left_anti", "left_semi")
-    )
+    corrupt_hours = health.where(corrupt)
+    sound, aside = (filter_hours(staged, "created_at", corrupt_hours, how) for how in ("left_anti", "left_semi"))
     with scratch_scope():
         in_parallel(
             warehouse.spark,
@@ -138,9 +144,10 @@ def release_hours(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     in between loses nothing and the next one completes it.
     """
     log, backfill = warehouse.table("quarantine_log"), warehouse.table("backfilled_events")
-    staged, hour = staged.select(schemas.STAGED_EVENTS.names), hour_of("created_at")
+    staged = staged.select(schemas.STAGED_EVENTS.names)
     logged = log.read().where(known("partition_hour")).select("partition_hour").distinct()
-    health = logged.join(hourly_health(filter_hours(staged, hour, logged, "left_semi")), "partition_hour", "left")
+    held_back = filter_hours(staged, "created_at", logged, "left_semi")
+    health = logged.join(hourly_health(held_back), "partition_hour", "left")
     decision = (
         F.when(F.col("staged_rows") == 0, "no_data").when(F.col("null_key_rows") > 0, "held").otherwise("released")
     )
@@ -150,9 +157,9 @@ def release_hours(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
     released = decisions.where(F.col("decision") == "released")
     with scratch_scope():
-        events = one_copy_per_event(filter_hours(staged, hour, released, "left_semi"), per_hour=True)
+        events = one_copy_per_event(filter_hours(staged, "created_at", released, "left_semi"), per_hour=True)
         done = backfill.read().select(event_hour(), "event_id")
         missing = events.select("*", event_hour()).join(done, done.columns, "left_anti").drop("partition_hour")
         backfill.append(missing.hint("rebalance", "file_date"))
-    log.replace(filter_hours(log.read(), F.col("partition_hour"), released, "left_anti"))
+    log.replace(filter_hours(log.read(), "partition_hour", released, "left_anti"))
     return decisions

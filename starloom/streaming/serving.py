@@ -54,7 +54,7 @@ def serve_daily_stars(warehouse: Warehouse, events: DataFrame, every: str | None
             tallies.replace(hours.agg(stars.alias("stars"), F.bool_or("has_repeats").alias("has_repeats")), batch)
         logged = warehouse.read("quarantine_log").where(known("partition_hour"))
         sound = tallies.read().where(~F.col("has_repeats") & (F.col("stars") > 0))
-        days = filter_hours(sound, F.col("partition_hour"), logged, "left_anti")
+        days = filter_hours(sound, "partition_hour", logged, "left_anti")
         days = days.groupBy(date_of("partition_hour").alias("event_date"))
         live.replace(days.agg(F.sum("stars").alias("star_count")), batch)
 
