@@ -62,7 +62,7 @@ def build(warehouse: Warehouse, given: Namespace) -> bool:
 
 def check(warehouse: Warehouse, given: Namespace) -> bool:
     """Run and log the quality checks."""
-    return checks.run_checks(warehouse, warehouse.read("staged_events"), given.now).passed
+    return checks.run_checks(warehouse, warehouse.read("staged_events"), given.now, by_id=given.by_id).passed
 
 
 def serve(warehouse: Warehouse, _: Namespace) -> bool:
@@ -93,9 +93,9 @@ def run(warehouse: Warehouse, given: Namespace) -> bool:
 
 
 def update(warehouse: Warehouse, given: Namespace) -> bool:
-    """Load the dates and add them to the model and the serving tables, without a rebuild."""
+    """Load the dates, add them to the model without a rebuild, check it and serve what changed."""
     report = end_to_end.update_warehouse(warehouse, _landing(warehouse, given), given.start, given.end, given.now)
-    return not report.load.failed
+    return report.quality.passed and not report.load.failed
 
 
 _JOBS_ON_FILES = (profile, load, reload, stage, run, update)
@@ -127,6 +127,8 @@ def _parser() -> ArgumentParser:
         if job in _JOBS_ON_DATES:
             command.add_argument("--start", required=True, type=date.fromisoformat, help="the first date")
             command.add_argument("--end", required=True, type=date.fromisoformat, help="the last date, included")
+        if job is check:
+            command.add_argument("--by-id", action="store_true", help="reconcile event ids, not rows, as after updates")
         command.add_argument("--now", type=_moment, default=utc_now(), help="the run time, UTC unless it has an offset")
     return parser
 

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.conditions import total
-from starloom.operators.joins import key_set, lookup
+from starloom.functions.conditions import or_zero, total
+from starloom.operators.joins import lookup, measured_key_set
 
 
 def copies_per_key(rows: DataFrame, *keys: str | Column) -> DataFrame:
@@ -20,7 +20,7 @@ def copies_per_key(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, key: str, more_than: int = 1) -> tuple[DataFrame, int]:
     """The stored set of keys with more than so many ``copies``, and the most copies that any has; 0 if none."""
-    return key_set(copies_per_key(rows, key).where(F.col("copies") > more_than), F.max("copies"))
+    return measured_key_set(copies_per_key(rows, key).where(F.col("copies") > more_than), or_zero(F.max("copies")))
 
 
 def uniqueness(rows: DataFrame, *keys: str) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.conditions import known, total
+from starloom.functions.conditions import known, or_zero, total
 from starloom.operators.duplicates import copies_per_key, repeated_keys
 from starloom.operators.joins import lookup
 from starloom.operators.ordered import SplitWindow
@@ -30,14 +30,17 @@ def overlaps_and_gaps(versions: DataFrame, key: str) -> DataFrame:
     distinct, in_order = _contested_versions(versions, key)
     is_reversed = F.col("valid_from") > F.col("valid_to")
     kind, copies = F.col("kind"), F.col("copies")
+    # Boundaries on one instant become one row, so that the many versions that never end do not pile up in one task.
+    pairs_within = F.shiftright(F.sum(copies) * F.sum(copies) - F.sum(copies * copies), 1)
+    instants = distinct.where(~is_reversed).select(key, copies, _boundaries()).groupBy(key, "at", kind)
     swept = in_order.preceding(
-        distinct.where(~is_reversed).select(key, "copies", _boundaries()),
+        instants.agg(F.sum(copies).alias("copies"), F.when(kind == _START, pairs_within).alias("starting_together")),
         open_rows=("sum", F.when(kind == _START, copies).when(kind == _END, -copies)),
         last_end=("max", F.when(kind == _END, F.col("at"))),
     )
     found = swept.where(kind != _END).select(
         key,
-        (copies * F.col("open_rows")).alias("pairs"),
+        (copies * F.col("open_rows") + or_zero("starting_together")).alias("pairs"),
         ((kind == _START) & (F.col("open_rows") == 0) & (F.col("last_end") < F.col("at"))).alias("after_gap"),
     )
     # A reversed version overlaps only versions that enclose it, which one running count cannot tell.

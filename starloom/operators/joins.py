@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,11 +54,13 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
 
 
-def key_set(keys: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int]:
-    """Store a narrow set of keys, so that a wide table can be filtered by it without a shuffle while it is small.
+def key_set(keys: DataFrame) -> DataFrame:
+    """Store a narrow set of keys, so that a wide table can be filtered by it without a shuffle while it is small."""
+    stored, _ = measured_key_set(keys, F.count("*"))
+    return stored
 
-    Also returns the number of keys or, in its place, another ``measure`` of them.
-    """
-    measure = F.count("*") if measure is None else or_zero(measure)
+
+def measured_key_set(keys: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """A :func:`key_set`, and an aggregate of it that is evaluated in the same pass."""
     stored, measured = materialize_measured(keys, size=total(row_bytes(keys)), asked=measure)
     return broadcast_if_small(stored, measured["size"]), measured["asked"]

@@ -58,7 +58,7 @@ class SplitWindow:
     def previous(self, rows: DataFrame, value: Column, name: str, keep: Column | None = None) -> DataFrame:
         """Add the previous row's ``value`` as column ``name``, like ``lag``.
 
-        ``keep`` filters the result. Most rows can be judged within their block and are not shuffled again.
+        ``keep`` filters the result. Most rows can be settled within their block and are not shuffled again.
         """
         keep = F.lit(True) if keep is None else keep
         within = self._within_block()

@@ -51,6 +51,6 @@ def volume_anomalies(facts: DataFrame, quarantine_log: DataFrame) -> DataFrame:
         .when(count > baseline * TOLERATED_FACTOR, "high")
         .otherwise("normal")
     )
-    judged = hours.where(F.size("earlier") == BASELINE_DAYS)
-    judged = judged.select("partition_hour", count, baseline.alias("baseline"), verdict.alias("verdict"))
-    return mark_quarantined(judged, quarantine_log)
+    rated = hours.where(F.size("earlier") == BASELINE_DAYS)
+    rated = rated.select("partition_hour", count, baseline.alias("baseline"), verdict.alias("verdict"))
+    return mark_quarantined(rated, quarantine_log)

@@ -30,10 +30,11 @@ class RunReport:
 
 @dataclass(frozen=True)
 class UpdateReport:
-    """What an update loaded and added to the model, and the event dates whose served rows it recomputed."""
+    """What an update loaded, added and found, and the event dates whose served rows it recomputed."""
 
     load: LoadReport
     model: ModelReport
+    quality: QualityReport
     refreshed_dates: list[date | None]
 
 
@@ -53,7 +54,7 @@ def run_warehouse(warehouse: Warehouse, landing: LandingZone, start: date, end:
 def update_warehouse(
     warehouse: Warehouse, landing: LandingZone, start: date, end: date, run_time: datetime
 ) -> UpdateReport:
-    """Add the files of the next dates to the model and the serving tables. No existing key changes.
+    """Add the files of the next dates to the model, check it and serve what changed. No existing key changes.
 
     Only the range's staged rows are read and no fact is rewritten. Each step finds its work in those rows, not
     in the result of the step before, so an update that stopped midway is completed by running it again.
@@ -61,8 +62,9 @@ def update_warehouse(
     load = load_dates(warehouse, landing, start, end, run_time)
     staged = read_dates(warehouse.table("staged_events"), dates_in(start, end))
     model = extend_model(warehouse, staged, run_time)
+    quality = run_checks(warehouse, staged, run_time, model.hours, by_id=True)
     dates = distinct_dates(staged, date_of("created_at"))
     refresh_dates(warehouse, dates)
     never_served = [name for name in SERVING_TABLES if not warehouse.table(name).version]
     refresh_serving(warehouse, warehouse.read("fact_events"), never_served)
-    return UpdateReport(load, model, dates)
+    return UpdateReport(load, model, quality, dates)

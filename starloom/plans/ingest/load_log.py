@@ -85,3 +85,10 @@ def pending_hours(log: DataFrame, lines: DataFrame, start: date, end: date) -> D
         file_name_column("partition_hour").alias("file_name"),
         "landed_lines",
     )
+
+
+def changed_hours(log: DataFrame, lines: DataFrame) -> DataFrame:
+    """The loaded hours whose file now has another number of lines. Loads skip them until they are cleared."""
+    landed = lines_per_hour(lines).withColumnRenamed("row_count", "landed_lines")
+    loaded = log.where(succeeded()).select("partition_hour", "loaded_at", F.col("row_count").alias("logged_lines"))
+    return loaded.join(landed, "partition_hour").where(F.col("logged_lines") != F.col("landed_lines"))

@@ -30,28 +30,27 @@ def merge_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     staging = warehouse.table("staged_events")
     delivered = materialize(flatten(parse_lines(lines), "line_id"))
     incoming = keep_one_copy(delivered, "event_id", [F.desc("file_hour"), F.desc("line_id")]).drop("line_id")
-    incoming_ids, _ = key_set(delivered.select("event_id").distinct())
+    incoming_ids = key_set(delivered.select("event_id").distinct())
     matched = lookup(within_range_of(staging.read(), delivered, "event_id"), incoming_ids, "event_id", "left_semi")
     matched = materialize(copies_per_key(matched, "event_id", "file_date"))
 
     done_ids = _merged_already(staging, incoming, matched)
-    outdated, _ = key_set(lookup(matched, done_ids, "event_id", "left_anti"))
+    outdated = key_set(lookup(matched, done_ids, "event_id", "left_anti"))
     stale_dates = distinct_dates(outdated, "file_date")
     kept = lookup(read_dates(staging, stale_dates), outdated, "event_id", "left_anti")
     staging.replace_partitions(kept.unionByName(lookup(incoming, done_ids, "event_id", "left_anti")), stale_dates)
     logger.info("The merge rewrote %d staged dates", len(stale_dates))
 
     updated = matched.select("event_id", F.lit("updated").alias("merge_action")).distinct()
-    return incoming_ids.join(updated, "event_id", "left").fillna({"merge_action": "inserted"})
+    return incoming.select("event_id").join(updated, "event_id", "left").fillna({"merge_action": "inserted"})
 
 
 def _merged_already(staging: Table, incoming: DataFrame, matched: DataFrame) -> DataFrame:
     """The ids whose only staged row equals the incoming one, so that nothing need be written for them."""
     single = matched.groupBy("event_id").agg(F.min("file_date").alias("file_date"), total("copies").alias("copies"))
-    single, _ = key_set(single.where(F.col("copies") == 1).drop("copies"))
+    single = key_set(single.where(F.col("copies") == 1).drop("copies"))
     new, old = (
         lookup(rows, single, single.columns, "left_semi").select(schemas.STAGING_TABLE.names)
         for rows in (incoming, read_dates(staging, distinct_dates(single, "file_date")))
     )
-    equal_ids, _ = key_set(new.intersect(old).select("event_id"))
-    return equal_ids
+    return key_set(new.intersect(old).select("event_id"))

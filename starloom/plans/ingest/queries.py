@@ -88,6 +88,11 @@ def pending_hours(
     return load_log.pending_hours(*read_tables(spark, data_dir, "load_log", "raw_lines"), start, end)
 
 
+def files_changed_since_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that need a reload because their file is no longer the one that was loaded."""
+    return load_log.changed_hours(*read_tables(spark, data_dir, "load_log", "raw_lines"))
+
+
 def sample_event_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first raw line of each event type, for comparing payload structures."""
     return profiling.first_line_per_type(read_table(spark, data_dir, "raw_lines"))

@@ -93,6 +93,12 @@ PENDING_HOURS = f"""
     WHERE status IS DISTINCT FROM 'success'
 """
 
+CHANGED_HOURS = f"""
+    SELECT partition_hour, loaded_at, load_log.row_count AS logged_lines, landed.row_count AS landed_lines
+    FROM load_log JOIN ({LINE_COUNTS_PER_HOUR}) AS landed USING (partition_hour)
+    WHERE status = 'success' AND logged_lines <> landed_lines
+"""
+
 FIRST_LINE_PER_TYPE = f"""
     SELECT coalesce(doc ->> '$.type', 'UNKNOWN') AS event_type, file_name, line_id, line_text
     FROM ({PARSED_LINES}) WHERE doc IS NOT NULL

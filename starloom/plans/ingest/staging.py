@@ -10,10 +10,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starloom.functions.conditions import is_among
+from starloom.functions.conditions import known
 from starloom.operators.calendar import distinct_dates
 from starloom.plans.ingest.parsing import flatten, parse_lines, rejects
-from starloom.sources.landing import LandingZone, file_date, file_name_column, file_name_of, has_content
+from starloom.sources.landing import LandingZone, file_date, file_name_column, has_content, is_file_of
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
 
@@ -46,10 +46,10 @@ def stage_hours(warehouse: Warehouse, landing: LandingZone, hours: Sequence[date
     """
     staging = warehouse.table("staged_events")
     fresh = flatten(parse_lines(landing.read_lines(hours)))
-    from_these_files = is_among(file_name_column("file_hour"), [file_name_of(hour) for hour in hours])
-    left_behind = read_dates(staging, {hour.date() for hour in hours}).where(from_these_files)
-    stale_dates = distinct_dates(left_behind, "file_date")
-    kept = read_dates(staging, stale_dates).where(~from_these_files)
+    stored = read_dates(staging, {hour.date() for hour in hours}).withColumn("file_name", file_name_column("file_hour"))
+    left_behind = known("file_name") & is_file_of(hours)
+    stale_dates = distinct_dates(stored.where(left_behind), "file_date")
+    kept = stored.where(F.col("file_date").isin(stale_dates) & ~left_behind).drop("file_name")
     staging.replace_partitions(fresh.unionByName(kept), stale_dates)
 
 

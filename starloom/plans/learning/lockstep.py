@@ -28,6 +28,9 @@ INCONCLUSIVE = "inconclusive"
 # A star's place: a repository during one time window.
 _PLACE = ["repo_id", "window"]
 
+# An actor's stars of one time slot are sorted in this many blocks.
+_BLOCKS_PER_SLOT = 256
+
 
 @dataclass(frozen=True)
 class LockstepRules:
@@ -51,14 +54,14 @@ def star_groups(staged: DataFrame, rules: LockstepRules = DEFAULT_RULES) -> Data
     """
     hits = materialize(lockstep_stars(staged, rules))
     members = hits.groupBy("group", "actor_id").agg(F.count("*").alias("lockstep_stars"))
-    judged = lookup(members, _judge_groups(hits, rules), "group", "inner")
-    return judged.select("group_id", *judged.drop("group", "group_id").columns)
+    rated = lookup(members, _rate_groups(hits, rules), "group", "inner")
+    return rated.select("group_id", *rated.drop("group", "group_id").columns)
 
 
 def star_inflation(staged: DataFrame, rules: LockstepRules = DEFAULT_RULES) -> DataFrame:
     """Per day: all star rows, and how many of them came from coordinated and from inconclusive groups."""
     hits = materialize(lockstep_stars(staged, rules))
-    verdicts = lookup(hits, _judge_groups(hits, rules), "group", "inner").select("actor_id", "repo_id", "verdict")
+    verdicts = lookup(hits, _rate_groups(hits, rules), "group", "inner").select("actor_id", "repo_id", "verdict")
     stars = lookup(staged.where(is_type(STAR)), verdicts, ["actor_id", "repo_id"])
     return stars.groupBy(date_of("created_at").alias("event_date")).agg(
         F.count("*").alias("star_count"),
@@ -81,8 +84,9 @@ def _stars_in_company(staged: DataFrame, rules: LockstepRules) -> DataFrame:
     stars = staged.where(is_type(STAR) & known("actor_id", "repo_id", "created_at"))
     stars = stars.groupBy("actor_id", "repo_id").agg(F.min("created_at").alias("starred_at"))
     stars = stars.withColumn("slot", F.floor(hour_number("starred_at") / rules.tolerance_hours))
-    # Within a slot stars are ordered by repository, so that shuffling the order of starring hides nothing.
-    path = SplitWindow(["actor_id"], F.col("slot"), ["repo_id"])
+    # Within a slot the order depends on the repository alone, so that shuffling the order of starring hides nothing.
+    block = F.struct("slot", F.pmod(F.xxhash64("repo_id"), F.lit(_BLOCKS_PER_SLOT)).alias("part"))
+    path = SplitWindow(["actor_id"], block, ["repo_id"])
     stars = materialize(path.previous(stars, F.col("repo_id"), "came_from"))
     # Windows are two slots long and overlap, so stars within the tolerance always share one.
     stars = stars.withColumn("window", F.explode(F.array(F.col("slot") - 1, "slot")))
@@ -112,7 +116,7 @@ def _stand_out(accounts: Column, rules: LockstepRules) -> Column:
     return (accounts > 1) & (accounts >= rules.min_share_of_window * F.col("crowd"))
 
 
-def _judge_groups(hits: DataFrame, rules: LockstepRules) -> DataFrame:
+def _rate_groups(hits: DataFrame, rules: LockstepRules) -> DataFrame:
     accounts, repos = F.count_distinct("actor_id"), F.count_distinct("repo_id")
     density = F.count("*") / (accounts * repos)
     convincing = (accounts >= rules.min_accounts) & (repos >= rules.min_repos) & (density >= rules.min_density)

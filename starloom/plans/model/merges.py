@@ -110,7 +110,7 @@ def unseen_events(staged: DataFrame, facts: DataFrame, quarantine_log: DataFrame
     ids = stored_ids.union(events.select("event_id", F.lit(False)))
     needs_a_look = (F.count("*") > 1) & ~F.bool_and("stored")
     ids = ids.groupBy("event_id").agg(F.bool_or("stored").alias("in_fact"), needs_a_look.alias("doubtful"))
-    doubtful, _ = key_set(ids.where("doubtful").drop("doubtful"))
+    doubtful = key_set(ids.where("doubtful").drop("doubtful"))
 
     repeated = lookup(events, doubtful.where(~F.col("in_fact")), "event_id", "left_semi")
     order = ["created_at", *events.drop("event_id", "created_at").columns]
@@ -138,8 +138,7 @@ def _missing_repos(events: DataFrame, dim_repo: DataFrame) -> DataFrame:
 def _timeless_keys(dim_repo: DataFrame) -> DataFrame:
     """The ``timeless_key`` of each repository with a version for all time, which also fits an event without a time."""
     timeless = (F.col("valid_from") == instant(START_OF_TIME)) & (F.col("valid_to") == instant(END_OF_TIME))
-    keys, _ = key_set(dim_repo.where(timeless).groupBy("repo_id").agg(F.max("repo_key").alias("timeless_key")))
-    return keys
+    return key_set(dim_repo.where(timeless).groupBy("repo_id").agg(F.max("repo_key").alias("timeless_key")))
 
 
 @scratch_scope()

@@ -49,7 +49,7 @@ def collapsed_facts(facts: DataFrame, dim_actor: DataFrame, dim_repo: DataFrame)
 
     survivors = actor_keys(dim_actor).withColumnRenamed("actor_key", "surviving_key")
     moves = lookup(dim_actor.select("actor_id", "actor_key").distinct(), survivors, "actor_id")
-    moves, _ = key_set(moves.where(F.col("actor_key") != F.col("surviving_key")).drop("actor_id"))
+    moves = key_set(moves.where(F.col("actor_key") != F.col("surviving_key")).drop("actor_id"))
     moved = lookup(kept, moves, "actor_key").withColumn("actor_key", F.coalesce("surviving_key", "actor_key"))
     return moved.select(*facts.columns, "copies")
 

@@ -9,7 +9,7 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom import schemas
@@ -17,7 +17,7 @@ from starloom.functions.conditions import FAIL, PASS, known, total, verdict
 from starloom.functions.times import date_of, hours_between, instant
 from starloom.operators.duplicates import copies_per_key, uniqueness
 from starloom.operators.intervals import overlaps_and_gaps
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, within_range_of
 from starloom.plans.quality.quarantine import QuarantineReport, outside_quarantine, quarantine_duplicates
 from starloom.plans.quality.reconciliation import joined_rows_per_hour
 from starloom.session import in_parallel, local_rows
@@ -90,7 +90,7 @@ def key_integrity(facts: DataFrame, dim_actor: DataFrame, dim_repo: DataFrame) -
     used = lookup(used, actors.unionByName(repos).distinct().withColumn("found", F.lit(True)), ["role", "key"])
     conditions = {"null": F.isnull("key"), "orphan": known("key") & F.isnull("found")}
 
-    def rows_with(fault: str, role: str):
+    def rows_with(fault: str, role: str) -> Column:
         return total(F.when((F.col("role") == role) & conditions[fault], F.col("copies"))).alias(f"{fault}_{role}s")
 
     daily = used.groupBy("event_date").agg(
@@ -104,16 +104,22 @@ def key_integrity(facts: DataFrame, dim_actor: DataFrame, dim_repo: DataFrame) -
 
 @scratch_scope()
 def run_checks(
-    warehouse: Warehouse, staged: DataFrame, run_time: datetime, hours: QuarantineReport | None = None
+    warehouse: Warehouse,
+    staged: DataFrame,
+    run_time: datetime,
+    hours: QuarantineReport | None = None,
+    by_id: bool = False,
 ) -> QualityReport:
     """Run all checks on the stored model and append their results to ``reconciliation_log``.
 
     The quarantine gate runs first, unless a build has just run it and passes its report as ``hours``. A check
-    that fails, or cannot run at all, does not stop the others.
+    that fails, or cannot run at all, does not stop the others. Staging and the fact are reconciled by their rows
+    or, for a fact that was appended to and holds each event once, ``by_id``.
     """
     hours = hours or quarantine_duplicates(warehouse, staged, run_time)
+    clean = outside_quarantine(staged, warehouse.read("quarantine_log"))
     checks = {
-        "staging_to_fact": partial(_reconcile, warehouse, staged),
+        "staging_to_fact": partial(_reconcile_ids if by_id else _reconcile_rows, warehouse, clean),
         **{
             f"uniqueness_{table}_{key}": partial(_check_unique, warehouse, table, key)
             for table, key in (("dim_repo", "repo_key"), ("dim_actor", "actor_key"), ("dim_date", "date_key"))
@@ -147,16 +153,24 @@ def _must_be_zero(faults: int) -> dict:
     return {"row_diff": faults, "status": PASS if faults == 0 else FAIL}
 
 
-def _reconcile(warehouse: Warehouse, staged: DataFrame) -> dict:
+def _must_be_equal(source: int, target: int) -> dict:
+    return {"source_count": source, "target_count": target, **_must_be_zero(source - target)}
+
+
+def _reconcile_rows(warehouse: Warehouse, clean: DataFrame) -> dict:
     """Compare clean staged rows with the fact or, before there is one, with what joining the dimensions gives."""
-    clean = outside_quarantine(staged, warehouse.read("quarantine_log"))
     fact = warehouse.table("fact_events")
     if fact.version:
-        source, target = clean.count(), fact.read().count()
-    else:
-        joined = joined_rows_per_hour(clean, warehouse.read("dim_actor"), warehouse.read("dim_repo"))
-        source, target = joined.agg(total("staged_rows"), total("joined_rows")).first()
-    return {"source_count": source, "target_count": target, **_must_be_zero(source - target)}
+        return _must_be_equal(clean.count(), fact.read().count())
+    joined = joined_rows_per_hour(clean, warehouse.read("dim_actor"), warehouse.read("dim_repo"))
+    return _must_be_equal(*joined.agg(total("staged_rows"), total("joined_rows")).first())
+
+
+def _reconcile_ids(warehouse: Warehouse, clean: DataFrame) -> dict:
+    """Compare the distinct clean event ids with those of them that the fact holds."""
+    stored = within_range_of(warehouse.read("fact_events"), clean, "event_id").select("event_id").distinct()
+    ids = clean.select("event_id").distinct().join(stored.withColumn("found", F.lit(True)), "event_id", "left")
+    return _must_be_equal(*ids.agg(F.count("*"), F.count("found")).first())
 
 
 def _check_unique(warehouse: Warehouse, table: str, key: str) -> dict:

@@ -65,7 +65,7 @@ def _pull_requests(facts: DataFrame, served: DataFrame, dates: Dates) -> _Reach:
     keys = ["repo_key", "pr_number"]
     stepping = facts_of_dates(facts, dates).where(known(*keys))
     stepped = served.where(is_among(date_of("opened_at"), dates) | is_among(date_of("closed_at"), dates))
-    touched, _ = key_set(stepping.select(keys).union(stepped.select(keys)).distinct())
+    touched = key_set(stepping.select(keys).union(stepped.select(keys)).distinct())
     return _Reach(lookup(facts, touched, keys, "left_semi"), lookup(served, touched, keys, "left_anti"))
 
 

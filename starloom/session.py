@@ -15,11 +15,13 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# Results do not depend on these settings; they serve speed and readable output.
+# Results do not depend on these settings, but a large run needs them to be fast.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark averages the shuffle's block sizes, which would hide a hot key from the above.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A join skips sorting the events if every partition of the dimension turns out smaller than this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams remember every event id, which outgrows the executors' memory.

@@ -41,6 +41,9 @@ WHITE_SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
 # Compressed bytes that one task parses in a few seconds.
 BYTES_PER_TASK = 8 << 20
 
+# Spark starts a task per path to look up more paths than this. Listing their folder once is faster.
+_MAX_NAMED_FILES = 32
+
 # monotonically_increasing_id() sets this many numbers aside for each task.
 _IDS_PER_TASK = 1 << 33
 
@@ -55,6 +58,11 @@ def file_name_column(hour: Column | str) -> Column:
     return F.concat(date_of(hour).cast("string"), F.lit("-"), F.hour(hour).cast("string"), F.lit(FILE_SUFFIX))
 
 
+def is_file_of(hours: Iterable[datetime]) -> Column:
+    """Whether the row's ``file_name`` is that of one of the hours. As SQL, a long list reaches the JVM in one call."""
+    return F.expr(f"file_name IN ({', '.join(repr(file_name_of(hour)) for hour in hours)})")
+
+
 def file_hour() -> Column:
     """The hour in the row's ``file_name``."""
     stem = F.substring_index("file_name", ".", 1)
@@ -134,14 +142,14 @@ class LandingZone:
             self._folder.move(f"{drafts.name}/{folder if others else first_part}", folder.removeprefix("file_name="))
         drafts.remove()
 
-    def _scan(self, hours: Iterable[datetime]) -> DataFrame:
-        text = self.spark.read.schema("value string").text(f"{self.path}/{_glob(hours)}")
+    def _scan(self, hours: Collection[datetime]) -> DataFrame:
+        path = f"{self.path}/{_glob(hours)}" if len(hours) <= _MAX_NAMED_FILES else self.path
+        text = self.spark.read.schema("value string").text(path, recursiveFileLookup=True)
+        # A filter on file metadata is applied to the listing, before any file is opened.
+        text = text.withColumn("file_name", _delivered_as()).where(is_file_of(hours))
         part = or_zero(F.regexp_extract("_metadata.file_name", rf"^{_PART}(\d+)", 1).try_cast("long"))
-        return text.select(
-            (part * _IDS_PER_TASK + F.monotonically_increasing_id() % _IDS_PER_TASK).alias("line_id"),
-            _delivered_as().alias("file_name"),
-            F.col("value").alias("line_text"),
-        )
+        line_id = part * _IDS_PER_TASK + F.monotonically_increasing_id() % _IDS_PER_TASK
+        return text.select(line_id.alias("line_id"), "file_name", F.col("value").alias("line_text"))
 
     def _count_readable(self, hours: list[datetime]) -> dict[datetime, int]:
         """Count all files in one job and, only if one of them is damaged, each in a job of its own."""

@@ -103,6 +103,10 @@ class Table:
         builds = Folder(self.spark, self._data_path).names("build=*")
         return [f"{self._data_path}/{name}" for name in builds if name not in self._live.partitions_by_build]
 
+    def unpublished_builds(self) -> list[str]:
+        """Builds that were begun on the live version, as a run leaves them if it stops before its switch."""
+        return self._folder.names(f"data/{self._next_build_prefix()}*")
+
     def has_batch(self, batch: BatchId) -> bool:
         """Whether a micro-batch is in the table already."""
         return batch.number <= self._live.batches_by_stream.get(batch.stream_id, -1)
@@ -123,7 +127,7 @@ class Table:
         """Write rows to a new folder that no reader sees until it is published."""
         declared = [F.col(column.name).cast(column.dataType) for column in self.schema]
         rows = rows.select(*declared, *(name for name in rows.columns if name not in self.schema.names))
-        folder = NewFolder(self.spark, self._data_path, f"build={self.version + 1:08d}-")
+        folder = NewFolder(self.spark, self._data_path, self._next_build_prefix())
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.save(folder.path, self.file_format, partitionBy=self.partition_by)
@@ -167,6 +171,9 @@ class Table:
         """Make the table a copy of existing Parquet files by pointing at them. They are only ever read."""
         self._switch_to(_Version(adopted_path=str(parquet_path)))
 
+    def _next_build_prefix(self) -> str:
+        return f"build={self.version + 1:08d}-"
+
     def _without_partitions(self, values: list) -> _Version:
         if values and (self._live.adopted_path or not self.partition_by):
             raise ValueError(f"{self._folder.path} is not stored by partition; replace it as a whole")

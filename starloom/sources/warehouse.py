@@ -47,7 +47,7 @@ LAYOUTS = {
     "repeated_ids": Layout(schemas.REPEATED_IDS, keys=("partition_hour", "event_id")),
     "live_quarantine_log": Layout(schemas.LIVE_QUARANTINE_LOG, keys=("partition_hour",)),
     "live_actors": Layout(schemas.LIVE_ACTORS, keys=("actor_id",)),
-    "repo_sightings": Layout(schemas.REPO_SIGHTINGS),
+    "repo_sightings": Layout(schemas.REPO_SIGHTINGS, "week_start"),
     "live_repo_versions": Layout(schemas.LIVE_REPO_VERSIONS, keys=("repo_id", "version_number")),
     "hourly_type_counts": Layout(schemas.HOURLY_TYPE_COUNTS, keys=("partition_hour", "event_type")),
     "live_pr_latency": Layout(schemas.LIVE_PR_LATENCY, keys=("repo_id", "pr_number")),

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom import schemas
 from starloom.functions.conditions import known
 from starloom.functions.events import is_bot
-from starloom.functions.times import instant
+from starloom.functions.times import instant, week_of
 from starloom.operators.duplicates import latest_value
 from starloom.operators.history import mark_current, versions
-from starloom.operators.joins import key_set, lookup
+from starloom.operators.joins import lookup, measured_key_set
 from starloom.operators.ordered import number_rows
 from starloom.plans.model.facts import by_date, fact_events
 from starloom.plans.model.keys import actor_keys, greatest_key, repo_keys
@@ -23,6 +24,8 @@ from starloom.sources.upserts import UpsertTable
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import start_stream
 
+_SIGHTING = ("repo_id", "created_at", "repo_name")
+
 
 def track_actors(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each actor's latest login in ``live_actors``. A key, once given, stays; an older event changes nothing."""
@@ -47,38 +50,48 @@ def track_repo_names(warehouse: Warehouse, events: DataFrame, every: str | None
     """Keep each repository's name history in ``live_repo_versions``, whatever order its events arrive in.
 
     A late event can split a version, and the old name then resumes at a time that the versions do not show.
-    All sightings are therefore kept, in a table because a busy repository has too many for one state row.
+    All sightings are therefore kept, in a table by week because a busy repository has too many for one state row.
     """
 
     def write(history: UpsertTable, batch_events: DataFrame, batch: BatchId) -> None:
         sightings = warehouse.table("repo_sightings")
-        fresh = batch_events.distinct()
+        fresh = batch_events.distinct().withColumn("week_start", week_of("created_at"))
         fresh = materialize(fresh) if sightings.has_batch(batch) else sightings.append(fresh, batch).rows
-        history.upsert(_revised_versions(history, sightings.read(), fresh), batch)
+        stored = materialize(history.read(matching=fresh.select("repo_id").distinct()))
+        history.upsert(_revised_versions(stored, sightings.read(), fresh), batch)
 
-    names = events.where(known(*schemas.REPO_SIGHTINGS.names)).select(schemas.REPO_SIGHTINGS.names)
+    names = events.where(known(*_SIGHTING)).select(*_SIGHTING)
     return start_stream(names, warehouse, "live_repo_versions", write, every=every)
 
 
-def _revised_versions(history: UpsertTable, sightings: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The versions of those repositories whose fresh sightings do not merely confirm the current name.
+def _revised_versions(stored: DataFrame, sightings: DataFrame, fresh: DataFrame) -> DataFrame:
+    """All versions of the disturbed repositories, from their stored starts and as few sightings as will do.
+
+    New sightings never lower the number of versions, so every stored row is overwritten and none is left over.
+    """
+    disturbed, earliest = _disturbed_repos(stored, fresh)
+    evidence = fresh.select(*_SIGHTING).union(stored.select("repo_id", "valid_from", "repo_name"))
+    evidence = lookup(evidence, disturbed, "repo_id", "left_semi")
+    if earliest:
+        recent = sightings.where(F.col("week_start") >= week_of(instant(earliest)))
+        recent = lookup(recent, disturbed, "repo_id", "inner").where(F.col("created_at") >= F.col("since"))
+        evidence = evidence.union(recent.select(*_SIGHTING))
+    return mark_current(versions(materialize(evidence), *_SIGHTING).drop("previous_value"))
+
+
+def _disturbed_repos(stored: DataFrame, fresh: DataFrame) -> tuple[DataFrame, datetime | None]:
+    """The repositories with a fresh sighting that does not merely confirm the current name, and the least ``since``.
 
-    Up to a repository's first such sighting its stored versions stand, so only later sightings are read. New
-    sightings never lower the number of versions, so every stored row is overwritten and none is left over.
+    ``since`` is a repository's first such sighting inside its stored history. Up to there its versions stand.
     """
-    firsts = fresh.groupBy("repo_id", "repo_name").agg(F.min("created_at").alias("seen"))
-    current = history.read(matching=firsts.select("repo_id").distinct()).where("is_current")
-    firsts = firsts.join(current.select("repo_id", "repo_name", "valid_from"), ["repo_id", "repo_name"], "left")
-    surprises = firsts.where(F.isnull("valid_from") | (F.col("seen") < F.col("valid_from")))
-    disturbed, count = key_set(surprises.groupBy("repo_id").agg(F.min("seen").alias("since")))
-    if count == 0:
-        return current.limit(0)
-
-    recent = sightings.where(F.col("created_at") >= instant(disturbed.agg(F.min("since")).first()[0]))
-    recent = lookup(recent, disturbed, "repo_id", "inner").where(F.col("created_at") >= F.col("since")).drop("since")
-    starts = history.read(matching=disturbed.select("repo_id")).withColumnRenamed("valid_from", "created_at")
-    revised = versions(recent.unionByName(starts.select(recent.columns)), "repo_id", "created_at", "repo_name")
-    return mark_current(revised.drop("previous_value"))
+    spans = stored.groupBy("repo_id").agg(
+        F.min("valid_from").alias("first_seen"), F.max(F.struct("valid_from", "repo_name")).alias("current")
+    )
+    moment = F.col("created_at")
+    confirms = (F.col("repo_name") == F.col("current.repo_name")) & (moment >= F.col("current.valid_from"))
+    surprises = lookup(fresh, spans, "repo_id").where(~confirms.eqNullSafe(True))
+    since = F.min(F.when(moment >= F.col("first_seen"), moment)).alias("since")
+    return measured_key_set(surprises.groupBy("repo_id").agg(since), F.min("since"))
 
 
 def resolve_fact_keys(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -55,7 +55,7 @@ def stream_latest_actor_login(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_repo_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep repository name history current while events arrive out of order. Returns the final history."""
     warehouse, events = sandbox(spark, data_dir), read_table(spark, data_dir, "staged_events")
-    replay_events(model.track_repo_names, warehouse, events.select(schemas.REPO_SIGHTINGS.names))
+    replay_events(model.track_repo_names, warehouse, events.select("created_at", "repo_id", "repo_name"))
     return warehouse.read("live_repo_versions")
 
 

@@ -39,7 +39,7 @@ def sample_snapshot(data_root):
 
 @pytest.fixture(scope="session")
 def large_snapshot(data_root):
-    """Enough rows to judge estimates and models by."""
+    """Enough rows to measure estimates and models by."""
     return f"{data_root}/sf0.1"
 
 

@@ -28,9 +28,8 @@ def test_a_hot_key_is_split_even_between_aggregates_on_it(spark, settings, hot_k
 def test_a_key_set_is_broadcast_only_below_the_limit(spark, settings, monkeypatch, limit, strategy):
     settings(NO_AUTOMATIC_BROADCAST)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
-    keys, count = key_set(spark.range(100))
-    others = lookup(spark.range(103), keys, "id", "left_anti")
-    assert (count, values(others, "id")) == (100, [100, 101, 102])
+    others = lookup(spark.range(103), key_set(spark.range(100)), "id", "left_anti")
+    assert values(others, "id") == [100, 101, 102]
     assert strategy in plan_of(others)
 
 

@@ -1,4 +1,4 @@
-"""The models are judged on rows that they have not seen, and must not learn from what they are judged on."""
+"""The models are measured on rows that they have not seen, and must not learn from what they are measured on."""
 
 import random
 from collections import Counter, defaultdict

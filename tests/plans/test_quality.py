@@ -63,6 +63,12 @@ def test_a_sound_model_passes_despite_quarantine_and_a_surplus_fact_fails(spark,
     assert rows(log.where("status = 'FAIL'")) == bag((at(4), "staging_to_fact", 1, 2, -1, "FAIL"))
 
 
+def test_reconciling_by_id_ignores_repeats_and_older_facts_but_finds_a_lost_event(spark, warehouse):
+    events = staged(spark, [{"event_id": event_id, "created_at": at(hour)} for hour, event_id in enumerate("aacd")])
+    warehouse.table("fact_events").replace(facts(spark, [{"event_id": event_id} for event_id in "abd"]))
+    assert checks.run_checks(warehouse, events, at(9), by_id=True).checks[0] == ("staging_to_fact", 3, 2, 1, "FAIL")
+
+
 def test_a_check_that_cannot_run_fails_without_stopping_the_others(spark, warehouse, monkeypatch):
     def unreadable(_):
         raise OSError("unreadable on purpose")

@@ -46,16 +46,17 @@ def test_an_empty_build_is_refused_and_ends_the_refresh(warehouse, fact):
     assert [len(warehouse.table(name).unused_paths()) for name in SERVING_TABLES] == [1, 0, 0, 0]
 
 
-def test_a_crash_before_the_swap_leaves_the_old_table_and_a_rerun_completes(warehouse, fact):
+def test_a_crash_before_the_swap_leaves_the_old_table_and_a_rerun_completes(warehouse, fact, caplog):
     doubled = fact.union(fact)
     refresh_serving(warehouse, fact)
     with crash_before_publishing("stars_per_day"):
         refresh_serving(warehouse, doubled)
     assert rows(warehouse.read("stars_per_day")) == rows(summaries.stars_per_day(fact))
-    (stopped_build,) = warehouse.table("stars_per_day").unused_paths()
+    (stopped_build,) = warehouse.table("stars_per_day").unpublished_builds()
     refresh_serving(warehouse, doubled)
     assert live(warehouse) == computed(doubled)
-    assert stopped_build not in warehouse.table("stars_per_day").live_paths()
+    assert f"{warehouse.root}/stars_per_day/{stopped_build}" in warehouse.table("stars_per_day").unused_paths()
+    assert stopped_build in caplog.text
 
 
 def test_refreshing_changed_dates_equals_refreshing_everything(warehouse, fact):

@@ -31,6 +31,15 @@ def test_counts_skip_blank_lines_and_leave_out_missing_and_damaged_files(landing
     assert landing.count_lines([at(0), at(1), at(2), at(3)]) == {at(0): 2, at(1): 0}
 
 
+@pytest.mark.parametrize("wanted", [2, 40])
+def test_other_files_are_not_opened(landing, wanted):
+    hours = [at(hour) for hour in range(wanted)]
+    for hour in hours:
+        land(landing, f"{hour.date()}-{hour.hour}", "{}")
+    land(landing, "2025-01-09-0").write_bytes(b"would fail if it were opened")
+    assert landing.read_lines(hours).count() == wanted
+
+
 def test_an_hour_may_land_in_parts(landing):
     folder = Path(landing.path) / "2025-01-01-3.json.gz"
     folder.mkdir()

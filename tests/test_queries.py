@@ -26,6 +26,7 @@ STATEMENTS = {
     ingest.clear_load_log_range: ingest_sql.LOAD_LOG_AFTER_CLEARING,
     ingest.reload_date_range: ingest_sql.DATES_AFTER_RELOAD,
     ingest.pending_hours: ingest_sql.PENDING_HOURS,
+    ingest.files_changed_since_load: ingest_sql.CHANGED_HOURS,
     ingest.sample_event_per_type: ingest_sql.FIRST_LINE_PER_TYPE,
     ingest.raw_line_rejects: ingest_sql.REJECTED_LINES,
     ingest.payload_schema_drift: ingest_sql.PAYLOAD_MEMBERS,
