@@ -1,26 +1,56 @@
-"""Sessionization that sorts a key's time slots rather than its rows."""
+"""Sessions: stretches of a key's rows without a long pause.
+
+Ordinary keys are sorted and summed up within one shuffle. Of a busy key, only the time slots are sorted.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.conditions import known
 from starloom.functions.times import minute_number
+from starloom.operators.duplicates import repeated_keys
 from starloom.operators.joins import lookup
+from starloom.operators.ordered import MAX_UNSPLIT_ROWS
 
 
-def assign_sessions(rows: DataFrame, key: str, time: str, max_pause_minutes: int) -> DataFrame:
-    """Add ``session_start`` to the rows with a key and a time. A longer pause than allowed starts a new session.
+def find_sessions(rows: DataFrame, key: str, time: str, max_pause_minutes: int, **distinct: str) -> DataFrame:
+    """One row per key and session: ``session_start``, ``session_end`` and the number of ``distinct`` values by name.
 
-    No session can break within a slot as long as the pause, so a slot's first and last time stand for all its
-    rows. A key then has a few dozen rows a day to sort, however busy it is.
+    A longer pause than allowed starts a new session. Rows without a key or a time are ignored.
     """
-    slot = F.floor(minute_number(time) / max_pause_minutes)
-    slotted = rows.where(known(key, time)).withColumn("_slot", slot)
-    slots = slotted.groupBy(key, "_slot").agg(F.min(time).alias("first"), F.max(time).alias("last"))
-    in_order = Window.partitionBy(key).orderBy("_slot")
-    continues = F.col("first") - F.lag("last").over(in_order) <= F.make_dt_interval(mins=F.lit(max_pause_minutes))
-    starts = slots.withColumn("start", F.when(continues, None).otherwise(F.col("first")))
-    sessions = starts.select(key, "_slot", F.max("start").over(in_order).alias("session_start"))
-    return lookup(slotted, sessions, [key, "_slot"]).drop("_slot")
+    rows = rows.where(known(key, time))
+    busy_keys, _ = repeated_keys(rows, key, more_than=MAX_UNSPLIT_ROWS)
+    ordinary, busy = (lookup(rows, busy_keys, key, how) for how in ("left_anti", "left_semi"))
+    ordinary = _mark_in_order(ordinary, key, time, time, max_pause_minutes)
+    busy = _mark_by_slot(busy, key, time, max_pause_minutes)
+    return _sum_up(ordinary, key, time, distinct).union(_sum_up(busy, key, time, distinct))
+
+
+def _mark_in_order(stretches: DataFrame, key: str, first: str, last: str, max_pause_minutes: int) -> DataFrame:
+    """Add ``session_start`` to rows that each stand for the time from ``first`` to ``last``."""
+    in_order = Window.partitionBy(key).orderBy(first)
+    continues = F.col(first) - F.lag(last).over(in_order) <= F.make_dt_interval(mins=F.lit(max_pause_minutes))
+    starts = stretches.withColumn("session_start", F.when(continues, None).otherwise(F.col(first)))
+    return starts.withColumn("session_start", F.max("session_start").over(in_order))
+
+
+def _mark_by_slot(rows: DataFrame, key: str, time: str, max_pause_minutes: int) -> DataFrame:
+    """No session can break within a slot as long as the pause, so its first and last time stand for all its rows."""
+    slotted = rows.withColumn("_slot", F.floor(minute_number(time) / max_pause_minutes))
+    slots = slotted.groupBy(key, "_slot").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+    return lookup(slotted, _mark_in_order(slots, key, "_first", "_last", max_pause_minutes), [key, "_slot"])
+
+
+def _sum_up(marked: DataFrame, key: str, time: str, distinct: Mapping[str, str]) -> DataFrame:
+    """Several ``count_distinct`` would shuffle twice more. Exploding the values keeps a partitioning by key."""
+    values = F.posexplode(F.array(*(F.col(column).cast("string") for column in distinct.values())))
+    seen = marked.select(key, "session_start", time, values.alias("position", "value"))
+    seen = seen.groupBy(key, "session_start", "position", "value").agg(F.max(time).alias(time))
+    return seen.groupBy(key, "session_start").agg(
+        F.max(time).alias("session_end"),
+        *(F.count_if(known("value") & (F.col("position") == place)).alias(name) for place, name in enumerate(distinct)),
+    )

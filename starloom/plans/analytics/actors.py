@@ -7,18 +7,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.conditions import known
 from starloom.functions.times import date_of, week_of
-from starloom.operators.sessions import assign_sessions
+from starloom.operators.sessions import find_sessions
 from starloom.plans.model.keys import with_actor
 
 
 def sessions(staged: DataFrame, max_pause_minutes: int = 30) -> DataFrame:
     """One row per stretch of an actor's events without a longer pause, with its distinct events and repositories."""
-    events = assign_sessions(staged, "actor_id", "created_at", max_pause_minutes)
-    return events.groupBy("actor_id", "session_start").agg(
-        F.max("created_at").alias("session_end"),
-        F.count_distinct("event_id").alias("event_count"),
-        F.count_distinct("repo_id").alias("repo_count"),
-    )
+    counted = {"event_count": "event_id", "repo_count": "repo_id"}
+    return find_sessions(staged, "actor_id", "created_at", max_pause_minutes, **counted)
 
 
 def retention_cohorts(facts: DataFrame, dim_actor: DataFrame, staged: DataFrame) -> DataFrame:

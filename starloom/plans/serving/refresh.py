@@ -63,9 +63,11 @@ def refresh_serving(
                 later.folder.remove()
             table.refuse(build, "it came out empty")
         table.publish(build)
-        logger.info("%s is live with %d rows", table.name, build.row_count)
     previews = in_parallel(spark, (preview(warehouse, name).collect for name in names))
-    return {name: Refreshed(build.row_count, rows) for name, build, rows in zip(names, builds, previews, strict=True)}
+    report = {name: Refreshed(build.row_count, rows) for name, build, rows in zip(names, builds, previews, strict=True)}
+    for name, live in report.items():
+        logger.info("%s is live with %d rows, beginning with %s", name, *live)
+    return report
 
 
 def preview(warehouse: Warehouse, name: str, rows: int = PREVIEW_ROWS) -> DataFrame:

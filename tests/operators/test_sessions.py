@@ -1,26 +1,26 @@
 """Sessions and the pairing of openings with closings, at their boundaries."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators import sessions
 from starloom.operators.pairing import latencies
-from starloom.operators.sessions import assign_sessions
 from starloom.session import local_rows
 from tests.support import at, bag, rows
 
 
-def test_only_a_pause_beyond_the_limit_starts_a_session(spark):
+@pytest.mark.parametrize("busy_above", [1000, 2])
+def test_only_a_pause_beyond_the_limit_starts_a_session(spark, monkeypatch, busy_above):
+    monkeypatch.setattr(sessions, "MAX_UNSPLIT_ROWS", busy_above)
     just_too_late = at(24, 50, 0.000001)
-    expected = [
-        (1, at(23, 20), at(23, 20)),
-        (1, at(23, 50), at(23, 20)),
-        (1, at(23, 50), at(23, 20)),
-        (1, at(24, 20), at(23, 20)),
-        (1, just_too_late, just_too_late),
-        (2, at(23, 55), at(23, 55)),
+    visits = [
+        *[(1, at(23, 20), "a"), (1, at(23, 50), "b"), (1, at(23, 50), None), (1, at(24, 20), "a")],
+        *[(1, just_too_late, "a"), (2, at(23, 55), None), (1, None, "c"), (None, at(0), "c")],
     ]
-    moments = [*(row[:2] for row in expected), (1, None), (None, at(0))]
-    events = local_rows(spark, moments, "key int, time timestamp_ntz")
-    assert rows(assign_sessions(events, "key", "time", 30), "key", "time", "session_start") == bag(*expected)
+    events = local_rows(spark, visits, "key int, time timestamp_ntz, page string")
+    assert rows(sessions.find_sessions(events, "key", "time", 30, pages="page")) == bag(
+        (1, at(23, 20), at(24, 20), 2), (1, just_too_late, just_too_late, 1), (2, at(23, 55), at(23, 55), 0)
+    )
 
 
 def test_the_first_opening_pairs_with_the_first_closing(spark):

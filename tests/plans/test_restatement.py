@@ -16,8 +16,8 @@ from tests.support import at, crash_before_publishing, january, rows, staged, va
 HISTORY = ("repo_id", "repo_name", "valid_from", "valid_to", "is_current")
 
 
-@pytest.mark.parametrize("stopped_at", [None, "fact_events", "pr_merge_latency"])
-def test_restating_equals_rebuilding(spark, warehouse, stopped_at):
+@pytest.mark.parametrize("stops", [[], ["fact_events", "pr_merge_latency"]], ids=["at once", "stopped twice"])
+def test_restating_equals_rebuilding(spark, warehouse, stops):
     dice = random.Random(9)
     on_time = [
         {
@@ -42,8 +42,8 @@ def test_restating_equals_rebuilding(spark, warehouse, stopped_at):
     old_versions = rows(warehouse.read("dim_repo"), "repo_key", *HISTORY[:3])
     early_files = {path for path in warehouse.read("fact_events").inputFiles() if "date_key=20250105" in path}
 
-    if stopped_at:
-        with crash_before_publishing(stopped_at):
+    for table_name in stops:
+        with crash_before_publishing(table_name):
             restate_history(warehouse, staged(spark, late))
     restate_history(warehouse, staged(spark, late))
 
