@@ -1,11 +1,10 @@
 """The entry point for ``python -m starloom`` and for ``spark-submit``."""
 
-import logging
 import sys
 
 from starloom.cli import main
+from starloom.session import log_reports
 
 if __name__ == "__main__":
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("starloom").setLevel(logging.INFO)
+    log_reports()
     sys.exit(main())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextvars
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -47,6 +48,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def log_reports() -> None:
+    """Print what the jobs report, for a program that sets up no logging of its own."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starloom").setLevel(logging.INFO)
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Turn a few Python rows, such as log entries, into a DataFrame whose size the optimizer knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
