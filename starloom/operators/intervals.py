@@ -96,7 +96,9 @@ def _pairs(distinct: DataFrame, in_order: SplitWindow, is_partner: Column) -> Da
     )
     first, last = F.col("first"), F.col("last")
     pages = F.explode(F.sequence(F.floor(first / _PAGE), F.floor(last / _PAGE)))
-    paired = lookup(ranges.where(first <= last).withColumn("page", pages), partners, [key, "page"], "inner")
+    # A few versions can ask for very many pages, so the requests are spread out anew.
+    requests = ranges.where(first <= last).withColumn("page", pages).hint("rebalance")
+    paired = lookup(requests, partners, [key, "page"], "inner")
     overlap = (F.col("one.valid_from") < F.col("other.valid_to")) & (F.col("other.valid_from") < F.col("one.valid_to"))
     return paired.where(place.between(first, last) & overlap).select(
         key,

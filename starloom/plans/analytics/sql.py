@@ -1,5 +1,7 @@
 """The analytical results in plain DuckDB SQL, over a snapshot's tables. They favour clarity over speed."""
 
+from starloom.plans.serving.sql import OPEN_TO_CLOSE_HOURS
+
 FACTS_BY_REPO = """
     SELECT *, CAST(event_timestamp AS DATE) AS day, CAST(date_trunc('week', event_timestamp) AS TIMESTAMP) AS week_start
     FROM prior_fact_events JOIN (SELECT DISTINCT repo_key, repo_id FROM prior_dim_repo) USING (repo_key)
@@ -181,3 +183,23 @@ SIMILAR_REPOS = f"""
     FROM stars AS one JOIN stars AS other USING (actor_id)
     WHERE repo_a < repo_b GROUP BY repo_a, repo_b HAVING jaccard >= 0.2
 """
+
+HUMAN_PUSH_LINKS = """
+    SELECT DISTINCT actor_id, repo_id FROM staged_events
+    ANTI JOIN (SELECT actor_id FROM staged_events WHERE ends_with(actor_login, '[bot]')) USING (actor_id)
+    WHERE event_type = 'PushEvent' AND actor_id IS NOT NULL AND repo_id IS NOT NULL
+"""
+
+# The true figures that the sketches estimate.
+EXACT_ACTIVE_COUNTS = """
+    SELECT grain, CAST(date_trunc(grain, event_timestamp) AS DATE) AS period_start, count(*) AS fact_rows,
+           count(DISTINCT repo_key) AS repos, count(DISTINCT actor_key) AS actors
+    FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM prior_fact_events)
+    WHERE event_timestamp IS NOT NULL GROUP BY ALL ORDER BY ALL
+"""
+
+LATENCIES_PER_WEEK = f"""
+    SELECT CAST(date_trunc('week', closed_at) AS TIMESTAMP) AS week_start,
+           list(latency_hours ORDER BY latency_hours) AS latencies
+    FROM ({OPEN_TO_CLOSE_HOURS}) GROUP BY ALL ORDER BY ALL
+"""

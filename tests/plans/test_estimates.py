@@ -5,9 +5,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from starloom.plans.analytics import queries
+from starloom.plans.analytics import queries, sql
 from starloom.plans.analytics.estimates import store_daily_sketches
-from starloom.plans.serving.sql import OPEN_TO_CLOSE_HOURS
+from starloom.sources.snapshot import read_table
 from tests.support import at, bag, components_of, facts, january, rows, run_sql
 
 
@@ -17,14 +17,8 @@ def snapshot(request):
 
 
 def test_active_counts_are_within_five_percent(spark, snapshot):
-    exact = """
-        SELECT grain, CAST(date_trunc(grain, event_timestamp) AS DATE), count(*),
-               count(DISTINCT repo_key), count(DISTINCT actor_key)
-        FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM prior_fact_events)
-        WHERE event_timestamp IS NOT NULL GROUP BY ALL ORDER BY ALL
-    """
     estimated = sorted(queries.approx_active_counts(spark, snapshot).collect())
-    for estimate, truth in zip(estimated, run_sql(snapshot, exact).fetchall(), strict=True):
+    for estimate, truth in zip(estimated, run_sql(snapshot, sql.EXACT_ACTIVE_COUNTS).fetchall(), strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05)
 
@@ -37,12 +31,9 @@ def test_new_sketches_replace_only_their_own_days(spark, warehouse):
 
 
 def test_latency_quantiles_are_within_half_a_percent_of_rank(spark, snapshot):
-    exact = f"""
-        SELECT CAST(date_trunc('week', closed_at) AS TIMESTAMP), list(latency_hours ORDER BY latency_hours)
-        FROM ({OPEN_TO_CLOSE_HOURS}) GROUP BY ALL ORDER BY ALL
-    """
     estimated = sorted(queries.approx_latency_quantiles(spark, snapshot).collect())
-    for estimate, (week, latencies) in zip(estimated, run_sql(snapshot, exact).fetchall(), strict=True):
+    exact = run_sql(snapshot, sql.LATENCIES_PER_WEEK).fetchall()
+    for estimate, (week, latencies) in zip(estimated, exact, strict=True):
         assert estimate[:2] == (week, len(latencies))
         for share, hours in zip((0.5, 0.9, 0.99), estimate[2:], strict=True):
             first, last = math.floor((share - 0.005) * len(latencies)), math.ceil((share + 0.005) * len(latencies))
@@ -50,7 +41,7 @@ def test_latency_quantiles_are_within_half_a_percent_of_rank(spark, snapshot):
 
 
 def test_heavy_keys_are_all_found_and_closely_counted(spark, snapshot):
-    events = run_sql(snapshot, "SELECT actor_id, repo_id FROM staged_events").fetchall()
+    events = read_table(spark, snapshot, "staged_events").select("actor_id", "repo_id").collect()
     counts = Counter(key for ids in events for key in zip(("actor", "repo"), ids, strict=True) if key[1] is not None)
     found = {(entity, number): count for entity, number, count in queries.approx_heavy_keys(spark, snapshot).collect()}
     assert {key for key, count in counts.items() if count >= 0.005 * len(events)} <= set(found)
@@ -59,12 +50,8 @@ def test_heavy_keys_are_all_found_and_closely_counted(spark, snapshot):
 
 
 def test_contributor_components_equal_a_search_of_the_push_graph(spark, snapshot):
-    pushes = """
-        SELECT DISTINCT actor_id, repo_id FROM staged_events
-        ANTI JOIN (SELECT actor_id FROM staged_events WHERE ends_with(actor_login, '[bot]')) USING (actor_id)
-        WHERE event_type = 'PushEvent' AND actor_id IS NOT NULL AND repo_id IS NOT NULL
-    """
-    edges = [(("actor", actor), ("repo", repo)) for actor, repo in run_sql(snapshot, pushes).fetchall()]
+    pushes = run_sql(snapshot, sql.HUMAN_PUSH_LINKS).fetchall()
+    edges = [(("actor", actor), ("repo", repo)) for actor, repo in pushes]
     expected = []
     for component in components_of(edges):
         ids = defaultdict(list)

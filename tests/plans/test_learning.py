@@ -1,5 +1,6 @@
 """The models are measured on rows that they have not seen, and must not learn from what they are measured on."""
 
+import json
 import random
 from collections import Counter, defaultdict
 from datetime import date
@@ -7,9 +8,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans.learning import bots, forecast, lockstep, pull_requests, queries, recommendations, segments
+from starloom.plans.analytics.sql import STAR_LINKS
+from starloom.plans.learning import bots, forecast, lockstep, pull_requests, queries, recommendations, segments, sql
+from starloom.session import local_rows
 from starloom.sources.snapshot import read_table, read_tables
-from tests.support import at, bag, facts, rows, run_sql, staged, values
+from tests.support import assert_matches_sql, at, bag, facts, rows, run_sql, staged, values
 
 
 def area_under_curve(scored, label, score):
@@ -27,6 +30,38 @@ def known_stars(spark, snapshot):
     return starred
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        pytest.param(queries.bot_classifier, sql.BOT_LABELS, id="bots"),
+        pytest.param(queries.pr_merge_prediction, sql.MERGE_LABELS, id="merges"),
+        pytest.param(queries.actor_activity_segments, sql.ACTIVITY_SHARES, id="segments"),
+        pytest.param(queries.hourly_volume_forecast, sql.VOLUMES_OF_FORECAST_WEEK, id="forecast"),
+        pytest.param(queries.star_inflation_per_day, sql.STAGED_STARS_PER_DAY, id="inflation"),
+    ],
+)
+def test_on_odd_rows_the_fixed_columns_are_exact_and_the_learned_ones_filled(spark, odd_snapshot, query, statement):
+    result, fixed = query(spark, odd_snapshot), run_sql(odd_snapshot, statement).columns
+    assert_matches_sql(result.select(fixed), odd_snapshot, statement)
+    assert all(value >= 0 for row in result.drop(*fixed).collect() for value in row)
+
+
+def test_a_bot_without_the_suffix_outscores_every_human(spark):
+    dice, unmarked_bot = random.Random(11), 100
+
+    def event(actor):
+        if actor % 3 == 0 or actor == unmarked_bot:
+            return {"event_type": "PushEvent", "repo_id": dice.randrange(500), "created_at": at(dice.randrange(168))}
+        kind, moment = dice.choice(["PushEvent", "WatchEvent", None]), dice.choice([None, at(9), at(10), at(34)])
+        return {"event_type": kind, "repo_id": dice.choice([actor, None]), "created_at": moment}
+
+    logins = {actor: None if actor % 3 else "ci[bot]" for actor in [*range(60), unmarked_bot]}
+    events = [{"actor_id": actor, "actor_login": logins[actor], **event(actor)} for actor in list(logins) * 12]
+    unmarked = bots.score_actors(staged(spark, events)).rows.where("NOT is_bot")
+    scores = dict(unmarked.select("actor_id", "bot_score").collect())
+    assert scores.pop(unmarked_bot) > 0.5 > max(scores.values())
+
+
 def test_bots_are_recognised_among_unseen_actors(spark, large_snapshot):
     scored = bots.score_actors(read_table(spark, large_snapshot, "staged_events"))
     measured = area_under_curve(scored.rows, "is_bot", "bot_score")
@@ -50,6 +85,17 @@ def test_merges_are_foreseen_in_unseen_repositories(spark, large_snapshot):
     assert area_under_curve(queries.pr_merge_prediction(spark, large_snapshot), "merged", "merge_score") >= 0.7
 
 
+def test_a_planted_cause_of_merging_is_learned(spark):
+    dice, steps = random.Random(12), []
+    for repo in range(200):
+        additions = dice.choice([1, 10, 1000, 5000])
+        opening, closing = {"additions": dice.choice([additions, str(additions)])}, {"merged": additions < 100}
+        for action, details in (("opened", opening), ("closed", closing)):
+            steps.append({"repo_id": repo, "pr_action": action, "payload_json": json.dumps({"pull_request": details})})
+    scored = pull_requests.score_pull_requests(staged(spark, [*steps, *steps[:9], {}], pr_number=1, created_at=at(0)))
+    assert scored.held_out_auc == pytest.approx(1)
+
+
 def test_only_the_first_opening_is_evidence_and_every_pull_request_is_scored(spark):
     opening = {"pr_action": "opened", "created_at": at(1), "payload_json": '{"pull_request":{"additions":-5}}'}
     later = {"pr_number": 1, "created_at": at(2), "payload_json": '{"pull_request":{"merged":true,"additions":900}}'}
@@ -61,14 +107,7 @@ def test_only_the_first_opening_is_evidence_and_every_pull_request_is_scored(spa
 
 
 def test_the_forecast_beats_the_mean_of_the_past(spark, large_snapshot):
-    past_mean = """
-        SELECT avg(events) FROM (
-            SELECT count(DISTINCT event_id) AS events FROM prior_fact_events
-            WHERE event_timestamp >= '2024-11-04' AND event_timestamp < '2024-12-25'
-            GROUP BY date_trunc('hour', event_timestamp)
-        )
-    """
-    [(mean,)] = run_sql(large_snapshot, past_mean).fetchall()
+    [(mean,)] = run_sql(large_snapshot, sql.MEAN_PAST_VOLUME).fetchall()
     week = queries.hourly_volume_forecast(spark, large_snapshot).toPandas()
     assert (week.actual_events - week.forecast_events).abs().mean() <= 0.7 * (week.actual_events - mean).abs().mean()
 
@@ -101,14 +140,20 @@ def test_recommendations_beat_the_most_popular_repositories(spark, large_snapsho
     starred = known_stars(spark, large_snapshot)
     popularity = Counter(repo for repos in starred.values() for repo in repos)
     ranking = sorted(popularity, key=lambda repo: (-popularity[repo], repo))
-    later = "SELECT actor_id, repo_id FROM staged_events WHERE event_type = 'WatchEvent'"
     popular_choices = {
         (actor, repo)
         for actor, own in starred.items()
         for repo in [repo for repo in ranking[: 10 + len(own)] if repo not in own][:10]
     }
     hits = queries.star_recommendations(spark, large_snapshot).where("starred_later").count()
-    assert hits > len(popular_choices & set(run_sql(large_snapshot, later).fetchall()))
+    assert hits > len(popular_choices & set(run_sql(large_snapshot, STAR_LINKS).fetchall()))
+
+
+def test_a_withheld_star_in_the_actors_own_circle_is_recommended_first(spark):
+    circles = {actor: range(actor // 5 * 5, actor // 5 * 5 + 5) for actor in range(30)}
+    stars = [(actor, repo) for actor, repos in circles.items() for repo in repos if repo != actor]
+    first = recommendations.recommend(local_rows(spark, stars, "actor_id bigint, repo_id bigint"), limit=1)
+    assert rows(first, "actor_id", "repo_id") == bag(*((actor, actor) for actor in circles))
 
 
 def test_every_stargazer_gets_ten_new_repositories_or_all_that_are_left(spark, odd_snapshot):
