@@ -16,8 +16,19 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# Streams remember every event id, which outgrows the executors' memory, so their state is kept on disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # Results do not depend on these settings, but a large run needs them to be fast.
 SETTINGS = {
+    **STATE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -25,13 +36,6 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A join skips sorting the events if every partition of the dimension turns out smaller than this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Streams remember every event id, which outgrows the executors' memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Generated code is reused across the steps of a run and the restarts of a stream.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -48,6 +52,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def on_cluster(spark: SparkSession) -> bool:
+    """Whether the session's tasks run on other machines."""
+    return not spark.sparkContext.master.startswith("local")
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Give a cluster session that was started elsewhere the state settings that it has not chosen itself."""
+    for key, value in STATE_SETTINGS.items():
+        if on_cluster(spark) and spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def log_reports() -> None:
     """Print what the jobs report, for a program that sets up no logging of its own."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

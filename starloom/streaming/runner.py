@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.session import keep_state_on_disk
 from starloom.sources.scratch import scratch_scope
 from starloom.sources.storage import Folder
 from starloom.sources.table import BatchId, Table
@@ -41,6 +42,7 @@ def start_stream(
         else:
             write(table, batch_rows, batch)
 
+    keep_state_on_disk(rows.sparkSession)
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", progress.path).foreachBatch(handle)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
