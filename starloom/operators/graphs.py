@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.conditions import or_zero
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize, materialize_counted
+from starloom.sources.scratch import materialize, materialize_counted, release, scratch_scope
 
 # PageRank's values are stored after this many iterations.
 _ITERATIONS_PER_CHECKPOINT = 4
@@ -49,17 +49,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass, nodes that choose the same leader within two hops merge into one. Leaders are chosen by a
     hash, so the graph shrinks by a constant factor per pass whatever its shape, and a hub vanishes in one.
     """
-    edges, remaining = materialize_counted(_both_ways(edges))
-    merges = [edges.select("node", F.col("neighbour").alias("component"))] if remaining == 0 else []
-    while remaining:
-        leaders = materialize(_choose_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        merged = edges.where(F.col("node") < F.col("neighbour"))
-        for end in ("node", "neighbour"):
-            merged = lookup(merged, leaders.withColumnRenamed("node", end), end)
-            merged = merged.drop(end).withColumnRenamed("component", end)
-        edges, remaining = materialize_counted(_both_ways(merged))
-    return reduce(_relabel, reversed(merges))
+    with scratch_scope() as keep:
+        edges, remaining = materialize_counted(_both_ways(edges))
+        merges = [edges.select("node", F.col("neighbour").alias("component"))] if remaining == 0 else []
+        while remaining:
+            leaders = materialize(_choose_leaders(edges, seed=len(merges)))
+            merges.append(leaders)
+            merged = edges.where(F.col("node") < F.col("neighbour"))
+            for end in ("node", "neighbour"):
+                merged = lookup(merged, leaders.withColumnRenamed("node", end), end)
+                merged = merged.drop(end).withColumnRenamed("component", end)
+            merged, remaining = materialize_counted(_both_ways(merged))
+            release(edges)
+            edges = merged
+        return keep(reduce(_relabel, reversed(merges)))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -89,17 +92,21 @@ def bipartite_page_rank(edges: DataFrame, ranked: str, other: str, iterations: i
     One side's values depend only on the other side's from the iteration before. Walking back from the side
     that is asked for therefore needs just one side per iteration, which halves the work.
     """
-    edges = materialize(edges.select(ranked, other).distinct())
-    degrees = {side: edges.groupBy(side).agg(F.count("*").alias("degree")) for side in (ranked, other)}
-    nodes = max(degrees[ranked].union(degrees[other]).count(), 1)
-    source, target = (other, ranked) if iterations % 2 else (ranked, other)
-    values = degrees[source].withColumn("value", F.lit(1 / nodes))
-    for iteration in range(iterations):
-        if iteration and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            values = materialize(values)
-        shares = values.select(source, (F.col("value") / F.col("degree")).alias("share"))
-        value = (1 - damping) / nodes + damping * F.sum("share")
-        values = lookup(edges, shares, source, "inner").groupBy(target)
-        values = values.agg(F.count("*").alias("degree"), value.alias("value"))
-        source, target = target, source
-    return values
+    with scratch_scope() as keep:
+        edges = materialize(edges.select(ranked, other).distinct())
+        degrees = {side: edges.groupBy(side).agg(F.count("*").alias("degree")) for side in (ranked, other)}
+        nodes = max(degrees[ranked].union(degrees[other]).count(), 1)
+        source, target = (other, ranked) if iterations % 2 else (ranked, other)
+        values, stored = degrees[source].withColumn("value", F.lit(1 / nodes)), None
+        for iteration in range(iterations):
+            if iteration and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+                values = materialize(values)
+                if stored is not None:
+                    release(stored)
+                stored = values
+            shares = values.select(source, (F.col("value") / F.col("degree")).alias("share"))
+            value = (1 - damping) / nodes + damping * F.sum("share")
+            values = lookup(edges, shares, source, "inner").groupBy(target)
+            values = values.agg(F.count("*").alias("degree"), value.alias("value"))
+            source, target = target, source
+        return keep(values)

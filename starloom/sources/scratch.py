@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from starloom.session import on_cluster
 from starloom.sources.storage import NewFolder
 
 _made_in_scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_folders", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -38,12 +40,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove, on leaving, the scratch folders made inside. For jobs whose results are stored by then."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, on leaving, the scratch folders made inside.
+
+    A job whose result is not stored by then passes it to the yielded function, which materializes it outside.
+    """
+    outside = copy_context()
     made: list[NewFolder] = []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield lambda rows: outside.copy().run(materialize, rows)
     finally:
         _made_in_scope.reset(token)
         for folder in made:
@@ -57,9 +63,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     strategies from their true size.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free the storage of rows that :func:`materialize` returned and that nothing will read again."""
+    _folder_of.pop(stored).remove()
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
