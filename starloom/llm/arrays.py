@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -36,10 +37,11 @@ class Words:
 
 
 def blocks(batches: Iterable[pa.RecordBatch], size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``size`` bytes of ``text``, which bounds a task's memory."""
-    for batch in batches:
+    """Cut batches into runs of whole rows with up to about ``size`` bytes of ``text``, to bound memory."""
+    for batch in filter(len, batches):
         filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 64)
-        for first, last in pairwise([*run_starts(filled // size), len(batch)]):
+        parts = math.ceil(filled[-1] / size)
+        for first, last in pairwise([*run_starts((filled - 1) * parts // filled[-1]), len(batch)]):
             yield batch.slice(first, last - first)
 
 

@@ -37,10 +37,18 @@ from starloom.sources.scratch import materialize
 MAX_DISCOUNTED = 5
 
 # The text that a task counts or scores at once. There is a shard for each such amount, so shards stay as small.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 
 _END = ~GOLDEN
-_TABLE_ROWS = "shard long, parcel binary, name string, order long"
+_TABLE_ROWS = "shard long, key binary, value binary, name string, order long"
+_COUNTS = "context binary, suffix binary, count binary"
+_CONTEXT_SUMS = ("total", "freed", "covered")
+
+# Rows here take megabytes each, so batches are limited by their size.
+_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 @dataclass(frozen=True)
@@ -75,17 +83,23 @@ def good_turing_discounts(frequencies: Mapping[int, int]) -> np.ndarray:
     return np.r_[1, np.where((shares > 0) & (shares < 1), shares, 1), 1]
 
 
-def train_model(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYTES) -> KatzModel:
-    """Count all n-grams up to ``order`` tokens. Repeated rows count repeatedly, and a null or blank text is an end."""
+def train_model(docs: DataFrame, order: int = 2, passes: int = 2, block_bytes: int = BLOCK_BYTES) -> KatzModel:
+    """Count all n-grams up to ``order`` tokens. Repeated rows count repeatedly, and a null or blank text is an end.
+
+    Each of the ``passes`` over the corpus counts its share of the n-grams, and needs that share of the disk.
+    """
     spark, texts = docs.sparkSession, texts_of(docs)
     shards = max(1, math.ceil(texts.agg(total(F.octet_length("text"))).first()[0] / block_bytes))
     tables = BucketedTable(local_rows(spark, [], _TABLE_ROWS), "shard", ["name", "order"])
-    with workspace(spark):
-        counts = BucketedTable(_count_ngrams(texts, order, shards, block_bytes), "block", ["order"])
+    with workspace(spark, _SETTINGS):
+        first, *others = _count_ngrams(texts, order, shards, passes, block_bytes)
+        counts = BucketedTable(first, "block", ["order"])
+        for share in others:
+            counts.append(share)
         sums = [F.sum("tokens"), F.sum("ngrams"), *(F.sum(F.get("frequencies", r)) for r in range(MAX_DISCOUNTED + 2))]
         summary = {length: rest for length, *rest in counts.read().groupBy("order").agg(*sums).collect()}
         for length, (_, _, *frequencies) in sorted(summary.items()):
-            ngrams = counts.read().where(F.col("order") == length).select("block", "parcel")
+            ngrams = counts.read().where(F.col("order") == length).select("block", "context", "suffix", "count")
             discounts = good_turing_discounts(dict(enumerate(frequencies)))
             tables.append(_context_tables(ngrams, tables.read(), length, discounts, shards))
             tables.append(_ngram_tables(ngrams, tables.read(), length, discounts, shards))
@@ -93,26 +107,30 @@ def train_model(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYTES)
     return KatzModel(order, shards, *summary.get(1, [0, 0])[:2], tables)
 
 
-def score_texts(docs: DataFrame, model: KatzModel, passes: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, model: KatzModel, passes: int = 5, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each document's ``n_tokens``, how many are ``n_known`` to the model, and its log10 probability, ``score``.
 
     ``base_score`` is the same under a unigram model that adds a half to every count, for comparison. A null or blank
     text is one end token. Repeated rows are each scored. A model that saw no text knows no token and scores 0.
 
-    The lookups take about twice the text's space on disk, so the corpus is scored in several ``passes``.
+    The lookups take about four times the text's space on disk, so the corpus is scored in several ``passes``.
     """
     part = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
     scored = []
     for number in range(passes):
-        with workspace(docs.sparkSession) as keep:
+        with workspace(docs.sparkSession, _SETTINGS) as keep:
             scored.append(keep(_score(texts_of(docs).where(part == number), model, block_bytes)))
     return reduce(DataFrame.union, scored)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and how many each text has."""
-    words = split_words(*bytes_of(pc.ascii_lower(texts)))
-    return np.insert(words.hashes, words.bounds[1:], _END), words.counts + 1
+    tokens, lengths = [], []
+    for part in blocks([block]):
+        words = split_words(*bytes_of(pc.ascii_lower(part["text"])))
+        tokens.append(np.insert(words.hashes, words.bounds[1:], _END))
+        lengths.append(words.counts + 1)
+    return np.concatenate(tokens), np.concatenate(lengths)
 
 
 def _ngrams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -129,81 +147,83 @@ def _ngrams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tup
         yield context, suffix
 
 
+def _counts_in(rows: pa.Table) -> Entries:
+    return {name: unpack(rows[name]) for name in ("context", "suffix")} | {"count": unpack(rows["count"], np.int64)}
+
+
 def _summed_counts(entries: Entries) -> tuple[Entries, np.ndarray]:
     return sum_by_key(entries, combine(entries["context"], entries["suffix"]), ["count"])
 
 
-def _count_ngrams(texts: DataFrame, order: int, shards: int, block_bytes: int) -> DataFrame:
-    """Per order and shard, a block with the n-grams' counts, and how often each small count occurs in it."""
+def _count_ngrams(texts: DataFrame, order: int, shards: int, passes: int, block_bytes: int) -> list[DataFrame]:
+    """For each pass, its shards as blocks: per order the n-grams' counts, and how often each small count occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, block_bytes):
-            for length, (context, suffix) in enumerate(_ngrams(*_tokens(block["text"]), order), 1):
+            for length, (context, suffix) in enumerate(_ngrams(*_tokens(block), order), 1):
                 entries = {"context": context, "suffix": suffix, "count": np.ones(len(suffix), np.int64)}
                 yield from deal(*_summed_counts(entries), shards, order=length).to_batches()
 
     def merge(rows: pa.Table) -> pa.Table:
-        entries, keys = _summed_counts(unpack(rows["parcel"]))
+        entries, keys = _summed_counts(_counts_in(rows))
         small = np.bincount(np.minimum(entries["count"], MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 2)
+        parcel = {name: pack(column) for name, column in entries.items()}
         summary = {"tokens": [entries["count"].sum()], "ngrams": [len(keys)], "frequencies": [small]}
-        return pa.table({"block": rows["shard"][:1], "parcel": [pack(entries)], **summary, "order": rows["order"][:1]})
+        return pa.table({"block": rows["shard"][:1], **parcel, **summary, "order": rows["order"][:1]})
 
-    dealt = texts.mapInArrow(count, "order long, shard long, parcel binary").repartition("shard")
-    schema = "block long, parcel binary, tokens long, ngrams long, frequencies array<long>, order long"
-    return dealt.groupBy("shard", "order").applyInArrow(merge, schema)
+    dealt = texts.mapInArrow(count, f"order long, shard long, {_COUNTS}")
+    schema = f"block long, {_COUNTS}, tokens long, ngrams long, frequencies array<long>, order long"
+    shares = (dealt.where(F.col("shard") % passes == number) for number in range(min(passes, shards)))
+    return [share.repartition("shard").groupBy("shard", "order").applyInArrow(merge, schema) for share in shares]
 
 
-def _table_rows(shard: int, length: int, keys: np.ndarray, **tables: np.ndarray) -> pa.Table:
-    parcels = {name: pack({"key": keys, "value": values.astype(float)}) for name, values in tables.items()}
-    rows = [{"shard": shard, "parcel": parcel, "name": name, "order": length} for name, parcel in parcels.items()]
-    return pa.Table.from_pylist(rows)
+def _table_rows(shard: pa.Scalar, length: int, keys: np.ndarray, **tables: np.ndarray) -> pa.Table:
+    return pa.concat_tables(
+        pa.table({"shard": [shard], "key": pack(keys), "value": pack(values), "name": [name], "order": [length]})
+        for name, values in tables.items()
+    )
 
 
 def _context_tables(ngrams: DataFrame, tables: DataFrame, length: int, discounts: np.ndarray, shards: int) -> DataFrame:
     """The total and the backoff weight of every context of these n-grams."""
 
     def partial_sums(block: pa.Table, found: Entries) -> pa.Table:
-        entries = unpack(block["parcel"])
+        contexts, counts = unpack(block["context"]), unpack(block["count"], np.int64)
         terms = {
-            "key": entries["context"],
-            "total": entries["count"],
-            "freed": entries["count"] * (1 - discounts.take(entries["count"], mode="clip")),
+            "key": contexts,
+            "total": counts.astype(float),
+            "freed": counts * (1 - discounts.take(counts, mode="clip")),
             "covered": np.nan_to_num(found["probability"]),
         }
-        return deal(*sum_by_key(terms, terms["key"], ["total", "freed", "covered"]), shards)
+        return deal(*sum_by_key(terms, contexts, _CONTEXT_SUMS), shards)
 
     def weigh(rows: pa.Table) -> pa.Table:
-        terms = unpack(rows["parcel"])
-        sums, keys = sum_by_key(terms, terms["key"], ["total", "freed", "covered"])
+        terms = {name: unpack(rows[name], float) for name in _CONTEXT_SUMS}
+        sums, keys = sum_by_key(terms, unpack(rows["key"]), _CONTEXT_SUMS)
         # A context with only reliable counts is given one more occurrence, or an unseen word would be impossible.
         spare = sums["freed"] == 0
         totals = sums["total"] + spare
         backoffs = (sums["freed"] + spare) / totals / np.maximum(1 - sums["covered"], np.finfo(float).eps)
-        return _table_rows(rows["shard"][0].as_py(), length - 1, keys, total=totals, backoff=backoffs)
-
-    def suffixes(block: pa.Table) -> np.ndarray:
-        return unpack(block["parcel"])["suffix"]
+        return _table_rows(rows["shard"][0], length - 1, keys, total=totals, backoff=backoffs)
 
     shorter = tables.where(F.col("order") == length - 1)
-    sums = look_up(ngrams, suffixes, shorter, ["probability"], shards, partial_sums, "shard long, parcel binary")
+    schema = "shard long, key binary, total binary, freed binary, covered binary"
+    sums = look_up(ngrams, lambda row: unpack(row["suffix"]), shorter, ["probability"], shards, partial_sums, schema)
     return sums.groupBy("shard").applyInArrow(weigh, _TABLE_ROWS)
 
 
 def _ngram_tables(ngrams: DataFrame, tables: DataFrame, length: int, discounts: np.ndarray, shards: int) -> DataFrame:
     """The probability of each of these n-grams and, for single words, the count."""
 
-    def contexts(block: pa.Table) -> np.ndarray:
-        return unpack(block["parcel"])["context"]
-
     def divide(block: pa.Table, found: Entries) -> pa.Table:
-        entries = unpack(block["parcel"])
-        keys, counts = combine(entries["context"], entries["suffix"]), entries["count"]
+        contexts, suffixes, counts = _counts_in(block).values()
         values = {"probability": counts * discounts.take(counts, mode="clip") / found["total"]}
         if length == 1:
-            values["count"] = counts
-        return _table_rows(block["block"][0].as_py(), length, keys, **values)
+            values["count"] = counts.astype(float)
+        return _table_rows(block["block"][0], length, combine(contexts, suffixes), **values)
 
-    return look_up(ngrams, contexts, tables.where(F.col("order") == length - 1), ["total"], shards, divide, _TABLE_ROWS)
+    shorter = tables.where(F.col("order") == length - 1)
+    return look_up(ngrams, lambda row: unpack(row["context"]), shorter, ["total"], shards, divide, _TABLE_ROWS)
 
 
 def _score(texts: DataFrame, model: KatzModel, block_bytes: int) -> DataFrame:
@@ -212,20 +232,19 @@ def _score(texts: DataFrame, model: KatzModel, block_bytes: int) -> DataFrame:
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, block_bytes):
-            tokens, lengths = _tokens(block["text"])
+            tokens, lengths = _tokens(block)
             codes, words = pd.factorize(tokens)
-            parts = {"doc_id": block["doc_id"], "length": lengths}, {"code": codes.astype(np.int32)}, {"word": words}
-            yield pa.record_batch([[pack(part)] for part in parts], ["texts", "codes", "words"])
+            parts = block["doc_id"].to_numpy(), lengths, codes.astype(np.int32), words
+            yield pa.record_batch(list(map(pack, parts)), ["doc_ids", "lengths", "codes", "words"])
 
     def keys_of(block: pa.Table) -> np.ndarray:
         """The start contexts, then every token's n-gram for each order."""
-        tokens = unpack(block["words"])["word"][unpack(block["codes"])["code"]]
-        ngrams = _ngrams(tokens, unpack(block["texts"])["length"], order)
+        tokens = unpack(block["words"])[unpack(block["codes"], np.int32)]
+        ngrams = _ngrams(tokens, unpack(block["lengths"], np.int64), order)
         return np.concatenate([np.arange(order, dtype=np.uint64), *(combine(*parts) for parts in ngrams)])
 
     def evaluate(block: pa.Table, found: Entries) -> pa.Table:
-        documents = unpack(block["texts"])
-        bounds = offsets_of(documents["length"])
+        bounds = offsets_of(unpack(block["lengths"], np.int64))
         seen, backoffs, counts = (found[name][order:].reshape(order, -1) for name in names)
         probabilities = np.ones(bounds[-1])
         for marks in range(order):
@@ -236,15 +255,15 @@ def _score(texts: DataFrame, model: KatzModel, block_bytes: int) -> DataFrame:
         counts = np.nan_to_num(counts[0])
         return pa.table(
             {
-                "doc_id": documents["doc_id"],
-                "n_tokens": documents["length"],
+                "doc_id": unpack(block["doc_ids"], np.int64),
+                "n_tokens": np.diff(bounds),
                 "n_known": sums_between((counts > 0).astype(np.int64), bounds),
                 "base_score": sums_between(np.log10((counts + 0.5) / base_total), bounds),
                 "score": sums_between(np.log10(probabilities), bounds),
             }
         )
 
-    tokenized = texts.mapInArrow(tokenize, "texts binary, codes binary, words binary")
+    tokenized = texts.mapInArrow(tokenize, "doc_ids binary, lengths binary, codes binary, words binary")
     stored = materialize(tokenized.withColumn("block", F.monotonically_increasing_id()))
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     return look_up(stored, keys_of, model.tables.read(), names, model.shards, evaluate, schema)

@@ -1,14 +1,14 @@
-"""Grouping and joining by 64-bit keys for tables with more entries than the corpus has words.
+"""Grouping and joining by 64-bit keys, for tables with about as many entries as the corpus has words.
 
-A row per entry would make a shuffle several times as large as the corpus. Instead, a row holds a *parcel*: the
-compressed columns of all entries that one block of work sends to one shard. A block sends each key once, so a
-frequent key weighs no more than a rare one.
+A row holds a *parcel*: all entries that one block of work sends to one shard, with each column's numbers laid end
+to end in a binary value. That spares a shuffle the overhead of a row per entry, and at worst, with more shards than
+a block has entries, it is a row per entry. A block sends each key once, so a frequent key weighs no more than a
+rare one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,35 +17,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import run_starts
+from starloom.llm.arrays import binary_array, bytes_of, offsets_of, run_starts
 
 Entries = dict[str, np.ndarray]
 
 
-def pack(entries: Entries) -> bytes:
-    """Columns of equal length as a compressed Arrow stream."""
-    batch, sink = pa.record_batch(entries), pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-        writer.write(batch)
-    return sink.getvalue().to_pybytes()
+def pack(numbers: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
+    """A binary value with the numbers between each two bounds; by default one with all of them."""
+    return binary_array(numbers, (np.array([0, len(numbers)]) if bounds is None else bounds) * numbers.itemsize)
 
 
-def unpack(parcels: Sequence[pa.Scalar]) -> Entries:
-    """The entries of one or more parcels with the same columns, in a row."""
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    table = pa.concat_tables(pa.ipc.open_stream(parcel.as_buffer(), options=options).read_all() for parcel in parcels)
-    return {name: table[name].to_numpy() for name in table.column_names}
+def unpack(parcels: pa.ChunkedArray, kind: type = np.uint64) -> np.ndarray:
+    """The numbers of all the binary values in a row."""
+    return bytes_of(parcels.chunk(0) if parcels.num_chunks == 1 else parcels.combine_chunks())[0].view(kind)
 
 
 def deal(entries: Entries, keys: np.ndarray, shards: int, **labels: object) -> pa.Table:
-    """A row with a ``shard``, a ``parcel`` and the given labels for every shard that some of the keys belong to."""
+    """A parcel, with the given labels, for every ``shard`` that some of the entries' keys belong to."""
     order, numbers = _by_shard(keys, shards)
     firsts = run_starts(numbers)
-    parts = (order[first:last] for first, last in pairwise([*firsts, len(order)]))
-    parcels = pa.array([pack({name: column[part] for name, column in entries.items()}) for part in parts], pa.binary())
-    columns = {name: pa.repeat(label, len(firsts)) for name, label in labels.items()}
-    return pa.table({**columns, "shard": numbers[firsts], "parcel": parcels})
+    columns = {name: pa.repeat(label, len(firsts)) for name, label in labels.items()} | {"shard": numbers[firsts]}
+    return pa.table(columns | {name: pack(own[order], np.r_[firsts, len(order)]) for name, own in entries.items()})
 
 
 def sum_by_key(entries: Entries, keys: np.ndarray, summed: Sequence[str]) -> tuple[Entries, np.ndarray]:
@@ -70,9 +62,9 @@ def look_up(
 ) -> DataFrame:
     """Call ``finish`` with each row of ``blocks`` and, per name, the values of its keys; NaN for a missing one.
 
-    A row of ``blocks`` is told from the others by its ``block`` and has at least one key. A row of ``tables`` has
-    the ``name`` of a table, a ``shard`` and a ``parcel`` with a ``key`` and a ``value``. Replies hold only values:
-    they come in the order of the keys asked for, which the block works out again.
+    A row of ``blocks`` is told from the others by its ``block`` and has at least one key. A row of ``tables`` is a
+    parcel of ``key`` and ``value`` with the ``name`` of a table and its ``shard``. Replies hold only values: they
+    come in the order of the keys asked for, which the block works out again.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,32 +74,35 @@ def look_up(
                 yield from deal({"key": keys}, keys, shards, block=row["block"][0]).to_batches()
 
     def reply(held: pa.Table, asked: pa.Table) -> pa.Table:
-        known = {name: _series(held["parcel"].filter(pc.equal(held["name"], name))) for name in names}
-        questions = (pd.Index(unpack([parcel])["key"]) for parcel in asked["parcel"])
-        answers = [pack({name: known[name].reindex(keys).to_numpy() for name in names}) for keys in questions]
-        return asked.select(["block", "shard"]).append_column("parcel", pa.array(answers, pa.binary()))
+        keys, bounds = unpack(asked["key"]), offsets_of(pc.binary_length(asked["key"]).to_numpy() // 8)
+        replies = asked.select(["block", "shard"])
+        for name in names:
+            table = held.filter(pc.equal(held["name"], name))
+            places = pd.Index(unpack(table["key"])).get_indexer(keys)
+            replies = replies.append_column(name, pack(np.r_[unpack(table["value"], float), np.nan][places], bounds))
+        return replies
 
     def collect(row: pa.Table, replies: pa.Table) -> pa.Table:
-        which, distinct = pd.factorize(keys_of(row))
-        places = np.empty(len(distinct), np.intp)
-        places[_by_shard(distinct, shards)[0]] = np.arange(len(distinct))
-        places, values = places[which], unpack(replies.sort_by("shard")["parcel"])
-        return finish(row, {name: column[places] for name, column in values.items()})
-
-    routed = "block long, shard long, parcel binary"
-    wanted = tables.where(F.col("name").isin(*names)).select("name", "shard", "parcel")
-    requests = blocks.mapInArrow(ask, routed)
-    replies = wanted.groupBy("shard").cogroup(requests.groupBy("shard")).applyInArrow(reply, routed)
+        places, replies = _reply_places(keys_of(row), shards), replies.sort_by("shard")
+        return finish(row, {name: unpack(replies[name], float)[places] for name in names})
+
+    wanted = tables.where(F.col("name").isin(*names)).select("name", "shard", "key", "value").groupBy("shard")
+    requests = blocks.mapInArrow(ask, "block long, shard long, key binary").groupBy("shard")
+    answers = ", ".join(f"{name} binary" for name in names)
+    replies = wanted.cogroup(requests).applyInArrow(reply, f"block long, shard long, {answers}")
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(collect, schema)
 
 
+def _reply_places(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Where each key's value stands among the replies of all shards."""
+    which, distinct = pd.factorize(keys)
+    places = np.empty(len(distinct), np.int32)
+    places[_by_shard(distinct, shards)[0]] = np.arange(len(distinct))
+    return places[which]
+
+
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The stable order of the keys by shard, and their shards in that order."""
     numbers = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
     order = np.argsort(numbers, kind="stable")
     return order, numbers[order].astype(np.int64)
-
-
-def _series(parcels: pa.ChunkedArray) -> pd.Series:
-    entries = unpack(parcels) if len(parcels) else {"key": np.empty(0, np.uint64), "value": np.empty(0)}
-    return pd.Series(entries["value"], entries["key"])

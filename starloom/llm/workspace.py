@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,14 @@ _SETTINGS = {
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Run steps that leave nothing on disk but the rows passed to the yielded function."""
-    earlier = {key: spark.conf.get(key) for key in _SETTINGS}
+def workspace(
+    spark: SparkSession, settings: Mapping[str, str] | None = None
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Run steps, with any further settings, that leave nothing on disk but the rows passed to the yielded function."""
+    settings = {**_SETTINGS, **(settings or {})}
+    earlier = {key: spark.conf.get(key) for key in settings}
     try:
-        for key, value in _SETTINGS.items():
+        for key, value in settings.items():
             spark.conf.set(key, value)
         with scratch_scope() as keep:
             yield keep

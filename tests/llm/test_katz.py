@@ -64,7 +64,7 @@ def test_scores_equal_those_of_a_normalised_brute_force_model(spark, order, bloc
     for context, _ in ngrams("w0 w1 w500 always unheard", order):
         assert sum(probability(context, word) for word in [*counts, UNKNOWN]) == pytest.approx(1, abs=1e-12)
 
-    with closing(train_model(twice(documents(spark, training), 0), order, block_bytes)) as model:
+    with closing(train_model(twice(documents(spark, training), 0), order, block_bytes=block_bytes)) as model:
         scored = score_texts(twice(documents(spark, texts), 1), model, passes=2, block_bytes=block_bytes)
     found = by_id(scored)
     assert (model.tokens, model.vocabulary, scored.count()) == (counts.total(), len(counts), len(texts) + 1)
