@@ -68,10 +68,9 @@ def region_depth(similarity: float) -> int:
 def neighbourhoods(signed: DataFrame, min_depth: int) -> DataFrame:
     """Sort the paths in each ``signature``, and return a row per ``doc_id`` and tree in which it may have company.
 
-    A ``region`` is a tree's node at ``min_depth``, and ``crowd`` says how many of its documents were seen at once.
-    The depth adapts to the region: a document descends until its node holds at most ``CAPACITY`` documents, but
-    not so far that it is alone. Its ``neighbours`` are those next to it in that node, each with the ``depth`` of
-    their common prefix.
+    A ``region`` is a tree's node at ``min_depth``. The depth adapts to the region: a document descends until its
+    node holds at most ``CAPACITY`` documents, but not so far that it is alone. Its ``neighbours`` are those next to
+    it in that node, each with the ``depth`` of their common prefix.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +80,7 @@ def neighbourhoods(signed: DataFrame, min_depth: int) -> DataFrame:
     paths = F.array(*(F.substring("signature", tree * _PATH_BYTES + 1, _PATH_BYTES) for tree in range(TREES)))
     order = ("tree", "path", "doc_id")
     leaves = signed.select("doc_id", F.posexplode(paths).alias("tree", "path"))
-    schema = "doc_id long, region long, crowd long, neighbours array<struct<depth: long, doc_id: long>>"
+    schema = "doc_id long, region long, neighbours array<struct<depth: long, doc_id: long>>"
     return leaves.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(scan, schema)
 
 
@@ -109,7 +108,6 @@ def _neighbours_in(batch: pa.RecordBatch, min_depth: int) -> pa.RecordBatch:
     found = {
         "doc_id": batch["doc_id"],
         "region": regions.view(np.int64),
-        "crowd": node_sizes(min_depth),
         "neighbours": pa.ListArray.from_arrays(offsets_of(near.sum(axis=1)).astype(np.int32), neighbours),
     }
     return pa.record_batch(found).filter(accompanied)

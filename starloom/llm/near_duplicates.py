@@ -3,7 +3,7 @@
 1. Documents with equal sets are represented by their smallest id.
 2. The LSH forest proposes a few partners for each. Those confirmed on the full sets form the groups, so a crowd of
    copies is joined up with a number of comparisons that is linear in its size.
-3. Where a region of the forest still holds several groups, an exact prefix-filter join among its documents finds
+3. Where a region of the forest still holds several groups, an exact search among its documents finds
    every link between different groups that the proposals missed.
 """
 
@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import blocks, mix, sums_between
+from starloom.llm.bridges import bridges, spans_groups
 from starloom.llm.documents import attach, texts_of
 from starloom.llm.lsh_forest import neighbourhoods, region_depth, shingle_sets, signatures
 from starloom.llm.workspace import workspace
@@ -50,7 +51,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
 
         groups = connected_components(_confirmed(_proposals(forest), sets, min_percent))
         unsettled = materialize(_unsettled(forest, groups).join(sets, "doc_id"))
-        groups = _joined(groups, _confirmed(_possible_links(unsettled, min_percent), unsettled, min_percent))
+        groups = _joined(groups, bridges(unsettled, min_percent))
 
         names = groups.groupBy("component").agg(F.min("node").alias("name"))
         named = lookup(groups, names, "component").select(F.col("node").alias("first"), "name")
@@ -98,8 +99,9 @@ def _proposals(forest: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("depth"), "doc_id"))
     closest = depths.withColumn("place", place).where(F.col("place") <= CLOSEST_NEIGHBOURS).select("node", "doc_id")
 
-    standing = F.struct(F.sum("crowd").over(Window.partitionBy("doc_id")).alias("crowds"), "doc_id")
-    centres = forest.select("region", standing.alias("centre")).groupBy("region").agg(F.max("centre").alias("centre"))
+    crowds = lookup(forest, forest.groupBy("region").count(), "region")
+    standing = F.struct(F.sum("count").over(Window.partitionBy("doc_id")).alias("crowds"), "doc_id")
+    centres = crowds.select("region", standing.alias("centre")).groupBy("region").agg(F.max("centre").alias("centre"))
     central = lookup(forest, centres, "region").groupBy("doc_id").agg(F.max("centre")["doc_id"])
     return closest.union(central).toDF("node", "neighbour")
 
@@ -115,59 +117,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     return pairs.where((100 + min_percent) * shared >= min_percent * sizes).select(*ends)
 
 
-def _with_group(rows: DataFrame, groups: DataFrame, member: str, name: str) -> DataFrame:
-    """Add the group of each row's ``member`` as a column. A document without links is its own group."""
+def _with_group(rows: DataFrame, groups: DataFrame, member: str) -> DataFrame:
+    """Set each row's ``group`` to that of its ``member``. One without links is its own group."""
     labelled = lookup(rows, groups.withColumnRenamed("node", member), member)
-    return labelled.withColumn(name, F.coalesce("component", member)).drop("component")
-
-
-def _mixed() -> Column:
-    return (F.min("group") < F.max("group")).alias("mixed")
+    return labelled.withColumn("group", F.coalesce("component", member)).drop("component")
 
 
 def _unsettled(forest: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``group`` of the documents that share a region with another group."""
-    members = _with_group(forest.select("doc_id", "region"), groups, "doc_id", "group")
-    mixed = members.groupBy("region").agg(_mixed()).where("mixed")
+    members = _with_group(forest.select("doc_id", "region"), groups, "doc_id")
+    mixed = members.groupBy("region").agg(spans_groups()).where("mixed")
     return lookup(members, mixed, "region", "semi").select("doc_id", "group").distinct()
 
 
-def _possible_links(docs: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs from different groups, among them all that are similar enough.
-
-    With every set ordered from its rarest shingle on, a pair shares at most the ``rest`` of each set from their
-    first common shingle on, so that one must come early in both. Shingles within a single group come first and are
-    dropped. A passage that is everywhere comes last and pairs nothing, and the largest group holding a shingle is
-    never paired with itself.
-    """
-    shingles = docs.withColumn("size", F.size("shingles").cast("long"))
-    shingles = shingles.select("doc_id", "group", "size", F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), _mixed())
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
-    shared = lookup(shingles, spread.where("mixed"), "shingle", "inner")
-    shared = shared.withColumn("rest", F.row_number().over(commonest_first).cast("long"))
-    # The most shingles that a partner may have if this is the first that they share.
-    room = F.expr(f"({100 + min_percent} * rest) div {min_percent} - size")
-    early = shared.where(100 * F.col("rest") >= min_percent * F.col("size"))
-    early = materialize(early.select("shingle", "doc_id", "group", "size", room.alias("room")))
-
-    by_group = early.groupBy("shingle", "group").agg(F.count("*").alias("count"), F.min("size").alias("size"))
-    largest = F.max_by("group", F.struct("count", "group")).alias("largest")
-    summary = by_group.groupBy("shingle").agg(largest, F.min("size").alias("least"))
-    outsiders = lookup(early, summary, "shingle", "inner").where("group != largest AND room >= least")
-    others = outsiders.select("shingle", F.struct("doc_id", "group", "size", "room").alias("other"))
-    pairs = lookup(early, others, "shingle", "inner")
-    fitting = pairs.where("group != other.group AND size <= other.room AND other.size <= room")
-    return fitting.select(F.col("doc_id").alias("node"), F.col("other.doc_id").alias("neighbour"))
-
-
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups after further links between their members."""
-    for end in ("node", "neighbour"):
-        links = _with_group(links, groups, end, end)
+    """The groups after further links between them."""
     links, count = materialize_counted(links)
     if not count:
         return groups
     merged = connected_components(links)
-    renamed = _with_group(groups.withColumnRenamed("component", "group"), merged, "group", "group")
+    renamed = _with_group(groups.withColumnRenamed("component", "group"), merged, "group")
     return renamed.select("node", F.col("group").alias("component")).unionByName(merged).distinct()

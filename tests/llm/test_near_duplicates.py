@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starloom.llm import lsh_forest, near_duplicates
+from starloom.llm import bridges, lsh_forest, near_duplicates
 from starloom.llm.arrays import bytes_of
 from starloom.llm.near_duplicates import near_duplicate_groups
 from starloom.session import local_rows
@@ -62,6 +62,7 @@ def test_equals_brute_force_across_batch_ends(spark, settings):
 
 def test_links_that_nobody_proposed_are_found(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_proposals", lambda _: local_rows(spark, [], "node long, neighbour long"))
+    monkeypatch.setattr(bridges, "TILE_SETS", 20)
     texts = corpus()
     assert by_id(near_duplicate_groups(documents(spark, texts))) == brute_force(texts, 5, 80)
 
