@@ -6,7 +6,9 @@ shifts the result. The expressions here give the same answer in every session.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime, time, timedelta, timezone
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ END_OF_TIME = datetime(9999, 12, 31)
 _EPOCH = datetime(1970, 1, 1)
 _USUAL_FORM = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ$"
 _ISO_8601 = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?$"
+_BASIC_FORM = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
 _OFFSET = r":\d\d(\.\d+)?[+-]"
 _MINUTES_BEFORE_ZONE = r"([T ]\d\d:\d\d)(?=[Z+-])"
 
@@ -96,13 +99,23 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return hour_number(end) - hour_number(start)
 
 
+def on_dates(column: str, dates: Collection[date | None]) -> Column:
+    """Whether a time falls on one of the dates, where None stands for no time. As ranges, this reaches the scan."""
+    tests = [f"{column} IS NULL" if None in dates else "false"]
+    for _, run in groupby(enumerate(sorted(filter(None, set(dates)))), lambda pair: pair[1].toordinal() - pair[0]):
+        days = [day for _, day in run]
+        tests.append(f"{column} BETWEEN TIMESTAMP_NTZ '{days[0]}' AND TIMESTAMP_NTZ '{days[-1]} {time.max}'")
+    return F.expr(" OR ".join(tests))
+
+
 def parse_utc(text: Column | str) -> Column:
     """Read an ISO 8601 time as UTC; anything else is null.
 
     The shape is checked first because Spark's cast also accepts a bare year, or a bare time as today's.
     """
-    text = F.trim(text)
+    given = F.trim(text)
+    text = F.translate(F.regexp_replace(given, _BASIC_FORM, "$1-$2-$3T$4:$5:$6"), ",", ".")
     complete = F.regexp_replace(text, _MINUTES_BEFORE_ZONE, "$1:00")
     shifted = F.timestamp_add("MICROSECOND", F.unix_micros(complete.try_cast("timestamp_ltz")), instant(_EPOCH))
     unusual = F.when(text.rlike(_OFFSET), shifted).otherwise(complete.try_cast(TIME))
-    return F.when(text.rlike(_USUAL_FORM), text.try_cast(TIME)).when(text.rlike(_ISO_8601), unusual)
+    return F.when(given.rlike(_USUAL_FORM), given.try_cast(TIME)).when(text.rlike(_ISO_8601), unusual)

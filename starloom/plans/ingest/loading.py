@@ -6,6 +6,9 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
 
 from starloom.functions.times import dates_in, hours_in
 from starloom.plans.ingest.load_log import clear_dates, hours_left, record_tries
@@ -44,12 +47,10 @@ def load_hours(
     files are only verified, counted and logged.
     """
     pending = hours_left(warehouse.read("load_log"), hours)
-    loaded = 0
+    loaded, store = 0, partial(stage_hours, warehouse)
     for first in range(0, len(pending), hours_per_step):
         step = pending[first : first + hours_per_step]
-        line_counts = landing.count_lines(step)
-        if stage and line_counts:
-            stage_hours(warehouse, landing, list(line_counts))
+        line_counts = landing.consume_lines(step, store) if stage else landing.count_lines(step)
         record_tries(warehouse, step, line_counts, run_time)
         loaded += len(line_counts)
     report = LoadReport(len(hours), loaded, skipped=len(hours) - len(pending), failed=len(pending) - loaded)
@@ -66,11 +67,13 @@ def load_dates(
 
 def reload_dates(warehouse: Warehouse, landing: LandingZone, start: date, end: date, run_time: datetime) -> LoadReport:
     """Load a date range again from nothing. Readers see its old rows until all the new ones are in place."""
+
+    def store(lines: DataFrame, _: Sequence[datetime]) -> None:
+        warehouse.table("staged_events").replace_partitions(flatten(parse_lines(lines)), dates_in(start, end))
+
     hours = hours_in(start, end)
     clear_dates(warehouse, start, end)
-    line_counts = landing.count_lines(hours)
-    fresh = flatten(parse_lines(landing.read_lines(line_counts)))
-    warehouse.table("staged_events").replace_partitions(fresh, dates_in(start, end))
+    line_counts = landing.consume_lines(hours, store)
     record_tries(warehouse, hours, line_counts, run_time)
     report = LoadReport(len(hours), len(line_counts), skipped=0, failed=len(hours) - len(line_counts))
     logger.info("%s", report)

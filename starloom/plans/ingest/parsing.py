@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 _PADDING = f"^[{WHITE_SPACE}]+|(?<=[}}])[{WHITE_SPACE}]+$"
 _TEXT_PAYLOAD = r'"payload"\s*:\s*"'
 
+# No line can know this name, so none can forge the marks that parsing sets.
+_MARK = f"m{uuid.uuid4().hex[:16]}"
+_FRACTION = r'[:,\[](?:-?\d++\.\d|"-?Infinity")'
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+
 
 def parse_lines(lines: DataFrame, members: str = EVENT_SCHEMA) -> DataFrame:
     """Add the struct ``event``, which is null unless the line is one complete JSON object.
@@ -32,7 +39,7 @@ def parse_lines(lines: DataFrame, members: str = EVENT_SCHEMA) -> DataFrame:
     """
     # Going through a generator keeps later filters from copying the parse into themselves.
     parsed = lines.select("*", F.inline_outer(F.array(_read_enclosed(members))))
-    is_one_value = (F.size("enclosed") == 2) & F.get("enclosed", 1)["end_of_line"]
+    is_one_value = (F.size("enclosed") == 2) & F.get("enclosed", 1)[_MARK]
     # A fault may be a member of the wrong kind, which is tolerated. A parse that converts nothing tells.
     well_formed = F.col("fault").isNull() | _read_enclosed("id: string")["fault"].isNull()
     return parsed.select(*lines.columns, F.when(is_one_value & well_formed, F.get("enclosed", 0)).alias("event"))
@@ -41,19 +48,20 @@ def parse_lines(lines: DataFrame, members: str = EVENT_SCHEMA) -> DataFrame:
 def flatten(parsed: DataFrame, *carried: str) -> DataFrame:
     """One staging row per parsed line that has an id. Values that are missing or do not convert are null."""
     event = F.col("event")
-    events = parsed.where(known("event.id")).withColumns({"event_type": event["type"], "payload_json": _payload_json()})
+    events = parsed.where(known("event.id"))
+    events = events.withColumns({"event_type": _plain("event.type", "type"), "payload_json": _payload_json()})
     push = F.when(is_type(PUSH), payload("commits array<string>"))
     pull_request = F.when(is_type(PULL_REQUEST), payload("action string, pull_request struct<number: string>"))
     return events.withColumn("pr", pull_request).select(
         event["id"].alias("event_id"),
         "event_type",
-        F.substring(event["actor"]["login"], 1, MAX_NAME_LENGTH).alias("actor_login"),
+        F.substring(_plain("event.actor.login", "actor.login"), 1, MAX_NAME_LENGTH).alias("actor_login"),
         event["actor"]["id"].try_cast("long").alias("actor_id"),
-        F.substring(event["repo"]["name"], 1, MAX_NAME_LENGTH).alias("repo_name"),
+        F.substring(_plain("event.repo.name", "repo.name"), 1, MAX_NAME_LENGTH).alias("repo_name"),
         event["repo"]["id"].try_cast("long").alias("repo_id"),
         parse_utc(event["created_at"]).alias("created_at"),
         F.array_size(push["commits"]).alias("push_commit_count"),
-        F.col("pr.action").alias("pr_action"),
+        _plain("pr.action", "payload.action").alias("pr_action"),
         F.col("pr.pull_request.number").try_cast("long").alias("pr_number"),
         "payload_json",
         file_date().alias("file_date"),
@@ -79,12 +87,31 @@ def _read_enclosed(members: str) -> Column:
     """
     line = F.col("line_text")
     bare = F.when(line.startswith("{") & line.endswith("}"), line).otherwise(F.regexp_replace(line, _PADDING, ""))
-    envelope = F.concat(F.lit('{"enclosed":['), bare, F.lit(',{"end_of_line":true}]}'))
-    return F.from_json(envelope, f"enclosed array<struct<{members}, end_of_line: boolean>>, fault string", _STRICT_JSON)
+    envelope = F.concat(F.lit('{"enclosed":['), bare, F.lit(f',{{"{_MARK}":true}}]}}'))
+    return F.from_json(envelope, f"enclosed array<struct<{members}, {_MARK}: boolean>>, fault string", _STRICT_JSON)
+
+
+def _member_json(path: str) -> Column:
+    """A member of the line as JSON, which unlike its text shows whether it is a string. This parses the line anew."""
+    return F.to_json(F.try_variant_get(F.try_parse_json("line_text"), f"$.{path}", "variant"))
+
+
+def _plain(column: str, path: str) -> Column:
+    """A member that was read as text, or null if it is an object or a list."""
+    text = F.col(column)
+    nested = (text.startswith("{") | text.startswith("[")) & ~_member_json(path).startswith('"')
+    return F.when(nested, None).otherwise(text)
 
 
 def _payload_json() -> Column:
-    """The payload as JSON. One that is itself a JSON string lost its quotes when read as text, and is read again."""
+    """The payload as JSON. Reading it as text costs a JSON string its quotes and rounds fractions.
+
+    Such a payload is read again; one with fractions from a line whose numbers are disguised as marked strings.
+    """
     as_text = F.col("event.payload")
-    quoted = F.to_json(F.try_variant_get(F.try_parse_json("line_text"), "$.payload", "variant"))
-    return F.coalesce(F.when(as_text.isNotNull() & F.col("line_text").rlike(_TEXT_PAYLOAD), quoted), as_text)
+    disguised = F.from_json(F.regexp_replace("line_text", _NEXT_NUMBER, f'$1"{_MARK}$2"'), "payload string")["payload"]
+    return F.coalesce(
+        F.when(as_text.isNotNull() & F.col("line_text").rlike(_TEXT_PAYLOAD), _member_json("payload")),
+        F.when(as_text.rlike(_FRACTION), F.regexp_replace(disguised, f'"{_MARK}([^"]*)"', "$1")),
+        as_text,
+    )

@@ -39,13 +39,14 @@ def stage_dates(warehouse: Warehouse, landing: LandingZone, dates: Sequence[date
     return report
 
 
-def stage_hours(warehouse: Warehouse, landing: LandingZone, hours: Sequence[datetime]) -> None:
-    """Stage these hours' files exactly once, whatever an earlier try left behind.
+def stage_hours(warehouse: Warehouse, lines: DataFrame, hours: Sequence[datetime]) -> None:
+    """Stage these hours' lines exactly once, whatever an earlier try left behind.
 
     Normally this only appends. A date is rewritten only if it already holds rows from one of the files.
     """
-    staging = warehouse.table("staged_events")
-    fresh = flatten(parse_lines(landing.read_lines(hours)))
+    if not hours:
+        return
+    staging, fresh = warehouse.table("staged_events"), flatten(parse_lines(lines))
     stored = read_dates(staging, {hour.date() for hour in hours}).withColumn("file_name", file_name_column("file_hour"))
     left_behind = known("file_name") & is_file_of(hours)
     stale_dates = distinct_dates(stored.where(left_behind), "file_date")

@@ -36,6 +36,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A join skips sorting the events if every partition of the dimension turns out smaller than this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Beyond this many paths Spark starts a task to look up each. A week of hourly files is quicker without.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Generated code is reused across the steps of a run and the restarts of a stream.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -11,15 +11,17 @@ with its lines cut into numbered parts:
 from __future__ import annotations
 
 import logging
+import math
 import posixpath
-from collections.abc import Collection, Iterable
+import re
+from collections.abc import Callable, Collection, Iterable
 from datetime import date, datetime
 from functools import partial
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
@@ -34,15 +36,13 @@ logger = logging.getLogger(__name__)
 FILE_SUFFIX = ".json.gz"
 _ANY_FILE = "[0-9][0-9][0-9][0-9]-[01][0-9]-[0-3][0-9]-{[0-9],1[0-9],2[0-3]}" + FILE_SUFFIX
 _PART = "part-"
+_FILE_OR_PART = f"{{{_ANY_FILE},{_PART}*}}"
 
 # The characters that Unicode counts as white space, and the four ASCII separators.
 WHITE_SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
 
-# Compressed bytes that one task parses in a few seconds.
-BYTES_PER_TASK = 8 << 20
-
-# Spark starts a task per path to look up more paths than this. Listing their folder once is faster.
-_MAX_NAMED_FILES = 32
+# Compressed bytes that one task parses: about 128 MB of text.
+BYTES_PER_TASK = 16 << 20
 
 # monotonically_increasing_id() sets this many numbers aside for each task.
 _IDS_PER_TASK = 1 << 33
@@ -105,30 +105,57 @@ class LandingZone:
     def read_lines(self, hours: Collection[datetime]) -> DataFrame:
         """The lines of these landed hours; no other file is opened. ``line_id`` rises through each hour.
 
-        If a file is so large that the cluster would wait for its one task, the lines are spread out right after
-        unzipping, and the far costlier parsing runs everywhere.
+        An hour with a file so large that the cluster would wait for its one task gets tasks of its own right after
+        unzipping, for the far costlier parsing. The other hours are not shuffled.
         """
         if not hours:
             return local_rows(self.spark, [], schemas.RAW_LINES)
-        lines = self._scan(hours)
-        sizes = self._folder.sizes(_glob(hours)) + self._folder.sizes(f"{_glob(hours)}/{_PART}*")
-        cores = self.spark.sparkContext.defaultParallelism
-        if max(sizes) > max(BYTES_PER_TASK, 2 * sum(sizes) // cores):
-            return lines.repartition(max(cores, sum(sizes) // BYTES_PER_TASK), "line_id")
-        return lines
+        tasks = self._tasks_of_oversized(hours)
+        if not tasks:
+            return self._scan(hours)
+        plan = zip(map(file_name_of, tasks), accumulate(tasks.values(), initial=0), tasks.values())
+        # One row per hour, which the calendar bounds.
+        plan = F.broadcast(local_rows(self.spark, plan, "file_name string, first_task int, tasks int"))
+        task = (F.col("first_task") + F.col("line_id") % F.col("tasks")).cast("int")
+        spread = self._scan(tasks).join(plan, "file_name").repartitionById(sum(tasks.values()), task)
+        spread, others = spread.select(schemas.RAW_LINES.names), set(hours) - set(tasks)
+        return spread.union(self._scan(others)) if others else spread
 
     def count_lines(self, hours: Iterable[datetime]) -> dict[datetime, int]:
         """Non-blank lines per hour. An hour whose file is missing or cannot be read to its end is left out."""
+        return self._count_readable(sorted(set(hours).intersection(self.hours())))
+
+    def consume_lines(
+        self, hours: Iterable[datetime], consume: Callable[[DataFrame, list[datetime]], object]
+    ) -> dict[datetime, int]:
+        """Have the sound hours' lines written by ``consume``, and count them as :meth:`count_lines` does in that pass.
+
+        Only if a file turns out damaged are the files verified first, and ``consume`` is called again without it.
+        """
+
+        def counting(sound: list[datetime]) -> dict[datetime, int]:
+            # With room for more names than there are, this tally is exact.
+            room, seen = 2 * len(sound) + 8, Observation()
+            tally = F.call_function("approx_top_k", F.when(has_content(), F.col("file_name")), F.lit(room), F.lit(room))
+            consume(self.read_lines(sound).observe(seen, tally.alias("lines")), sound)
+            counts = dict(seen.get["lines"]) if sound else {}
+            return {hour: counts.get(file_name_of(hour), 0) for hour in sound}
+
         landed = sorted(set(hours).intersection(self.hours()))
-        return self._count_readable(landed) if landed else {}
+        try:
+            return counting(landed)
+        except (Py4JJavaError, PySparkException) as error:
+            return counting(sorted(self._count_readable(_without_damaged(landed, error))))
 
     def watch_lines(self, max_bytes_per_batch: int) -> DataFrame:
-        """A stream of the lines of each file that lands."""
+        """A stream of the lines of each file that lands. Those of a large file are spread over several tasks."""
         reader = self.spark.readStream.schema("value string").option("maxBytesPerTrigger", max_bytes_per_batch)
         # Spark would otherwise skip a file that lands with a modification time over a week old.
-        reader = reader.option("maxFileAge", "36500d")
-        text = reader.text(self.path, pathGlobFilter=f"{{{_ANY_FILE},{_PART}*}}", recursiveFileLookup=True)
-        return text.select(_delivered_as().alias("file_name"), F.col("value").alias("line_text"))
+        text = reader.option("maxFileAge", "36500d").text(f"{self.path}/{_ANY_FILE}", pathGlobFilter=_FILE_OR_PART)
+        lines = _named_lines(text).withColumn("size", F.col("_metadata.file_size"))
+        large, tasks = F.col("size") > BYTES_PER_TASK, F.ceil(F.col("size") / BYTES_PER_TASK)
+        spread = lines.where(large).repartition("file_name", F.pmod(F.xxhash64("line_text"), tasks))
+        return lines.where(~large).union(spread).drop("size")
 
     def write_lines(self, lines: DataFrame) -> None:
         """Restore hourly files from archived lines. Each hour appears whole, and none is overwritten.
@@ -143,34 +170,47 @@ class LandingZone:
         drafts.remove()
 
     def _scan(self, hours: Collection[datetime]) -> DataFrame:
-        path = f"{self.path}/{_glob(hours)}" if len(hours) <= _MAX_NAMED_FILES else self.path
-        text = self.spark.read.schema("value string").text(path, recursiveFileLookup=True)
-        # A filter on file metadata is applied to the listing, before any file is opened.
-        text = text.withColumn("file_name", _delivered_as()).where(is_file_of(hours))
+        paths = f"{self.path}/{{{','.join(map(file_name_of, sorted(hours)))}}}"
+        text = self.spark.read.schema("value string").text(paths, pathGlobFilter=_FILE_OR_PART)
         part = or_zero(F.regexp_extract("_metadata.file_name", rf"^{_PART}(\d+)", 1).try_cast("long"))
         line_id = part * _IDS_PER_TASK + F.monotonically_increasing_id() % _IDS_PER_TASK
-        return text.select(line_id.alias("line_id"), "file_name", F.col("value").alias("line_text"))
+        return _named_lines(text).select(line_id.alias("line_id"), "file_name", "line_text")
+
+    def _tasks_of_oversized(self, hours: Collection[datetime]) -> dict[datetime, int]:
+        """The hours with a file of more than twice a core's share, and how many tasks their bytes are worth."""
+        sizes = {file_name_of(hour): [0] for hour in hours}
+        for name, size in (self._folder.sizes(_ANY_FILE) | self._folder.sizes(f"{_ANY_FILE}/{_PART}*")).items():
+            sizes.get(name.partition("/")[0], []).append(size)
+        limit = max(BYTES_PER_TASK, 2 * sum(map(sum, sizes.values())) // self.spark.sparkContext.defaultParallelism)
+        parts = {hour: sizes[file_name_of(hour)] for hour in hours}
+        return {hour: math.ceil(sum(own) / BYTES_PER_TASK) for hour, own in parts.items() if max(own) > limit}
 
     def _count_readable(self, hours: list[datetime]) -> dict[datetime, int]:
-        """Count all files in one job and, only if one of them is damaged, each in a job of its own."""
+        """Count all files in one job. A damaged one is left out, and the others are counted in two halves."""
+        if not hours:
+            return {}
         try:
             return dict.fromkeys(hours, 0) | dict(lines_per_hour(self._scan(hours)).collect())
         except (Py4JJavaError, PySparkException) as error:
-            if "FAILED_READ_FILE" not in str(error):
-                raise
-        if len(hours) == 1:
-            logger.warning("%s cannot be read", file_name_of(hours[0]))
-            return {}
-        file_by_file = in_parallel(self.spark, (partial(self._count_readable, [hour]) for hour in hours))
-        return {hour: count for counts in file_by_file for hour, count in counts.items()}
+            rest = _without_damaged(hours, error)
+        first, second = in_parallel(self.spark, (partial(self._count_readable, rest[half::2]) for half in range(2)))
+        return first | second
 
 
-def _delivered_as() -> Column:
-    """The name of the hourly file that a scanned line belongs to, which for a part is that of its folder."""
-    name = F.col("_metadata.file_name")
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return F.when(name.startswith(_PART), folder).otherwise(name)
+def _without_damaged(hours: list[datetime], error: Exception) -> list[datetime]:
+    """The hours but the one whose file the error says could not be read. Any other error is raised again."""
+    failure = re.search(rf"FAILED_READ_FILE.*?/([-\d]+{re.escape(FILE_SUFFIX)})", str(error))
+    rest = [hour for hour in hours if not failure or file_name_of(hour) != failure[1]]
+    if len(rest) == len(hours):
+        raise error
+    logger.warning("%s cannot be read", failure[1])
+    return rest
 
 
-def _glob(hours: Iterable[datetime]) -> str:
-    return "{" + ",".join(map(file_name_of, hours)) + "}"
+def _named_lines(text: DataFrame) -> DataFrame:
+    """Scanned lines with their hour's ``file_name``. In an hour's folder only parts count, and take its name."""
+    name = F.col("_metadata.file_name")
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    delivered = text.where(name.startswith(_PART) == folder.endswith(FILE_SUFFIX))
+    file_name = F.when(name.startswith(_PART), folder).otherwise(name)
+    return delivered.select(file_name.alias("file_name"), F.col("value").alias("line_text"))

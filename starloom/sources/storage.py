@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_own_paths: set[str] = set()
+
 
 class Folder:
     """A folder reached through the session's Hadoop file system. Names are relative to it."""
@@ -26,9 +28,9 @@ class Folder:
         found = self._match(pattern)
         return _relative_name(found[-1], pattern) if found else None
 
-    def sizes(self, pattern: str) -> list[int]:
-        """The lengths in bytes of the entries that match a glob pattern."""
-        return [entry.getLen() for entry in self._match(pattern)]
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The files, not the folders, that match a glob pattern, with their lengths in bytes."""
+        return {_relative_name(entry, pattern): entry.getLen() for entry in self._match(pattern) if entry.isFile()}
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -70,10 +72,22 @@ class NewFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.name = f"{prefix}{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+        _own_paths.add(self.path)
 
     def remove(self) -> None:
         """Delete the folder with all that was written to it."""
         self._fs.delete(self._locate(""), True)
+        _own_paths.discard(self.path)
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Delete a :class:`NewFolder` that this process made, or one of its partitions. Any other path is left alone."""
+    parent, _, name = path.rpartition("/")
+    if path not in _own_paths and not (parent in _own_paths and "=" in name):
+        return False
+    folder = Folder(spark, path)
+    _own_paths.discard(path)
+    return folder._fs.delete(folder._locate(""), True)
 
 
 def _relative_name(entry: JavaObject, pattern: str) -> str:

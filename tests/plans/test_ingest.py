@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest import mock
 
 from starloom.plans.ingest.load_log import clear_dates, record_tries
 from starloom.plans.ingest.loading import LoadReport, load_dates, load_hours, reload_dates
@@ -37,6 +38,17 @@ def test_a_load_retries_failed_hours_and_never_reopens_loaded_ones(warehouse, la
     )
 
 
+def test_sound_files_are_scanned_once_and_a_damaged_one_costs_few_scans(warehouse, landing):
+    for hour in range(48):
+        land(landing, f"{at(hour).date()}-{hour % 24}", *[{"id": str(hour)}] * hour, "broken", " ")
+    land(landing, "2025-01-02-7").write_bytes(b"not gzip")
+    for day, loaded, scans in [(january(1), 24, 1), (january(2), 23, 3)]:
+        with mock.patch.object(landing, "_scan", wraps=landing._scan) as scan:
+            assert (load_dates(warehouse, landing, day, day, at(50)).loaded, scan.call_count) == (loaded, scans)
+    logged = rows(warehouse.read("load_log").where("status = 'success'"), "partition_hour", "row_count")
+    assert logged == bag(*((at(hour), hour + 1) for hour in range(48) if hour != 31))
+
+
 def test_a_failed_try_keeps_the_earlier_count(warehouse):
     record_tries(warehouse, [at(0)], {at(0): 9}, at(5))
     record_tries(warehouse, [at(0)], {}, at(6))

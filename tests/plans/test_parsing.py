@@ -76,6 +76,27 @@ def test_a_payload_of_any_kind_stays_json_and_only_an_object_has_members(spark):
     assert [(json.loads(row.payload_json), row.pr_action) for row in found] == [(payload, None) for payload in payloads]
 
 
+def test_a_name_or_action_that_is_an_object_or_a_list_is_null(spark):
+    def event(value):
+        names = {"actor": {"login": value}, "repo": {"name": value}}
+        return {"id": "1", "type": "PullRequestEvent", "payload": {"action": value}, **names}
+
+    found = flattened(spark, event({"a": 1}), event(["x"]), event('["x"]'))
+    assert rows(found, "actor_login", "repo_name", "pr_action") == bag(*[(None,) * 3] * 2, ('["x"]',) * 3)
+
+
+def test_numbers_in_a_payload_keep_every_digit(spark):
+    payloads = ['{"a":0.12345678901234567890123456789012345678901,"b":"1.5 \\" 2","c":[7,-1e-400]}', '{"a":1e400}']
+    found = flattened(spark, *(f'{{"id":1,"payload":{payload}}}' for payload in payloads))
+    assert values(found, "payload_json") == payloads
+
+
+def test_times_in_the_basic_form_or_with_a_decimal_comma_are_read(spark):
+    times = ["20250101T101010Z", "20250101T111010+0100", "2025-01-01T10:10:10,5Z"]
+    found = flattened(spark, *({"id": "1", "created_at": time} for time in times))
+    assert values(found, "created_at") == [at(10, 10, 10), at(10, 10, 10), at(10, 10, 10.5)]
+
+
 def test_every_non_blank_line_is_staged_or_rejected(spark):
     good = ['{"id":"1"}', ' \t{"id":"2"} ', '{"id":""}']
     without_id = ["{}", '{"id":null}', '{"ID":"1"}']
@@ -83,6 +104,7 @@ def test_every_non_blank_line_is_staged_or_rejected(spark):
         *['{"id":"1","type":"Pu', '{"id":"1"', '{"id":"1"}{"id":"2"}', '{"id":"1"},{"id":"2"}', '{"id":"1"} and more'],
         *['[{"id":"1"}]', "{'id':'1'}", '{"id":"1",}', '{"id":"1","size":NaN}', "null", "12", '"text"', "<html>"],
         *['{"id":"1"}],"complete":true}', '{"id":"1"}],"more":[{}', '{"id":"1","actor":"kit"}}'],
+        '{"id":"6"},{"end_of_line":true}]} junk',
     ]
     lines = as_lines(spark, *good, *without_id, *malformed, "", " \t")
     assert values(flatten(parse_lines(lines)), "event_id") == ["", "1", "2"]

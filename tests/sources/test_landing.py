@@ -37,7 +37,9 @@ def test_other_files_are_not_opened(landing, wanted):
     for hour in hours:
         land(landing, f"{hour.date()}-{hour.hour}", "{}")
     land(landing, "2025-01-09-0").write_bytes(b"would fail if it were opened")
+    land(landing, "old/2025-01-01-0", "{}", "{}")
     assert landing.read_lines(hours).count() == wanted
+    assert landing.count_lines(hours) == dict.fromkeys(hours, 1)
 
 
 def test_an_hour_may_land_in_parts(landing):
@@ -46,6 +48,7 @@ def test_an_hour_may_land_in_parts(landing):
     for name, text in {"part-00000.gz": "a\n", "part-00001.gz": "bbbbbbbbbb\ncccccccccc\n"}.items():
         (folder / name).write_bytes(gzip.compress(text.encode()))
     land(landing, "2025-01-01-4", "d")
+    land(landing, "2025-01-01-3.json.gz/2025-01-01-4", "no part")
     assert landing.count_lines(landing.hours()) == {at(3): 3, at(4): 1}
     assert texts_in_order(landing.read_lines(landing.hours())) == ["a", "b" * 10, "c" * 10, "d"]
 
@@ -75,3 +78,12 @@ def test_the_lines_of_one_huge_file_are_spread_out(landing, monkeypatch):
     monkeypatch.setattr(type(landing.spark.sparkContext), "defaultParallelism", 8)
     spread = landing.read_lines([at(0)])
     assert "Exchange" in plan_of(spread) and texts_in_order(spread) == lines
+
+
+def test_a_task_holds_one_oversized_hour_and_small_hours_stay_where_they_are(landing, monkeypatch):
+    large = [land(landing, f"2025-01-0{day}-0", *map(str, range(2000))) for day in (1, 2)]
+    land(landing, "2025-01-03-0", "small")
+    monkeypatch.setattr(landing_module, "BYTES_PER_TASK", large[0].stat().st_size // 3 + 1)
+    monkeypatch.setattr(type(landing.spark.sparkContext), "defaultParallelism", 64)
+    placed = landing.read_lines(landing.hours()).selectExpr("file_name", "spark_partition_id() AS task").collect()
+    assert len(placed) == 4001 and len(set(placed)) == len({row.task for row in placed}) == 7
