@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from starloom.functions.times import as_utc, dates_in, utc_now
-from starloom.plans import end_to_end
+from starloom.plans import end_to_end, upkeep
 from starloom.plans.ingest import load_log, loading, profiling, staging
 from starloom.plans.model.build import build_model
 from starloom.plans.quality import checks, diagnostics
@@ -19,7 +21,7 @@ from starloom.session import build_session
 from starloom.sources.landing import LandingZone
 from starloom.sources.scratch import scratch_scope
 from starloom.sources.table import BuildRefusedError
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import LAYOUTS, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -62,7 +64,36 @@ def build(warehouse: Warehouse, given: Namespace) -> bool:
 
 def check(warehouse: Warehouse, given: Namespace) -> bool:
     """Run and log the quality checks."""
-    return checks.run_checks(warehouse, warehouse.read("staged_events"), given.now, by_id=given.by_id).passed
+    options = {"reconcile": checks.by_ids if given.by_id else checks.by_rows, "max_lag_hours": given.max_lag_hours}
+    return checks.run_checks(warehouse, warehouse.read("staged_events"), given.now, **options).passed
+
+
+def verify(warehouse: Warehouse, given: Namespace) -> bool:
+    """Run and log the checks that a JSON file lists, on any tables."""
+    chosen = [checks.CHECK_KINDS[entry.pop("kind")](**entry) for entry in json.loads(given.checks.read_text())]
+    return checks.run_chosen_checks(warehouse, chosen, given.now).passed
+
+
+def release(warehouse: Warehouse, given: Namespace) -> bool:
+    """Release the quarantined hours whose only fault is redelivery, and add their events to the model."""
+    end_to_end.release_into_model(warehouse, given.now)
+    return True
+
+
+def compact(warehouse: Warehouse, given: Namespace) -> bool:
+    """Merge the small files of every table that is stored by date."""
+    for table in warehouse.tables(*warehouse.table_names()):
+        if table.partition_by and table.file_format == "parquet":
+            upkeep.compact(table, given.target_mb << 20)
+    return True
+
+
+def expendable(warehouse: Warehouse, given: Namespace) -> bool:
+    """Print the folders that no kept version and no running build needs, for the storage to expire."""
+    for table in warehouse.tables(*LAYOUTS):
+        for path in table.unused_paths(given.kept_versions):
+            print(path)
+    return True
 
 
 def serve(warehouse: Warehouse, _: Namespace) -> bool:
@@ -100,7 +131,7 @@ def update(warehouse: Warehouse, given: Namespace) -> bool:
 
 _JOBS_ON_FILES = (profile, load, reload, stage, run, update)
 _JOBS_ON_DATES = (*_JOBS_ON_FILES, forget, build)
-_JOBS = (*_JOBS_ON_DATES, check, serve, show, diagnose)
+_JOBS = (*_JOBS_ON_DATES, check, verify, release, serve, show, diagnose, compact, expendable)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -128,7 +159,14 @@ def _parser() -> ArgumentParser:
             command.add_argument("--start", required=True, type=date.fromisoformat, help="the first date")
             command.add_argument("--end", required=True, type=date.fromisoformat, help="the last date, included")
         if job is check:
-            command.add_argument("--by-id", action="store_true", help="reconcile event ids, not rows, as after updates")
+            command.add_argument("--by-id", action="store_true", help="reconcile event ids, not rows, as after appends")
+            command.add_argument("--max-lag-hours", type=int, default=checks.MAX_LAG_HOURS, help="the freshness limit")
+        if job is verify:
+            command.add_argument("--checks", required=True, type=Path, help="a JSON list of checks, each with its kind")
+        if job is compact:
+            command.add_argument("--target-mb", type=int, default=upkeep.TARGET_FILE_BYTES >> 20, help="the file size")
+        if job is expendable:
+            command.add_argument("--kept-versions", type=int, default=1, help="previous versions that stay readable")
         command.add_argument("--now", type=_moment, default=utc_now(), help="the run time, UTC unless it has an offset")
     return parser
 

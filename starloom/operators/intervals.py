@@ -45,7 +45,7 @@ def overlaps_and_gaps(versions: DataFrame, key: str) -> DataFrame:
     )
     # A reversed version overlaps only versions that enclose it, which one running count cannot tell.
     if not versions.where(is_reversed).isEmpty():
-        enclosed = _pairs(distinct, in_order, is_reversed).select(key, "pairs")
+        enclosed = _pairs(distinct, in_order, is_reversed).selectExpr(key, "one_copies * other_copies AS pairs")
         found = found.unionByName(enclosed, allowMissingColumns=True)
     return found.groupBy(key).agg(total("pairs").alias("overlap_pairs"), F.count_if("after_gap").alias("gaps"))
 
@@ -56,7 +56,9 @@ def overlapping_pairs(versions: DataFrame, key: str) -> DataFrame:
     The work grows with the versions and the pairs found, not with the square of a key's versions.
     """
     pairs = _pairs(*_contested_versions(versions, key), F.lit(True))
-    return pairs.withColumn("pairs", F.explode(F.sequence(F.lit(1), "pairs"))).drop("pairs")
+    for copies in ("one_copies", "other_copies"):
+        pairs = pairs.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+    return pairs
 
 
 def _contested_versions(versions: DataFrame, key: str) -> tuple[DataFrame, SplitWindow]:
@@ -104,5 +106,6 @@ def _pairs(distinct: DataFrame, in_order: SplitWindow, is_partner: Column) -> Da
         key,
         F.col("one").dropFields("copies").alias("one"),
         F.col("other").dropFields("copies").alias("other"),
-        (F.col("one.copies") * F.col("other.copies")).alias("pairs"),
+        F.col("one.copies").alias("one_copies"),
+        F.col("other.copies").alias("other_copies"),
     )

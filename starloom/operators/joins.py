@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.conditions import or_zero, total
-from starloom.sources.scratch import materialize_measured
+from starloom.functions.conditions import known, or_zero, total
+from starloom.sources.scratch import materialize, materialize_measured
 
 # A set of keys is sent to every executor only if it was measured to be no larger than this.
 MAX_BROADCAST_BYTES = 64 << 20
 
+# Keys are looked for in blocks that leave this many digits open. All keys from the given length on share a range.
+_BLOCK_DIGITS = 3
+_BYTES_PER_BLOCK = 24
+_LONGEST_RANGED_KEY = 32
+
 
 def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hide from the optimizer that rows are partitioned by ``keys``, leaving every value as it is.
@@ -35,12 +42,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 
 def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` lies between the least and the greatest in ``others``; no other row can match one.
+    """The rows whose text ``key`` is close to one in ``others``, found without a shuffle; no other row can match one.
 
-    The bounds reach the Parquet scan. Where keys grow with time, new data is thus compared with recent files only.
+    Keys are compared among those of their length, as numbers would be. The range of each length reaches the Parquet
+    scan. One stray key can stretch it over everything, so a row must also agree with a key in all but its last digits.
     """
-    least, greatest = others.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(least, greatest))
+    length = F.least(F.length(key), F.lit(_LONGEST_RANGED_KEY))
+    block = F.xxhash64(length, F.left(key, F.length(key) - _BLOCK_DIGITS))
+    blocks = others.where(known(key)).groupBy(length.alias("length"), block.alias("key_block"))
+    blocks = materialize(blocks.agg(F.min(key).alias("least"), F.max(key).alias("greatest")))
+    ranges = blocks.groupBy("length").agg(F.min("least"), F.max("greatest"), F.count("*").alias("blocks")).collect()
+    tests = (F.col(key).between(least, greatest) & (length == size) for size, least, greatest, _ in ranges)
+    in_range = rows.where(reduce(operator.or_, tests, F.lit(False)))
+    if _BYTES_PER_BLOCK * sum(found.blocks for found in ranges) > MAX_BROADCAST_BYTES:
+        return in_range
+    return in_range.join(F.broadcast(blocks.select("key_block")), block == F.col("key_block"), "left_semi")
 
 
 def row_bytes(rows: DataFrame) -> Column:

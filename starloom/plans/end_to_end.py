@@ -5,14 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from starloom.functions.times import date_of, dates_in
+from pyspark.sql import functions as F
+
+from starloom.functions.conditions import known
+from starloom.functions.times import date_of, on_dates
 from starloom.operators.calendar import distinct_dates
 from starloom.plans.ingest.load_log import logged_span
 from starloom.plans.ingest.loading import LoadReport, load_dates
-from starloom.plans.ingest.staging import read_dates
-from starloom.plans.model.build import ModelReport, build_model, extend_model
+from starloom.plans.model.build import ModelReport, build_model
+from starloom.plans.model.update import update_model
 from starloom.plans.quality.checks import QualityReport, run_checks
-from starloom.plans.serving.partial import refresh_dates
+from starloom.plans.quality.quarantine import release_hours
+from starloom.plans.serving.partial import serve_noted_dates
 from starloom.plans.serving.refresh import SERVING_TABLES, Refreshed, refresh_serving
 from starloom.sources.landing import LandingZone
 from starloom.sources.warehouse import Warehouse
@@ -54,17 +58,25 @@ def run_warehouse(warehouse: Warehouse, landing: LandingZone, start: date, end:
 def update_warehouse(
     warehouse: Warehouse, landing: LandingZone, start: date, end: date, run_time: datetime
 ) -> UpdateReport:
-    """Add the files of the next dates to the model, check it and serve what changed. No existing key changes.
+    """Add the files of the next dates to the model, check it and serve what changed.
 
-    Only the range's staged rows are read and no fact is rewritten. Each step finds its work in those rows, not
-    in the result of the step before, so an update that stopped midway is completed by running it again.
+    The result is that of a full run, apart from the values of the keys. Each step finds its work in stored tables,
+    so an update that stopped midway is completed by running it again.
     """
     load = load_dates(warehouse, landing, start, end, run_time)
-    staged = read_dates(warehouse.table("staged_events"), dates_in(start, end))
-    model = extend_model(warehouse, staged, run_time)
-    quality = run_checks(warehouse, staged, run_time, model.hours, by_id=True)
-    dates = distinct_dates(staged, date_of("created_at"))
-    refresh_dates(warehouse, dates)
+    loaded = F.col("file_date").between(start, end) & known("file_hour")
+    model = update_model(warehouse, loaded, logged_span(warehouse), run_time)
+    quality = run_checks(warehouse, warehouse.read("staged_events"), run_time, model.hours)
+    dates = serve_noted_dates(warehouse)
     never_served = [name for name in SERVING_TABLES if not warehouse.table(name).version]
     refresh_serving(warehouse, warehouse.read("fact_events"), never_served)
     return UpdateReport(load, model, quality, dates)
+
+
+def release_into_model(warehouse: Warehouse, run_time: datetime) -> ModelReport:
+    """Release the quarantined hours whose only fault is redelivery, add their events to the fact and serve them."""
+    release_hours(warehouse, warehouse.read("staged_events"))
+    dates = distinct_dates(warehouse.read("backfilled_events"), date_of("created_at"))
+    model = update_model(warehouse, on_dates("created_at", dates).eqNullSafe(True), [], run_time)
+    serve_noted_dates(warehouse)
+    return model

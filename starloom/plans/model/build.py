@@ -1,4 +1,4 @@
-"""Building the star schema: in full, or by extending the stored one."""
+"""Building the star schema in full."""
 
 from __future__ import annotations
 
@@ -8,15 +8,19 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.conditions import known
-from starloom.functions.times import date_of
-from starloom.plans.model import dimensions, merges
+from starloom.plans.model import dimensions
 from starloom.plans.model.facts import by_date, fact_events
 from starloom.plans.model.keys import repo_keys
-from starloom.plans.quality.quarantine import QuarantineReport, outside_quarantine, quarantine_duplicates
+from starloom.plans.quality.quarantine import (
+    QuarantineReport,
+    outside_quarantine,
+    quarantine_duplicates,
+    without_released_repeats,
+)
 from starloom.session import in_parallel
 from starloom.sources.scratch import scratch_scope
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.table import publish_together
+from starloom.sources.warehouse import STAR_SCHEMA, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -38,51 +42,24 @@ def build_model(warehouse: Warehouse, staged: DataFrame, start: date, end: date,
     """Replace the dimensions and the fact. The calendar runs from ``start`` through ``end``.
 
     Dimensions see all staged rows. The fact leaves out every hour in the quarantine log, which is brought up
-    to date first. A full build gives out new keys, so no table goes live before all four are written.
+    to date first. A full build gives out new keys, so all four tables go live in one step.
     """
-    spark = warehouse.spark
-    tables = [warehouse.table(name) for name in ("dim_date", "dim_actor", "dim_repo", "fact_events")]
-    dim_date, dim_actor, dim_repo, fact = tables
+    spark, admitted = warehouse.spark, without_released_repeats(warehouse, staged)
+    dim_date, dim_actor, dim_repo, fact = tables = warehouse.tables(*STAR_SCHEMA)
     days, actors, repos, hours = in_parallel(
         spark,
         [
             lambda: dim_date.build(dimensions.dim_date(spark, start, end)),
             lambda: dim_actor.build(dimensions.dim_actor(staged)),
             lambda: dim_repo.build(dimensions.dim_repo(staged)),
-            lambda: quarantine_duplicates(warehouse, staged, run_time),
+            lambda: quarantine_duplicates(warehouse, admitted, run_time),
         ],
     )
-    clean = outside_quarantine(staged, warehouse.read("quarantine_log"))
+    clean = outside_quarantine(admitted, warehouse.read("quarantine_log"))
     keyed = fact_events(clean, actors.rows, repo_keys(repos.rows, may_overlap=False), days.rows)
     facts = fact.build(keyed if days.row_count <= MAX_DATES_PER_TASK else by_date(keyed))
-    for table, build in zip(tables, (days, actors, repos, facts), strict=True):
-        table.publish(build)
+    builds = zip(tables, (days, actors, repos, facts), strict=True)
+    publish_together({table: table.version_with(build) for table, build in builds})
     report = ModelReport(hours, facts.row_count, warehouse.table_names())
     logger.info("%s", report)
     return report
-
-
-def extend_model(warehouse: Warehouse, staged: DataFrame, run_time: datetime) -> ModelReport:
-    """Merge newly staged rows into the stored dimensions, and append their events to the fact.
-
-    Unlike a full build, this stores each event id once, takes back no fact, and gives every event's date a row
-    in the calendar.
-    """
-    hours, *_ = in_parallel(
-        warehouse.spark,
-        [
-            lambda: quarantine_duplicates(warehouse, staged, run_time),
-            lambda: _extend_calendar(warehouse, staged),
-            lambda: merges.merge_actors(warehouse, staged),
-            lambda: merges.merge_repos(warehouse, staged),
-        ],
-    )
-    report = ModelReport(hours, merges.append_facts(warehouse, staged).count(), warehouse.table_names())
-    logger.info("%s", report)
-    return report
-
-
-def _extend_calendar(warehouse: Warehouse, staged: DataFrame) -> None:
-    dim_date = warehouse.table("dim_date")
-    days = staged.where(known("created_at")).select(date_of("created_at").alias("full_date")).distinct()
-    dim_date.append(dimensions.describe_days(days.join(dim_date.read(), "full_date", "left_anti")))

@@ -148,7 +148,7 @@ def append_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     Actors and repositories that a dimension lacks altogether are added to it first, so no fact row ever
     points to a key that does not exist yet.
     """
-    fact, dim_actor, dim_repo = map(warehouse.table, ("fact_events", "dim_actor", "dim_repo"))
+    fact, dim_actor, dim_repo = warehouse.tables("fact_events", "dim_actor", "dim_repo")
     actors, repos = dim_actor.read(), dim_repo.read()
     events = materialize(unseen_events(staged, fact.read(), warehouse.read("quarantine_log")))
     new_actors, new_repos, known_repos = in_parallel(

@@ -89,8 +89,10 @@ def repair_fact_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.repair_fanout(sandbox(spark, data_dir, "prior_fact_events", "prior_dim_actor", "prior_dim_repo"))
 
 
-def restate_history_for_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit late staged events into the existing model and its serving tables.
+def restate_history_for_late_events(
+    spark: SparkSession, data_dir: str, closed_until: datetime = datetime(2025, 1, 1)
+) -> DataFrame:
+    """Fit staged events from before ``closed_until`` into the existing model and its serving tables.
 
     Returns the restated repository dimension: each version with what happened to it and the ``fact_rows``
     that point to it afterwards.
@@ -100,7 +102,7 @@ def restate_history_for_late_events(spark: SparkSession, data_dir: str) -> DataF
     contents = {name: SERVING_TABLES[name].compute(facts) for name in SERVED_BY_REPO_KEY}
     contents["fact_events"] = by_date(facts)
     in_parallel(spark, (partial(warehouse.table(name).replace, rows) for name, rows in contents.items()))
-    restated = restate_history(warehouse, staged).dim_repo
+    restated = restate_history(warehouse, staged, closed_until).dim_repo
     usage = copies_per_key(warehouse.read("fact_events"), "repo_key").withColumnRenamed("copies", "fact_rows")
     return restated.join(usage, "repo_key", "left").fillna({"fact_rows": 0})
 

@@ -67,8 +67,8 @@ def repair_versions(warehouse: Warehouse) -> DataFrame:
 @scratch_scope()
 def repair_fanout(warehouse: Warehouse) -> DataFrame:
     """Replace the fact by its collapsed form, unless an event would be lost. Returns what was stored."""
-    table = warehouse.table("fact_events")
-    build = table.build(by_date(collapsed_facts(table.read(), *map(warehouse.read, ("dim_actor", "dim_repo")))))
+    table, dim_actor, dim_repo = warehouse.tables("fact_events", "dim_actor", "dim_repo")
+    build = table.build(by_date(collapsed_facts(table.read(), dim_actor.read(), dim_repo.read())))
     if lost := lookup(table.read(), build.rows.select("event_id"), "event_id", "left_anti").count():
         table.refuse(build, f"the events of {lost} rows would be lost")
     return table.publish(build).rows

@@ -2,13 +2,14 @@
 
 The result is what a full rebuild would give, except that existing keys stay: the version is cut at the late
 event, the late name holds from there, and the recorded name resumes with the next fact that was filed under it.
-Each of the three steps finds its work in the stored tables, so a run that stops midway is completed by the next.
+The dimension and the fact change in one step, which notes the dates to serve, so a stopped run can be repeated.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +17,17 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.functions.conditions import is_among, known
 from starloom.functions.times import date_of, instant
-from starloom.operators.as_of import as_of_join
+from starloom.operators.as_of import as_of_join, timelines
 from starloom.operators.calendar import distinct_dates
 from starloom.operators.history import versions
-from starloom.operators.joins import lookup
+from starloom.operators.joins import key_set, lookup
 from starloom.operators.ordered import number_rows
 from starloom.plans.model.facts import by_date
 from starloom.plans.model.keys import greatest_key, repo_keys
 from starloom.plans.model.repairs import mended_versions
-from starloom.plans.serving.partial import refresh_dates
+from starloom.plans.serving.partial import note_unserved, serve_noted_dates
 from starloom.sources.scratch import materialize, materialize_counted, scratch_scope
-from starloom.sources.table import Table
+from starloom.sources.table import publish_together
 from starloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -37,18 +38,21 @@ SERVED_BY_REPO_KEY = ("weekly_active_repos", "pr_merge_latency")
 
 @dataclass(frozen=True)
 class Restatement:
-    """The stored dimension with each version's ``restate_action``, and how far the change reached."""
+    """The stored dimension with each version's ``restate_action``, and how far the change reached.
+
+    ``unplaced`` are the late sightings that no version of their name covers even now; they need a full build.
+    """
 
     dim_repo: DataFrame
-    rekeyed_facts: int = 0
-    refreshed_dates: int = 0
+    unplaced: DataFrame
+    rekeyed_facts: int
+    refreshed_dates: int
 
 
-def late_sightings(staged: DataFrame, facts: DataFrame) -> DataFrame:
-    """The repository names that staged events show for times that the fact has already passed."""
-    closed_until = facts.agg(F.max("event_timestamp")).first()[0]
-    is_late = F.col("created_at") <= instant(closed_until) if closed_until else F.lit(False)
-    return staged.where(known("repo_id", "repo_name") & is_late).select("repo_id", "created_at", "repo_name").distinct()
+def late_sightings(staged: DataFrame, closed_until: datetime) -> DataFrame:
+    """The repository names that staged events show for times before the end of the closed history."""
+    late = staged.where(known("repo_id", "repo_name") & (F.col("created_at") < instant(closed_until)))
+    return late.select("repo_id", "created_at", "repo_name").distinct()
 
 
 def split_versions(dim_repo: DataFrame, facts: DataFrame, late: DataFrame) -> DataFrame:
@@ -91,41 +95,40 @@ def split_versions(dim_repo: DataFrame, facts: DataFrame, late: DataFrame) -> Da
     return history.join(disputed, "repo_key", "left_anti").unionByName(pieces.where(~is_new)).unionByName(inserted)
 
 
-@scratch_scope()
-def restate_history(warehouse: Warehouse, staged: DataFrame) -> Restatement:
-    """Cut the contradicted versions, re-key the facts behind the cuts and refresh the serving rows they feed."""
-    dim_repo, fact = warehouse.table("dim_repo"), warehouse.table("fact_events")
-    late = materialize(late_sightings(staged, fact.read()))
-    restated = dim_repo.replace(split_versions(dim_repo.read(), fact.read(), late)).rows
-
-    begun_late = late.withColumnRenamed("created_at", "valid_from")
-    cuts = restated.join(begun_late, begun_late.columns).groupBy("repo_id").agg(F.min("valid_from").alias("first_cut"))
-    affected, count = materialize_counted(lookup(restated, cuts, "repo_id", "inner"))
-    if count == 0:
-        return Restatement(restated)
-
-    rekeyed = _rekey_facts(fact, affected)
-    after_cut = affected.where(F.col("valid_from") >= F.col("first_cut")).select("repo_key")
-    moved = lookup(fact.read().where(known("event_timestamp")), after_cut, "repo_key", "left_semi")
-    dates = distinct_dates(moved, date_of("event_timestamp"))
-    refresh_dates(warehouse, dates, SERVED_BY_REPO_KEY)
-    logger.info("Re-keyed %d facts and refreshed the served rows of %d dates", rekeyed, len(dates))
-    return Restatement(restated, rekeyed, len(dates))
-
-
-def _rekey_facts(fact: Table, affected: DataFrame) -> int:
-    """Point facts that lie beyond their version's end to the one covering them. Only their dates are rewritten."""
-    facts, moment = fact.read(), F.col("event_timestamp")
-    stale = lookup(facts, affected.select("repo_key", "repo_id", "valid_to", "first_cut"), "repo_key", "inner")
-    stale = stale.where(moment >= F.greatest("valid_to", "first_cut"))
-    stale = stale.groupBy(F.col("repo_key").alias("old_key"), "repo_id", "date_key", moment).count()
-    moves = as_of_join(stale, repo_keys(affected, may_overlap=False), "event_timestamp").where(known("repo_key"))
-    moves = materialize(moves)
-    per_date = dict(moves.groupBy("date_key").sum("count").collect())
-    if per_date:
-        touched = facts.where(is_among("date_key", per_date))
-        new_keys = moves.select(F.col("old_key").alias("repo_key"), moment, F.col("repo_key").alias("new_key"))
-        moved = lookup(touched, new_keys.distinct(), ["repo_key", "event_timestamp"])
-        moved = moved.withColumn("repo_key", F.coalesce("new_key", "repo_key")).drop("new_key")
-        fact.replace_partitions(by_date(moved), per_date)
-    return sum(per_date.values())
+def restate_history(warehouse: Warehouse, staged: DataFrame, closed_until: datetime) -> Restatement:
+    """Cut the contradicted versions, re-key the facts that cutting or mending leaves outside theirs, and serve them."""
+    dim_repo, fact, unserved = warehouse.tables("dim_repo", "fact_events", "unserved_dates")
+    with scratch_scope() as keep:
+        late, facts = materialize(late_sightings(staged, closed_until)), fact.read()
+        restated = dim_repo.build(split_versions(dim_repo.read(), facts, late))
+        versions_after = {dim_repo: dim_repo.version_with(restated)}
+        moves = materialize(_moves(facts, restated.rows))
+        if per_date := dict(moves.groupBy("date_key").sum("count").collect()):
+            rekeyed = fact.build(by_date(_moved(facts.where(is_among("date_key", per_date)), moves)))
+            versions_after[fact] = fact.version_with(rekeyed, replacing=per_date)
+            dates = distinct_dates(moves, date_of("event_timestamp"))
+            versions_after[unserved] = note_unserved(unserved, dates, SERVED_BY_REPO_KEY)
+        publish_together(versions_after)
+        unplaced = keep(_unplaced(late, restated.rows))
+    report = Restatement(restated.rows, unplaced, sum(per_date.values()), len(serve_noted_dates(warehouse)))
+    logger.info("Re-keyed %d facts; %d late sightings could not be placed", report.rekeyed_facts, unplaced.count())
+    return report
+
+
+def _moves(facts: DataFrame, restated: DataFrame) -> DataFrame:
+    """For facts beyond the end of a changed version: ``old_key``, the covering ``repo_key`` and a ``count``."""
+    changed = key_set(restated.where("restate_action IN ('mended', 'split')").select("repo_key", "repo_id", "valid_to"))
+    stale = lookup(facts, changed, "repo_key", "inner").where("event_timestamp >= valid_to")
+    stale = stale.groupBy(F.col("repo_key").alias("old_key"), "repo_id", "date_key", "event_timestamp").count()
+    return as_of_join(stale, repo_keys(restated, may_overlap=False), "event_timestamp").where(known("repo_key"))
+
+
+def _moved(facts: DataFrame, moves: DataFrame) -> DataFrame:
+    new_keys = moves.selectExpr("old_key AS repo_key", "event_timestamp", "repo_key AS new_key").distinct()
+    moved = lookup(facts, new_keys, ["repo_key", "event_timestamp"])
+    return moved.withColumn("repo_key", F.coalesce("new_key", "repo_key")).drop("new_key")
+
+
+def _unplaced(late: DataFrame, restated: DataFrame) -> DataFrame:
+    names = timelines(restated.selectExpr("repo_id", "valid_from", "valid_to", "repo_name AS recorded"), "repo_id")
+    return as_of_join(late, names, "created_at").where("NOT repo_name <=> recorded").select(late.columns)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -18,17 +18,26 @@ from starloom.functions.times import date_of, hours_between, instant
 from starloom.operators.duplicates import copies_per_key, uniqueness
 from starloom.operators.intervals import overlaps_and_gaps
 from starloom.operators.joins import lookup, within_range_of
-from starloom.plans.quality.quarantine import QuarantineReport, outside_quarantine, quarantine_duplicates
+from starloom.plans.quality.quarantine import (
+    QuarantineReport,
+    filter_hours,
+    outside_quarantine,
+    quarantine_duplicates,
+    without_released_repeats,
+)
 from starloom.plans.quality.reconciliation import joined_rows_per_hour
 from starloom.session import in_parallel, local_rows
 from starloom.sources.scratch import scratch_scope
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import LAYOUTS, STAR_SCHEMA, Warehouse
 
 logger = logging.getLogger(__name__)
 
 # A daily load may lag this many hours before it counts as stale.
 MAX_LAG_HOURS = 26
 
+Reader = Callable[[str], DataFrame]
+Reconciler = Callable[[Reader, DataFrame], dict]
+
 
 class CheckResult(NamedTuple):
     """One row of the check log, without the run time."""
@@ -40,11 +49,56 @@ class CheckResult(NamedTuple):
     status: str | None = None
 
 
+@dataclass(frozen=True)
+class Reconciliation:
+    """Two tables must have equally many rows. With a ``time`` column, source rows of quarantined hours do not count."""
+
+    name: str
+    source: str
+    target: str
+    time: str | None = None
+
+    def __call__(self, read: Reader, _: datetime) -> dict:
+        rows = read(self.source)
+        if self.time:
+            rows = filter_hours(rows, self.time, read("quarantine_log").where(known("partition_hour")), "left_anti")
+        return _must_be_equal(rows.count(), read(self.target).count())
+
+
+@dataclass(frozen=True)
+class Uniqueness:
+    """No value of a column, null included, may occur twice."""
+
+    name: str
+    table: str
+    column: str
+
+    def __call__(self, read: Reader, _: datetime) -> dict:
+        return _must_be_zero(uniqueness(read(self.table), self.column).first().duplicate_keys)
+
+
+@dataclass(frozen=True)
+class Freshness:
+    """A column's latest time may lag only so many hours behind the run."""
+
+    name: str
+    table: str
+    column: str
+    max_lag_hours: int = MAX_LAG_HOURS
+
+    def __call__(self, read: Reader, run_time: datetime) -> dict:
+        found = freshness(read(self.table), self.column, [run_time], self.max_lag_hours).first()
+        return {"row_diff": found.lag_hours, "status": found.status}
+
+
+CHECK_KINDS = {"reconciliation": Reconciliation, "uniqueness": Uniqueness, "freshness": Freshness}
+
+
 @dataclass(frozen=True)
 class QualityReport:
-    """The quarantine gate's counts, which never fail a run, and the result of every check."""
+    """The quarantine gate's counts if it ran, which never fail a run, and the result of every check."""
 
-    hours: QuarantineReport
+    hours: QuarantineReport | None
     checks: list[CheckResult]
 
     @property
@@ -108,26 +162,74 @@ def run_checks(
     staged: DataFrame,
     run_time: datetime,
     hours: QuarantineReport | None = None,
-    by_id: bool = False,
+    reconcile: Reconciler | None = None,
+    max_lag_hours: int = MAX_LAG_HOURS,
 ) -> QualityReport:
     """Run all checks on the stored model and append their results to ``reconciliation_log``.
 
     The quarantine gate runs first, unless a build has just run it and passes its report as ``hours``. A check
-    that fails, or cannot run at all, does not stop the others. Staging and the fact are reconciled by their rows
-    or, for a fact that was appended to and holds each event once, ``by_id``.
+    that fails, or cannot run at all, does not stop the others. Staging is reconciled with the fact :func:`by_rows`,
+    unless another way is given.
     """
+    staged = without_released_repeats(warehouse, staged)
     hours = hours or quarantine_duplicates(warehouse, staged, run_time)
-    clean = outside_quarantine(staged, warehouse.read("quarantine_log"))
+    read = _reader(warehouse)
+    keys = {"dim_repo": "repo_key", "dim_actor": "actor_key", "dim_date": "date_key"}
+    unique = [Uniqueness(f"uniqueness_{table}_{key}", table, key) for table, key in keys.items()]
+    fresh = Freshness("freshness_check", "load_log", "partition_hour", max_lag_hours)
     checks = {
-        "staging_to_fact": partial(_reconcile_ids if by_id else _reconcile_rows, warehouse, clean),
-        **{
-            f"uniqueness_{table}_{key}": partial(_check_unique, warehouse, table, key)
-            for table, key in (("dim_repo", "repo_key"), ("dim_actor", "actor_key"), ("dim_date", "date_key"))
-        },
-        "scd2_overlap_check": lambda: _must_be_zero(overlap_count(warehouse.read("dim_repo"))),
-        "freshness_check": partial(_check_fresh, warehouse, run_time),
+        "staging_to_fact": partial(reconcile or by_rows, read, outside_quarantine(staged, read("quarantine_log"))),
+        **{check.name: partial(check, read, run_time) for check in unique},
+        "scd2_overlap_check": lambda: _must_be_zero(overlap_count(read("dim_repo"))),
+        fresh.name: partial(fresh, read, run_time),
     }
-    results = in_parallel(warehouse.spark, (partial(_run_check, *check) for check in checks.items()))
+    return _run_and_log(warehouse, checks.items(), run_time, hours)
+
+
+def run_chosen_checks(
+    warehouse: Warehouse, checks: Sequence[Reconciliation | Uniqueness | Freshness], run_time: datetime
+) -> QualityReport:
+    """Run a caller's own checks and append their results to ``reconciliation_log``. The quarantine log is only read.
+
+    A table is named as in the warehouse, where one that was never written has no rows, or by a Parquet path.
+    """
+    read = _reader(warehouse)
+    return _run_and_log(warehouse, [(check.name, partial(check, read, run_time)) for check in checks], run_time, None)
+
+
+def by_rows(read: Reader, clean: DataFrame) -> dict:
+    """Compare the clean staged rows with the rows of the fact."""
+    return _must_be_equal(clean.count(), read("fact_events").count())
+
+
+def by_ids(read: Reader, clean: DataFrame) -> dict:
+    """Compare the distinct clean event ids with those of them in the fact, for one that holds each event once."""
+    stored = within_range_of(read("fact_events"), clean, "event_id").select("event_id").distinct()
+    ids = clean.select("event_id").distinct().join(stored.withColumn("found", F.lit(True)), "event_id", "left")
+    return _must_be_equal(*ids.agg(F.count("*"), F.count("found")).first())
+
+
+def by_joined_dimensions(read: Reader, clean: DataFrame) -> dict:
+    """Compare the clean staged rows with what joining the dimensions would give, to try those before a build."""
+    joined = joined_rows_per_hour(clean, read("dim_actor"), read("dim_repo"))
+    return _must_be_equal(*joined.agg(total("staged_rows"), total("joined_rows")).first())
+
+
+def _reader(warehouse: Warehouse) -> Reader:
+    model = {table.name: table for table in warehouse.tables(*STAR_SCHEMA)}
+
+    def read(name: str) -> DataFrame:
+        if name not in LAYOUTS:
+            return warehouse.spark.read.parquet(name)
+        return (model.get(name) or warehouse.table(name)).read()
+
+    return read
+
+
+def _run_and_log(
+    warehouse: Warehouse, checks: Iterable[tuple[str, Callable]], run_time: datetime, hours: QuarantineReport | None
+) -> QualityReport:
+    results = in_parallel(warehouse.spark, (partial(_run_check, *check) for check in checks))
     entries = local_rows(warehouse.spark, [(run_time, *result) for result in results], schemas.RECONCILIATION_LOG)
     warehouse.table("reconciliation_log").append(entries.coalesce(1))
     report = QualityReport(hours, results)
@@ -155,28 +257,3 @@ def _must_be_zero(faults: int) -> dict:
 
 def _must_be_equal(source: int, target: int) -> dict:
     return {"source_count": source, "target_count": target, **_must_be_zero(source - target)}
-
-
-def _reconcile_rows(warehouse: Warehouse, clean: DataFrame) -> dict:
-    """Compare clean staged rows with the fact or, before there is one, with what joining the dimensions gives."""
-    fact = warehouse.table("fact_events")
-    if fact.version:
-        return _must_be_equal(clean.count(), fact.read().count())
-    joined = joined_rows_per_hour(clean, warehouse.read("dim_actor"), warehouse.read("dim_repo"))
-    return _must_be_equal(*joined.agg(total("staged_rows"), total("joined_rows")).first())
-
-
-def _reconcile_ids(warehouse: Warehouse, clean: DataFrame) -> dict:
-    """Compare the distinct clean event ids with those of them that the fact holds."""
-    stored = within_range_of(warehouse.read("fact_events"), clean, "event_id").select("event_id").distinct()
-    ids = clean.select("event_id").distinct().join(stored.withColumn("found", F.lit(True)), "event_id", "left")
-    return _must_be_equal(*ids.agg(F.count("*"), F.count("found")).first())
-
-
-def _check_unique(warehouse: Warehouse, table: str, key: str) -> dict:
-    return _must_be_zero(uniqueness(warehouse.read(table), key).first().duplicate_keys)
-
-
-def _check_fresh(warehouse: Warehouse, run_time: datetime) -> dict:
-    found = freshness(warehouse.read("load_log"), "partition_hour", [run_time]).first()
-    return {"row_diff": found.lag_hours, "status": found.status}

@@ -87,6 +87,16 @@ def one_copy_per_event(staged: DataFrame, per_hour: bool = False) -> DataFrame:
     return keep_one_copy(staged, "event_id", order, within=[hour_of("created_at")] if per_hour else [])
 
 
+def without_released_repeats(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """The staged rows as the gate and the fact see them: an hour that was released has each event once."""
+    backfill = warehouse.table("backfilled_events")
+    if not backfill.live_paths():
+        return staged
+    released = materialize(backfill.read().select(event_hour()).distinct())
+    others, own = (filter_hours(staged, "created_at", released, how) for how in ("left_anti", "left_semi"))
+    return others.unionByName(one_copy_per_event(own, per_hour=True))
+
+
 def log_hours(warehouse: Warehouse, health: DataFrame, detail: str, reason: str, run_time: datetime) -> int:
     """Log each hour whose count in column ``detail`` is above 0, unless it is logged already. Returns how many."""
     log = warehouse.table("quarantine_log")
@@ -141,7 +151,7 @@ def release_hours(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Recheck the logged hours and release those whose only fault is redelivery. Returns each hour's decision.
 
     A released hour's events go to ``backfilled_events`` before the hour leaves the log, so a run that stops
-    in between loses nothing and the next one completes it.
+    in between loses nothing and the next one completes it. From then on, builds and checks take one copy of each.
     """
     log, backfill = warehouse.table("quarantine_log"), warehouse.table("backfilled_events")
     staged = staged.select(schemas.STAGED_EVENTS.names)

@@ -44,12 +44,32 @@ def run_quality_checks(
     """
     warehouse = sandbox(spark, data_dir, "quarantine_log", "load_log", "prior_dim_actor", "prior_dim_repo")
     warehouse.table("dim_date").replace(dim_date(spark, start, end))
-    hours = checks.run_checks(warehouse, read_table(spark, data_dir, "staged_events"), run_time).hours
+    staged = read_table(spark, data_dir, "staged_events")
+    hours = checks.run_checks(warehouse, staged, run_time, reconcile=checks.by_joined_dimensions).hours
     gate = checks.CheckResult("quarantine", hours.total, hours.passed, hours.quarantined)
     logged = warehouse.read("reconciliation_log").drop("run_ts")
     return local_rows(spark, [gate], schemas.CHECK_RESULTS).unionByName(logged)
 
 
+def check_chosen_tables(
+    spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 1, 10, 19)
+) -> DataFrame:
+    """Run and log a list of checks on tables of the snapshot, and on a fact that was never written."""
+    warehouse = sandbox(spark, data_dir, "quarantine_log", "load_log")
+    names = ("orders", "lineitem", "prior_fact_events", "staged_events", "events")
+    orders, lines, old_fact, staged, events = (f"{data_dir}/{name}.parquet" for name in names)
+    chosen = [
+        checks.Reconciliation("orders_to_lineitem", orders, lines),
+        checks.Reconciliation("fact_outside_quarantine", old_fact, old_fact, time="event_timestamp"),
+        checks.Reconciliation("staging_to_fact", staged, "fact_events", time="created_at"),
+        checks.Uniqueness("uniqueness_events_event_id", events, "event_id"),
+        checks.Freshness("freshness_load_log", "load_log", "partition_hour", max_lag_hours=24),
+        checks.Freshness("freshness_fact", old_fact, "event_timestamp", max_lag_hours=240),
+    ]
+    checks.run_chosen_checks(warehouse, chosen, run_time)
+    return warehouse.read("reconciliation_log").drop("run_ts")
+
+
 def quarantine_duplicate_hours(spark: SparkSession, data_dir: str, run_time: datetime = GATE_TIME) -> DataFrame:
     """Log the hours in which an event id repeats. Returns the quarantine log."""
     warehouse = sandbox(spark, data_dir, "quarantine_log")

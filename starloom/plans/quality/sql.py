@@ -222,3 +222,23 @@ DUPLICATE_ACTORS = """
     FROM prior_dim_actor GROUP BY actor_id HAVING row_count > 1
     ORDER BY row_count DESC, actor_id LIMIT 10
 """
+
+CHOSEN_CHECK_RESULTS = """
+    WITH counts(check_name, source_count, target_count) AS (
+        SELECT 'orders_to_lineitem', count(*), (SELECT count(*) FROM lineitem) FROM orders
+        UNION ALL SELECT 'fact_outside_quarantine', count(*), (SELECT count(*) FROM prior_fact_events)
+            FROM prior_fact_events ANTI JOIN quarantine_log ON partition_hour = date_trunc('hour', event_timestamp)
+        UNION ALL SELECT 'staging_to_fact', count(*), 0
+            FROM staged_events ANTI JOIN quarantine_log ON partition_hour = date_trunc('hour', created_at)
+    ), lags(check_name, latest, most) AS (
+        SELECT 'freshness_load_log', max(partition_hour), 24 FROM load_log
+        UNION ALL SELECT 'freshness_fact', max(event_timestamp), 240 FROM prior_fact_events
+    ), results AS (
+        SELECT *, source_count - target_count AS row_diff, row_diff = 0 AS passed FROM counts
+        UNION ALL SELECT 'uniqueness_events_event_id', NULL, NULL, count(*), count(*) = 0
+            FROM (SELECT event_id FROM events GROUP BY ALL HAVING count(*) > 1)
+        UNION ALL SELECT check_name, NULL, NULL,
+                         date_diff('hour', latest, TIMESTAMP '2025-01-10 19:00:00') AS lag, lag <= most FROM lags
+    )
+    SELECT * EXCLUDE (passed), if(passed, 'PASS', 'FAIL') AS status FROM results
+"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,10 @@ from starloom.functions.conditions import is_among, known
 from starloom.functions.times import date_of
 from starloom.operators.joins import key_set, lookup
 from starloom.plans.serving.refresh import SERVING_TABLES
-from starloom.session import in_parallel
+from starloom.session import in_parallel, local_rows
 from starloom.sources.scratch import scratch_scope
+from starloom.sources.table import Table
+from starloom.sources.versions import Version
 from starloom.sources.warehouse import Warehouse
 
 # Dates of events. None stands for the events without a time.
@@ -33,18 +36,41 @@ class _Reach(NamedTuple):
 
 @scratch_scope()
 def refresh_dates(warehouse: Warehouse, dates: Dates, names: Iterable[str] = tuple(SERVING_TABLES)) -> None:
-    """Recompute the served rows that the facts of these dates feed. A table that is not live is left alone."""
+    """Recompute the served rows that the facts of these dates feed. A table that is not live is left alone.
+
+    Raises ``BuildRefusedError`` if a table would lose all its rows, which points to a damaged fact.
+    """
     facts = warehouse.read("fact_events")
 
     def refresh(name: str) -> None:
         table = warehouse.table(name)
         if dates and table.version:
             reach = _REACH_OF[name](facts, table.read(), dates)
-            table.replace(reach.untouched.unionByName(SERVING_TABLES[name].compute(reach.facts)))
+            build = table.build(reach.untouched.unionByName(SERVING_TABLES[name].compute(reach.facts)))
+            if build.row_count == 0 and table.live_paths():
+                table.refuse(build, "it came out empty")
+            table.publish(build)
 
     in_parallel(warehouse.spark, (partial(refresh, name) for name in names))
 
 
+def note_unserved(unserved: Table, dates: Dates, names: Iterable[str] = tuple(SERVING_TABLES)) -> Version:
+    """The next version of ``unserved_dates``, to be published in one step with a change to these dates' facts."""
+    notes = local_rows(unserved.spark, product(names, dates), unserved.schema).coalesce(1)
+    return unserved.version_with(unserved.build(notes), replacing=())
+
+
+def serve_noted_dates(warehouse: Warehouse) -> list[date | None]:
+    """Refresh what is noted in ``unserved_dates``, then clear it. Returns the dates."""
+    unserved = warehouse.table("unserved_dates")
+    notes = unserved.read().distinct().collect()
+    dates = sorted({note.event_date for note in notes}, key=lambda day: day or date.max)
+    if notes:
+        refresh_dates(warehouse, dates, {note.table_name for note in notes})
+        unserved.replace(unserved.read().limit(0))
+    return dates
+
+
 def facts_of_dates(facts: DataFrame, dates: Dates) -> DataFrame:
     """The facts of these dates. Only their folders are read, and that of the facts outside the calendar."""
     date_keys = [int(f"{day:%Y%m%d}") for day in dates if day]

@@ -70,8 +70,9 @@ def incremental_update(
     run_time: datetime = datetime(2025, 1, 15, 6),
 ) -> DataFrame:
     """Model and serve the staged week, then add the landed files to it without a rebuild. Returns control totals."""
-    warehouse, staged = sandbox(spark, data_dir, "quarantine_log"), read_table(spark, data_dir, "staged_events")
-    build_model(warehouse, staged, start - timedelta(weeks=1), start - timedelta(days=1), run_time)
+    warehouse = sandbox(spark, data_dir, "quarantine_log", "staged_events")
+    week_before = start - timedelta(weeks=1), start - timedelta(days=1)
+    build_model(warehouse, warehouse.read("staged_events"), *week_before, run_time)
     with _refusal_logged():
         refresh_serving(warehouse, warehouse.read("fact_events"))
     with _refusal_logged():

@@ -48,13 +48,13 @@ def refresh_serving(
     """Rebuild serving tables side by side and swap them in one after the other.
 
     An empty result points to a damaged fact. It raises ``BuildRefusedError``, and that table and the later
-    ones keep what they had. What a stopped run had built is discarded: it is never read or published, and is
-    left among the table's ``unused_paths``.
+    ones keep what they had. What a stopped run had built is recorded as discarded: it can no longer be
+    published, and is among the table's ``unused_paths``.
     """
     spark, tables = warehouse.spark, [warehouse.table(name) for name in names]
     for table in tables:
-        for stopped in table.unpublished_builds():
-            logger.warning("Discarding %s/%s, which a stopped run left behind", table.name, stopped)
+        for stopped in table.discard_unpublished():
+            logger.warning("Discarded %s/%s, which a stopped run left behind", table.name, stopped)
     steps = (partial(table.build, SERVING_TABLES[table.name].compute(facts)) for table in tables)
     builds = in_parallel(spark, steps)
     for position, (table, build) in enumerate(zip(tables, builds, strict=True)):

@@ -1,15 +1,7 @@
 """The serving results in plain DuckDB SQL, over a snapshot's tables."""
 
 from starloom.plans.ingest.sql import LINE_COUNTS_PER_HOUR, STAGED_RAW_EVENTS
-from starloom.plans.model.sql import (
-    ACTORS,
-    APPENDED_FACTS,
-    FACT_EVENTS,
-    KEYED_EVENTS,
-    MERGED_ACTORS,
-    MERGED_REPOS,
-    REPO_VERSIONS,
-)
+from starloom.plans.model.sql import ACTORS, KEYED_EVENTS, REPO_VERSIONS
 from starloom.plans.quality.sql import HOURLY_HEALTH
 
 ACTIVE_VERSIONS_PER_WEEK = """
@@ -76,29 +68,20 @@ WAREHOUSE_TOTALS = f"""
     SELECT table_name, row_count, CAST(coalesce(measure, 0) AS BIGINT) AS measure_total FROM totals
 """
 
-# Each inner WITH presents the state before a step under the table names that the step's own statement reads.
+# An update must give what one build from all the rows gives.
 TOTALS_AFTER_UPDATE = f"""
-    WITH landed AS MATERIALIZED (
-        SELECT * FROM ({STAGED_RAW_EVENTS}) WHERE file_date BETWEEN '2025-01-08' AND '2025-01-14'
-    ), built_actors AS MATERIALIZED ({ACTORS}),
-    built_repos AS MATERIALIZED ({REPO_VERSIONS}),
-    built_facts AS MATERIALIZED ({FACT_EVENTS}),
-    bad_hours AS MATERIALIZED (
-        SELECT partition_hour FROM quarantine_log
-        UNION SELECT partition_hour FROM ({HOURLY_HEALTH}) WHERE repeated_ids > 0
-        UNION SELECT partition_hour FROM (WITH staged_events AS (FROM landed) {HOURLY_HEALTH}) WHERE repeated_ids > 0
-    ), actors AS MATERIALIZED (
-        WITH staged_events AS (FROM landed), prior_dim_actor AS (FROM built_actors) FROM ({MERGED_ACTORS})
-    ), repos AS MATERIALIZED (
-        WITH staged_events AS (FROM landed), prior_dim_repo AS (FROM built_repos) FROM ({MERGED_REPOS})
-    ), facts AS MATERIALIZED (
-        WITH staged_events AS (FROM landed), prior_dim_actor AS (FROM actors), prior_dim_repo AS (FROM repos),
-             prior_fact_events AS (FROM built_facts), quarantine_log AS (FROM bad_hours)
-        FROM built_facts UNION ALL FROM ({APPENDED_FACTS})
+    WITH everything AS MATERIALIZED (
+        FROM staged_events
+        UNION ALL BY NAME FROM ({STAGED_RAW_EVENTS}) WHERE file_date BETWEEN '2025-01-08' AND '2025-01-14'
+    )
+    FROM (
+        WITH staged_events AS (FROM everything), prior_fact_events AS MATERIALIZED ({KEYED_EVENTS})
+        SELECT 'dim_actor' AS table_name, count(*) AS row_count, count(*) FILTER (is_bot) AS measure_total
+            FROM ({ACTORS})
+        UNION ALL SELECT 'dim_repo', count(*), count(DISTINCT repo_id) FROM ({REPO_VERSIONS})
+        UNION ALL SELECT 'fact_events', count(*),
+                         count(actor_key + repo_key) FILTER (date_key BETWEEN 20250101 AND 20250114)
+            FROM prior_fact_events
+        UNION ALL FROM ({LIVE_SERVING_TOTALS})
     )
-    SELECT 'dim_actor' AS table_name, count(*) AS row_count, count(*) FILTER (is_bot) AS measure_total FROM actors
-    UNION ALL SELECT 'dim_repo', count(*), count(DISTINCT repo_id) + count(*) FILTER (repo_id IS NULL)
-        FROM repos FULL JOIN (SELECT DISTINCT repo_key FROM facts WHERE repo_key IS NOT NULL) USING (repo_key)
-    UNION ALL SELECT 'fact_events', count(*), count(actor_key + repo_key + date_key) FROM facts
-    UNION ALL FROM (WITH prior_fact_events AS (FROM facts) FROM ({LIVE_SERVING_TOTALS}))
 """

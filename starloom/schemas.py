@@ -68,12 +68,14 @@ QUARANTINE_LOG = struct(partition_hour=TIME, reason=TEXT, detail_count=LONG, qua
 CHECK_RESULTS = struct(check_name=TEXT, source_count=LONG, target_count=LONG, row_diff=LONG, status=TEXT)
 RECONCILIATION_LOG = struct(*struct(run_ts=TIME), *CHECK_RESULTS)
 
+UNSERVED_DATES = struct(table_name=TEXT, event_date=DATE)
 WEEKLY_ACTIVE_REPOS = struct(week_start=TIME, active_repo_count=LONG)
 PR_MERGE_LATENCY = struct(repo_key=LONG, pr_number=LONG, opened_at=TIME, closed_at=TIME, latency_hours=LONG)
 TOP_EVENT_TYPES = struct(event_type=TEXT, event_count=LONG, type_rank=INT)
 STARS_PER_DAY = struct(event_date=DATE, star_count=LONG)
 DAILY_SKETCHES = struct(event_date=DATE, fact_rows=LONG, repo_sketch=BINARY, actor_sketch=BINARY)
 
+DEDUP_COUNTS = struct(batches=LONG, rows_read=LONG, rows_kept=LONG)
 REPEATED_IDS = struct(partition_hour=TIME, event_id=TEXT, copies=LONG)
 LIVE_QUARANTINE_LOG = struct(partition_hour=TIME, reason=TEXT, detail_count=LONG, extra_rows=LONG)
 LIVE_ACTORS = struct(actor_id=LONG, actor_key=LONG, actor_login=TEXT, is_bot=BOOLEAN, last_seen_at=TIME)

@@ -1,18 +1,20 @@
 """Parquet tables that change all at once: build in a new folder, then switch one small pointer file.
 
-    fact_events/
-      data/build=00000002-5f0c.../date_key=20250108/part-....parquet
+    staged_events/
+      data/build=00000002-5f0c.../file_date=2025-01-08/part-....parquet
       versions/00000002.json        names the folders that are live
+      discarded/build=00000002-9a1e...        marks a build that a stopped run left behind
 
-Published files are never changed or deleted. A reader therefore keeps the version it started with, a job
-may read the table that it replaces, and a job that dies before the switch leaves the table as it was.
+Published files are never changed. A reader therefore keeps the version it started with, a job may read the
+table that it replaces, and a job that dies before the switch leaves the table as it was.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field, replace
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
+from itertools import islice
 from typing import NamedTuple, NoReturn
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,15 +23,12 @@ from pyspark.sql.types import StructType
 
 from starloom.session import local_rows
 from starloom.sources.storage import Folder, NewFolder
+from starloom.sources.versions import Pointers, StaleBuildError, Version
 
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class StaleBuildError(RuntimeError):
-    """The table changed after this build began, so publishing it would undo that change."""
-
-
 class BuildRefusedError(RuntimeError):
     """A build failed its check and was discarded. The live table is as it was."""
 
@@ -55,15 +54,6 @@ class Build:
     rows: DataFrame
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    partitions_by_build: dict[str, list[str]] = field(default_factory=dict)
-    partly_replaced: list[str] = field(default_factory=list)
-    adopted_path: str | None = None
-    batches_by_stream: dict[str, int] = field(default_factory=dict)
-
-
 class Table:
     """A handle on a stored table. It sees the version that was live when it was opened, plus its own writes."""
 
@@ -74,6 +64,7 @@ class Table:
         schema: StructType,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        pointers: Pointers | None = None,
     ):
         self.spark = spark
         self.schema = schema
@@ -82,8 +73,8 @@ class Table:
         self._folder = Folder(spark, path)
         self.name = self._folder.path.rpartition("/")[2]
         self._data_path = f"{self._folder.path}/data"
-        pointer = self._folder.last_name("versions/*.json")
-        self._live = _Version(**json.loads(self._folder.read_text(pointer))) if pointer else _Version()
+        self._pointers = pointers or Pointers(spark, path)
+        self._live = self._pointers.live.get(self.name, Version())
 
     @property
     def version(self) -> int:
@@ -98,14 +89,44 @@ class Table:
             paths += [f"{root}/{name}" for name in partitions] if build in self._live.partly_replaced else [root]
         return paths
 
-    def unused_paths(self) -> list[str]:
-        """Builds that were superseded or never published, for the storage's retention policy to expire."""
-        builds = Folder(self.spark, self._data_path).names("build=*")
-        return [f"{self._data_path}/{name}" for name in builds if name not in self._live.partitions_by_build]
+    def live_partitions(self) -> dict[str | None, list[str]]:
+        """The live folders of each partition, by its value as text."""
+        folders = defaultdict(list)
+        for build, partitions in self._live.partitions_by_build.items():
+            for name in partitions:
+                value = name.partition("=")[2]
+                folders[None if value == _NULL_PARTITION else value].append(f"{self._data_path}/{build}/{name}")
+        return dict(folders)
+
+    def unused_paths(self, kept_versions: int = 1) -> list[str]:
+        """The builds and partitions that the latest version, so many before it and any running build do not need."""
+        data = Folder(self.spark, self._data_path)
+        # Listing before the pointers are read protects a build that is published in between.
+        builds, discarded = data.names("build=*"), self._discarded_builds()
+        kept = list(islice(self._pointers.history(self.name), kept_versions + 1))
+        needed = defaultdict(set)
+        for version in kept:
+            for build, partitions in version.partitions_by_build.items():
+                needed[build].update(partitions)
+        unused = []
+        for build in builds:
+            if build in needed:
+                unused += [name for name in data.names(f"{build}/*=*") if name.partition("/")[2] not in needed[build]]
+            elif build in discarded or build < _build_prefix(kept[0].number + 1 if kept else 1):
+                unused.append(build)
+        return [f"{self._data_path}/{name}" for name in unused]
 
     def unpublished_builds(self) -> list[str]:
-        """Builds that were begun on the live version, as a run leaves them if it stops before its switch."""
-        return self._folder.names(f"data/{self._next_build_prefix()}*")
+        """Builds that were begun on the live version and may still be published."""
+        begun = Folder(self.spark, self._data_path).names(f"{_build_prefix(self.version + 1)}*")
+        return sorted(set(begun) - self._discarded_builds())
+
+    def discard_unpublished(self) -> list[str]:
+        """Record that the builds of stopped runs will never go live. Only the table's one writer may do so."""
+        stopped = self.unpublished_builds()
+        for build in stopped:
+            self._folder.create_text(f"discarded/{build}", "")
+        return stopped
 
     def has_batch(self, batch: BatchId) -> bool:
         """Whether a micro-batch is in the table already."""
@@ -127,10 +148,14 @@ class Table:
         """Write rows to a new folder that no reader sees until it is published."""
         declared = [F.col(column.name).cast(column.dataType) for column in self.schema]
         rows = rows.select(*declared, *(name for name in rows.columns if name not in self.schema.names))
-        folder = NewFolder(self.spark, self._data_path, self._next_build_prefix())
+        folder = NewFolder(self.spark, self._data_path, _build_prefix(self.version + 1))
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.save(folder.path, self.file_format, partitionBy=self.partition_by)
+        try:
+            counted.write.save(folder.path, self.file_format, partitionBy=self.partition_by)
+        except Exception:
+            folder.remove()
+            raise
         stored = self.spark.read.load(folder.path, self.file_format, rows.schema).select(rows.columns)
         return Build(folder, self.version, written.get["rows"], stored)
 
@@ -140,15 +165,19 @@ class Table:
         It takes the place of the whole table or, if ``replacing`` is given, of those partition values only.
         A micro-batch's identity is recorded in the same step, so that a replay can be recognised.
         """
-        if build.base_version != self.version:
-            raise StaleBuildError(f"{self._folder.path} has changed since {build.folder.name} was built")
-        kept = _Version() if replacing is None else self._without_partitions(list(replacing))
+        publish_together({self: self.version_with(build, replacing, batch)})
+        return build
+
+    def version_with(self, build: Build, replacing: Iterable | None = None, batch: BatchId | None = None) -> Version:
+        """The version that :meth:`publish` would make live."""
+        if build.base_version != self.version or self._folder.names(f"discarded/{build.folder.name}"):
+            raise StaleBuildError(f"{self._folder.path} has moved on since {build.folder.name} was built")
+        kept = Version() if replacing is None else self._without_partitions(list(replacing))
         builds = dict(kept.partitions_by_build)
         if build.row_count:
             builds[build.folder.name] = build.folder.names("*=*") if self.partition_by else []
         batches = {**self._live.batches_by_stream, **dict([batch] if batch else [])}
-        self._switch_to(replace(kept, partitions_by_build=builds, batches_by_stream=batches))
-        return build
+        return replace(kept, partitions_by_build=builds, batches_by_stream=batches)
 
     def refuse(self, build: Build, reason: str) -> NoReturn:
         """Discard a build of this run that failed its check, and tell the caller."""
@@ -169,12 +198,12 @@ class Table:
 
     def adopt(self, parquet_path: str) -> None:
         """Make the table a copy of existing Parquet files by pointing at them. They are only ever read."""
-        self._switch_to(_Version(adopted_path=str(parquet_path)))
+        publish_together({self: Version(adopted_path=str(parquet_path))})
 
-    def _next_build_prefix(self) -> str:
-        return f"build={self.version + 1:08d}-"
+    def _discarded_builds(self) -> set[str]:
+        return {name.removeprefix("discarded/") for name in self._folder.names("discarded/build=*")}
 
-    def _without_partitions(self, values: list) -> _Version:
+    def _without_partitions(self, values: list) -> Version:
         if values and (self._live.adopted_path or not self.partition_by):
             raise ValueError(f"{self._folder.path} is not stored by partition; replace it as a whole")
         retired = {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in values}
@@ -187,12 +216,20 @@ class Table:
                 partly_replaced.add(build)
         return replace(self._live, partitions_by_build=builds, partly_replaced=sorted(partly_replaced & set(builds)))
 
-    def _switch_to(self, version: _Version) -> None:
-        if self.version and replace(version, number=self.version) == self._live:
-            return
-        version = replace(version, number=self.version + 1)
-        try:
-            self._folder.create_text(f"versions/{version.number:08d}.json", json.dumps(asdict(version)))
-        except FileExistsError as error:
-            raise StaleBuildError(f"Another job has changed {self._folder.path}") from error
-        self._live = version
+
+def publish_together(versions: Mapping[Table, Version]) -> None:
+    """Make new versions of tables that were opened together live in one step."""
+    (pointers,) = {table._pointers for table in versions}
+    changes = {
+        table: replace(version, number=table.version + 1)
+        for table, version in versions.items()
+        if not table.version or replace(version, number=table.version) != table._live
+    }
+    if changes:
+        pointers.switch({table.name: version for table, version in changes.items()})
+    for table, version in changes.items():
+        table._live = version
+
+
+def _build_prefix(version: int) -> str:
+    return f"build={version:08d}-"

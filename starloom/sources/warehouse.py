@@ -11,6 +11,7 @@ from starloom import schemas
 from starloom.sources.storage import Folder
 from starloom.sources.table import Table
 from starloom.sources.upserts import UpsertTable
+from starloom.sources.versions import Pointers
 
 
 class Layout(NamedTuple):
@@ -37,6 +38,7 @@ LAYOUTS = {
     "dim_actor": Layout(schemas.DIM_ACTOR),
     "dim_repo": Layout(schemas.DIM_REPO),
     "fact_events": Layout(schemas.FACT_EVENTS, "date_key"),
+    "unserved_dates": Layout(schemas.UNSERVED_DATES),
     "weekly_active_repos": Layout(schemas.WEEKLY_ACTIVE_REPOS),
     "pr_merge_latency": Layout(schemas.PR_MERGE_LATENCY),
     "top_event_types": Layout(schemas.TOP_EVENT_TYPES),
@@ -44,6 +46,7 @@ LAYOUTS = {
     "daily_sketches": Layout(schemas.DAILY_SKETCHES),
     # Kept by streams.
     "unique_events": Layout(schemas.STAGED_EVENTS, "file_date"),
+    "dedup_counts": Layout(schemas.DEDUP_COUNTS),
     "repeated_ids": Layout(schemas.REPEATED_IDS, keys=("partition_hour", "event_id")),
     "live_quarantine_log": Layout(schemas.LIVE_QUARANTINE_LOG, keys=("partition_hour",)),
     "live_actors": Layout(schemas.LIVE_ACTORS, keys=("actor_id",)),
@@ -54,6 +57,11 @@ LAYOUTS = {
     "hourly_star_tallies": Layout(schemas.HOURLY_STAR_TALLIES),
 }
 
+STAR_SCHEMA = ("dim_date", "dim_actor", "dim_repo", "fact_events")
+
+# These tables refer to each other, so one pointer switches them all.
+_MODEL = {*STAR_SCHEMA, "unserved_dates"}
+
 
 class Warehouse:
     """The tables under one root folder. A table that was never written reads as empty."""
@@ -64,10 +72,20 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """Open a table at its live version."""
-        layout, path = LAYOUTS[name], f"{self.root}/{name}"
-        if layout.keys:
-            return UpsertTable(self.spark, path, layout.schema, layout.keys)
-        return Table(self.spark, path, layout.schema, layout.partition_by, layout.file_format)
+        return self.tables(name)[0]
+
+    def tables(self, *names: str) -> list[Table]:
+        """Open several tables. Those of the star schema are of one moment, so their keys fit each other."""
+        model = Pointers(self.spark, f"{self.root}/star_schema") if _MODEL.intersection(names) else None
+
+        def opened(name: str) -> Table:
+            layout, path = LAYOUTS[name], f"{self.root}/{name}"
+            if layout.keys:
+                return UpsertTable(self.spark, path, layout.schema, layout.keys)
+            pointers = model if name in _MODEL else None
+            return Table(self.spark, path, layout.schema, layout.partition_by, layout.file_format, pointers)
+
+        return list(map(opened, names))
 
     def read(self, name: str) -> DataFrame:
         """A table's live rows."""
@@ -75,12 +93,15 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The tables that exist, from the raw end of the warehouse to the serving end."""
-        folder = Folder(self.spark, self.root)
-        return [name for name in LAYOUTS if folder.last_name(f"{name}/versions/*.json")]
+        return [table.name for table in self._existing()]
 
     def create_views(self) -> list[str]:
         """Offer each existing table to ``spark.sql`` under its name, as it is now."""
-        names = self.table_names()
-        for name in names:
-            self.read(name).createOrReplaceTempView(name)
-        return names
+        existing = self._existing()
+        for table in existing:
+            table.read().createOrReplaceTempView(table.name)
+        return [table.name for table in existing]
+
+    def _existing(self) -> list[Table]:
+        possible = _MODEL.union(Folder(self.spark, self.root).names("*"))
+        return [table for table in self.tables(*(name for name in LAYOUTS if name in possible)) if table.version]

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom import schemas
-from starloom.operators.duplicates import drop_repeats_in_stream
+from starloom.functions.conditions import total
+from starloom.operators.duplicates import keep_one_copy
+from starloom.operators.joins import key_set, lookup, within_range_of
 from starloom.plans.ingest.parsing import flatten, parse_lines
+from starloom.session import local_rows
 from starloom.sources.landing import LandingZone
-from starloom.sources.table import Table
+from starloom.sources.scratch import materialize_counted
+from starloom.sources.table import BatchId, Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import MAX_BYTES_PER_BATCH, start_stream
 
@@ -21,15 +26,25 @@ def stage_files(warehouse: Warehouse, landing: LandingZone, every: str | None =
 
 
 def drop_redeliveries(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append the first copy of each event id to ``unique_events``, however late the other copies come."""
-    first_copies = drop_repeats_in_stream(events.select(schemas.STAGED_EVENTS.names), "event_id")
-    return start_stream(first_copies, warehouse, "unique_events", Table.append, every=every)
-
-
-def repeats_dropped(query: StreamingQuery) -> int:
-    """How many rows the recent batches of :func:`drop_redeliveries` have dropped: those read less the new ids."""
-    return sum(
-        progress.numInputRows - ids.numRowsUpdated
-        for progress in query.recentProgress
-        for ids in progress.stateOperators
-    )
+    """Append the first copy of each event id to ``unique_events``, however late the other copies come.
+
+    The table is its own memory: a batch is compared with the stored ids that are close to its own.
+    """
+
+    def write(unique: Table, batch_events: DataFrame, batch: BatchId) -> None:
+        delivered, rows_read = materialize_counted(batch_events)
+        nearby = key_set(within_range_of(unique.read(), delivered, "event_id").select("event_id"))
+        first_copies = keep_one_copy(delivered, "event_id", list(map(F.asc_nulls_last, ("file_date", "created_at"))))
+        build = unique.build(lookup(first_copies, nearby, "event_id", "left_anti"))
+        counts = warehouse.table("dedup_counts")
+        if not counts.has_batch(batch):
+            so_far = counts.read().union(local_rows(warehouse.spark, [(1, rows_read, build.row_count)], counts.schema))
+            counts.replace(so_far.coalesce(1).agg(*(F.sum(name).alias(name) for name in so_far.columns)), batch)
+        unique.publish(build, replacing=(), batch=batch)
+
+    return start_stream(events.select(schemas.STAGED_EVENTS.names), warehouse, "unique_events", write, every=every)
+
+
+def repeats_dropped(warehouse: Warehouse) -> int:
+    """How many rows :func:`drop_redeliveries` has dropped, over all its batches and restarts."""
+    return warehouse.read("dedup_counts").agg(total(F.col("rows_read") - F.col("rows_kept"))).first()[0]

@@ -99,8 +99,8 @@ def resolve_fact_keys(warehouse: Warehouse, events: DataFrame, every: str | None
 
     The dimensions are prepared once, as they stand when the stream starts. The quarantine log is read per batch.
     """
-    actors = materialize(actor_keys(warehouse.read("dim_actor")))
-    repos, days = repo_keys(warehouse.read("dim_repo")), warehouse.read("dim_date")
+    dim_actor, dim_repo, days = (table.read() for table in warehouse.tables("dim_actor", "dim_repo", "dim_date"))
+    actors, repos = materialize(actor_keys(dim_actor)), repo_keys(dim_repo)
 
     def write(fact: Table, batch_events: DataFrame, batch: BatchId) -> None:
         clean = outside_quarantine(batch_events, warehouse.read("quarantine_log"))

@@ -26,8 +26,8 @@ def stream_stage_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each event id once, however late its copies come. Returns what identifies the stored events."""
     warehouse = sandbox(spark, data_dir)
-    runs = replay_events(ingest.drop_redeliveries, warehouse, read_table(spark, data_dir, "staged_events"))
-    logger.info("Dropped %d repeats", sum(map(ingest.repeats_dropped, runs)))
+    replay_events(ingest.drop_redeliveries, warehouse, read_table(spark, data_dir, "staged_events"))
+    logger.info("Dropped %d repeats", ingest.repeats_dropped(warehouse))
     return warehouse.read("unique_events").select("event_id", "event_type", "actor_id", "repo_id", "created_at")
 
 

@@ -34,17 +34,14 @@ def replay_events(
     warehouse: Warehouse,
     events: DataFrame,
     deliveries: int = DELIVERIES,
-) -> list[StreamingQuery]:
-    """Stream all the events through a job. They need only the columns that it reads. Returns the finished runs."""
+) -> None:
+    """Stream all the events through a job. They need only the columns that it reads."""
     feed = scratch_folder(warehouse.spark, "feed")
     delivery = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
     events.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{feed.path}/waiting")
-    runs = []
     for name in feed.names("waiting/delivery=*"):
         _deliver(feed, name)
-        runs.append(job(warehouse, watch_events(warehouse.spark, f"{feed.path}/delivered")))
-        runs[-1].awaitTermination()
-    return runs
+        job(warehouse, watch_events(warehouse.spark, f"{feed.path}/delivered")).awaitTermination()
 
 
 @scratch_scope()

@@ -21,6 +21,7 @@ from tests.support import at, january
 ORDER_SCHEMAS = {
     "orders": schemas.struct(o_orderkey=LONG, o_custkey=LONG, o_orderdate=TIME, o_orderpriority=TEXT),
     "lineitem": schemas.struct(l_orderkey=LONG, l_linenumber=INT, l_shipdate=TIME),
+    "events": schemas.struct(event_id=LONG),
 }
 
 HOT_ID = 7
@@ -55,6 +56,7 @@ def write_odd_snapshot(folder, seed=1):
         ],
         "orders": [(key, _id(dice), _day(dice), dice.choice([None, "high", "High", "low"])) for key in range(400)],
         "lineitem": [(dice.randrange(420), dice.choice([None, 1, 2]), _day(dice)) for _ in range(600)],
+        "events": [(dice.randrange(50),) for _ in range(40)],
     }
     for name, records in tables.items():
         schema = to_arrow_schema((SCHEMAS | ORDER_SCHEMAS)[name])

@@ -36,5 +36,13 @@ def test_a_key_set_is_broadcast_only_below_the_limit(spark, settings, monkeypatc
 def test_the_range_of_the_keys_keeps_every_possible_match(spark):
     stored = local_rows(spark, zip(["1", "10", "2", "3", "4", None]), "id string")
     new = local_rows(spark, zip(["10", "3", None]), "id string")
-    assert values(within_range_of(stored, new, "id"), "id") == ["10", "2", "3"]
+    assert values(within_range_of(stored, new, "id"), "id") == ["10", "3"]
     assert within_range_of(stored, new.limit(0), "id").isEmpty()
+
+
+def test_old_ids_of_mixed_length_are_filtered_out_before_any_shuffle(spark):
+    stored = spark.range(100_100).select(F.col("id").cast("string"))
+    new = local_rows(spark, zip(["12345", *map(str, range(99_900, 100_300))]), "id string")
+    near = within_range_of(stored, new, "id")
+    assert set(values(stored.join(new, "id"), "id")) <= set(values(near, "id")) and near.count() < 2000
+    assert "hashpartitioning" not in plan_of(near)

@@ -62,6 +62,15 @@ def test_a_build_keys_events_by_their_time_skips_bad_hours_and_can_be_repeated(s
     assert contents(warehouse) == first
 
 
+@pytest.mark.parametrize("last", MODEL[1:])
+def test_a_stopped_rebuild_leaves_every_fact_with_its_own_actor_and_repository(spark, faulty_model, last):
+    before = contents(faulty_model)
+    renumbering = staged(spark, [{"actor_id": 1, "repo_id": 1, "repo_name": "a/first", "created_at": at(1)}])
+    with crash_before_publishing(last):
+        build_model(faulty_model, renumbering, january(1), january(1), at(50))
+    assert contents(faulty_model) == before | {"quarantine_log": bag()}
+
+
 def test_merges_keep_keys_and_can_be_repeated(spark, faulty_model):
     events = [
         {"actor_id": 5, "actor_login": "kit[bot]", "repo_id": 9, "repo_name": "b/x", "created_at": at(1)},

@@ -66,7 +66,22 @@ def test_a_sound_model_passes_despite_quarantine_and_a_surplus_fact_fails(spark,
 def test_reconciling_by_id_ignores_repeats_and_older_facts_but_finds_a_lost_event(spark, warehouse):
     events = staged(spark, [{"event_id": event_id, "created_at": at(hour)} for hour, event_id in enumerate("aacd")])
     warehouse.table("fact_events").replace(facts(spark, [{"event_id": event_id} for event_id in "abd"]))
-    assert checks.run_checks(warehouse, events, at(9), by_id=True).checks[0] == ("staging_to_fact", 3, 2, 1, "FAIL")
+    report = checks.run_checks(warehouse, events, at(9), reconcile=checks.by_ids)
+    assert report.checks[0] == ("staging_to_fact", 3, 2, 1, "FAIL")
+
+
+def test_a_fact_that_was_never_built_has_no_rows_and_the_lag_limit_can_be_set(spark, warehouse):
+    record_tries(warehouse, [at(2)], {at(2): 6}, at(3))
+    report = checks.run_checks(warehouse, mixed_hours(spark), at(52), max_lag_hours=50)
+    assert report.checks[0] == ("staging_to_fact", 1, 0, 1, "FAIL") and not report.passed
+    assert statuses(report)["freshness_check"] == "PASS"
+
+
+def test_chosen_checks_go_on_after_a_missing_table_and_leave_the_quarantine_alone(spark, warehouse, tmp_path):
+    mixed_hours(spark).write.parquet(events := f"{tmp_path}/events")
+    chosen = [checks.Uniqueness("lost", f"{tmp_path}/lost", "id"), checks.Freshness("recent", events, "created_at")]
+    assert statuses(checks.run_chosen_checks(warehouse, chosen, at(28))) == {"lost": "FAIL", "recent": "PASS"}
+    assert warehouse.table_names() == ["reconciliation_log"]
 
 
 def test_a_check_that_cannot_run_fails_without_stopping_the_others(spark, warehouse, monkeypatch):

@@ -11,7 +11,7 @@ from starloom.plans.model.restatement import restate_history
 from starloom.plans.quality.checks import overlap_count
 from starloom.plans.serving.refresh import SERVING_TABLES, refresh_serving
 from starloom.sources.snapshot import read_tables
-from tests.support import at, crash_before_publishing, january, rows, staged, values
+from tests.support import at, bag, crash_before_publishing, facts, january, repo_versions, rows, staged, values
 
 HISTORY = ("repo_id", "repo_name", "valid_from", "valid_to", "is_current")
 
@@ -44,8 +44,10 @@ def test_restating_equals_rebuilding(spark, warehouse, stops):
 
     for table_name in stops:
         with crash_before_publishing(table_name):
-            restate_history(warehouse, staged(spark, late))
-    restate_history(warehouse, staged(spark, late))
+            restate_history(warehouse, staged(spark, late), at(400))
+    beyond = [{"repo_id": 1, "repo_name": "c/beyond", "created_at": at(hour)} for hour in (-5, 400)]
+    report = restate_history(warehouse, staged(spark, late + beyond), at(400))
+    assert rows(report.unplaced) == bag((1, at(-5), "c/beyond"))
 
     versions, fact = warehouse.read("dim_repo"), warehouse.read("fact_events")
     assert rows(versions, *HISTORY) == rows(dim_repo(staged(spark, on_time + late)), *HISTORY)
@@ -64,3 +66,11 @@ def test_a_faulty_model_keeps_its_keys_and_facts_and_loses_its_overlaps(spark, o
     assert values(after.where("restate_action <> 'inserted'"), "repo_key") == values(before.distinct(), "repo_key")
     assert sum(values(after, "fact_rows")) == fact.join(before, "repo_key", "left_semi").count()
     assert overlap_count(after) == 0
+
+
+def test_mending_moves_no_fact_outside_its_version(spark, warehouse):
+    warehouse.table("dim_repo").replace(repo_versions(spark, (1, 9, "a/w", at(0), None), (2, 9, "a/x", at(5), None)))
+    filed = facts(spark, [{"event_timestamp": at(hour)} for hour in (1, 6)], repo_key=1)
+    warehouse.table("fact_events").replace(filed)
+    assert restate_history(warehouse, staged(spark, []), at(9)).rekeyed_facts == 1
+    assert rows(warehouse.read("fact_events"), "event_timestamp", "repo_key") == bag((at(1), 1), (at(6), 2))

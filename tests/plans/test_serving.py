@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def test_an_empty_build_is_refused_and_ends_the_refresh(warehouse, fact):
     with pytest.raises(BuildRefusedError, match="pr_merge_latency"):
         refresh_serving(warehouse, damaged)
     assert live(warehouse) == computed(fact) | {"weekly_active_repos": rows(summaries.weekly_active_repos(damaged))}
-    assert [len(warehouse.table(name).unused_paths()) for name in SERVING_TABLES] == [1, 0, 0, 0]
+    assert [len(warehouse.table(name).unused_paths(kept_versions=0)) for name in SERVING_TABLES] == [1, 0, 0, 0]
 
 
 def test_a_crash_before_the_swap_leaves_the_old_table_and_a_rerun_completes(warehouse, fact, caplog):
@@ -55,8 +56,15 @@ def test_a_crash_before_the_swap_leaves_the_old_table_and_a_rerun_completes(ware
     (stopped_build,) = warehouse.table("stars_per_day").unpublished_builds()
     refresh_serving(warehouse, doubled)
     assert live(warehouse) == computed(doubled)
-    assert f"{warehouse.root}/stars_per_day/{stopped_build}" in warehouse.table("stars_per_day").unused_paths()
-    assert stopped_build in caplog.text
+    assert f"{warehouse.root}/stars_per_day/data/{stopped_build}" in warehouse.table("stars_per_day").unused_paths()
+    assert stopped_build in caplog.text and Path(warehouse.root, "stars_per_day/discarded", stopped_build).exists()
+
+
+def test_a_partial_refresh_never_empties_a_table(warehouse, fact):
+    refresh_serving(warehouse, fact, ["top_event_types"])
+    with pytest.raises(BuildRefusedError, match="top_event_types"):
+        refresh_dates(warehouse, [None])
+    assert not warehouse.read("top_event_types").isEmpty()
 
 
 def test_refreshing_changed_dates_equals_refreshing_everything(warehouse, fact):

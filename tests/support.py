@@ -104,14 +104,14 @@ def land(landing, name, *lines):
 @contextmanager
 def crash_before_publishing(table_name):
     """Stop the enclosed job when it has written a table's new rows but has not made them live."""
-    publish = Table.publish
+    version_with = Table.version_with
 
-    def publish_or_stop(target, *arguments, **options):
+    def go_on_or_stop(target, *arguments, **options):
         if target.name == table_name:
             raise InterruptedError("stopped on purpose")
-        return publish(target, *arguments, **options)
+        return version_with(target, *arguments, **options)
 
-    with mock.patch.object(Table, "publish", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+    with mock.patch.object(Table, "version_with", go_on_or_stop), pytest.raises(Exception, match="stopped on purpose"):
         yield
 
 

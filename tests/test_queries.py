@@ -48,6 +48,7 @@ STATEMENTS = {
     model.shipment_priority_as_of: model_sql.PRIORITY_AT_SHIPMENT,
     model.order_ship_latency: model_sql.HOURS_TO_FIRST_SHIPMENT,
     quality.run_quality_checks: quality_sql.CHECK_RESULTS,
+    quality.check_chosen_tables: quality_sql.CHOSEN_CHECK_RESULTS,
     quality.quarantine_duplicate_hours: quality_sql.QUARANTINE_LOG_AFTER_GATE,
     quality.quarantine_summary: quality_sql.QUARANTINE_SUMMARY,
     quality.quarantine_null_key_hours: quality_sql.NULL_KEY_DECISIONS,

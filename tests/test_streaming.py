@@ -7,6 +7,7 @@ import pytest
 from starloom import schemas
 from starloom.plans.model.sql import ACTORS
 from starloom.session import local_rows
+from starloom.sources import landing as landing_module
 from starloom.sources.snapshot import read_table
 from starloom.streaming import ingest, model, quality, queries, serving
 from starloom.streaming.replay import watch_events
@@ -50,12 +51,28 @@ def test_each_landed_file_is_staged_once(warehouse, landing, lose_last_commit):
     assert values(warehouse.read("staged_events"), "event_id") == ["a", "a", "b"]
 
 
-def test_redeliveries_are_dropped_and_counted_however_late(warehouse, feed, lose_last_commit):
-    flood = feed(ingest.drop_redeliveries, *[{"event_id": "a", "created_at": at(9000)}] * 300)
-    assert ingest.repeats_dropped(flood) == 299
-    assert flood.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+def test_a_stream_spreads_a_huge_file_and_ignores_other_folders(warehouse, landing, monkeypatch, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(landing_module, "BYTES_PER_TASK", 1000)
+    land(landing, "2025-01-01-0", *({"id": number} for number in range(2000)))
+    land(landing, "2025-01-02-0", {"id": "small"})
+    land(landing, "old/2025-01-02-0", {"id": "elsewhere"})
+    ingest.stage_files(warehouse, landing).awaitTermination()
+    stored = warehouse.read("staged_events")
+    assert stored.count() == 2001 and 3 <= len(stored.inputFiles()) <= 6
+
+
+def test_late_redeliveries_are_dropped_and_all_counted(spark, warehouse, feed, lose_last_commit, settings, tmp_path):
+    settings({"spark.sql.streaming.numRecentProgressUpdates": "2"})
+    flood = staged(spark, [{"event_id": "a", "created_at": at(9000)}] * 300)
+    flood.repartition(3).write.parquet(f"{tmp_path}/feed/flood")
+    ingest.drop_redeliveries(warehouse, watch_events(spark, f"{tmp_path}/feed", 1)).awaitTermination()
+    assert rows(warehouse.read("dedup_counts")) == bag((3, 300, 1))
     lose_last_commit()
-    feed(ingest.drop_redeliveries, {"event_id": "a"}, {"event_id": "b", "created_at": at(-9000)})
+    with crash_before_publishing("unique_events"):
+        feed(ingest.drop_redeliveries, {"event_id": "a"}, {"event_id": "b", "created_at": at(-9000)})
+    feed(ingest.drop_redeliveries)
+    assert ingest.repeats_dropped(warehouse) == 300
     assert rows(warehouse.read("unique_events"), "event_id", "created_at") == bag(("a", at(9000)), ("b", at(-9000)))
 
 
