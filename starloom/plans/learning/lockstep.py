@@ -1,9 +1,10 @@
 """Finding accounts that star the same repositories at the same times, without comparing accounts pairwise.
 
-Accounts that take the same step, from one repository to the next within one time window, are linked, and linked
-accounts form a candidate group. The group's targets are the repositories that most of it starred within one
-window, and its members are those who starred most of the targets. Steps and targets count only where the accounts
-supply a large share of the repository's stars in that window: a crowd on a trending repository is not a ring.
+A *place* is a repository during one time window. A MinHash sketch of each account's places proposes pairs of places,
+whatever else the account starred in between. All accounts that were at both are linked, and linked accounts form a
+candidate group. The group's targets are the repositories that most of it starred within one window, and its members
+are those who starred most of the targets. Pairs and targets count only where the accounts supply a large share of
+the stars at those places: a crowd on a trending repository is not a ring.
 """
 
 from __future__ import annotations
@@ -16,20 +17,19 @@ from pyspark.sql import functions as F
 from starloom.functions.conditions import known
 from starloom.functions.events import STAR, is_type
 from starloom.functions.times import date_of, hour_number
+from starloom.operators.duplicates import top_per_key
 from starloom.operators.graphs import connected_components
 from starloom.operators.joins import lookup
-from starloom.operators.ordered import SplitWindow
 from starloom.sources.scratch import materialize
 
-
 COORDINATED = "coordinated"
 INCONCLUSIVE = "inconclusive"
 
 # A star's place: a repository during one time window.
 _PLACE = ["repo_id", "window"]
 
-# An actor's stars of one time slot are sorted in this many blocks.
-_BLOCKS_PER_SLOT = 256
+# An account proposes the pairs among this many of its places, those with the smallest hashes.
+_SKETCH_PLACES = 24
 
 
 @dataclass(frozen=True)
@@ -80,26 +80,43 @@ def lockstep_stars(staged: DataFrame, rules: LockstepRules) -> DataFrame:
 
 
 def _stars_in_company(staged: DataFrame, rules: LockstepRules) -> DataFrame:
-    """Each star once per place that it shares with others: the ``crowd`` there, and where its actor ``came_from``."""
+    """Each star once per place that it shares with others, with the hash of the ``place`` and the ``crowd`` there."""
     stars = staged.where(is_type(STAR) & known("actor_id", "repo_id", "created_at"))
-    stars = stars.groupBy("actor_id", "repo_id").agg(F.min("created_at").alias("starred_at"))
-    stars = stars.withColumn("slot", F.floor(hour_number("starred_at") / rules.tolerance_hours))
-    # Within a slot the order depends on the repository alone, so that shuffling the order of starring hides nothing.
-    block = F.struct("slot", F.pmod(F.xxhash64("repo_id"), F.lit(_BLOCKS_PER_SLOT)).alias("part"))
-    path = SplitWindow(["actor_id"], block, ["repo_id"])
-    stars = materialize(path.previous(stars, F.col("repo_id"), "came_from"))
+    stars = materialize(stars.groupBy("actor_id", "repo_id").agg(F.min("created_at").alias("starred_at")))
+    slot = F.floor(hour_number("starred_at") / rules.tolerance_hours)
     # Windows are two slots long and overlap, so stars within the tolerance always share one.
-    stars = stars.withColumn("window", F.explode(F.array(F.col("slot") - 1, "slot")))
+    stars = stars.withColumn("window", F.explode(F.array(slot - 1, slot)))
     crowds = stars.groupBy(_PLACE).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    return lookup(stars, crowds, _PLACE, "inner")
+    return lookup(stars, crowds, _PLACE, "inner").withColumn("place", F.xxhash64(*_PLACE))
+
+
+def _proposed_pairs(stars: DataFrame, rules: LockstepRules) -> DataFrame:
+    """A ``place`` and an ``other`` at another repository that share two sketches, with the larger ``crowd``."""
+    smallest = top_per_key(stars, ["actor_id"], [F.col("place")], _SKETCH_PLACES, "rank")
+    sketches = smallest.groupBy("actor_id").agg(F.collect_list(F.struct("place", "repo_id", "crowd")).alias("sketch"))
+    pairs = sketches.withColumn("one", F.explode("sketch")).select("one", F.explode("sketch").alias("two"))
+    pairs = pairs.where("one.place < two.place AND one.repo_id != two.repo_id")
+    pairs = pairs.withColumn("crowd", F.greatest("one.crowd", "two.crowd"))
+    possible = pairs.where(_stand_out(F.least("one.crowd", "two.crowd"), rules))
+    counted = possible.groupBy(F.col("one.place").alias("place"), F.col("two.place").alias("other"), "crowd").count()
+    return counted.where("count > 1").drop("count")
 
 
 def _candidate_groups(stars: DataFrame, rules: LockstepRules) -> DataFrame:
-    """Each ``actor_id`` that shares a telling step, with its ``group``. A step's takers are tied to the lowest."""
-    step = [*_PLACE, "came_from", "crowd"]
-    steps = stars.groupBy(step).agg(F.count("*").alias("takers"), F.min("actor_id").alias("neighbour"))
-    links = lookup(stars, steps.where(_stand_out(F.col("takers"), rules)), step, "inner")
-    return connected_components(links.withColumnRenamed("actor_id", "node")).toDF("actor_id", "group")
+    """Each ``actor_id`` that shares a telling pair of places, with its ``group``. Takers are tied to the lowest.
+
+    A few takers may meet by chance, so their links count only among accounts that share no pair with many.
+    """
+    pair, visits = ["place", "other", "crowd"], stars.select("actor_id", "place")
+    at_first = lookup(visits, _proposed_pairs(stars, rules), "place", "inner")
+    at_both = materialize(at_first.join(visits.toDF("actor_id", "other"), ["actor_id", "other"], "left_semi"))
+    takers = at_both.groupBy(pair).agg(F.count("*").alias("takers"), F.min("actor_id").alias("neighbour"))
+    links = lookup(at_both, takers.where(_stand_out(F.col("takers"), rules)), pair, "inner")
+    links, many = materialize(links.withColumnRenamed("actor_id", "node")), F.col("takers") >= rules.min_accounts
+    strong, weak = links.where(many), links.where(~many)
+    for end in ("node", "neighbour"):
+        weak = lookup(weak, strong.select(F.col("node").alias(end)).distinct(), end, "left_anti")
+    return connected_components(strong.unionByName(weak)).toDF("actor_id", "group")
 
 
 def _stars_on_targets(stars: DataFrame, groups: DataFrame, rules: LockstepRules) -> DataFrame:

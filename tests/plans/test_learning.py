@@ -184,3 +184,21 @@ def test_planted_rings_are_found_and_a_trending_crowd_is_not(spark):
     assert rows(members, "group_id", "actor_id") == bag(*((ring[0], actor) for ring in rings for actor in ring))
     totals = lockstep.star_inflation(events).agg(F.sum("star_count"), F.sum("coordinated_stars"))
     assert rows(totals) == bag((len(stars), len(planted)))
+
+
+def test_rings_are_found_whatever_their_accounts_star_between_the_targets(spark):
+    dice = random.Random(11)
+    rings = {covers: range(1000 + 100 * covers, 1020 + 100 * covers) for covers in (0, 1, 5)}
+    stars = [(dice.randrange(900), dice.randrange(150), dice.uniform(0, 180)) for _ in range(2500)]
+    stars += [(actor, 777, dice.uniform(40, 42)) for actor in range(600)]
+    for covers, ring in rings.items():
+        for actor in ring:
+            for target in range(6):
+                stars.append((actor, 500 + 10 * covers + target, 30 * target))
+                stars += [(actor, dice.randrange(150), 30 * target + dice.uniform(1, 29)) for _ in range(covers)]
+    records = [{"actor_id": actor, "repo_id": repo, "created_at": at(hours)} for actor, repo, hours in stars]
+    events = staged(spark, records, event_type="WatchEvent")
+    members = lockstep.star_groups(events).where(F.col("verdict") == lockstep.COORDINATED)
+    planted = [(ring[0], actor) for ring in rings.values() for actor in ring]
+    assert rows(members, "group_id", "actor_id") == bag(*planted)
+    assert rows(lockstep.star_inflation(events).agg(F.sum("coordinated_stars"))) == bag((6 * len(planted),))
