@@ -18,8 +18,10 @@ from starloom.session import build_session, log_reports
 from starloom.sources.scratch import scratch_scope
 from starloom.streaming import queries as streaming
 
+Query = Callable[[SparkSession, str], DataFrame]
 
-def all_queries() -> list[Callable[[SparkSession, str], DataFrame]]:
+
+def all_queries() -> list[Query]:
     """The public functions of every ``queries`` module, from the raw end of the warehouse onwards."""
     return [
         function
@@ -30,9 +32,11 @@ def all_queries() -> list[Callable[[SparkSession, str], DataFrame]]:
 
 
 @scratch_scope()
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the query that the arguments name."""
-    given = _parser().parse_args(arguments)
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, queries: Sequence[Query] = ()
+) -> None:
+    """Run the query that the arguments name, among the given ones or else the warehouse's."""
+    given = _parser(queries or all_queries()).parse_args(arguments)
     result = given.query(spark or build_session(), given.snapshot)
     if given.output:
         result.write.parquet(given.output)
@@ -40,10 +44,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.show(truncate=False)
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser("starloom.catalog", description=__doc__)
+def _parser(queries: Sequence[Query]) -> ArgumentParser:
+    parser = ArgumentParser(description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for query in all_queries():
+    for query in queries:
         command = commands.add_parser(query.__name__, help=query.__doc__.splitlines()[0], description=query.__doc__)
         command.set_defaults(query=query)
         command.add_argument("--snapshot", required=True, help="the folder with one NAME.parquet per table")
