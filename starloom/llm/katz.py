@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
+from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
 
@@ -67,7 +68,7 @@ class KatzModel:
 
     def close(self) -> None:
         """Remove the tables from the shared scratch space."""
-        self.tables.drop()
+        self.tables.close()
 
 
 def good_turing_discounts(frequencies: Mapping[int, int]) -> np.ndarray:
@@ -91,9 +92,8 @@ def train_model(docs: DataFrame, order: int = 2, passes: int = 2, block_bytes: i
     spark, texts = docs.sparkSession, texts_of(docs)
     shards = max(1, math.ceil(texts.agg(total(F.octet_length("text"))).first()[0] / block_bytes))
     tables = BucketedTable(local_rows(spark, [], _TABLE_ROWS), "shard", ["name", "order"])
-    with workspace(spark, _SETTINGS):
-        first, *others = _count_ngrams(texts, order, shards, passes, block_bytes)
-        counts = BucketedTable(first, "block", ["order"])
+    first, *others = _count_ngrams(texts, order, shards, passes, block_bytes)
+    with workspace(spark, _SETTINGS), closing(BucketedTable(first, "block", ["order"])) as counts:
         for share in others:
             counts.append(share)
         sums = [F.sum("tokens"), F.sum("ngrams"), *(F.sum(F.get("frequencies", r)) for r in range(MAX_DISCOUNTED + 2))]
@@ -103,7 +103,6 @@ def train_model(docs: DataFrame, order: int = 2, passes: int = 2, block_bytes: i
             discounts = good_turing_discounts(dict(enumerate(frequencies)))
             tables.append(_context_tables(ngrams, tables.read(), length, discounts, shards))
             tables.append(_ngram_tables(ngrams, tables.read(), length, discounts, shards))
-        counts.drop()
     return KatzModel(order, shards, *summary.get(1, [0, 0])[:2], tables)
 
 

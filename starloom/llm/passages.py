@@ -16,13 +16,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import binary_array, blocks, bytes_of, hash_spans, offsets_of, ranges, run_starts
+from starloom.llm.arrays import binary_array, blocks, bytes_of, combine, eight_bytes, offsets_of, ranges, run_starts
 from starloom.llm.documents import attach, texts_of, without_spans
 from starloom.llm.suffix_index import SEED_BYTES, SuffixIndex, find_anchors
 from starloom.llm.workspace import workspace
 from starloom.operators.joins import lookup, measured_key_set
 from starloom.sources.scratch import materialize
 
+_CONTEXTS_AT_ONCE = 1 << 14
 _CONTEXTS = "seed long, context binary, lead int, places array<struct<doc_id: long, start: int>>"
 _REPEATS = "places array<struct<doc_id: long, start: int>>, first int, last int"
 
@@ -71,28 +72,37 @@ def _contexts(matched: DataFrame, min_length: int) -> DataFrame:
         for block in blocks(batches):
             data, offsets = bytes_of(block["text"])
             anchors = find_anchors(data, offsets, min_length)
-            seeds = hash_spans(data, anchors.positions, anchors.positions + SEED_BYTES).view(np.int64)
+            eights = eight_bytes(data)
+            seeds = reduce(combine, (eights[anchors.positions + skip] for skip in range(0, SEED_BYTES, 8)))
             listed = block["positions"]
             reported = listed.flatten().to_numpy() + np.repeat(offsets[:-1], listed.value_lengths().to_numpy())
-            chosen = np.flatnonzero(np.isin(seeds, seeds[np.isin(anchors.positions, reported)]))
-            starts, lengths = anchors.starts[chosen], (anchors.ends - anchors.starts)[chosen]
-            contexts = binary_array(data[ranges(starts, lengths)], offsets_of(lengths)).dictionary_encode()
-            order = np.argsort(contexts.indices.to_numpy(), kind="stable")
-            firsts, rows = run_starts(contexts.indices.to_numpy()[order]), anchors.rows[chosen[order]]
-            places = [block["doc_id"].take(rows), (starts[order] - offsets[rows]).astype(np.int32)]
-            places = pa.StructArray.from_arrays(places, ["doc_id", "start"])
-            yield pa.record_batch(
-                {
-                    "seed": seeds[chosen[order[firsts]]],
-                    "context": contexts.dictionary,
-                    "lead": (anchors.positions - anchors.starts)[chosen[order[firsts]]].astype(np.int32),
-                    "places": pa.ListArray.from_arrays(np.r_[firsts, len(order)].astype(np.int32), places),
-                }
-            )
+            chosen = np.flatnonzero(np.isin(seeds, np.unique(seeds[np.isin(anchors.positions, reported)])))
+            # In a text that stutters, every byte is an anchor.
+            for start in range(0, len(chosen), _CONTEXTS_AT_ONCE):
+                yield _context_rows(block, anchors, seeds, chosen[start : start + _CONTEXTS_AT_ONCE])
 
     return matched.mapInArrow(cut, _CONTEXTS)
 
 
+def _context_rows(block: pa.RecordBatch, anchors: Anchors, seeds: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
+    data, offsets = bytes_of(block["text"])
+    lengths = anchors.ends[chosen] - anchors.starts[chosen]
+    contexts = binary_array(data[ranges(anchors.starts[chosen], lengths)], offsets_of(lengths)).dictionary_encode()
+    order = np.argsort(contexts.indices.to_numpy(), kind="stable")
+    firsts, chosen = run_starts(contexts.indices.to_numpy()[order]), chosen[order]
+    rows, examples = anchors.rows[chosen], chosen[firsts]
+    starts = (anchors.starts[chosen] - offsets[rows]).astype(np.int32)
+    places = pa.StructArray.from_arrays([block["doc_id"].take(rows), starts], ["doc_id", "start"])
+    return pa.record_batch(
+        {
+            "seed": seeds[examples].view(np.int64),
+            "context": contexts.dictionary,
+            "lead": (anchors.positions[examples] - anchors.starts[examples]).astype(np.int32),
+            "places": pa.ListArray.from_arrays(np.r_[firsts, len(order)].astype(np.int32), places),
+        }
+    )
+
+
 def _repeats_by_sorting(contexts: DataFrame, min_length: int) -> DataFrame:
     """Per context that holds repeated strings, where the ``first`` and the ``last`` of them start in it."""
 

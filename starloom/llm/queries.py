@@ -124,6 +124,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", size, "base_score", "score")
 
 
+QUERIES = (
+    document_languages,
+    quality_selection,
+    repeated_passages,
+    pseudonymised_documents,
+    near_duplicates,
+    benchmark_contamination,
+    token_round_trip,
+    nearest_embeddings,
+    repeated_lines,
+    language_model_scores,
+)
+
+
 def _in_fold(number: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == number
 

@@ -84,7 +84,7 @@ class SuffixIndex:
     def close(self) -> None:
         """Remove all levels."""
         while self.levels:
-            self.levels.pop().table.drop()
+            self.levels.pop().table.close()
 
 
 def find_anchors(data: np.ndarray, offsets: np.ndarray, min_length: int) -> Anchors:
@@ -136,6 +136,6 @@ def _merged(older: Level, newer: Level) -> Level:
         *(F.coalesce(f"older.{name}", f"newer.{name}").alias(name) for name in ("doc_id", "position")),
     )
     level = Level(older.batches + newer.batches, BucketedTable(rows, "prefix"))
-    older.table.drop()
-    newer.table.drop()
+    older.table.close()
+    newer.table.close()
     return level

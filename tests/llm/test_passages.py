@@ -41,7 +41,7 @@ def corpus(length):
         f"<{exact[:length]}>{exact[-length + 1 :]}",
         f"[{exact[:length]}]{exact[-length + 1 :]}",
         *[halves, halves[: length // 2], halves[length // 2 :]],
-        *["y" * length, "z" * (length + 1), "start " + "ha " * 3000 + "end"],
+        *["y" * length, "z" * (length + 1), "start " + "ha " * 100_000 + "end"],
         prose(6, 100) + prose(7, 40_000) + prose(6, 100),
     ]
 
