@@ -48,7 +48,8 @@ def _parser(queries: Sequence[Query]) -> ArgumentParser:
     parser = ArgumentParser(description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="QUERY")
     for query in queries:
-        command = commands.add_parser(query.__name__, help=query.__doc__.splitlines()[0], description=query.__doc__)
+        summary = query.__doc__.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(query.__name__, help=summary, description=query.__doc__)
         command.set_defaults(query=query)
         command.add_argument("--snapshot", required=True, help="the folder with one NAME.parquet per table")
         command.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")

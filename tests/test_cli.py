@@ -4,7 +4,7 @@ import pytest
 
 from starloom.cli import main
 from starloom.plans.serving.refresh import SERVING_TABLES
-from tests.support import at, bag, crash_before_publishing, january, land, rows, values
+from tests.support import at, bag, crash_before_publishing, facts, january, land, rows, values
 
 
 @pytest.fixture
@@ -58,3 +58,16 @@ def test_an_update_that_stopped_is_completed_without_touching_old_facts(command,
     assert rows(warehouse.read("pr_merge_latency"), "repo_key", "latency_hours") == bag((1, 12), (2, 12))
     for name, served in SERVING_TABLES.items():
         assert rows(warehouse.read(name)) == rows(served.compute(fact)), name
+
+
+def test_chosen_checks_compaction_and_the_list_of_expendable_folders(spark, warehouse, tmp_path, capsys):
+    def run(job, *options):
+        return main([job, "--warehouse", warehouse.root, *options], spark)
+
+    small = [warehouse.table("fact_events").append(facts(spark, [{"event_id": name}])) for name in "ab"]
+    listed = tmp_path / "checks.json"
+    listed.write_text('[{"kind": "uniqueness", "name": "ids", "table": "fact_events", "column": "event_id"}]')
+    assert [run("compact"), run("verify", "--checks", str(listed)), run("expendable")] == [0, 0, 0]
+    assert capsys.readouterr().out == ""
+    assert run("expendable", "--kept-versions", "0") == 0
+    assert capsys.readouterr().out.split() == [build.folder.path for build in small]
