@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import binary_array, blocks, bytes_of, combine, eight_bytes, offsets_of, ranges, run_starts
 from starloom.llm.documents import attach, texts_of, without_spans
-from starloom.llm.suffix_index import SEED_BYTES, SuffixIndex, find_anchors
+from starloom.llm.suffix_index import SEED_BYTES, Anchors, SuffixIndex, find_anchors
 from starloom.llm.workspace import workspace
 from starloom.operators.joins import lookup, measured_key_set
 from starloom.sources.scratch import materialize

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starloom import catalog
 from starloom.llm import queries, sql
 from starloom.sources.snapshot import read_table
 from tests.llm.support import by_id
@@ -77,3 +78,9 @@ def test_the_language_model_beats_word_frequencies_on_held_out_text(spark, sampl
     held_out = queries.language_model_scores(spark, sample_snapshot).where("held_out")
     score, base = held_out.agg(F.sum("score"), F.sum("base_score")).first()
     assert base < score < 0
+
+
+def test_the_help_lists_every_query(capsys):
+    with pytest.raises(SystemExit):
+        catalog.main(["--help"], queries=queries.QUERIES)
+    assert {query.__name__ for query in queries.QUERIES} <= set(capsys.readouterr().out.split())
