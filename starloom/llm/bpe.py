@@ -26,7 +26,7 @@ from starloom.llm.arrays import NOT_WHITESPACE, binary_array, blocks, bytes_of,
 from starloom.llm.documents import texts_of
 from starloom.llm.merges import BYTE_SYMBOLS, MergeTransducer
 
-STEP_BYTES = 1 << 22
+STEP_BYTES = 1 << 20
 
 # The words of a byte-level tokenizer whose file names no pattern of its own.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

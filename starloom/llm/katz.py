@@ -45,11 +45,8 @@ _TABLE_ROWS = "shard long, key binary, value binary, name string, order long"
 _COUNTS = "context binary, suffix binary, count binary"
 _CONTEXT_SUMS = ("total", "freed", "covered")
 
-# Rows here take megabytes each, so batches are limited by their size.
-_SETTINGS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+# The hashes of frequent words recur far apart, which the default codec would not notice.
+_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 @dataclass(frozen=True)

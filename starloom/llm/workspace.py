@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A join of two sorted tables scans them side by side without sorting them again.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # Rows may take megabytes each, so batches are limited by their size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
 }
 
 
