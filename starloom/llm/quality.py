@@ -3,6 +3,7 @@
 Two bag-of-n-grams models over hashed unigrams and bigrams are fitted, one to text of the wanted kind and one to
 the raw corpus. A document's importance weight is the ratio of its likelihoods under them. Taking the top k after
 adding Gumbel noise to the log weights draws k documents without replacement, in proportion to their weights.
+A second ratio, in ``toxic_words``, then rejects the drawn documents that are well written but toxic.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import WHITESPACE, blocks, bytes_of, combine, split_words, sums_between
 from starloom.llm.documents import attach, texts_of
+from starloom.llm.toxic_words import ToxicWords, fit_toxic_words
 from starloom.llm.workspace import workspace
 from starloom.operators.ordered import number_rows
 from starloom.sources.scratch import materialize, materialize_counted
@@ -58,17 +60,18 @@ def fit_log_ratios(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
     return ratios
 
 
-def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Each row's ``log_weight``, the sum of the log ratios of all its n-grams; 0 for a null or blank text."""
-    shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
+def importance_weights(docs: DataFrame, log_ratios: np.ndarray, toxic_words: ToxicWords) -> DataFrame:
+    """Each row's ``log_weight``, the sum of the log ratios of all its n-grams, and whether it is ``toxic``."""
+    shared = docs.sparkSession.sparkContext.broadcast((log_ratios, vars(toxic_words)))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ratios, markers = shared.value[0], ToxicWords(**shared.value[1])
         for block in blocks(batches):
             buckets, bounds = _ngram_buckets(block["text"])
-            weights = sums_between(shared.value.take(buckets), bounds)
-            yield pa.record_batch({"doc_id": block["doc_id"], "log_weight": weights})
+            weights, toxic = sums_between(ratios.take(buckets), bounds), markers.log_odds(block["text"]) > 0
+            yield pa.record_batch({"doc_id": block["doc_id"], "log_weight": weights, "toxic": toxic})
 
-    return texts_of(docs).mapInArrow(weigh, "doc_id long, log_weight double")
+    return texts_of(docs).mapInArrow(weigh, "doc_id long, log_weight double, toxic boolean")
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
@@ -80,28 +83,35 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / (1 << 52)
     arrival = F.log(-F.log(uniform)) - F.col("log_weight")
     ranked = number_rows(weights.withColumn("arrival", arrival), ["arrival", "doc_id"], "rank")
-    return ranked.select("doc_id", "log_weight", "rank", (F.col("rank") <= k).alias("kept"))
+    return ranked.drop("arrival").withColumn("kept", F.col("rank") <= k)
 
 
-def select_by_quality(docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 0) -> DataFrame:
+def select_by_quality(
+    docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 0, reject_toxic: bool = True
+) -> DataFrame:
     """Resample a ``share`` of the documents towards those labelled good: ``log_weight``, ``rank`` and ``kept``.
 
     ``labels`` give some documents a ``quality`` and a ``toxic`` flag of 0 or 1. The target is what has quality 1
     and is not flagged. Where labels of a document disagree the worse counts, and a null says nothing. By default
-    the share kept is the share of quality 1 among the labelled documents of this corpus, or all without labels.
+    the share drawn is the share of quality 1 among the labelled documents of this corpus, or all without labels.
+    A document whose words are more like the flagged ones' is ``toxic``, and with ``reject_toxic`` is never kept.
+    Labels only train the models: a labelled document is judged by its text like any other.
 
     There is one row per ``doc_id``. A repeated row counts repeatedly in the models but is drawn once. A null or
-    blank text has log weight 0, which places it after text like the target's and before text unlike it.
+    blank text has log weight 0, which places it after text like the target's and before text unlike it, and is
+    not toxic.
     """
     with workspace(docs.sparkSession) as keep:
         worst = F.min(F.col("quality").cast("int")).alias("quality"), F.max(F.col("toxic").cast("int")).alias("toxic")
         verdicts = materialize(labels.groupBy("doc_id").agg(*worst))
         ratios = fit_log_ratios(docs, verdicts.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)))
-        weights = importance_weights(docs, ratios).groupBy("doc_id").agg(F.min("log_weight").alias("log_weight"))
+        weights = importance_weights(docs, ratios, fit_toxic_words(docs, verdicts)).groupBy("doc_id")
+        weights = weights.agg(F.min("log_weight").alias("log_weight"), F.bool_or("toxic").alias("toxic"))
         weights, documents = materialize_counted(weights)
         if share is None:
             share = verdicts.join(weights, "doc_id", "semi").agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
-        return keep(gumbel_top_k(weights, round(share * documents), seed))
+        drawn = gumbel_top_k(weights, round(share * documents), seed)
+        return keep(drawn.withColumn("kept", F.col("kept") & ~F.col("toxic")) if reject_toxic else drawn)
 
 
 def _ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

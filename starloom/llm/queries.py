@@ -47,7 +47,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's importance weight, and whether resampling towards the well-labelled documents keeps it."""
+    """Every document's importance weight, whether it is toxic, and whether resampling towards good text keeps it."""
     return select_by_quality(*read_tables(spark, data_dir, "documents", "labels"))
 
 

@@ -20,6 +20,27 @@ def test_unlabelled_junk_is_rejected_and_unlabelled_prose_kept(spark):
     assert sorted(row.rank for row in found.values()) == list(range(1, 101))
 
 
+def test_fluent_toxic_text_is_rejected_but_not_the_other_words_of_its_copies(spark):
+    # "Grobnik" and "zurfle" are insults made up for the test.
+    def insulting(seed, insult):
+        return " ".join(f"{prose(seed + part, 50)} {insult}" for part in (1000, 2000, 3000))
+
+    clean = [prose(seed, 150) for seed in range(200)]
+    toxic = [insulting(seed, ("grobnik", "zurfle")[seed % 2]) for seed in range(16)]
+    copies = [f"{insulting(50, 'zurfle')} harbour lantern {number}" for number in range(30)]
+    known = labels(spark, *((number, 1, int(number >= 200)) for number in range(246)))
+    unseen = [insulting(60, "Grobnik!"), insulting(61, "zurfle"), "harbour lantern", f"{prose(62, 5000)} zurfle"]
+    docs = documents(spark, [*clean, *toxic, *copies, *unseen, *ODD_TEXTS])
+    found = by_id(select_by_quality(docs, known))
+    assert {number for number, row in found.items() if row.toxic} == set(range(200, 248))
+    assert all(row.kept != row.toxic for row in found.values())
+
+
+def test_nothing_is_toxic_if_every_label_is(spark):
+    known = labels(spark, *((number, 1, 1) for number in range(10)))
+    assert all(row.kept for row in select_by_quality(documents(spark, [prose(0, 20)] * 10), known).collect())
+
+
 def test_draws_follow_the_weights_and_not_the_partitioning(spark):
     weights = spark.range(40_000).selectExpr("id AS doc_id", "id % 2 * ln(3) AS log_weight")
 

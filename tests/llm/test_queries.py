@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 
 from starloom import catalog
 from starloom.llm import queries, sql
-from starloom.sources.snapshot import read_table
+from starloom.llm.quality import select_by_quality
+from starloom.sources.snapshot import read_table, read_tables
 from tests.llm.support import by_id
 from tests.support import assert_matches_sql
 
@@ -39,12 +40,26 @@ def test_held_out_languages_are_right(spark, sample_snapshot, docs):
 
 
 def test_selection_agrees_with_the_labels_of_documents_outside_the_target(spark, sample_snapshot):
-    outside = read_table(spark, sample_snapshot, "labels").where("quality = 0 OR toxic = 1")
-    judged = queries.quality_selection(spark, sample_snapshot).join(outside, "doc_id")
+    texts, labels = read_tables(spark, sample_snapshot, "documents", "labels")
+    outside = labels.where("quality = 0 OR toxic = 1")
+    judged = select_by_quality(texts, labels, reject_toxic=False).join(outside, "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.95 and kept[0] <= 0.1
 
 
+def test_selection_rejects_held_out_junk_and_toxic_text_and_keeps_the_clean(spark, large_snapshot):
+    texts, labels = read_tables(spark, large_snapshot, "documents", "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 0
+    judged = select_by_quality(texts, labels.where(~held_out)).drop("toxic").join(labels.where(held_out), "doc_id")
+    kept = {row[:2]: row[2] for row in judged.groupBy("quality", "toxic").agg(F.expr("avg(int(kept))")).collect()}
+    assert kept[1, 0] >= 0.98 and kept[1, 1] <= 0.1 and kept[0, 0] <= 0.1
+
+
+def test_the_selection_query_keeps_nothing_that_it_calls_toxic(spark, sample_snapshot):
+    toxic = queries.quality_selection(spark, sample_snapshot).where("toxic").collect()
+    assert toxic and not any(row.kept for row in toxic)
+
+
 def test_no_address_phone_or_card_number_survives(spark, sample_snapshot):
     def values(rows):
         pattern = r"[\w.]+@[\w.]+\w|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b\d{1,3}(?:\.\d{1,3}){3}\b"
