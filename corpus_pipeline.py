@@ -20,7 +20,7 @@ from starloom.sources.snapshot import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resampling towards the well-labelled ones rejects. Without labels, all stay."""
+    """Drop what resampling towards the well-labelled documents rejects as poor or toxic. Without labels, all stay."""
     return _kept(docs, select_by_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
