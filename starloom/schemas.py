@@ -79,7 +79,7 @@ DEDUP_COUNTS = struct(batches=LONG, rows_read=LONG, rows_kept=LONG)
 REPEATED_IDS = struct(partition_hour=TIME, event_id=TEXT, copies=LONG)
 LIVE_QUARANTINE_LOG = struct(partition_hour=TIME, reason=TEXT, detail_count=LONG, extra_rows=LONG)
 LIVE_ACTORS = struct(actor_id=LONG, actor_key=LONG, actor_login=TEXT, is_bot=BOOLEAN, last_seen_at=TIME)
-REPO_SIGHTINGS = struct(repo_id=LONG, created_at=TIME, repo_name=TEXT, week_start=DATE)
+REPO_SIGHTINGS = struct(repo_id=LONG, created_at=TIME, repo_name=TEXT, shelf=LONG)
 LIVE_REPO_VERSIONS = struct(
     repo_id=LONG, version_number=LONG, repo_name=TEXT, valid_from=TIME, valid_to=TIME, is_current=BOOLEAN
 )

@@ -12,7 +12,7 @@ table that it replaces, and a job that dies before the switch leaves the table a
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from itertools import islice
 from typing import NamedTuple, NoReturn
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.functions.conditions import is_among
 from starloom.session import local_rows
 from starloom.sources.storage import Folder, NewFolder
 from starloom.sources.versions import Pointers, StaleBuildError, Version
@@ -81,6 +82,16 @@ class Table:
         """How many changes have been published; 0 if the table does not exist yet."""
         return self._live.number
 
+    @property
+    def properties(self) -> Mapping[str, int | str]:
+        """What writers have noted when publishing. A property stays until it is given a new value."""
+        return self._live.properties
+
+    @property
+    def is_adopted(self) -> bool:
+        """Whether some live rows lie in files outside the table's own folders."""
+        return self._live.adopted_path is not None
+
     def live_paths(self) -> list[str]:
         """The folders that hold the live rows, apart from adopted files."""
         paths = []
@@ -134,6 +145,9 @@ class Table:
 
     def read(self) -> DataFrame:
         """The live rows; none if the table does not exist yet."""
+        return self._scan()
+
+    def _scan(self) -> DataFrame:
         parts = []
         if self._live.adopted_path:
             parts.append(self.spark.read.schema(self.schema).parquet(self._live.adopted_path))
@@ -159,16 +173,21 @@ class Table:
         stored = self.spark.read.load(folder.path, self.file_format, rows.schema).select(rows.columns)
         return Build(folder, self.version, written.get["rows"], stored)
 
-    def publish(self, build: Build, replacing: Iterable | None = None, batch: BatchId | None = None) -> Build:
+    def publish(
+        self, build: Build, replacing: Iterable | None = None, batch: BatchId | None = None, **properties: int | str
+    ) -> Build:
         """Make a build live in one step.
 
         It takes the place of the whole table or, if ``replacing`` is given, of those partition values only.
-        A micro-batch's identity is recorded in the same step, so that a replay can be recognised.
+        A micro-batch's identity is recorded in the same step, so that a replay can be recognised. So are
+        the ``properties``.
         """
-        publish_together({self: self.version_with(build, replacing, batch)})
+        publish_together({self: self.version_with(build, replacing, batch, **properties)})
         return build
 
-    def version_with(self, build: Build, replacing: Iterable | None = None, batch: BatchId | None = None) -> Version:
+    def version_with(
+        self, build: Build, replacing: Iterable | None = None, batch: BatchId | None = None, **properties: int | str
+    ) -> Version:
         """The version that :meth:`publish` would make live."""
         if build.base_version != self.version or self._folder.names(f"discarded/{build.folder.name}"):
             raise StaleBuildError(f"{self._folder.path} has moved on since {build.folder.name} was built")
@@ -177,7 +196,8 @@ class Table:
         if build.row_count:
             builds[build.folder.name] = build.folder.names("*=*") if self.partition_by else []
         batches = {**self._live.batches_by_stream, **dict([batch] if batch else [])}
-        return replace(kept, partitions_by_build=builds, batches_by_stream=batches)
+        properties = self._live.properties | properties
+        return replace(kept, partitions_by_build=builds, batches_by_stream=batches, properties=properties)
 
     def refuse(self, build: Build, reason: str) -> NoReturn:
         """Discard a build of this run that failed its check, and tell the caller."""
@@ -192,6 +212,24 @@ class Table:
         """Add rows without rewriting any."""
         return self.publish(self.build(rows), replacing=(), batch=batch)
 
+    def append_folding(
+        self,
+        rows: DataFrame,
+        max_builds: int,
+        batch: BatchId | None = None,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        **properties: int | str,
+    ) -> Build:
+        """Add rows and, in the same step, rewrite through ``fold`` each partition that lies in ``max_builds`` builds.
+
+        However often a stream appends, a partition thus has few files and the pointer few entries for it.
+        """
+        crowded = [value for value, paths in self.live_partitions().items() if len(paths) >= max_builds]
+        if crowded:
+            piled_up = self._scan().where(is_among(F.col(self.partition_by).cast("string"), crowded))
+            rows = fold(piled_up).unionByName(rows)
+        return self.publish(self.build(rows.hint("rebalance", self.partition_by)), crowded, batch, **properties)
+
     def replace_partitions(self, rows: DataFrame, values: Iterable) -> Build:
         """Add rows and retire the named partitions' earlier rows, also where no new row takes their place."""
         return self.publish(self.build(rows), replacing=values)

@@ -4,52 +4,79 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom import schemas
 from starloom.operators.duplicates import first_per_key
+from starloom.operators.joins import measured_key_set
 from starloom.sources.table import BatchId, Table
 
 # A change with this column set removes its key from the table.
 WITHDRAWN = "withdrawn"
 
+# The appends that may pile up in one partition before they are folded.
+MAX_BUILDS = 32
+
+_BOOKKEEPING = {"sequence": schemas.LONG, WITHDRAWN: schemas.BOOLEAN, "bucket": schemas.INT}
+
 
 class UpsertTable(Table):
     """A table with one row per key. Changes are appended, and readers take each key's latest.
 
-    Once ``max_builds`` sets of changes have piled up they are folded into one, which bounds the cost of reading.
+    Rows lie in ``buckets`` folders by the hash of the first key, and a lookup opens only those that it needs. Once
+    ``max_builds`` sets of changes have piled up in a bucket they are folded into one, which bounds the cost of reading.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], max_builds: int = 32):
-        super().__init__(spark, path, schemas.struct(*schema, **{"sequence": schemas.LONG, WITHDRAWN: schemas.BOOLEAN}))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        buckets: int = 1,
+        max_builds: int = MAX_BUILDS,
+    ):
+        super().__init__(spark, path, schemas.struct(*schema, **_BOOKKEEPING), "bucket")
         self.keys = list(keys)
+        self.buckets = buckets
         self.max_builds = max_builds
 
-    def read_changes(self) -> DataFrame:
-        """All stored changes, superseded ones included."""
-        return super().read()
-
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in its (key) columns."""
-        changes = self.read_changes()
+        """The current rows, or only those that agree with a row of ``matching``, which holds leading key columns."""
+        changes = self._scan()
         if matching is not None:
+            matching, touched = measured_key_set(matching, F.collect_set(self._bucket()))
+            if self._is_bucketed():
+                changes = changes.where(F.col("bucket").isin(list(touched or [])))
             wanted = matching.toDF(*(f"wanted_{name}" for name in matching.columns))
             agree = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in matching.columns]
             changes = changes.join(wanted, agree, "left_semi")
-        return self._current(changes).drop("sequence", WITHDRAWN)
+        return self._current(changes).drop(*_BOOKKEEPING)
 
-    def upsert(self, changes: DataFrame, batch: BatchId | None = None) -> None:
-        """Insert, overwrite or withdraw one row per key, in one step. A batch that is stored already is ignored."""
+    def upsert(self, changes: DataFrame, batch: BatchId | None = None, **properties: int | str) -> None:
+        """Insert, overwrite or withdraw one row per key, in one step. A batch that is stored already is ignored.
+
+        A table that was stored with another number of buckets is dealt anew as a whole.
+        """
         if batch and self.has_batch(batch):
             return
         withdrawn = F.col(WITHDRAWN) if WITHDRAWN in changes.columns else F.lit(False)
-        changes = changes.withColumns({"sequence": F.lit(self.version + 1), WITHDRAWN: withdrawn})
-        if len(self.live_paths()) < self.max_builds:
-            self.append(changes, batch)
+        added = {"sequence": F.lit(self.version + 1), WITHDRAWN: withdrawn, "bucket": self._bucket()}
+        changes, properties = changes.withColumns(added), {**properties, "buckets": self.buckets}
+        if self._is_bucketed():
+            self.append_folding(changes, self.max_builds, batch, self._current, **properties)
         else:
-            self.replace(self._current(self.read_changes().unionByName(changes)), batch)
+            whole = self._current(self._scan().unionByName(changes)).withColumn("bucket", self._bucket())
+            self.publish(self.build(whole.hint("rebalance", "bucket")), batch=batch, **properties)
+
+    def _is_bucketed(self) -> bool:
+        return not self.version or self.properties.get("buckets") == self.buckets
+
+    def _bucket(self) -> Column:
+        key = self.schema[self.keys[0]]
+        return F.pmod(F.hash(F.col(key.name).cast(key.dataType)), F.lit(self.buckets))
 
     def _current(self, changes: DataFrame) -> DataFrame:
         return first_per_key(changes, self.keys, [F.desc("sequence")]).where(~F.col(WITHDRAWN))

@@ -21,13 +21,14 @@ class StaleBuildError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """What one version of a table consists of."""
+    """What one version of a table consists of. ``properties`` are small facts that change in one step with it."""
 
     number: int = 0
     partitions_by_build: dict[str, list[str]] = field(default_factory=dict)
     partly_replaced: list[str] = field(default_factory=list)
     adopted_path: str | None = None
     batches_by_stream: dict[str, int] = field(default_factory=dict)
+    properties: dict[str, int | str] = field(default_factory=dict)
 
 
 class Pointers:

@@ -15,12 +15,13 @@ from starloom.sources.versions import Pointers
 
 
 class Layout(NamedTuple):
-    """How a table is stored. One with ``keys`` takes upserts."""
+    """How a table is stored. One with ``keys`` takes upserts, and is dealt into ``buckets`` by the first."""
 
     schema: StructType
     partition_by: str | None = None
     file_format: str = "parquet"
     keys: tuple[str, ...] = ()
+    buckets: int = 1
 
 
 LAYOUTS = {
@@ -49,9 +50,9 @@ LAYOUTS = {
     "dedup_counts": Layout(schemas.DEDUP_COUNTS),
     "repeated_ids": Layout(schemas.REPEATED_IDS, keys=("partition_hour", "event_id")),
     "live_quarantine_log": Layout(schemas.LIVE_QUARANTINE_LOG, keys=("partition_hour",)),
-    "live_actors": Layout(schemas.LIVE_ACTORS, keys=("actor_id",)),
-    "repo_sightings": Layout(schemas.REPO_SIGHTINGS, "week_start"),
-    "live_repo_versions": Layout(schemas.LIVE_REPO_VERSIONS, keys=("repo_id", "version_number")),
+    "live_actors": Layout(schemas.LIVE_ACTORS, keys=("actor_id",), buckets=32),
+    "repo_sightings": Layout(schemas.REPO_SIGHTINGS, "shelf"),
+    "live_repo_versions": Layout(schemas.LIVE_REPO_VERSIONS, keys=("repo_id", "version_number"), buckets=32),
     "hourly_type_counts": Layout(schemas.HOURLY_TYPE_COUNTS, keys=("partition_hour", "event_type")),
     "live_pr_latency": Layout(schemas.LIVE_PR_LATENCY, keys=("repo_id", "pr_number")),
     "hourly_star_tallies": Layout(schemas.HOURLY_STAR_TALLIES),
@@ -81,7 +82,7 @@ class Warehouse:
         def opened(name: str) -> Table:
             layout, path = LAYOUTS[name], f"{self.root}/{name}"
             if layout.keys:
-                return UpsertTable(self.spark, path, layout.schema, layout.keys)
+                return UpsertTable(self.spark, path, layout.schema, layout.keys, layout.buckets)
             pointers = model if name in _MODEL else None
             return Table(self.spark, path, layout.schema, layout.partition_by, layout.file_format, pointers)
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import operator
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.conditions import known
 from starloom.functions.events import is_bot
-from starloom.functions.times import instant, week_of
+from starloom.functions.times import date_of
 from starloom.operators.duplicates import latest_value
 from starloom.operators.history import mark_current, versions
 from starloom.operators.joins import lookup, measured_key_set
@@ -18,14 +19,17 @@ from starloom.operators.ordered import number_rows
 from starloom.plans.model.facts import by_date, fact_events
 from starloom.plans.model.keys import actor_keys, greatest_key, repo_keys
 from starloom.plans.quality.quarantine import outside_quarantine
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_counted
 from starloom.sources.table import BatchId, Table
-from starloom.sources.upserts import UpsertTable
+from starloom.sources.upserts import MAX_BUILDS, UpsertTable
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import start_stream
 
 _SIGHTING = ("repo_id", "created_at", "repo_name")
 
+# Each week's sightings lie on this many shelves, by the hash of the repository.
+_SHELVES_PER_WEEK = 8
+
 
 def track_actors(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each actor's latest login in ``live_actors``. A key, once given, stays; an older event changes nothing."""
@@ -36,11 +40,11 @@ def track_actors(warehouse: Warehouse, events: DataFrame, every: str | None = No
         seen = materialize(seen.select("actor_id", sighting.alias("new")))
         stored = actors.read(matching=seen.select("actor_id")).select("actor_id", "actor_key", sighting.alias("old"))
         changed = stored.join(seen, "actor_id", "right").where(F.isnull("actor_key") | (F.col("new") > F.col("old")))
-        changed = materialize(changed.select("actor_id", "actor_key", "new.*"))
-        last_key = greatest_key(actors.read_changes(), "actor_key")
+        changed, unkeyed = materialize_counted(changed.select("actor_id", "actor_key", "new.*"), F.isnull("actor_key"))
+        last_key = actors.properties.get("last_key") or greatest_key(actors.read(), "actor_key")
         newcomers = number_rows(changed.where(F.isnull("actor_key")), ["actor_id"], "actor_key", after=last_key)
         keyed = changed.where(known("actor_key")).unionByName(newcomers)
-        actors.upsert(keyed.withColumn("is_bot", is_bot("actor_login")), batch)
+        actors.upsert(keyed.withColumn("is_bot", is_bot("actor_login")), batch, last_key=last_key + unkeyed)
 
     logins = events.select("actor_id", "actor_login", F.col("created_at").alias("last_seen_at"))
     return start_stream(logins.where(known("actor_id")), warehouse, "live_actors", write, every=every)
@@ -50,13 +54,17 @@ def track_repo_names(warehouse: Warehouse, events: DataFrame, every: str | None
     """Keep each repository's name history in ``live_repo_versions``, whatever order its events arrive in.
 
     A late event can split a version, and the old name then resumes at a time that the versions do not show.
-    All sightings are therefore kept, in a table by week because a busy repository has too many for one state row.
+    All sightings are therefore kept, in a table because a busy repository has too many for one state row. Its
+    folders, the shelves, divide both the weeks and the repositories, so one very late event opens few of them.
     """
 
     def write(history: UpsertTable, batch_events: DataFrame, batch: BatchId) -> None:
         sightings = warehouse.table("repo_sightings")
-        fresh = batch_events.distinct().withColumn("week_start", week_of("created_at"))
-        fresh = materialize(fresh) if sightings.has_batch(batch) else sightings.append(fresh, batch).rows
+        if sightings.version and sightings.properties.get("shelves") != _SHELVES_PER_WEEK:
+            raise ValueError(f"{warehouse.root} has repo_sightings in another layout; stream into a new warehouse")
+        fresh = materialize(batch_events.distinct().withColumn("shelf", _shelf("created_at")))
+        if not sightings.has_batch(batch):
+            sightings.append_folding(fresh, MAX_BUILDS, batch, shelves=_SHELVES_PER_WEEK)
         stored = materialize(history.read(matching=fresh.select("repo_id").distinct()))
         history.upsert(_revised_versions(stored, sightings.read(), fresh), batch)
 
@@ -69,20 +77,33 @@ def _revised_versions(stored: DataFrame, sightings: DataFrame, fresh: DataFrame)
 
     New sightings never lower the number of versions, so every stored row is overwritten and none is left over.
     """
-    disturbed, earliest = _disturbed_repos(stored, fresh)
+    disturbed, first_shelves = _disturbed_repos(stored, fresh)
     evidence = fresh.select(*_SIGHTING).union(stored.select("repo_id", "valid_from", "repo_name"))
     evidence = lookup(evidence, disturbed, "repo_id", "left_semi")
-    if earliest:
-        recent = sightings.where(F.col("week_start") >= week_of(instant(earliest)))
+    if first_shelves:
+        recent = sightings.where(_from_shelves(first_shelves))
         recent = lookup(recent, disturbed, "repo_id", "inner").where(F.col("created_at") >= F.col("since"))
         evidence = evidence.union(recent.select(*_SIGHTING))
     return mark_current(versions(materialize(evidence), *_SIGHTING).drop("previous_value"))
 
 
-def _disturbed_repos(stored: DataFrame, fresh: DataFrame) -> tuple[DataFrame, datetime | None]:
-    """The repositories with a fresh sighting that does not merely confirm the current name, and the least ``since``.
+def _shelf(time: str) -> Column:
+    week = F.floor(F.unix_date(date_of(time)) / 7)
+    return week * _SHELVES_PER_WEEK + F.pmod(F.hash(F.col("repo_id").cast("long")), F.lit(_SHELVES_PER_WEEK))
+
+
+def _from_shelves(firsts: list[int]) -> Column:
+    """Whether a sighting lies on one of these shelves, or on that of the same repositories in a later week."""
+    earliest = {first % _SHELVES_PER_WEEK: first for first in sorted(firsts, reverse=True)}.values()
+    shelf = F.col("shelf")
+    return reduce(operator.or_, ((shelf >= first) & ((shelf - first) % _SHELVES_PER_WEEK == 0) for first in earliest))
+
+
+def _disturbed_repos(stored: DataFrame, fresh: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The repositories with a fresh sighting that does not merely confirm the current name, and some shelves.
 
     ``since`` is a repository's first such sighting inside its stored history. Up to there its versions stand.
+    The shelves are those of these sightings, so the calendar bounds their number.
     """
     spans = stored.groupBy("repo_id").agg(
         F.min("valid_from").alias("first_seen"), F.max(F.struct("valid_from", "repo_name")).alias("current")
@@ -91,7 +112,7 @@ def _disturbed_repos(stored: DataFrame, fresh: DataFrame) -> tuple[DataFrame, da
     confirms = (F.col("repo_name") == F.col("current.repo_name")) & (moment >= F.col("current.valid_from"))
     surprises = lookup(fresh, spans, "repo_id").where(~confirms.eqNullSafe(True))
     since = F.min(F.when(moment >= F.col("first_seen"), moment)).alias("since")
-    return measured_key_set(surprises.groupBy("repo_id").agg(since), F.min("since"))
+    return measured_key_set(surprises.groupBy("repo_id").agg(since), F.collect_set(_shelf("since")))
 
 
 def resolve_fact_keys(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:

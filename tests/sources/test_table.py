@@ -9,7 +9,7 @@ from starloom import schemas
 from starloom.session import local_rows
 from starloom.sources.table import BatchId, BuildRefusedError, StaleBuildError, Table
 from starloom.sources.upserts import WITHDRAWN, UpsertTable
-from tests.support import bag, facts, rows
+from tests.support import bag, damage, facts, rows
 
 SCHEMA = schemas.struct(day=schemas.INT, text=schemas.TEXT)
 
@@ -84,6 +84,28 @@ def test_upserts_overwrite_withdraw_fold_and_ignore_a_repeated_batch(spark, note
     assert rows(table.read(matching=notes((None, "")).select("day"))) == bag((None, "b"))
 
 
+def test_a_lookup_opens_and_a_fold_rewrites_only_the_buckets_touched(spark, notes, tmp_path):
+    table = UpsertTable(spark, tmp_path / "keyed", SCHEMA, ["day"], buckets=4, max_builds=2)
+    table.upsert(notes(*((day, "a") for day in range(1, 21))), last_key=20)
+    table.upsert(notes((1, "b")))
+    others = [paths[0] for paths in table.live_partitions().values() if len(paths) == 1]
+    damage(others)
+    table.upsert(notes((1, "c")))
+    assert rows(table.read(matching=notes((1, "")).select("day"))) == bag((1, "c"))
+    assert len(others) == 3 and set(others) < set(table.live_paths()) and len(table.live_paths()) == 4
+    assert table.properties["last_key"] == 20
+
+
+def test_a_table_is_dealt_anew_when_its_number_of_buckets_changes(spark, notes, tmp_path):
+    UpsertTable(spark, tmp_path / "keyed", SCHEMA, ["day"]).upsert(notes(*((day, "a") for day in range(1, 21))))
+    table = UpsertTable(spark, tmp_path / "keyed", SCHEMA, ["day"], buckets=4)
+    wanted = notes((1, ""), (2, "")).select("day")
+    assert rows(table.read(matching=wanted)) == bag((1, "a"), (2, "a"))
+    table.upsert(notes((1, "b")))
+    assert rows(table.read(matching=wanted)) == bag((1, "b"), (2, "a"))
+    assert (table.read().count(), len(table.live_partitions())) == (20, 4)
+
+
 def test_the_warehouse_offers_its_tables_to_sql(spark, warehouse):
     warehouse.table("fact_events").replace(facts(spark, [{}, {}]))
     assert warehouse.create_views() == ["fact_events"]

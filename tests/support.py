@@ -148,3 +148,12 @@ def _comparable(found, columns):
         (repr(tuple(map(settled, columns, row))), [value for value in row if isinstance(value, float)]) for row in found
     )
     return [exact for exact, _ in split], [fraction for _, fractions in split for fraction in fractions]
+
+
+def damage(folders):
+    """Make the data files in these folders unreadable, so that a job fails if it opens one."""
+    files = [file for folder in folders for file in Path(folder).glob("part-*")]
+    assert files
+    for file in files:
+        # Made up for the test: zeros in place of Parquet.
+        file.write_bytes(bytes(file.stat().st_size))

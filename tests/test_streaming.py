@@ -11,7 +11,19 @@ from starloom.sources import landing as landing_module
 from starloom.sources.snapshot import read_table
 from starloom.streaming import ingest, model, quality, queries, serving
 from starloom.streaming.replay import watch_events
-from tests.support import at, bag, crash_before_publishing, january, land, repo_versions, rows, run_sql, staged, values
+from tests.support import (
+    at,
+    bag,
+    crash_before_publishing,
+    damage,
+    january,
+    land,
+    repo_versions,
+    rows,
+    run_sql,
+    staged,
+    values,
+)
 
 
 @pytest.fixture
@@ -125,6 +137,18 @@ def test_a_late_name_splits_a_version_also_after_a_crash(warehouse, feed):
     )
 
 
+def test_a_very_late_name_opens_no_old_sightings_of_other_shelves(warehouse, feed):
+    def named(repo, name, *hours):
+        return [{"repo_id": repo, "repo_name": name, "created_at": at(hour)} for hour in hours]
+
+    feed(model.track_repo_names, *named(1, "a/x", 1, 500, 1000), *named(2, "b/x", 1, 500, 1000))
+    sightings = warehouse.table("repo_sightings")
+    unneeded = [row.shelf for row in sightings.read().collect() if row.repo_id == 2 and row.created_at < at(1000)]
+    damage(path for shelf in unneeded for path in sightings.live_partitions()[str(shelf)])
+    feed(model.track_repo_names, *named(1, "a/y", 2), *named(2, "b/y", 999))
+    assert values(warehouse.read("live_repo_versions"), "valid_from") == list(map(at, (1, 1, 2, 500, 999, 1000)))
+
+
 def test_faulty_dimensions_and_repeated_batches_multiply_no_fact(spark, warehouse, feed, lose_last_commit):
     warehouse.table("dim_actor").replace(local_rows(spark, [(1, 5, "a", False), (2, 5, "b", False)], schemas.DIM_ACTOR))
     warehouse.table("dim_repo").replace(repo_versions(spark, (3, 9, "a/x", at(0), None), (4, 9, "a/y", at(1), at(2))))
