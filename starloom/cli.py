@@ -15,7 +15,7 @@ from starloom.functions.times import as_utc, dates_in, utc_now
 from starloom.plans import end_to_end, upkeep
 from starloom.plans.ingest import load_log, loading, profiling, staging
 from starloom.plans.model.build import build_model
-from starloom.plans.quality import checks, diagnostics
+from starloom.plans.quality import checks, diagnostics, quarantine
 from starloom.plans.serving import refresh
 from starloom.session import build_session
 from starloom.sources.landing import LandingZone
@@ -58,7 +58,7 @@ def forget(warehouse: Warehouse, given: Namespace) -> bool:
 
 def build(warehouse: Warehouse, given: Namespace) -> bool:
     """Rebuild the star schema from all staged events, with the dates as its calendar."""
-    build_model(warehouse, warehouse.read("staged_events"), given.start, given.end, given.now)
+    build_model(warehouse, warehouse.read("staged_events"), given.start, given.end, given.now, given.gate)
     return True
 
 
@@ -119,7 +119,8 @@ def diagnose(warehouse: Warehouse, _: Namespace) -> bool:
 
 def run(warehouse: Warehouse, given: Namespace) -> bool:
     """Load the dates, then rebuild, check and serve everything."""
-    report = end_to_end.run_warehouse(warehouse, _landing(warehouse, given), given.start, given.end, given.now)
+    landing = _landing(warehouse, given)
+    report = end_to_end.run_warehouse(warehouse, landing, given.start, given.end, given.now, given.gate)
     return report.quality.passed and not report.load.failed
 
 
@@ -158,6 +159,8 @@ def _parser() -> ArgumentParser:
         if job in _JOBS_ON_DATES:
             command.add_argument("--start", required=True, type=date.fromisoformat, help="the first date")
             command.add_argument("--end", required=True, type=date.fromisoformat, help="the last date, included")
+        if job in (build, run):
+            command.add_argument("--gate", choices=quarantine.GATES, help="what quarantines an hour from now on")
         if job is check:
             command.add_argument("--by-id", action="store_true", help="reconcile event ids, not rows, as after appends")
             command.add_argument("--max-lag-hours", type=int, default=checks.MAX_LAG_HOURS, help="the freshness limit")

@@ -42,7 +42,9 @@ class UpdateReport:
     refreshed_dates: list[date | None]
 
 
-def run_warehouse(warehouse: Warehouse, landing: LandingZone, start: date, end: date, run_time: datetime) -> RunReport:
+def run_warehouse(
+    warehouse: Warehouse, landing: LandingZone, start: date, end: date, run_time: datetime, gate: str | None = None
+) -> RunReport:
     """Load and stage a date range, rebuild the model from all that is staged, check it and serve it.
 
     Each layer reads the stored layer before it, so a run can be repeated after a failure at any point. Failed
@@ -50,7 +52,7 @@ def run_warehouse(warehouse: Warehouse, landing: LandingZone, start: date, end:
     """
     load = load_dates(warehouse, landing, start, end, run_time)
     staged = warehouse.read("staged_events")
-    model = build_model(warehouse, staged, *logged_span(warehouse), run_time)
+    model = build_model(warehouse, staged, *logged_span(warehouse), run_time, gate)
     quality = run_checks(warehouse, staged, run_time, model.hours)
     return RunReport(load, model, quality, refresh_serving(warehouse, warehouse.read("fact_events")))
 

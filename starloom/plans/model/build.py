@@ -13,8 +13,9 @@ from starloom.plans.model.facts import by_date, fact_events
 from starloom.plans.model.keys import repo_keys
 from starloom.plans.quality.quarantine import (
     QuarantineReport,
+    gate_in_force,
     outside_quarantine,
-    quarantine_duplicates,
+    run_gate,
     without_released_repeats,
 )
 from starloom.session import in_parallel
@@ -38,28 +39,32 @@ class ModelReport:
 
 
 @scratch_scope()
-def build_model(warehouse: Warehouse, staged: DataFrame, start: date, end: date, run_time: datetime) -> ModelReport:
+def build_model(
+    warehouse: Warehouse, staged: DataFrame, start: date, end: date, run_time: datetime, gate: str | None = None
+) -> ModelReport:
     """Replace the dimensions and the fact. The calendar runs from ``start`` through ``end``.
 
     Dimensions see all staged rows. The fact leaves out every hour in the quarantine log, which is brought up
-    to date first. A full build gives out new keys, so all four tables go live in one step.
+    to date first. A full build gives out new keys, so all four tables go live in one step. So does the choice
+    of a ``gate``, which later updates, checks and builds follow.
     """
-    spark, admitted = warehouse.spark, without_released_repeats(warehouse, staged)
-    dim_date, dim_actor, dim_repo, fact = tables = warehouse.tables(*STAR_SCHEMA)
+    spark, gate = warehouse.spark, gate or gate_in_force(warehouse)
+    dim_date, dim_actor, dim_repo, fact = warehouse.tables(*STAR_SCHEMA)
     days, actors, repos, hours = in_parallel(
         spark,
         [
             lambda: dim_date.build(dimensions.dim_date(spark, start, end)),
             lambda: dim_actor.build(dimensions.dim_actor(staged)),
             lambda: dim_repo.build(dimensions.dim_repo(staged)),
-            lambda: quarantine_duplicates(warehouse, admitted, run_time),
+            lambda: run_gate(warehouse, staged, run_time, gate),
         ],
     )
-    clean = outside_quarantine(admitted, warehouse.read("quarantine_log"))
+    clean = outside_quarantine(without_released_repeats(warehouse, staged), warehouse.read("quarantine_log"))
     keyed = fact_events(clean, actors.rows, repo_keys(repos.rows, may_overlap=False), days.rows)
     facts = fact.build(keyed if days.row_count <= MAX_DATES_PER_TASK else by_date(keyed))
-    builds = zip(tables, (days, actors, repos, facts), strict=True)
-    publish_together({table: table.version_with(build) for table, build in builds})
+    builds = {dim_date: days, dim_actor: actors, dim_repo: repos}
+    versions = {table: table.version_with(build) for table, build in builds.items()}
+    publish_together(versions | {fact: fact.version_with(facts, gate=gate)})
     report = ModelReport(hours, facts.row_count, warehouse.table_names())
     logger.info("%s", report)
     return report

@@ -32,7 +32,8 @@ from starloom.plans.quality.quarantine import (
     event_hour,
     filter_hours,
     outside_quarantine,
-    quarantine_duplicates,
+    released_hours,
+    run_gate,
     without_released_repeats,
 )
 from starloom.plans.serving.partial import facts_of_dates, note_unserved
@@ -55,8 +56,7 @@ def update_model(warehouse: Warehouse, is_new: Column, days: Collection[date], r
     staged = warehouse.read("staged_events").withColumn("is_new", is_new)
     touched = materialize(staged.where("is_new").select(event_hour()).distinct())
     dates = distinct_dates(touched, date_of("partition_hour"))
-    admitted = without_released_repeats(warehouse, staged)
-    in_touched = filter_hours(admitted.where(on_dates("created_at", dates)), "created_at", touched, "left_semi")
+    in_touched = filter_hours(staged.where(on_dates("created_at", dates)), "created_at", touched, "left_semi")
     span = [*days, *distinct_dates(dim_date.read(), "full_date")]
     if not span:
         raise ValueError(f"{warehouse.root} has no model to update")
@@ -65,7 +65,7 @@ def update_model(warehouse: Warehouse, is_new: Column, days: Collection[date], r
     hours, calendar, actors, (repos, rekeyed) = in_parallel(
         warehouse.spark,
         [
-            lambda: quarantine_duplicates(warehouse, in_touched, run_time),
+            lambda: run_gate(warehouse, in_touched, run_time),
             lambda: dim_date.build(dimensions.dim_date(warehouse.spark, first_day, last_day)),
             lambda: dim_actor.build(_updated_actors(dim_actor.read(), staged)),
             lambda: _build_repos(dim_repo, staged),
@@ -76,8 +76,9 @@ def update_model(warehouse: Warehouse, is_new: Column, days: Collection[date], r
         return int(f"{day:%Y%m%d}") if day and first_day <= day <= last_day else None
 
     log, stored = warehouse.read("quarantine_log"), fact.read()
-    tallies = materialize(_tallies(outside_quarantine(in_touched, log), facts_of_dates(stored, dates), touched))
-    mismatched = distinct_dates(tallies.where("missing NOT IN (0, new)"), date_of("partition_hour"))
+    admitted = without_released_repeats(warehouse, in_touched)
+    tallies = materialize(_tallies(outside_quarantine(admitted, log), facts_of_dates(stored, dates), touched))
+    mismatched = distinct_dates(_hours_to_redo(tallies, released_hours(warehouse)), date_of("partition_hour"))
     undated = distinct_dates(stored.where(F.isnull("date_key")), date_of("event_timestamp"))
     now_dated = list(filter(folder_of, undated))
     folders = {*map(folder_of, [*mismatched, *rekeyed, *now_dated]), *([None] if now_dated else [])}
@@ -85,7 +86,8 @@ def update_model(warehouse: Warehouse, is_new: Column, days: Collection[date], r
 
     lacking = tallies.where((F.col("missing") > 0) & ~is_among(date_of("partition_hour"), redone))
     added = filter_hours(admitted.where("is_new"), "created_at", lacking, "left_semi")
-    events = outside_quarantine(admitted.where(on_dates("created_at", redone)).unionByName(added), log)
+    rewritten = without_released_repeats(warehouse, staged.where(on_dates("created_at", redone)))
+    events = outside_quarantine(rewritten.unionByName(added), log)
     keyed = fact_events(events, actors.rows, repo_keys(repos.rows, may_overlap=False), calendar.rows)
     facts = fact.build(by_date(keyed))
     publish_together(
@@ -159,3 +161,11 @@ def _tallies(clean: DataFrame, facts: DataFrame, hours: DataFrame) -> DataFrame:
     stored = filter_hours(facts, "event_timestamp", hours, "left_semi")
     both = wanted.union(stored.select(hour_of("event_timestamp"), F.lit(-1), F.lit(0)))
     return both.groupBy("partition_hour").agg(F.sum("missing").alias("missing"), F.sum("new").alias("new"))
+
+
+def _hours_to_redo(tallies: DataFrame, released: DataFrame | None) -> DataFrame:
+    """The hours that cannot just grow. In a released one a new copy may displace an old one, which no count shows."""
+    mismatched = tallies.where("missing NOT IN (0, new)")
+    if released is None:
+        return mismatched
+    return mismatched.union(filter_hours(tallies.where("missing != new"), "partition_hour", released, "left_semi"))

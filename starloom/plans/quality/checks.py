@@ -22,7 +22,7 @@ from starloom.plans.quality.quarantine import (
     QuarantineReport,
     filter_hours,
     outside_quarantine,
-    quarantine_duplicates,
+    run_gate,
     without_released_repeats,
 )
 from starloom.plans.quality.reconciliation import joined_rows_per_hour
@@ -171,8 +171,8 @@ def run_checks(
     that fails, or cannot run at all, does not stop the others. Staging is reconciled with the fact :func:`by_rows`,
     unless another way is given.
     """
+    hours = hours or run_gate(warehouse, staged, run_time)
     staged = without_released_repeats(warehouse, staged)
-    hours = hours or quarantine_duplicates(warehouse, staged, run_time)
     read = _reader(warehouse)
     keys = {"dim_repo": "repo_key", "dim_actor": "actor_key", "dim_date": "date_key"}
     unique = [Uniqueness(f"uniqueness_{table}_{key}", table, key) for table, key in keys.items()]

@@ -23,9 +23,10 @@ from starloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Reasons for which an hour is logged.
+# Reasons for which an hour is logged. A gate is named after the reason that it gives.
 DUPLICATE_EVENT_ID = "duplicate_event_id"
 NULL_KEY = "null_key"
+GATES = (DUPLICATE_EVENT_ID, NULL_KEY)
 
 # Stands for the null hour in joins. No time lies this many hours after 1970.
 _NULL_HOUR_NUMBER = 1 << 40
@@ -74,9 +75,9 @@ def hourly_health(staged: DataFrame) -> DataFrame:
     )
 
 
-def hour_totals() -> dict[str, Column]:
-    """Aggregates over :func:`hourly_health` that count the hours by their outcome at the standard gate."""
-    hours, bad = F.count("partition_hour"), F.count_if(F.col("repeated_ids") > 0)
+def hour_totals(fault: str = "repeated_ids") -> dict[str, Column]:
+    """Aggregates over :func:`hourly_health` that count the hours with and without a fault."""
+    hours, bad = F.count("partition_hour"), F.count_if(F.col(fault) > 0)
     return {"total": hours, "passed": hours - bad, "quarantined": bad}
 
 
@@ -87,12 +88,19 @@ def one_copy_per_event(staged: DataFrame, per_hour: bool = False) -> DataFrame:
     return keep_one_copy(staged, "event_id", order, within=[hour_of("created_at")] if per_hour else [])
 
 
+def released_hours(warehouse: Warehouse) -> DataFrame | None:
+    """The hours that a release or the finer gate has let through despite their repeats, if there are any."""
+    backfill, deduplicated = warehouse.tables("backfilled_events", "deduplicated_hours")
+    if not (backfill.live_paths() or deduplicated.live_paths()):
+        return None
+    return materialize(backfill.read().select(event_hour()).union(deduplicated.read()).distinct())
+
+
 def without_released_repeats(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """The staged rows as the gate and the fact see them: an hour that was released has each event once."""
-    backfill = warehouse.table("backfilled_events")
-    if not backfill.live_paths():
+    """The staged rows as the standard gate and the fact see them: an hour that was released has each event once."""
+    released = released_hours(warehouse)
+    if released is None:
         return staged
-    released = materialize(backfill.read().select(event_hour()).distinct())
     others, own = (filter_hours(staged, "created_at", released, how) for how in ("left_anti", "left_semi"))
     return others.unionByName(one_copy_per_event(own, per_hour=True))
 
@@ -116,6 +124,32 @@ def quarantine_duplicates(warehouse: Warehouse, staged: DataFrame, run_time: dat
     return report
 
 
+def gate_in_force(warehouse: Warehouse) -> str:
+    """The gate that the live fact was built with; the standard one before any build."""
+    return warehouse.table("fact_events").properties.get("gate", DUPLICATE_EVENT_ID)
+
+
+@scratch_scope()
+def run_gate(warehouse: Warehouse, staged: DataFrame, run_time: datetime, gate: str | None = None) -> QuarantineReport:
+    """Decide which hours may enter the fact, by one of ``GATES`` or else by the one in force.
+
+    The finer gate, ``NULL_KEY``, logs only the hours with a null key. It notes the other hours with repeats in
+    ``deduplicated_hours``, and from then on they count as released.
+    """
+    gate = gate or gate_in_force(warehouse)
+    if gate not in GATES:
+        raise ValueError(f"There is no gate {gate!r}; choose one of {GATES}")
+    if gate == DUPLICATE_EVENT_ID:
+        return quarantine_duplicates(warehouse, without_released_repeats(warehouse, staged), run_time)
+    health, totals = materialize_measured(hourly_health(staged), **hour_totals("null_key_rows"))
+    noted = warehouse.table("deduplicated_hours")
+    redelivered = health.where("repeated_ids > 0 AND null_key_rows = 0").select("partition_hour")
+    noted.append(filter_hours(redelivered, "partition_hour", noted.read(), "left_anti"))
+    report = QuarantineReport(**totals, newly_logged=log_hours(warehouse, health, "null_key_rows", NULL_KEY, run_time))
+    logger.info("%s", report)
+    return report
+
+
 def quarantine_null_keys(warehouse: Warehouse, staged: DataFrame, run_time: datetime) -> DataFrame:
     """The finer gate: set aside only hours with null keys, and deduplicate the others.
 

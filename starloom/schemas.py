@@ -65,6 +65,7 @@ FACT_EVENTS = struct(
 
 LOAD_LOG = struct(partition_hour=TIME, loaded_at=TIME, row_count=LONG, status=TEXT)
 QUARANTINE_LOG = struct(partition_hour=TIME, reason=TEXT, detail_count=LONG, quarantined_at=TIME)
+DEDUPLICATED_HOURS = struct(partition_hour=TIME)
 CHECK_RESULTS = struct(check_name=TEXT, source_count=LONG, target_count=LONG, row_diff=LONG, status=TEXT)
 RECONCILIATION_LOG = struct(*struct(run_ts=TIME), *CHECK_RESULTS)
 

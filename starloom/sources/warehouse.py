@@ -34,6 +34,7 @@ LAYOUTS = {
     "quarantined_events": Layout(schemas.STAGED_EVENTS, "file_date"),
     "backfilled_events": Layout(schemas.STAGED_EVENTS, "file_date"),
     "quarantine_log": Layout(schemas.QUARANTINE_LOG),
+    "deduplicated_hours": Layout(schemas.DEDUPLICATED_HOURS),
     "reconciliation_log": Layout(schemas.RECONCILIATION_LOG),
     "dim_date": Layout(schemas.DIM_DATE),
     "dim_actor": Layout(schemas.DIM_ACTOR),

@@ -2,6 +2,8 @@
 
 from starloom import Warehouse
 from starloom.plans.end_to_end import release_into_model, run_warehouse, update_warehouse
+from starloom.plans.quality.checks import run_checks
+from starloom.plans.quality.quarantine import NULL_KEY
 from starloom.plans.serving.refresh import SERVING_TABLES
 from tests.support import at, bag, crash_before_publishing, january, land, rows, values
 
@@ -56,3 +58,16 @@ def test_a_released_hour_reaches_the_fact_and_survives_the_next_build(warehouse,
     assert run_warehouse(warehouse, landing, january(1), january(1), at(32)).quality.passed
     assert values(warehouse.read("fact_events"), "event_id") == ["a", "b", "c", "closed", "opened"]
     assert warehouse.read("quarantine_log").isEmpty()
+
+
+def test_updates_and_checks_follow_the_finer_gate_of_the_last_build(warehouse, landing):
+    first = [step("opened", 2), step("closed", 9), star("a", 1), star("a", 1), star("b", 5.5)]
+    land(landing, "2025-01-01-0", *first, star("keyless", 7, actor=None), star("beside", 7))
+    land(landing, "2025-01-02-0", star("b", 5))
+    report = run_warehouse(warehouse, landing, january(1), january(1), at(30), NULL_KEY)
+    assert report.quality.passed and report.model.hours.quarantined == 1
+    assert update_warehouse(warehouse, landing, january(2), january(2), at(50)).quality.passed
+    assert run_checks(warehouse, warehouse.read("staged_events"), at(51)).passed
+    stored = rows(warehouse.read("fact_events"), "event_id", "event_timestamp")
+    assert stored == bag(("a", at(1)), ("b", at(5)), ("opened", at(2)), ("closed", at(9)))
+    assert rows(warehouse.read("quarantine_log"), "partition_hour", "reason") == bag((at(7), NULL_KEY))
