@@ -17,6 +17,8 @@ from starloom.functions.conditions import is_among, known
 from starloom.functions.times import date_of
 from starloom.operators.joins import key_set, lookup
 from starloom.plans.serving.refresh import SERVING_TABLES
+from starloom.plans.serving.summaries import ranked_types
+from starloom.plans.serving.type_counts import daily_type_counts
 from starloom.session import in_parallel, local_rows
 from starloom.sources.scratch import scratch_scope
 from starloom.sources.table import Table
@@ -40,13 +42,18 @@ def refresh_dates(warehouse: Warehouse, dates: Dates, names: Iterable[str] = tup
 
     Raises ``BuildRefusedError`` if a table would lose all its rows, which points to a damaged fact.
     """
-    facts = warehouse.read("fact_events")
+    fact = warehouse.table("fact_events")
+
+    def revised(table: Table) -> DataFrame:
+        if table.name == "top_event_types":
+            return ranked_types(daily_type_counts(fact, warehouse.table("daily_type_counts")))
+        reach = _REACH_OF[table.name](fact.read(), table.read(), dates)
+        return reach.untouched.unionByName(SERVING_TABLES[table.name].compute(reach.facts))
 
     def refresh(name: str) -> None:
         table = warehouse.table(name)
         if dates and table.version:
-            reach = _REACH_OF[name](facts, table.read(), dates)
-            build = table.build(reach.untouched.unionByName(SERVING_TABLES[name].compute(reach.facts)))
+            build = table.build(revised(table))
             if build.row_count == 0 and table.live_paths():
                 table.refuse(build, "it came out empty")
             table.publish(build)
@@ -95,13 +102,8 @@ def _pull_requests(facts: DataFrame, served: DataFrame, dates: Dates) -> _Reach:
     return _Reach(lookup(facts, touched, keys, "left_semi"), lookup(served, touched, keys, "left_anti"))
 
 
-def _everything(facts: DataFrame, served: DataFrame, _: Dates) -> _Reach:
-    return _Reach(facts, served.limit(0))
-
-
 _REACH_OF = {
     "weekly_active_repos": _weeks,
     "pr_merge_latency": _pull_requests,
-    "top_event_types": _everything,
     "stars_per_day": _days,
 }

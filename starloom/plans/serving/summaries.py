@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.conditions import known
+from starloom.functions.conditions import known, total
 from starloom.functions.events import CLOSED, OPENED, STAR, is_action, is_type
 from starloom.functions.times import date_of, week_of
 from starloom.operators.pairing import latencies
@@ -27,8 +27,13 @@ def pr_merge_latency(facts: DataFrame) -> DataFrame:
 
 
 def top_event_types(facts: DataFrame) -> DataFrame:
-    """Fact rows per event type, ranked from the largest. Only the one row per type meets for ranking."""
-    counts = facts.groupBy("event_type").agg(F.count("*").alias("event_count"))
+    """Fact rows per event type, ranked from the largest."""
+    return ranked_types(facts.withColumn("event_count", F.lit(1)))
+
+
+def ranked_types(partial_counts: DataFrame) -> DataFrame:
+    """Sum ``event_count`` per type and rank the types. Only the one row per type meets for ranking."""
+    counts = partial_counts.groupBy("event_type").agg(total("event_count").alias("event_count"))
     largest_first = Window.orderBy(F.desc("event_count"), F.asc_nulls_last("event_type"))
     return counts.withColumn("type_rank", F.row_number().over(largest_first))
 

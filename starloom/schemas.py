@@ -73,6 +73,7 @@ UNSERVED_DATES = struct(table_name=TEXT, event_date=DATE)
 WEEKLY_ACTIVE_REPOS = struct(week_start=TIME, active_repo_count=LONG)
 PR_MERGE_LATENCY = struct(repo_key=LONG, pr_number=LONG, opened_at=TIME, closed_at=TIME, latency_hours=LONG)
 TOP_EVENT_TYPES = struct(event_type=TEXT, event_count=LONG, type_rank=INT)
+DAILY_TYPE_COUNTS = struct(date_key=INT, folders_digest=TEXT, event_type=TEXT, event_count=LONG)
 STARS_PER_DAY = struct(event_date=DATE, star_count=LONG)
 DAILY_SKETCHES = struct(event_date=DATE, fact_rows=LONG, repo_sketch=BINARY, actor_sketch=BINARY)
 

@@ -45,6 +45,7 @@ LAYOUTS = {
     "pr_merge_latency": Layout(schemas.PR_MERGE_LATENCY),
     "top_event_types": Layout(schemas.TOP_EVENT_TYPES),
     "stars_per_day": Layout(schemas.STARS_PER_DAY),
+    "daily_type_counts": Layout(schemas.DAILY_TYPE_COUNTS),
     "daily_sketches": Layout(schemas.DAILY_SKETCHES),
     # Kept by streams.
     "unique_events": Layout(schemas.STAGED_EVENTS, "file_date"),

@@ -14,7 +14,7 @@ from starloom.plans.serving.partial import facts_of_dates, refresh_dates
 from starloom.plans.serving.refresh import SERVING_TABLES, refresh_serving
 from starloom.sources.snapshot import read_table
 from starloom.sources.table import BuildRefusedError
-from tests.support import crash_before_publishing, plan_of, rows
+from tests.support import crash_before_publishing, damage, plan_of, rows
 
 
 @pytest.fixture
@@ -81,6 +81,19 @@ def test_refreshing_changed_dates_equals_refreshing_everything(warehouse, fact):
     assert re.search(r"PartitionFilters: .*date_key.*20241121", plan_of(facts_of_dates(stored, dates)))
 
 
+def test_ranking_the_types_again_reads_only_the_dates_that_changed(warehouse, fact):
+    stored, names = warehouse.table("fact_events"), ["top_event_types"]
+    stored.replace(fact)
+    refresh_serving(warehouse, fact, names)
+    refresh_dates(warehouse, [None], names)
+    damage(stored.live_partitions()["20241201"])
+    added = fact.where("date_key = 20241121 OR date_key IS NULL")
+    stored.replace_partitions(added, [20241122])
+    refresh_dates(warehouse, [date(2024, 11, 21), date(2024, 11, 22), None], names)
+    expected = summaries.top_event_types(fact.where("NOT date_key <=> 20241122").union(added))
+    assert rows(warehouse.read("top_event_types")) == rows(expected) != rows(summaries.top_event_types(fact))
+
+
 def test_summaries_read_only_what_they_need_and_pair_without_a_join(fact):
     stars, latency = plan_of(summaries.stars_per_day(fact)), plan_of(summaries.pr_merge_latency(fact))
     assert "EqualTo(event_type,WatchEvent)" in stars
