@@ -147,11 +147,12 @@ class TextDecoder:
         return pa.array(texts, pa.string())
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, round_trip: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, round_trip: bool = False, packed: bool = False) -> DataFrame:
     """Each document's token ``ids`` and, with ``round_trip``, the ``decoded`` text that they give.
 
     They equal those of the ``tokenizers`` library without special tokens, truncation or padding. A null or empty
     text has no ids. Repeated rows are each encoded. The file is read where the job starts, and broadcast.
+    ``packed`` ids are one binary value of little-endian 32-bit integers, which a trainer can map into memory.
     """
     spec = json.loads(Path(tokenizer_file).read_bytes())
     load = _share(docs.sparkSession, TextEncoder(spec), TextDecoder(spec))
@@ -159,10 +160,12 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, round_trip: bool = False)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = load()
         for block in blocks(batches, STEP_BYTES):
-            encoded = pa.record_batch({"doc_id": block["doc_id"], "ids": encoder.encode(block["text"])})
-            yield encoded.append_column("decoded", decoder.decode(encoded["ids"])) if round_trip else encoded
+            ids = encoder.encode(block["text"])
+            encoded = pa.record_batch({"doc_id": block["doc_id"], "ids": _packed(ids) if packed else ids})
+            yield encoded.append_column("decoded", decoder.decode(ids)) if round_trip else encoded
 
-    return texts_of(docs).mapInArrow(encode, "doc_id long, ids array<int>" + ", decoded string" * round_trip)
+    schema = f"doc_id long, ids {'binary' if packed else 'array<int>'}" + ", decoded string" * round_trip
+    return texts_of(docs).mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str, readable: bool = False) -> DataFrame:
@@ -179,6 +182,10 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, readable: bool = False)
     return rows.mapInArrow(decode, "doc_id long, text string")
 
 
+def _packed(ids: pa.ListArray) -> pa.Array:
+    return binary_array(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy())
+
+
 def _share(spark: SparkSession, *machines: object) -> Callable[[], tuple]:
     """Broadcast encoders and decoders, whose size the vocabulary bounds. Every call gives a task its own copies."""
     shared = spark.sparkContext.broadcast(cloudpickle.dumps(machines))

@@ -5,13 +5,10 @@ Where an operator returns texts or token ids, its query reports their SHA-256, s
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import os
 from contextlib import closing
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,11 +90,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded with the production tokenizer and decoded again."""
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), word_tokenizer_file(), round_trip=True)
-    return encoded.select(
+    docs = read_table(spark, data_dir, "documents")
+    return encode_texts(docs, word_tokenizer_file(), round_trip=True, packed=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("ids").alias("ids_sha256"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -140,10 +137,3 @@ QUERIES = (
 
 def _in_fold(number: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == number
-
-
-def _id_digests(rows: pa.Array) -> pa.Array:
-    """The SHA-256 of each row's ids as little-endian 32-bit integers."""
-    ids = rows.values.to_numpy().astype("<u4")
-    digests = [hashlib.sha256(ids[first:last]).hexdigest() for first, last in pairwise(rows.offsets.to_pylist())]
-    return pa.array(digests, pa.string())

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from starloom.llm import bpe
 from starloom.llm.bpe import TextDecoder, TextEncoder, decode_ids, encode_texts
 from starloom.llm.merges import BYTE_SYMBOLS, MergeTransducer, sufficient_lookahead
+from starloom.llm.queries import word_tokenizer_file
 from starloom.session import local_rows
 from tests.llm.support import ODD_TEXTS, by_id, documents, no_documents, prose, twice
 
@@ -105,3 +106,9 @@ def test_odd_ids_and_empty_tables(spark):
 def test_an_unsupported_file_is_refused():
     with pytest.raises(ValueError, match="supported"):
         TextEncoder(spec_of(WORD_FILE) | {"normalizer": {"type": "NFKC"}})
+
+
+def test_packed_ids_are_the_same_ids_in_four_bytes_each(spark):
+    docs = documents(spark, ODD_TEXTS)
+    plain, packed = (by_id(encode_texts(docs, word_tokenizer_file(), packed=choice)) for choice in (False, True))
+    assert {number: np.frombuffer(row.ids, "<u4").tolist() for number, row in packed.items()} == dict(plain.values())
