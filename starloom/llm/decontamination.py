@@ -9,17 +9,20 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.llm.arrays import GOLDEN, Words, blocks, bytes_of, ranges, split_words
 from starloom.llm.documents import attach, texts_of, whole_row, with_text, without_spans
 
+MAX_PART_BYTES = 8 << 20
+
 # Words are runs of digits, lower-cased ASCII letters and anything beyond ASCII.
 _WORD_BYTES = bytes(byte > 127 or chr(byte).isdigit() or chr(byte).islower() for byte in range(256))
 _OTHERS_TO_SPACE = bytes(byte if _WORD_BYTES[byte] else ord(" ") for byte in range(256))
@@ -80,7 +83,7 @@ class _WindowSet:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5, max_part_bytes: int = 8 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5, max_part_bytes: int = MAX_PART_BYTES
 ) -> DataFrame:
     """Compare each document with the ``item_id`` and ``text`` of the benchmark.
 
@@ -93,30 +96,43 @@ def find_contamination(
     documents each get a row. At most ``max_part_bytes`` of benchmark text, or one item, are broadcast at once;
     a larger benchmark takes one pass over the documents per part.
     """
-    texts, found = texts_of(docs), None
-    for items in _parts(benchmark, max_part_bytes):
-        known = texts if found is None else attach(texts, _hit_documents(found, "item_ids", "starts", "ends"))
-        found = _scan(known, _WindowSet.of(items, window))
-    enough = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
-    return found.withColumn("contaminated", enough)
+    return _findings(docs, benchmark, window, max_part_bytes).withColumn("contaminated", _contaminated(min_percent))
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5, max_part_bytes: int = MAX_PART_BYTES
+) -> DataFrame:
     """Drop the contaminated documents and cut the benchmark's words out of the rest. All columns stay.
 
     A ``min_percent`` of 0 drops every document with a hit, and one over 100 only cuts. A document without a hit
-    stays as it is, even with a null text.
+    stays as it is, even with a null or ill-formed text. Each row travels with its findings, so a benchmark of one
+    part takes one pass and no join, however many documents it hits.
     """
-    found = find_contamination(docs, benchmark, window, min_percent)
-    marked = attach(texts_of(docs, whole_row()), _hit_documents(found, "contaminated", "starts", "ends"))
-    cut = F.when(F.col("starts").isNotNull(), without_spans(F.col("text"), F.col("starts"), F.col("ends")))
-    staying = marked.where(~F.col("contaminated").eqNullSafe(True))
-    return staying.select(with_text(cut.cast("string"))).select("document.*")
+    # A well-formed text equals the scanned one, so its row leaves it out on the way.
+    row = whole_row().withField("text", F.when(F.is_valid_utf8("text"), "").otherwise(F.col("text")))
+    found = _findings(docs, benchmark, window, max_part_bytes, row.alias("document"))
+    rest = without_spans(F.col("text"), F.col("starts"), F.col("ends")).cast("string")
+    text = F.when((F.col("n_hit") > 0) | (F.col("document.text") == ""), rest)
+    return found.where(~_contaminated(min_percent)).select(with_text(text)).select("document.*")
+
+
+def _findings(docs: DataFrame, benchmark: DataFrame, window: int, max_part_bytes: int, *more: Column) -> DataFrame:
+    """Scan for one part of the benchmark after another. With ``more`` columns, the result has them and the text."""
+    texts, whole, found = texts_of(docs), texts_of(docs, *more), None
+    for items, following in pairwise(chain(_parts(benchmark, max_part_bytes), [None])):
+        rows, carried = (whole, whole.columns[1:]) if more and following is None else (texts, [])
+        known = rows if found is None else attach(rows, _hit_documents(found))
+        found = _scan(known, _WindowSet.of(items, window), carried)
+    return found
+
+
+def _contaminated(min_percent: int) -> Column:
+    return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
 
 
-def _hit_documents(found: DataFrame, *columns: str) -> DataFrame:
-    one_per_id = found.where("n_hit > 0").groupBy("doc_id").agg(F.max(F.struct(*columns)).alias("hit"))
-    return one_per_id.select("doc_id", "hit.*")
+def _hit_documents(found: DataFrame) -> DataFrame:
+    hit = F.max(F.struct("item_ids", "starts", "ends")).alias("hit")
+    return found.where("n_hit > 0").groupBy("doc_id").agg(hit).select("doc_id", "hit.*")
 
 
 def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
@@ -142,8 +158,8 @@ def _rolling_hashes(words: Words, lengths: frozenset[int]) -> Iterator[tuple[int
         rolled = rolled[:-1] * GOLDEN + words.hashes[length:]
 
 
-def _scan(texts: DataFrame, windows: _WindowSet) -> DataFrame:
-    """Find the windows in the texts, on top of the hits of earlier parts if the rows carry any."""
+def _scan(texts: DataFrame, windows: _WindowSet, carried: list[str]) -> DataFrame:
+    """Find the windows in the texts, on top of any hits of earlier parts, and pass the ``carried`` columns on."""
     shared = texts.sparkSession.sparkContext.broadcast(vars(windows))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,9 +171,10 @@ def _scan(texts: DataFrame, windows: _WindowSet) -> DataFrame:
             for row, first, length, items in chain(_earlier_hits(block, offsets, words), fresh):
                 hit[first : first + length] = True
                 met[row].add(items)
-            yield _report(block, offsets, words, hit, met)
+            report = _report(block, offsets, words, hit, met)
+            yield pa.record_batch(report.columns + block.select(carried).columns, report.schema.names + carried)
 
-    return texts.mapInArrow(scan, _FOUND)
+    return texts.mapInArrow(scan, StructType([*StructType.fromDDL(_FOUND), *(texts.schema[name] for name in carried)]))
 
 
 def _earlier_hits(block: pa.RecordBatch, offsets: np.ndarray, words: Words) -> Iterator[_Hit]:

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm import arrays
 from starloom.llm.decontamination import decontaminate, find_contamination
@@ -63,15 +64,37 @@ def test_equal_hashes_of_different_words_are_no_hit(spark, monkeypatch):
     assert summary(found) == dict(enumerate(map(brute_force, texts)))
 
 
-def test_contaminated_documents_go_and_other_hits_are_cut(spark):
+@pytest.mark.parametrize("max_part_bytes", [1 << 20, 200])
+def test_contaminated_documents_go_and_other_hits_are_cut(spark, max_part_bytes):
     docs = documents(spark, TEXTS)
-    cleaned = decontaminate(docs, benchmark(spark))
+    cleaned = decontaminate(docs, benchmark(spark), max_part_bytes=max_part_bytes)
     expected = {number: text for number, text in enumerate(TEXTS) if number not in (0, 3, 6)}
     expected |= {4: f"{prose(4, 248)} ", 5: f"{prose(5, 100_000)}: ! Quel ÉTÉ, "}
     assert {number: row.text for number, row in by_id(cleaned).items()} == expected
     assert cleaned.dtypes == docs.dtypes
 
 
+def test_rows_of_any_types_pass_unchanged_without_a_join_or_shuffle(spark):
+    columns = {
+        "doc_id": "int(id)",
+        "text": "array('plain words', '', NULL, string(X'61FF20C3'))[id]",
+        "seen": "timestamp_micros(id)",
+        "local": "timestamp_ntz'2025-03-09 02:30:00'",
+        "price": "decimal(nullif(id, 1))",
+        "tags": "map('a', array(named_struct('n', id)))",
+        "extra": "parse_json(string(nullif(id, 2)))",
+        "nothing": "NULL",
+        "dotted.name": "binary(string(id))",
+    }
+    docs = spark.range(4, numPartitions=2).select(*(F.expr(value).alias(name) for name, value in columns.items()))
+    cleaned = decontaminate(docs, benchmark(spark))
+    spelled = F.struct("*").cast("string"), F.hex("text")
+    assert cleaned.dtypes == docs.dtypes
+    assert cleaned.select(*spelled).collect() == docs.select(*spelled).collect()
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, TEXTS[:5]), benchmark(spark, [])).where("n_hit = 0").count() == 5
     assert decontaminate(no_documents(spark), benchmark(spark)).count() == 0
