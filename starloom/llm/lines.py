@@ -3,6 +3,9 @@
 Two Bloom filters record the line hashes seen once and those seen twice. Every task fills its own pair, and the
 pairs are merged segment by segment. Only lines that the second filter suspects are shuffled, and those are compared
 by their text, so the filters decide the cost and never the result.
+
+One pair of filters for a very large corpus would be too large to broadcast, or so full that it suspects every line.
+The hashes are then divided among as many pairs as they need, and go to the filters instead.
 """
 
 from __future__ import annotations
@@ -26,9 +29,13 @@ from starloom.sources.scratch import materialize
 
 BITS_PER_LINE = 16
 
+# With this few bits, a filter suspects about one single line in six. None is filled further.
+MIN_BITS_PER_LINE = 2
+
 _PROBES = 4
 _SEGMENT_WORDS = 1 << 13
 _SEGMENT_BYTES = 8 * _SEGMENT_WORDS
+_KEYED = "doc_id long, line int, key string"
 
 
 def drop_repeated_lines(docs: DataFrame, min_length: int = 10, max_filter_bytes: int = 64 << 20) -> DataFrame:
@@ -39,8 +46,8 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10, max_filter_bytes:
     there. A null or empty text is one empty line and stays as it is. A text that loses every line becomes empty.
     Repeated rows are one document, and each gets its result.
 
-    The filters grow with the corpus up to ``max_filter_bytes``, which bounds the broadcast. Beyond that, more and
-    more single lines are suspected and shuffled.
+    ``max_filter_bytes`` bounds each filter, and so the broadcast and a task's memory. A corpus that would overfill
+    such a filter gets several, with the same result.
     """
     texts = texts_of(docs)
     with workspace(docs.sparkSession) as keep:
@@ -63,7 +70,15 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10, max_filter_bytes:
 def suspected_lines(texts: DataFrame, min_length: int, max_filter_bytes: int) -> DataFrame:
     """The ``doc_id``, ``line`` number and ``key`` of every line whose key recurs, and of a few others."""
     lines = texts.agg(total(F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1)).first()[0]
-    segments = max(1, min(math.ceil(lines * BITS_PER_LINE / 8 / _SEGMENT_BYTES), max_filter_bytes // _SEGMENT_BYTES))
+    wanted = max(1, math.ceil(lines * BITS_PER_LINE / 8 / _SEGMENT_BYTES))
+    segments = min(wanted, max(1, max_filter_bytes // _SEGMENT_BYTES))
+    if 8 * segments * _SEGMENT_BYTES >= MIN_BITS_PER_LINE * lines:
+        return _suspected_by_one_pair(texts, min_length, segments)
+    return _suspected_by_several_pairs(texts, min_length, segments, math.ceil(wanted / segments))
+
+
+def _suspected_by_one_pair(texts: DataFrame, min_length: int, segments: int) -> DataFrame:
+    """Send the twice-seen filter to the texts."""
     shared = texts.sparkSession.sparkContext.broadcast(_seen_twice(texts, min_length, segments))
 
     def suspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,20 +87,60 @@ def suspected_lines(texts: DataFrame, min_length: int, max_filter_bytes: int) ->
             words, bits = _places(hashes, len(shared.value))
             yield keyed.filter(shared.value[words] & bits == bits)
 
-    return texts.mapInArrow(suspect, "doc_id long, line int, key string")
+    return texts.mapInArrow(suspect, _KEYED)
+
+
+def _suspected_by_several_pairs(texts: DataFrame, min_length: int, segments: int, pairs: int) -> DataFrame:
+    """Send each hash to the task with its pair of filters, and those seen twice there back to their documents.
+
+    A batch sends a hash at most twice, so a line that is everywhere does not swamp its task.
+    """
+
+    def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            keyed, hashes = _keyed_lines(block, min_length)
+            yield pa.record_batch({"doc_id": keyed["doc_id"], "hash": hashes.view(np.int64)})
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, counts = np.unique(batch["hash"].to_numpy(), return_counts=True)
+            yield pa.record_batch({"hash": np.repeat(hashes, np.minimum(counts, 2))})
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filters = np.zeros((2, segments * _SEGMENT_WORDS), np.uint64)
+        for batch in batches:
+            yield pa.record_batch({"hash": _record(filters, batch["hash"].to_numpy().view(np.uint64)).view(np.int64)})
+
+    def suspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            keyed, hashes = _keyed_lines(block, min_length)
+            yield keyed.filter(np.isin(hashes.view(np.int64), block["suspected"].flatten().to_numpy()))
+
+    hashed = materialize(texts.mapInArrow(hash_lines, "doc_id long, hash long"))
+    dealt = hashed.select("hash").mapInArrow(thin, "hash long").repartition(pairs, "hash")
+    held = lookup(hashed, dealt.mapInArrow(sift, "hash long").distinct(), "hash", "semi")
+    suspected = held.groupBy("doc_id").agg(F.collect_set("hash").alias("suspected"))
+    return attach(texts, suspected, "inner").mapInArrow(suspect, _KEYED)
+
+
+def _record(filters: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Enter hashes into a once-seen and a twice-seen filter. Returns those that reached the second."""
+    once, twice = filters
+    hashes, counts = np.unique(hashes, return_counts=True)
+    words, bits = _places(hashes, len(once))
+    again = (counts > 1) | (once[words] & bits == bits)
+    np.bitwise_or.at(twice, words[again], bits[again])
+    np.bitwise_or.at(once, words, bits)
+    return hashes[again]
 
 
 def _seen_twice(texts: DataFrame, min_length: int, segments: int) -> np.ndarray:
     """The twice-seen filter of the whole corpus."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = filters = np.zeros((2, segments * _SEGMENT_WORDS), np.uint64)
+        filters = np.zeros((2, segments * _SEGMENT_WORDS), np.uint64)
         for block in blocks(batches):
-            hashes, counts = np.unique(_keyed_lines(block, min_length)[1], return_counts=True)
-            words, bits = _places(hashes, len(once))
-            again = (counts > 1) | (once[words] & bits == bits)
-            np.bitwise_or.at(twice, words[again], bits[again])
-            np.bitwise_or.at(once, words, bits)
+            _record(filters, _keyed_lines(block, min_length)[1])
         for number, pair in enumerate(np.split(filters, segments, axis=1)):
             if pair.any():
                 yield pa.record_batch({"segment": [number], "filters": binary_rows(pair.reshape(1, -1))})

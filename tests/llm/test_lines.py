@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm.documents import texts_of
 from starloom.llm.lines import drop_repeated_lines, suspected_lines
@@ -19,11 +20,11 @@ def brute_force(texts):
         yield len(lines), len(lines) - len(kept), text and "\n".join(kept)
 
 
-@pytest.mark.parametrize("max_filter_bytes", [64 << 20, 1])
-def test_equals_brute_force_even_with_an_overfull_filter(spark, max_filter_bytes):
+@pytest.mark.parametrize(("max_filter_bytes", "long_lines"), [(64 << 20, 100_000), (1, 100_000), (1, 300_000)])
+def test_equals_brute_force_with_roomy_crowded_and_several_filters(spark, max_filter_bytes, long_lines):
     dice = random.Random(0)
     pool = SHARED * 10 + [prose(seed, 5) for seed in range(300)]
-    long = "\n".join(f"long text, line {number}" for number in range(100_000))
+    long = "\n".join(f"long text, line {number}" for number in range(long_lines))
     texts = ["only here, but twice\nonly here, but twice", *ODD_TEXTS, long, f"own line here\n{long[-500_000:]}"]
     texts += ["\n".join(dice.choices(pool, k=dice.randint(1, 6))) for _ in range(200)]
     docs = twice(documents(spark, texts), 0)
@@ -39,5 +40,14 @@ def test_hardly_any_single_line_is_suspected(spark):
     assert sum(row.line == 0 for row in suspects) == 200 and len(suspects) < 200 + 0.01 * 200 * 200
 
 
+def test_few_single_lines_are_suspected_in_a_corpus_far_beyond_one_filter(spark):
+    own = F.transform(F.sequence(F.lit(1), F.lit(500)), lambda line: F.format_string("line %d of text %d", line, "id"))
+    text = F.concat_ws("\n", F.lit("the top of all texts"), F.format_string("pair number %d", F.expr("id div 2")), own)
+    texts = spark.range(2000, numPartitions=5).select(F.col("id").alias("doc_id"), text.alias("text"))
+    suspects = suspected_lines(texts, 10, 64 << 10)
+    repeats, singles = suspects.selectExpr("count_if(line < 2)", "count_if(line > 1)").first()
+    assert repeats == 2 * 2000 and singles < 0.01 * 500 * 2000
+
+
 def test_no_documents(spark):
     assert drop_repeated_lines(no_documents(spark)).count() == 0
