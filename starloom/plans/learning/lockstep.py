@@ -1,7 +1,7 @@
 """Finding accounts that star the same repositories at the same times, without comparing accounts pairwise.
 
-A *place* is a repository during one time window. A MinHash sketch of each account's places proposes pairs of places,
-whatever else the account starred in between. All accounts that were at both are linked, and linked accounts form a
+A *place* is a repository during one time window. The accounts that two places share are counted exactly, whatever
+else and however much they starred. All accounts that were at both are linked, and linked accounts form a
 candidate group. The group's targets are the repositories that most of it starred within one window, and its members
 are those who starred most of the targets. Pairs and targets count only where the accounts supply a large share of
 the stars at those places: a crowd on a trending repository is not a ring.
@@ -14,10 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.conditions import known
+from starloom.functions.conditions import known, or_zero
 from starloom.functions.events import STAR, is_type
 from starloom.functions.times import date_of, hour_number
-from starloom.operators.duplicates import top_per_key
 from starloom.operators.graphs import connected_components
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize
@@ -28,8 +27,8 @@ INCONCLUSIVE = "inconclusive"
 # A star's place: a repository during one time window.
 _PLACE = ["repo_id", "window"]
 
-# An account proposes the pairs among this many of its places, those with the smallest hashes.
-_SKETCH_PLACES = 24
+# An account's places are paired in tiles of about this many by this many, so that no task has all its pairs.
+_PLACES_PER_TILE = 256
 
 
 @dataclass(frozen=True)
@@ -90,16 +89,35 @@ def _stars_in_company(staged: DataFrame, rules: LockstepRules) -> DataFrame:
     return lookup(stars, crowds, _PLACE, "inner").withColumn("place", F.xxhash64(*_PLACE))
 
 
-def _proposed_pairs(stars: DataFrame, rules: LockstepRules) -> DataFrame:
-    """A ``place`` and an ``other`` at another repository that share two sketches, with the larger ``crowd``."""
-    smallest = top_per_key(stars, ["actor_id"], [F.col("place")], _SKETCH_PLACES, "rank")
-    sketches = smallest.groupBy("actor_id").agg(F.collect_list(F.struct("place", "repo_id", "crowd")).alias("sketch"))
-    pairs = sketches.withColumn("one", F.explode("sketch")).select("one", F.explode("sketch").alias("two"))
-    pairs = pairs.where("one.place < two.place AND one.repo_id != two.repo_id")
-    pairs = pairs.withColumn("crowd", F.greatest("one.crowd", "two.crowd"))
+def _telling_pairs(stars: DataFrame, rules: LockstepRules) -> DataFrame:
+    """Each ``place`` and ``other`` at another repository whose shared accounts, the ``takers``, stand out at both.
+
+    A place's busiest account is not paired there, which spares a bot that stars everywhere the square of its places.
+    That hides at most one taker of a pair, the less busy of its two places' busiest, and this one is looked up.
+    """
+    loads = stars.groupBy("actor_id").agg(F.struct(F.count("*").alias("places"), "actor_id").alias("load"))
+    busiest = lookup(stars, loads, "actor_id").groupBy("place").agg(F.max("load").alias("busiest"))
+    visits = lookup(stars.select("actor_id", "place", "repo_id", "crowd"), busiest, "place")
+    pairs = _pairs_of_visits(materialize(visits.where("actor_id != busiest.actor_id")))
+    pairs = pairs.where("one.repo_id != two.repo_id").withColumn("crowd", F.greatest("one.crowd", "two.crowd"))
     possible = pairs.where(_stand_out(F.least("one.crowd", "two.crowd"), rules))
-    counted = possible.groupBy(F.col("one.place").alias("place"), F.col("two.place").alias("other"), "crowd").count()
-    return counted.where("count > 1").drop("count")
+    possible = possible.select("one.place", F.col("two.place").alias("other"), "crowd", "one.busiest.actor_id")
+    counted = possible.groupBy("place", "other", "crowd", "actor_id").count()
+    at_other = stars.select("actor_id", F.col("place").alias("other"), F.lit(1).alias("hidden"))
+    counted = lookup(counted, at_other, ["actor_id", "other"]).withColumn("takers", F.col("count") + or_zero("hidden"))
+    return counted.where(_stand_out(F.col("takers"), rules)).select("place", "other", "takers")
+
+
+def _pairs_of_visits(visits: DataFrame) -> DataFrame:
+    """Every two visits of the same account, as ``one`` and ``two`` in the order of ``busiest`` and ``place``."""
+    tiles = visits.groupBy("actor_id").agg(F.ceil(F.count("*") / _PLACES_PER_TILE).alias("tiles"))
+    visits, visit = lookup(visits, tiles, "actor_id"), F.struct("busiest", "place", "repo_id", "crowd")
+    own, every = F.pmod("place", "tiles"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    ones = visits.select("actor_id", own.alias("row"), every.alias("column"), visit.alias("one"))
+    twos = visits.select("actor_id", every.alias("row"), own.alias("column"), visit.alias("two"))
+    # Tiles are small until they are paired, so adaptive execution would merge them into few tasks.
+    tile, tasks = ["actor_id", "row", "column"], int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ones.repartition(tasks, *tile).join(twos, tile).where("one < two").select("one", "two")
 
 
 def _candidate_groups(stars: DataFrame, rules: LockstepRules) -> DataFrame:
@@ -107,11 +125,10 @@ def _candidate_groups(stars: DataFrame, rules: LockstepRules) -> DataFrame:
 
     A few takers may meet by chance, so their links count only among accounts that share no pair with many.
     """
-    pair, visits = ["place", "other", "crowd"], stars.select("actor_id", "place")
-    at_first = lookup(visits, _proposed_pairs(stars, rules), "place", "inner")
+    pair, visits = ["place", "other"], stars.select("actor_id", "place")
+    at_first = lookup(visits, _telling_pairs(stars, rules), "place", "inner")
     at_both = materialize(at_first.join(visits.toDF("actor_id", "other"), ["actor_id", "other"], "left_semi"))
-    takers = at_both.groupBy(pair).agg(F.count("*").alias("takers"), F.min("actor_id").alias("neighbour"))
-    links = lookup(at_both, takers.where(_stand_out(F.col("takers"), rules)), pair, "inner")
+    links = lookup(at_both, at_both.groupBy(pair).agg(F.min("actor_id").alias("neighbour")), pair, "inner")
     links, many = materialize(links.withColumnRenamed("actor_id", "node")), F.col("takers") >= rules.min_accounts
     strong, weak = links.where(many), links.where(~many)
     for end in ("node", "neighbour"):

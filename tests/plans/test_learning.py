@@ -4,6 +4,7 @@ import json
 import random
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -202,3 +203,37 @@ def test_rings_are_found_whatever_their_accounts_star_between_the_targets(spark)
     planted = [(ring[0], actor) for ring in rings.values() for actor in ring]
     assert rows(members, "group_id", "actor_id") == bag(*planted)
     assert rows(lockstep.star_inflation(events).agg(F.sum("coordinated_stars"))) == bag((6 * len(planted),))
+
+
+def test_rings_are_found_behind_hundreds_of_cover_stars_per_account(spark):
+    dice = random.Random(12)
+    planted = [(first, actor) for first in (1000, 1100, 1200) for actor in range(first, first + 8)]
+    stars = [(actor, first + target, 30 * target) for first, actor in planted for target in range(6)]
+    for _, actor in planted:
+        for repo in range(1000 * actor, 1000 * actor + 300):
+            hours, passer_by = dice.uniform(0, 180), repo
+            stars += [(actor, repo, hours), (passer_by, repo, hours)]
+    records = [{"actor_id": actor, "repo_id": repo, "created_at": at(hours)} for actor, repo, hours in stars]
+    events = staged(spark, records, event_type="WatchEvent")
+    found = rows(lockstep.star_groups(events), "group_id", "actor_id", "lockstep_stars", "verdict")
+    assert found == bag(*((first, actor, 6, lockstep.COORDINATED) for first, actor in planted))
+    assert rows(lockstep.star_inflation(events).agg(F.sum("coordinated_stars"))) == bag((6 * len(planted),))
+
+
+def test_telling_pairs_equal_a_count_over_all_pairs_of_places(spark, monkeypatch):
+    monkeypatch.setattr(lockstep, "_PLACES_PER_TILE", 7)
+    dice = random.Random(13)
+    crowds = {place: set(dice.sample(range(40), dice.randint(2, 14))) for place in range(-60, 60)}
+    for bot, share in ((98, 0.5), (99, 0.8)):
+        for place in dice.sample(sorted(crowds), int(share * len(crowds))):
+            crowds[place].add(bot)
+    visits = [(actor, place, place // 2, len(crowd)) for place, crowd in crowds.items() for actor in crowd]
+    stars = local_rows(spark, visits, "actor_id long, place long, repo_id long, crowd long")
+    expected = [
+        (place, other, takers)
+        for place, other in combinations(crowds, 2)
+        if place // 2 != other // 2
+        and (takers := len(crowds[place] & crowds[other])) >= max(2, len(crowds[place]) / 4, len(crowds[other]) / 4)
+    ]
+    found = lockstep._telling_pairs(stars, lockstep.DEFAULT_RULES)
+    assert rows(found.select(F.least("place", "other"), F.greatest("place", "other"), "takers")) == bag(*expected)
