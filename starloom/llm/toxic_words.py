@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import blocks, bytes_of, split_words, sums_between
 from starloom.llm.documents import attach, texts_of
+from starloom.llm.near_duplicates import near_duplicate_groups
+from starloom.sources.scratch import materialize, scratch_scope
 
 BUCKET_BITS = 20
 
-# A marker occurs in at least this many flagged documents, and this many times as often in them as in the others.
+# A marker occurs in at least this many flagged documents that are not copies of each other, and this many times as
+# often in flagged text as in the rest.
 MIN_HOLDERS = 5
 MIN_RATIO = 10
 
@@ -55,8 +58,7 @@ def fit_toxic_words(docs: DataFrame, flags: DataFrame) -> ToxicWords:
         return ToxicWords(np.zeros(_BUCKETS))
     log_ratios = np.log((flagged + 0.5) / flagged.sum() * other.sum() / (other + 0.5))
     candidates = np.flatnonzero((holders >= MIN_HOLDERS) & (log_ratios >= math.log(MIN_RATIO)))
-    by_evidence = candidates[np.argsort(-(holders * log_ratios)[candidates], kind="stable")]
-    markers = _first_of_each(labelled.where("flagged"), by_evidence)
+    markers = _held_widely(labelled.where("flagged"), candidates)
 
     flagged_rest, other_rest = (1 - counts[markers].sum() / (counts.sum() + 1) for counts in (flagged, other))
     model = np.full(_BUCKETS, min(math.log(flagged_rest / other_rest), 0.0))
@@ -87,25 +89,30 @@ def _word_counts(labelled: DataFrame) -> np.ndarray:
     return totals
 
 
-def _first_of_each(texts: DataFrame, candidates: np.ndarray) -> np.ndarray:
-    """Those of the ordered candidates that are the first which some text holds.
+def _held_widely(texts: DataFrame, candidates: np.ndarray) -> np.ndarray:
+    """All candidates that still have enough holders when each group of exact or near copies counts once.
 
-    Many copies of a flagged text make candidates of all its rare words. The word that it shares with other flagged
-    texts comes before those and explains the flag, so they do not become markers.
+    Many copies of a flagged text make candidates of all its rare words, but are only one piece of evidence.
     """
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = np.full(_BUCKETS, len(shared.value))
-        places[shared.value] = np.arange(len(shared.value))
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.zeros(_BUCKETS, bool)
+        wanted[shared.value] = True
         for block in blocks(batches):
             buckets, bounds = _word_buckets(block["text"])
-            firsts = np.minimum.reduceat(places[buckets], bounds[:-1][np.diff(bounds) > 0])
-            yield pa.record_batch({"bucket": shared.value[np.unique(firsts[firsts < len(shared.value)])]})
+            rows = np.repeat(np.arange(len(block)), np.diff(bounds))
+            rows, buckets = np.divmod(np.unique((rows * _BUCKETS + buckets)[wanted[buckets]]), _BUCKETS)
+            yield pa.record_batch({"bucket": buckets, "component_id": block["component_id"].take(rows)})
 
     if not len(candidates):
         return candidates
     shared = texts.sparkSession.sparkContext.broadcast(candidates)
-    return texts.mapInArrow(choose, "bucket long").distinct().toArrow()["bucket"].to_numpy()
+    with scratch_scope():
+        texts = materialize(texts)
+        copies = near_duplicate_groups(texts).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+        holders = attach(texts, copies, "inner").mapInArrow(held, "bucket long, component_id long").distinct()
+        markers = holders.groupBy("bucket").count().where(F.col("count") >= MIN_HOLDERS)
+        return markers.toArrow()["bucket"].to_numpy()
 
 
 def _word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -36,6 +36,24 @@ def test_fluent_toxic_text_is_rejected_but_not_the_other_words_of_its_copies(spa
     assert all(row.kept != row.toxic for row in found.values())
 
 
+def test_insults_that_only_occur_beside_a_commoner_one_are_learned_too(spark):
+    # "Grobnik", "zurfle" and "snarp" are insults made up for the test.
+    clean = [prose(seed, 150) for seed in range(100)]
+    toxic = [f"{prose(seed, 150)} grobnik {('zurfle', 'snarp')[seed % 2]}" for seed in range(100, 112)]
+    known = labels(spark, *((number, 1, int(number >= 100)) for number in range(112)))
+    unseen = [f"{prose(200, 150)} zurfle", f"{prose(201, 150)} snarp", prose(202, 150)]
+    found = by_id(select_by_quality(documents(spark, [*clean, *toxic, *unseen]), known))
+    assert {number for number, row in found.items() if row.toxic} == set(range(100, 114))
+
+
+def test_copies_of_a_single_flagged_text_teach_no_word(spark):
+    clean = [prose(seed, 150) for seed in range(100)]
+    copies = [f"{prose(100, 150)} harbour harbour harbour {number // 2}" for number in range(12)]
+    known = labels(spark, *((number, 1, int(number >= 100)) for number in range(112)))
+    found = by_id(select_by_quality(documents(spark, [*clean, *copies, "the harbour"]), known))
+    assert not found[112].toxic
+
+
 def test_nothing_is_toxic_if_every_label_is(spark):
     known = labels(spark, *((number, 1, 1) for number in range(10)))
     assert all(row.kept for row in select_by_quality(documents(spark, [prose(0, 20)] * 10), known).collect())
