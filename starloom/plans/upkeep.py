@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.functions.conditions import is_among
 from starloom.session import local_rows
 from starloom.sources.storage import Folder, remove_if_own
-from starloom.sources.table import Table
+from starloom.sources.table import Table, unsorted_writes
 from starloom.sources.warehouse import LAYOUTS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> set[str | No
 
 
 def _rewrite(table: Table, files: dict[str | None, int]) -> None:
-    """Give each partition its number of tasks, each of which writes one file."""
+    """Give each partition its number of tasks, each of which writes one file without holding its rows."""
     value = F.col(table.partition_by).cast("string")
     rows = table.read().where(is_among(value, files))
     plan = zip(files, accumulate(files.values(), initial=0), files.values())
@@ -80,7 +80,8 @@ def _rewrite(table: Table, files: dict[str | None, int]) -> None:
     tasks = F.broadcast(local_rows(table.spark, plan, "_value string, _first int, _files int"))
     placed = rows.withColumn("_row", F.monotonically_increasing_id()).join(tasks, value.eqNullSafe(F.col("_value")))
     task = (F.col("_first") + F.pmod(F.xxhash64("_row"), F.col("_files"))).cast("int")
-    build = table.build(placed.repartitionById(sum(files.values()), task).select(rows.columns))
+    with unsorted_writes(table.spark):
+        build = table.build(placed.repartitionById(sum(files.values()), task).select(rows.columns))
     before, after = (dict(side.groupBy(value).count().collect()) for side in (rows, build.rows))
     if before != after:
         table.refuse(build, "a partition has another number of rows")

@@ -12,7 +12,8 @@ table that it replaces, and a job that dies before the switch leaves the table a
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import islice
 from typing import NamedTuple, NoReturn
@@ -29,6 +30,9 @@ from starloom.sources.versions import Pointers, StaleBuildError, Version
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A task sorts its remaining rows by partition once it has opened this many files.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class BuildRefusedError(RuntimeError):
     """A build failed its check and was discarded. The live table is as it was."""
@@ -269,5 +273,22 @@ def publish_together(versions: Mapping[Table, Version]) -> None:
         table._live = version
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task whose rows all belong to one partition write them as they arrive.
+
+    Otherwise Spark sorts them by partition first, and holds them uncompressed at many times the size of their file.
+    """
+    earlier = spark.conf.get(_OPEN_FILES, None)
+    spark.conf.set(_OPEN_FILES, "2")
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(_OPEN_FILES)
+        else:
+            spark.conf.set(_OPEN_FILES, earlier)
+
+
 def _build_prefix(version: int) -> str:
     return f"build={version:08d}-"

@@ -1,5 +1,6 @@
 """Clean-ups and compaction never cost a row that a reader or a running build needs."""
 
+import time
 from pathlib import Path
 
 import pytest
@@ -49,3 +50,21 @@ def test_compaction_merges_small_files_splits_large_ones_and_then_rests(spark, t
     assert {day: len(sizes) for day, sizes in upkeep.file_sizes(table).items()} == {"1": 1, "2": 1, "3": 4, None: 1}
     assert rows(table.read()) == before and table.live_partitions()["2"] == sound
     assert upkeep.compact(table, target_bytes=40_000) == set() and table.version == 2
+
+
+def test_compaction_writes_rows_as_they_arrive(spark, tmp_path, monkeypatch):
+    def end_once_a_file_is_begun(batches):
+        yield from batches
+        deadline = time.monotonic() + 20
+        while not any(tmp_path.glob("notes/data/build=00000002-*/**/part-*")):
+            if time.monotonic() > deadline:
+                raise TimeoutError("The task holds all its rows before it writes any")
+            time.sleep(0.05)
+
+    table = Table(spark, tmp_path / "notes", schemas.struct(day=schemas.INT, text=schemas.TEXT), "day")
+    table.replace(spark.range(30_000, numPartitions=3).selectExpr("1 AS day", "sha(string(id)) AS text"))
+    build, before, settings = table.build, rows(table.read()), spark.conf.getAll
+    monkeypatch.setattr(table, "build", lambda notes: build(notes.mapInArrow(end_once_a_file_is_begun, notes.schema)))
+    assert upkeep.compact(table) == {"1"}
+    assert rows(table.read()) == before and len(upkeep.file_sizes(table)["1"]) == 1
+    assert spark.conf.getAll == settings
