@@ -17,7 +17,7 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from starloom.functions.conditions import total
 from starloom.llm.arrays import GOLDEN, blocks, bytes_of, combine, offsets_of, split_words, sums_between
 from starloom.llm.documents import texts_of
-from starloom.llm.parcels import Entries, deal, look_up, pack, sum_by_key, unpack
+from starloom.llm.parcels import Entries, deal, look_up, pack, shard_of, sum_by_key, unpack
 from starloom.llm.workspace import BucketedTable, workspace
 from starloom.session import local_rows
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import scratch_folder
 
 # Counts above this are taken to be reliable and are not discounted.
 MAX_DISCOUNTED = 5
@@ -110,12 +110,15 @@ def score_texts(docs: DataFrame, model: KatzModel, passes: int = 5, block_bytes:
     text is one end token. Repeated rows are each scored. A model that saw no text knows no token and scores 0.
 
     The lookups take about four times the text's space on disk, so the corpus is scored in several ``passes``.
+    It is read only once: each pass takes its share of the stored tokens.
     """
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
-    scored = []
-    for number in range(passes):
-        with workspace(docs.sparkSession, _SETTINGS) as keep:
-            scored.append(keep(_score(texts_of(docs).where(part == number), model, block_bytes)))
+    spark = docs.sparkSession
+    tokenized = _tokenized(texts_of(docs), block_bytes).withColumn("share", F.pmod(F.xxhash64("block"), F.lit(passes)))
+    with workspace(spark, _SETTINGS) as keep:
+        folder = scratch_folder(spark, "tokens")
+        tokenized.write.parquet(folder.path, partitionBy="share")
+        stored = spark.read.schema(tokenized.schema).parquet(folder.path)
+        scored = [keep(_score(stored.where(F.col("share") == number), model)) for number in range(passes)]
     return reduce(DataFrame.union, scored)
 
 
@@ -143,33 +146,34 @@ def _ngrams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tup
         yield context, suffix
 
 
-def _counts_in(rows: pa.Table) -> Entries:
-    return {name: unpack(rows[name]) for name in ("context", "suffix")} | {"count": unpack(rows["count"], np.int64)}
-
-
-def _summed_counts(entries: Entries) -> tuple[Entries, np.ndarray]:
-    return sum_by_key(entries, combine(entries["context"], entries["suffix"]), ["count"])
+def _counts_in(rows: pa.Table, kind: type = np.int64) -> Entries:
+    counts = unpack(rows["count"], kind).astype(np.int64, copy=False)
+    return {name: unpack(rows[name]) for name in ("context", "suffix")} | {"count": counts}
 
 
 def _count_ngrams(texts: DataFrame, order: int, shards: int, passes: int, block_bytes: int) -> list[DataFrame]:
     """For each pass, its shards as blocks: per order the n-grams' counts, and how often each small count occurs."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(number: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_pass = np.arange(shards) % passes == number
         for block in blocks(batches, block_bytes):
             for length, (context, suffix) in enumerate(_ngrams(*_tokens(block), order), 1):
-                entries = {"context": context, "suffix": suffix, "count": np.ones(len(suffix), np.int64)}
-                yield from deal(*_summed_counts(entries), shards, order=length).to_batches()
+                keys = combine(context, suffix)
+                own = np.flatnonzero(in_pass[shard_of(keys, shards)])
+                entries = {"context": context[own], "suffix": suffix[own], "count": np.ones(len(own), np.int32)}
+                yield from deal(*sum_by_key(entries, keys[own], ["count"]), shards, order=length).to_batches()
 
     def merge(rows: pa.Table) -> pa.Table:
-        entries, keys = _summed_counts(_counts_in(rows))
+        entries = _counts_in(rows, np.int32)
+        entries, keys = sum_by_key(entries, combine(entries["context"], entries["suffix"]), ["count"])
         small = np.bincount(np.minimum(entries["count"], MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 2)
         parcel = {name: pack(column) for name, column in entries.items()}
         summary = {"tokens": [entries["count"].sum()], "ngrams": [len(keys)], "frequencies": [small]}
         return pa.table({"block": rows["shard"][:1], **parcel, **summary, "order": rows["order"][:1]})
 
-    dealt = texts.mapInArrow(count, f"order long, shard long, {_COUNTS}")
+    dealt = f"order long, shard long, {_COUNTS}"
     schema = f"block long, {_COUNTS}, tokens long, ngrams long, frequencies array<long>, order long"
-    shares = (dealt.where(F.col("shard") % passes == number) for number in range(min(passes, shards)))
+    shares = (texts.mapInArrow(partial(count, number), dealt) for number in range(min(passes, shards)))
     return [share.repartition("shard").groupBy("shard", "order").applyInArrow(merge, schema) for share in shares]
 
 
@@ -202,9 +206,9 @@ def _context_tables(ngrams: DataFrame, tables: DataFrame, length: int, discounts
         backoffs = (sums["freed"] + spare) / totals / np.maximum(1 - sums["covered"], np.finfo(float).eps)
         return _table_rows(rows["shard"][0], length - 1, keys, total=totals, backoff=backoffs)
 
-    shorter = tables.where(F.col("order") == length - 1)
+    shorter = {length - 1: ["probability"]}
     schema = "shard long, key binary, total binary, freed binary, covered binary"
-    sums = look_up(ngrams, lambda row: unpack(row["suffix"]), shorter, ["probability"], shards, partial_sums, schema)
+    sums = look_up(ngrams, lambda row: [unpack(row["suffix"])], tables, shorter, shards, partial_sums, schema)
     return sums.groupBy("shard").applyInArrow(weigh, _TABLE_ROWS)
 
 
@@ -218,13 +222,12 @@ def _ngram_tables(ngrams: DataFrame, tables: DataFrame, length: int, discounts:
             values["count"] = counts.astype(float)
         return _table_rows(block["block"][0], length, combine(contexts, suffixes), **values)
 
-    shorter = tables.where(F.col("order") == length - 1)
-    return look_up(ngrams, lambda row: unpack(row["context"]), shorter, ["total"], shards, divide, _TABLE_ROWS)
+    shorter = {length - 1: ["total"]}
+    return look_up(ngrams, lambda row: [unpack(row["context"])], tables, shorter, shards, divide, _TABLE_ROWS)
 
 
-def _score(texts: DataFrame, model: KatzModel, block_bytes: int) -> DataFrame:
-    order, base_total = model.order, model.tokens + 0.5 * (model.vocabulary + 1)
-    names = ("probability", "backoff", "count")
+def _tokenized(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """A row per ``block`` of texts, with its distinct ``words`` and each token as one of their ``codes``."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, block_bytes):
@@ -233,33 +236,43 @@ def _score(texts: DataFrame, model: KatzModel, block_bytes: int) -> DataFrame:
             parts = block["doc_id"].to_numpy(), lengths, codes.astype(np.int32), words
             yield pa.record_batch(list(map(pack, parts)), ["doc_ids", "lengths", "codes", "words"])
 
-    def keys_of(block: pa.Table) -> np.ndarray:
-        """The start contexts, then every token's n-gram for each order."""
-        tokens = unpack(block["words"])[unpack(block["codes"], np.int32)]
-        ngrams = _ngrams(tokens, unpack(block["lengths"], np.int64), order)
-        return np.concatenate([np.arange(order, dtype=np.uint64), *(combine(*parts) for parts in ngrams)])
+    tokenized = texts.mapInArrow(tokenize, "doc_ids binary, lengths binary, codes binary, words binary")
+    return tokenized.withColumn("block", F.monotonically_increasing_id())
 
-    def evaluate(block: pa.Table, found: Entries) -> pa.Table:
-        bounds = offsets_of(unpack(block["lengths"], np.int64))
-        seen, backoffs, counts = (found[name][order:].reshape(order, -1) for name in names)
+
+def _score(tokenized: DataFrame, model: KatzModel) -> DataFrame:
+    order, base_total = model.order, model.tokens + 0.5 * (model.vocabulary + 1)
+    names = {0: ["backoff"], **{n: ["probability", "backoff"] for n in range(1, order)}, order: ["probability"]}
+    names[1].append("count")
+
+    def keys_of(block: pa.Table) -> list[np.ndarray]:
+        """For each order from 0, every token's n-gram and then the start context. A single word is there once."""
+        words = unpack(block["words"])
+        _, *longer = _ngrams(words[unpack(block["codes"], np.int32)], unpack(block["lengths"], np.int64), order)
+        ngrams = [words[:0], combine(np.zeros_like(words), words), *(combine(*parts) for parts in longer)]
+        return [np.append(keys, np.uint64(marks)) for marks, keys in enumerate(ngrams)]
+
+    def evaluate(block: pa.Table, empty: Entries, words: Entries, *longer: Entries) -> pa.Table:
+        bounds, codes = offsets_of(unpack(block["lengths"], np.int64)), unpack(block["codes"], np.int32)
+        counts, places = np.nan_to_num(words.pop("count")), np.append(codes, -1)
+        found = [empty, {name: values[places] for name, values in words.items()}, *longer]
         probabilities = np.ones(bounds[-1])
         for marks in range(order):
+            backoffs, seen = found[marks]["backoff"], found[marks + 1]["probability"][:-1]
             # A token's context is the shorter n-gram that ends at the token before it.
-            weights = np.roll(backoffs[marks - 1], 1) if marks else np.full(bounds[-1], found["backoff"][0])
-            weights[bounds[:-1]] = found["backoff"][marks]
-            probabilities = np.where(np.isnan(seen[marks]), np.nan_to_num(weights, nan=1) * probabilities, seen[marks])
-        counts = np.nan_to_num(counts[0])
+            weights = np.roll(backoffs[:-1], 1) if marks else np.full(bounds[-1], backoffs[-1])
+            weights[bounds[:-1]] = backoffs[-1]
+            weights[np.isnan(weights)] = 1
+            probabilities = np.where(np.isnan(seen), weights * probabilities, seen)
         return pa.table(
             {
                 "doc_id": unpack(block["doc_ids"], np.int64),
                 "n_tokens": np.diff(bounds),
-                "n_known": sums_between((counts > 0).astype(np.int64), bounds),
-                "base_score": sums_between(np.log10((counts + 0.5) / base_total), bounds),
+                "n_known": sums_between((counts > 0).astype(np.int64)[codes], bounds),
+                "base_score": sums_between(np.log10((counts + 0.5) / base_total)[codes], bounds),
                 "score": sums_between(np.log10(probabilities), bounds),
             }
         )
 
-    tokenized = texts.mapInArrow(tokenize, "doc_ids binary, lengths binary, codes binary, words binary")
-    stored = materialize(tokenized.withColumn("block", F.monotonically_increasing_id()))
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return look_up(stored, keys_of, model.tables.read(), names, model.shards, evaluate, schema)
+    return look_up(tokenized, keys_of, model.tables.read(), names, model.shards, evaluate, schema)

@@ -3,15 +3,14 @@
 A row holds a *parcel*: all entries that one block of work sends to one shard, with each column's numbers laid end
 to end in a binary value. That spares a shuffle the overhead of a row per entry, and at worst, with more shards than
 a block has entries, it is a row per entry. A block sends each key once, so a frequent key weighs no more than a
-rare one.
+rare one. A shard is a range of keys, so one sort both groups the keys and deals them, and tables need no index.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -32,77 +31,99 @@ def unpack(parcels: pa.ChunkedArray, kind: type = np.uint64) -> np.ndarray:
     return bytes_of(parcels.chunk(0) if parcels.num_chunks == 1 else parcels.combine_chunks())[0].view(kind)
 
 
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each key. A greater key never has a smaller shard."""
+    return ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
+
+
 def deal(entries: Entries, keys: np.ndarray, shards: int, **labels: object) -> pa.Table:
-    """A parcel, with the given labels, for every ``shard`` that some of the entries' keys belong to."""
-    order, numbers = _by_shard(keys, shards)
+    """A parcel, with the given labels, for every ``shard`` that some of the entries' ascending keys belong to."""
+    numbers = shard_of(keys, shards)
     firsts = run_starts(numbers)
     columns = {name: pa.repeat(label, len(firsts)) for name, label in labels.items()} | {"shard": numbers[firsts]}
-    return pa.table(columns | {name: pack(own[order], np.r_[firsts, len(order)]) for name, own in entries.items()})
+    return pa.table(columns | {name: pack(own, np.r_[firsts, len(keys)]) for name, own in entries.items()})
 
 
 def sum_by_key(entries: Entries, keys: np.ndarray, summed: Sequence[str]) -> tuple[Entries, np.ndarray]:
-    """One entry per distinct key, and those keys. Columns that are not ``summed`` must follow from the key."""
-    which, distinct = pd.factorize(keys)
-    some = np.empty(len(distinct), np.intp)
-    some[which] = np.arange(len(keys))
+    """One entry per distinct key, and those keys, ascending. Columns that are not ``summed`` follow from the key."""
+    ranked = np.argsort(keys)
+    firsts = run_starts(keys[ranked])
+    some = ranked[firsts]
     return {
-        name: np.bincount(which, column).astype(column.dtype) if name in summed else column[some]
+        name: np.add.reduceat(column[ranked], firsts, dtype=column.dtype) if name in summed else column[some]
         for name, column in entries.items()
-    }, distinct
+    }, keys[some]
 
 
 def look_up(
     blocks: DataFrame,
-    keys_of: Callable[[pa.Table], np.ndarray],
+    keys_of: Callable[[pa.Table], Sequence[np.ndarray]],
     tables: DataFrame,
-    names: Sequence[str],
+    names: Mapping[int, Sequence[str]],
     shards: int,
-    finish: Callable[[pa.Table, Entries], pa.Table],
+    finish: Callable[..., pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Call ``finish`` with each row of ``blocks`` and, per name, the values of its keys; NaN for a missing one.
+    """Call ``finish`` with each row of ``blocks`` and, per order, the values of its keys by name; NaN if missing.
 
-    A row of ``blocks`` is told from the others by its ``block`` and has at least one key. A row of ``tables`` is a
-    parcel of ``key`` and ``value`` with the ``name`` of a table and its ``shard``. Replies hold only values: they
-    come in the order of the keys asked for, which the block works out again.
+    ``names`` says which tables to read for each order, and ``keys_of`` gives a block's keys for those orders in turn.
+    A row of ``blocks`` is told from the others by its ``block`` and has at least one key. A row of ``tables`` is the
+    one parcel of ascending ``key`` and ``value`` that a ``shard`` has of the table with that ``name`` and ``order``.
+    Replies hold only values: they come in the order of the keys asked for, which the block works out again.
     """
+    columns = {f"{name}_{order}": (name, order) for order, own in names.items() for name in own}
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in (pa.table(batch.slice(number, 1)) for number in range(len(batch))):
-                keys = pd.unique(keys_of(row))
-                yield from deal({"key": keys}, keys, shards, block=row["block"][0]).to_batches()
+                keys = {f"key_{order}": own for order, own in zip(names, keys_of(row), strict=True)}
+                yield _requests(row["block"][0], keys, shards)
 
     def reply(held: pa.Table, asked: pa.Table) -> pa.Table:
-        keys, bounds = unpack(asked["key"]), offsets_of(pc.binary_length(asked["key"]).to_numpy() // 8)
         replies = asked.select(["block", "shard"])
-        for name in names:
-            table = held.filter(pc.equal(held["name"], name))
-            places = pd.Index(unpack(table["key"])).get_indexer(keys)
-            replies = replies.append_column(name, pack(np.r_[unpack(table["value"], float), np.nan][places], bounds))
+        for column, (name, order) in columns.items():
+            table = held.filter(pc.and_(pc.equal(held["name"], name), pc.equal(held["order"], order)))
+            replies = replies.append_column(column, _values_of(asked[f"key_{order}"], table))
         return replies
 
     def collect(row: pa.Table, replies: pa.Table) -> pa.Table:
-        places, replies = _reply_places(keys_of(row), shards), replies.sort_by("shard")
-        return finish(row, {name: unpack(replies[name], float)[places] for name in names})
-
-    wanted = tables.where(F.col("name").isin(*names)).select("name", "shard", "key", "value").groupBy("shard")
-    requests = blocks.mapInArrow(ask, "block long, shard long, key binary").groupBy("shard")
-    answers = ", ".join(f"{name} binary" for name in names)
+        places, replies = zip(names, map(_reply_places, keys_of(row))), replies.sort_by("shard")
+        found = (
+            {name: unpack(replies[f"{name}_{order}"], float)[own] for name in names[order]} for order, own in places
+        )
+        return finish(row, *found)
+
+    is_wanted = F.concat_ws("_", "name", "order").isin(*columns)
+    wanted = tables.where(is_wanted).select("name", "order", "shard", "key", "value").groupBy("shard")
+    questions = ", ".join(f"key_{order} binary" for order in names)
+    requests = blocks.mapInArrow(ask, f"block long, shard long, {questions}").groupBy("shard")
+    answers = ", ".join(f"{column} binary" for column in columns)
     replies = wanted.cogroup(requests).applyInArrow(reply, f"block long, shard long, {answers}")
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(collect, schema)
 
 
-def _reply_places(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Where each key's value stands among the replies of all shards."""
-    which, distinct = pd.factorize(keys)
-    places = np.empty(len(distinct), np.int32)
-    places[_by_shard(distinct, shards)[0]] = np.arange(len(distinct))
-    return places[which]
+def _requests(block: pa.Scalar, keys: Entries, shards: int) -> pa.RecordBatch:
+    """A row for every shard that any of the keys belong to, with a parcel of distinct keys in each column."""
+    distinct = [own[run_starts(own)] for own in map(np.sort, keys.values())]
+    numbers = [shard_of(own, shards) for own in distinct]
+    asked = np.unique(np.concatenate([own[run_starts(own)] for own in numbers]))
+    parcels = map(pack, distinct, (np.searchsorted(own, np.r_[asked, shards]) for own in numbers))
+    return pa.record_batch([pa.repeat(block, len(asked)), pa.array(asked), *parcels], ["block", "shard", *keys])
+
+
+def _values_of(parcels: pa.ChunkedArray, table: pa.Table) -> pa.Array:
+    """For each parcel of keys, a parcel of their values in a shard's table."""
+    keys, held = unpack(parcels), unpack(table["key"])
+    places = np.searchsorted(held, keys)
+    if len(held):
+        places[held.take(places, mode="clip") != keys] = len(held)
+    bounds = offsets_of(pc.binary_length(parcels).to_numpy() // keys.itemsize)
+    return pack(np.r_[unpack(table["value"], float), np.nan][places], bounds)
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order of the keys by shard, and their shards in that order."""
-    numbers = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
-    order = np.argsort(numbers, kind="stable")
-    return order, numbers[order].astype(np.int64)
+def _reply_places(keys: np.ndarray) -> np.ndarray:
+    """Where each key's value stands among the replies of all shards: its rank among the distinct keys."""
+    ranked = np.argsort(keys)
+    ascending, places = keys[ranked], np.zeros(len(keys), np.intp)
+    places[ranked[1:]] = np.cumsum(ascending[1:] != ascending[:-1])
+    return places

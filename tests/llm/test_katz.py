@@ -75,6 +75,22 @@ def test_scores_equal_those_of_a_normalised_brute_force_model(spark, order, bloc
         assert found[number] == pytest.approx((number, len(own), sum(word in counts for _, word in own), base, score))
 
 
+def test_scoring_in_several_passes_reads_each_text_once(spark):
+    texts, rows_read = corpus(4, 40), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs, (probability, _) = documents(spark, texts), brute_force(texts, 1)
+    with closing(train_model(docs, order=1, block_bytes=500)) as model:
+        found = by_id(score_texts(docs.mapInArrow(counted, docs.schema), model, passes=3, block_bytes=500))
+    assert (rows_read.value, len(found)) == (docs.count(), len(texts))
+    for number, text in enumerate(texts):
+        assert found[number].score == pytest.approx(sum(math.log10(probability(*ngram)) for ngram in ngrams(text, 1)))
+
+
 def test_empty_tables(spark):
     with closing(train_model(no_documents(spark))) as model:
         assert score_texts(documents(spark, ["two words"]), model, passes=1).collect() == [(0, 3, 0, 0.0, 0.0)]
