@@ -18,6 +18,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,6 @@ from starloom.llm.documents import texts_of
 from starloom.llm.parcels import Entries, deal, look_up, pack, shard_of, sum_by_key, unpack
 from starloom.llm.workspace import BucketedTable, workspace
 from starloom.session import local_rows
-from starloom.sources.scratch import scratch_folder
 
 # Counts above this are taken to be reliable and are not discounted.
 MAX_DISCOUNTED = 5
@@ -53,14 +53,16 @@ _SETTINGS = {"spark.sql.parquet.compression.codec": "zstd"}
 class KatzModel:
     """``tables`` are partitioned by ``name`` and ``order`` and bucketed by ``shard``.
 
-    They give the ``probability`` of each n-gram, the ``backoff`` weight and the ``total`` count of each context, and
-    the ``count`` of each word. There were ``tokens`` in training, of which ``vocabulary`` were distinct.
+    They give the ``count`` of each n-gram, and the ``backoff`` weight and the ``total`` count of each context. A count
+    after its order's ``discounts``, over that total, is the n-gram's ``probability``. Below the highest order this is
+    stored too, for the backoff weights. There were ``tokens`` in training, of which ``vocabulary`` were distinct.
     """
 
     order: int
     shards: int
     tokens: int
     vocabulary: int
+    discounts: Mapping[int, np.ndarray]
     tables: BucketedTable
 
     def close(self) -> None:
@@ -95,12 +97,16 @@ def train_model(docs: DataFrame, order: int = 2, passes: int = 2, block_bytes: i
             counts.append(share)
         sums = [F.sum("tokens"), F.sum("ngrams"), *(F.sum(F.get("frequencies", r)) for r in range(MAX_DISCOUNTED + 2))]
         summary = {length: rest for length, *rest in counts.read().groupBy("order").agg(*sums).collect()}
+        discounts = dict.fromkeys(range(1, order + 1), good_turing_discounts({}))
         for length, (_, _, *frequencies) in sorted(summary.items()):
             ngrams = counts.read().where(F.col("order") == length).select("block", "context", "suffix", "count")
-            discounts = good_turing_discounts(dict(enumerate(frequencies)))
-            tables.append(_context_tables(ngrams, tables.read(), length, discounts, shards))
-            tables.append(_ngram_tables(ngrams, tables.read(), length, discounts, shards))
-    return KatzModel(order, shards, *summary.get(1, [0, 0])[:2], tables)
+            discounts[length] = good_turing_discounts(dict(enumerate(frequencies)))
+            tables.append(_context_tables(ngrams, tables.read(), length, discounts[length], shards))
+            if length < order:
+                tables.append(_ngram_tables(ngrams, tables.read(), length, discounts[length], shards))
+            else:
+                tables.append(_count_table(ngrams, length))
+    return KatzModel(order, shards, *summary.get(1, [0, 0])[:2], discounts, tables)
 
 
 def score_texts(docs: DataFrame, model: KatzModel, passes: int = 5, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -109,16 +115,13 @@ def score_texts(docs: DataFrame, model: KatzModel, passes: int = 5, block_bytes:
     ``base_score`` is the same under a unigram model that adds a half to every count, for comparison. A null or blank
     text is one end token. Repeated rows are each scored. A model that saw no text knows no token and scores 0.
 
-    The lookups take about four times the text's space on disk, so the corpus is scored in several ``passes``.
-    It is read only once: each pass takes its share of the stored tokens.
+    The lookups take several times the text's space on disk, so the corpus is scored in several ``passes``.
+    It is read only once: each pass takes its share of the stored tokens, which are bucketed and so never shuffled.
     """
     spark = docs.sparkSession
     tokenized = _tokenized(texts_of(docs), block_bytes).withColumn("share", F.pmod(F.xxhash64("block"), F.lit(passes)))
-    with workspace(spark, _SETTINGS) as keep:
-        folder = scratch_folder(spark, "tokens")
-        tokenized.write.parquet(folder.path, partitionBy="share")
-        stored = spark.read.schema(tokenized.schema).parquet(folder.path)
-        scored = [keep(_score(stored.where(F.col("share") == number), model)) for number in range(passes)]
+    with workspace(spark, _SETTINGS) as keep, closing(BucketedTable(tokenized, "block", ["share"])) as stored:
+        scored = [keep(_score(stored.read().where(F.col("share") == number), model)) for number in range(passes)]
     return reduce(DataFrame.union, scored)
 
 
@@ -177,6 +180,10 @@ def _count_ngrams(texts: DataFrame, order: int, shards: int, passes: int, block_
     return [share.repartition("shard").groupBy("shard", "order").applyInArrow(merge, schema) for share in shares]
 
 
+def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    return counts * discounts.take(counts, mode="clip")
+
+
 def _table_rows(shard: pa.Scalar, length: int, keys: np.ndarray, **tables: np.ndarray) -> pa.Table:
     return pa.concat_tables(
         pa.table({"shard": [shard], "key": pack(keys), "value": pack(values), "name": [name], "order": [length]})
@@ -213,19 +220,27 @@ def _context_tables(ngrams: DataFrame, tables: DataFrame, length: int, discounts
 
 
 def _ngram_tables(ngrams: DataFrame, tables: DataFrame, length: int, discounts: np.ndarray, shards: int) -> DataFrame:
-    """The probability of each of these n-grams and, for single words, the count."""
+    """The probability and the count of each of these n-grams."""
 
     def divide(block: pa.Table, found: Entries) -> pa.Table:
         contexts, suffixes, counts = _counts_in(block).values()
-        values = {"probability": counts * discounts.take(counts, mode="clip") / found["total"]}
-        if length == 1:
-            values["count"] = counts.astype(float)
+        values = {"probability": _discounted(counts, discounts) / found["total"], "count": counts.astype(float)}
         return _table_rows(block["block"][0], length, combine(contexts, suffixes), **values)
 
     shorter = {length - 1: ["total"]}
     return look_up(ngrams, lambda row: [unpack(row["context"])], tables, shorter, shards, divide, _TABLE_ROWS)
 
 
+def _count_table(ngrams: DataFrame, length: int) -> DataFrame:
+    """The count of each of these n-grams. They lie in their shards already, so nothing is shuffled."""
+
+    def keyed(block: pa.Table) -> pa.Table:
+        contexts, suffixes, counts = _counts_in(block).values()
+        return _table_rows(block["block"][0], length, combine(contexts, suffixes), count=counts.astype(float))
+
+    return ngrams.groupBy("block").applyInArrow(keyed, _TABLE_ROWS)
+
+
 def _tokenized(texts: DataFrame, block_bytes: int) -> DataFrame:
     """A row per ``block`` of texts, with its distinct ``words`` and each token as one of their ``codes``."""
 
@@ -241,9 +256,9 @@ def _tokenized(texts: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _score(tokenized: DataFrame, model: KatzModel) -> DataFrame:
-    order, base_total = model.order, model.tokens + 0.5 * (model.vocabulary + 1)
-    names = {0: ["backoff"], **{n: ["probability", "backoff"] for n in range(1, order)}, order: ["probability"]}
-    names[1].append("count")
+    order, discounts, base_total = model.order, model.discounts, model.tokens + 0.5 * (model.vocabulary + 1)
+    # Counts are fetched and divided here: whole numbers compress well in a shuffle, and fractions hardly at all.
+    names = {0: ["total", "backoff"], **{n: ["count", "total", "backoff"] for n in range(1, order)}, order: ["count"]}
 
     def keys_of(block: pa.Table) -> list[np.ndarray]:
         """For each order from 0, every token's n-gram and then the start context. A single word is there once."""
@@ -252,18 +267,21 @@ def _score(tokenized: DataFrame, model: KatzModel) -> DataFrame:
         ngrams = [words[:0], combine(np.zeros_like(words), words), *(combine(*parts) for parts in longer)]
         return [np.append(keys, np.uint64(marks)) for marks, keys in enumerate(ngrams)]
 
+    def estimate(length: int, counts: np.ndarray, contexts: Entries, shorter: np.ndarray | float) -> np.ndarray:
+        """The probabilities of n-grams with these counts and contexts, whose suffixes have the ``shorter`` ones."""
+        unseen = np.isnan(counts)
+        own = _discounted(np.where(unseen, 0, counts).astype(np.int64), discounts[length]) / contexts["total"]
+        return np.where(unseen, np.where(np.isnan(contexts["backoff"]), 1, contexts["backoff"]) * shorter, own)
+
     def evaluate(block: pa.Table, empty: Entries, words: Entries, *longer: Entries) -> pa.Table:
         bounds, codes = offsets_of(unpack(block["lengths"], np.int64)), unpack(block["codes"], np.int32)
-        counts, places = np.nan_to_num(words.pop("count")), np.append(codes, -1)
-        found = [empty, {name: values[places] for name, values in words.items()}, *longer]
-        probabilities = np.ones(bounds[-1])
-        for marks in range(order):
-            backoffs, seen = found[marks]["backoff"], found[marks + 1]["probability"][:-1]
-            # A token's context is the shorter n-gram that ends at the token before it.
-            weights = np.roll(backoffs[:-1], 1) if marks else np.full(bounds[-1], backoffs[-1])
-            weights[bounds[:-1]] = backoffs[-1]
-            weights[np.isnan(weights)] = 1
-            probabilities = np.where(np.isnan(seen), weights * probabilities, seen)
+        counts, probabilities = np.nan_to_num(words["count"]), estimate(1, words["count"], empty, 1.0)[codes]
+        for length, (shorter, ngrams) in enumerate(pairwise([words, *longer]), 2):
+            # A token's context is the shorter n-gram that ends at the token before it, or else the start context.
+            places = np.roll(codes if length == 2 else np.arange(len(codes)), 1)
+            places[bounds[:-1]] = -1
+            contexts = {name: shorter[name][places] for name in ("total", "backoff")}
+            probabilities = estimate(length, ngrams["count"][:-1], contexts, probabilities)
         return pa.table(
             {
                 "doc_id": unpack(block["doc_ids"], np.int64),

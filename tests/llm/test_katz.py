@@ -1,13 +1,17 @@
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from contextlib import closing
 from functools import cache
 
 import pytest
 
+from starloom.llm import katz
 from starloom.llm.katz import good_turing_discounts, score_texts, train_model
+from starloom.llm.parcels import look_up
 from tests.llm.support import ODD_TEXTS, by_id, documents, lowered_words, no_documents, twice
+from tests.support import plan_of
 
 START, END, UNKNOWN = 0, 1, 2
 
@@ -49,6 +53,20 @@ def corpus(seed, count, length=60):
     return [" ".join(dice.choices(vocabulary, weights, k=dice.randint(length // 9, length))) for _ in range(count)]
 
 
+@pytest.fixture
+def lookups(monkeypatch):
+    """For every lookup in the model, the tables that it asks by order and the keys that its plan shuffles by."""
+    made = []
+
+    def recorded(blocks, keys_of, tables, names, *rest):
+        found = look_up(blocks, keys_of, tables, names, *rest)
+        made.append((names, re.findall(r"Arguments: hashpartitioning\((\w+)", plan_of(found))))
+        return found
+
+    monkeypatch.setattr(katz, "look_up", recorded)
+    return made
+
+
 def test_discounts_free_the_mass_of_the_single_ngrams():
     frequencies = {1: 1000, 2: 300, 3: 150, 4: 90, 5: 60, 6: 44}
     discounts = good_turing_discounts(frequencies)
@@ -91,6 +109,26 @@ def test_scoring_in_several_passes_reads_each_text_once(spark):
         assert found[number].score == pytest.approx(sum(math.log10(probability(*ngram)) for ngram in ngrams(text, 1)))
 
 
+def test_only_requests_and_replies_are_shuffled_and_no_table_is_left(spark, lookups):
+    docs, tables = documents(spark, corpus(5, 20)), spark.catalog.listTables()
+    with closing(train_model(docs, order=1)) as model:
+        scored = score_texts(docs, model, passes=1)
+    assert {tuple(shuffled) for _, shuffled in lookups} == {("shard", "block")}
+    assert (scored.count(), spark.catalog.listTables()) == (20, tables)
+
+
+def test_odd_texts_are_scored_from_counts_without_a_lookup_of_totals_for_the_longest_ngrams(spark, lookups):
+    texts = [*ODD_TEXTS, *corpus(6, 20)]
+    docs, (probability, _) = twice(documents(spark, texts), 0), brute_force([*texts, texts[0]], 2)
+    with closing(train_model(docs)) as model:
+        scored = score_texts(docs, model, passes=1).collect()
+    *training, scoring = (names for names, _ in lookups)
+    assert {1: ["total"]} not in training and scoring[2] == ["count"]
+    assert sorted(row.doc_id for row in scored) == [0, *range(len(texts))]
+    for row in scored:
+        assert row.score == pytest.approx(sum(math.log10(probability(*own)) for own in ngrams(texts[row.doc_id], 2)))
+
+
 def test_empty_tables(spark):
     with closing(train_model(no_documents(spark))) as model:
         assert score_texts(documents(spark, ["two words"]), model, passes=1).collect() == [(0, 3, 0, 0.0, 0.0)]
