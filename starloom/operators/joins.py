Reread the incoming events less in merge_raw_into_staged

Symptom: merge_raw_into_staged read 7.29 M rows to merge 0.30 M lines into 1.01 M staged rows.
Evidence: The event log shows 13 scans of the incoming events or their ids. The latest copies were picked three times: to compare rows, to write them and to list the actions. Finding the id ranges took two passes.
Fix: Reuse what the first pass knows. Id ranges and file hours are measured while the parsed lines are stored, rows from other hours are not read for comparison, and the actions come from the stored ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 956 -> 832 s, shuffle 0.64 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 3.04 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3320 -> 3011 s, shuffle 3.68 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 32.18 -> 22.06 GB, longest task 46 -> 48 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 942 -> 864 s, shuffle 0.63 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 3.03 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.functions.conditions import known, or_zero, total
@@ -21,6 +21,12 @@ _BLOCK_DIGITS = 3
 _BYTES_PER_BLOCK = 24
 _LONGEST_RANGED_KEY = 32
 
+# An observation cannot group, so each of its ranges costs time on every row. Lengths this far apart share one.
+_OBSERVED_RANGES = 16
+
+# An estimated number of blocks is raised by five standard errors before it may allow a broadcast.
+_ESTIMATE_MARGIN = 1.25
+
 
 def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hide from the optimizer that rows are partitioned by ``keys``, leaving every value as it is.
@@ -41,24 +47,52 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return forget_partitioning(rows.join(forget_partitioning(table, keys), keys, how), keys)
 
 
-def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+def within_range_of(rows: DataFrame, others: DataFrame, key: str, spread: Observation | None = None) -> DataFrame:
     """The rows whose text ``key`` is close to one in ``others``, found without a shuffle; no other row can match one.
 
     Keys are compared among those of their length, as numbers would be. The range of each length reaches the Parquet
     scan. One stray key can stretch it over everything, so a row must also agree with a key in all but its last digits.
+
+    If ``others`` were stored through :func:`observe_spread`, its ``spread`` spares the passes that find the ranges.
     """
-    length = F.least(F.length(key), F.lit(_LONGEST_RANGED_KEY))
-    block = F.xxhash64(length, F.left(key, F.length(key) - _BLOCK_DIGITS))
+    length, block = _length_and_block(key)
     blocks = others.where(known(key)).groupBy(length.alias("length"), block.alias("key_block"))
-    blocks = materialize(blocks.agg(F.min(key).alias("least"), F.max(key).alias("greatest")))
-    ranges = blocks.groupBy("length").agg(F.min("least"), F.max("greatest"), F.count("*").alias("blocks")).collect()
-    tests = (F.col(key).between(least, greatest) & (length == size) for size, least, greatest, _ in ranges)
+    blocks = blocks.agg(F.min(key).alias("least"), F.max(key).alias("greatest"))
+    if spread is None:
+        blocks = materialize(blocks)
+        ranges = blocks.groupBy("length").agg(F.min("least"), F.max("greatest"), F.count("*").alias("blocks")).collect()
+        block_count = sum(found.blocks for found in ranges)
+    else:
+        seen, length = spread.get, length % _OBSERVED_RANGES
+        bounds = enumerate(zip(seen["least"], seen["greatest"]))
+        ranges = [(size, least, greatest) for size, (least, greatest) in bounds if least is not None]
+        block_count = seen["blocks"] * _ESTIMATE_MARGIN
+    tests = (F.col(key).between(least, greatest) & (length == size) for size, least, greatest, *_ in ranges)
     in_range = rows.where(reduce(operator.or_, tests, F.lit(False)))
-    if _BYTES_PER_BLOCK * sum(found.blocks for found in ranges) > MAX_BROADCAST_BYTES:
+    if _BYTES_PER_BLOCK * block_count > MAX_BROADCAST_BYTES:
         return in_range
     return in_range.join(F.broadcast(blocks.select("key_block")), block == F.col("key_block"), "left_semi")
 
 
+def observe_spread(rows: DataFrame, key: str) -> tuple[DataFrame, Observation]:
+    """The same rows, and what :func:`within_range_of` must know of their keys, measured while they are written."""
+    length, block = _length_and_block(key)
+    keyed, spread = rows.withColumns({"_range": length % _OBSERVED_RANGES, "_block": block}), Observation()
+    keys_by_range = [F.when(F.col("_range") == number, F.col(key)) for number in range(_OBSERVED_RANGES)]
+    observed = keyed.observe(
+        spread,
+        F.array(*map(F.min, keys_by_range)).alias("least"),
+        F.array(*map(F.max, keys_by_range)).alias("greatest"),
+        F.approx_count_distinct("_block").alias("blocks"),
+    )
+    return observed.select(rows.columns), spread
+
+
+def _length_and_block(key: str) -> tuple[Column, Column]:
+    length = F.least(F.length(key), F.lit(_LONGEST_RANGED_KEY))
+    return length, F.xxhash64(length, F.left(key, F.length(key) - _BLOCK_DIGITS))
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """The memory that one row of these flat columns takes in a hash table."""
     texts = (or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary"))

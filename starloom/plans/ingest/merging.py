@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions.conditions import total
 from starloom.operators.calendar import distinct_dates
 from starloom.operators.duplicates import copies_per_key, keep_one_copy
-from starloom.operators.joins import key_set, lookup, within_range_of
+from starloom.operators.joins import key_set, lookup, observe_spread, within_range_of
 from starloom.plans.ingest.parsing import flatten, parse_lines
 from starloom.plans.ingest.staging import read_dates
 from starloom.sources.scratch import materialize
@@ -28,27 +28,38 @@ def merge_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     rewritten, and all change in one step. Returns the incoming ids, each with its ``merge_action``.
     """
     staging = warehouse.table("staged_events")
-    delivered = materialize(flatten(parse_lines(lines), "line_id"))
+    events, id_spread = observe_spread(flatten(parse_lines(lines), "line_id"), "event_id")
+    # As text, a missing hour has its place in a range too.
+    hour, hours = F.coalesce(F.col("file_hour").cast("string"), F.lit("")), Observation()
+    delivered = materialize(events.observe(hours, F.min(hour).alias("first"), F.max(hour).alias("last")))
     incoming = keep_one_copy(delivered, "event_id", [F.desc("file_hour"), F.desc("line_id")]).drop("line_id")
     incoming_ids = key_set(delivered.select("event_id").distinct())
-    matched = lookup(within_range_of(staging.read(), delivered, "event_id"), incoming_ids, "event_id", "left_semi")
-    matched = materialize(copies_per_key(matched, "event_id", "file_date"))
+    nearby = within_range_of(staging.read(), delivered, "event_id", id_spread)
+    matched = lookup(nearby, incoming_ids, "event_id", "left_semi")
+    in_delivered_hours = hour.between(hours.get["first"], hours.get["last"]).alias("in_delivered_hours")
+    matched = materialize(copies_per_key(matched, "event_id", "file_date", in_delivered_hours))
 
     done_ids = _merged_already(staging, incoming, matched)
-    outdated = key_set(lookup(matched, done_ids, "event_id", "left_anti"))
+    outdated = key_set(lookup(matched, done_ids, "event_id", "left_anti").drop("in_delivered_hours"))
     stale_dates = distinct_dates(outdated, "file_date")
     kept = lookup(read_dates(staging, stale_dates), outdated, "event_id", "left_anti")
     staging.replace_partitions(kept.unionByName(lookup(incoming, done_ids, "event_id", "left_anti")), stale_dates)
     logger.info("The merge rewrote %d staged dates", len(stale_dates))
 
     updated = matched.select("event_id", F.lit("updated").alias("merge_action")).distinct()
-    return incoming.select("event_id").join(updated, "event_id", "left").fillna({"merge_action": "inserted"})
+    return incoming_ids.join(updated, "event_id", "left").fillna({"merge_action": "inserted"})
 
 
 def _merged_already(staging: Table, incoming: DataFrame, matched: DataFrame) -> DataFrame:
-    """The ids whose only staged row equals the incoming one, so that nothing need be written for them."""
-    single = matched.groupBy("event_id").agg(F.min("file_date").alias("file_date"), total("copies").alias("copies"))
-    single = key_set(single.where(F.col("copies") == 1).drop("copies"))
+    """The ids whose only staged row equals the incoming one, so that nothing need be written for them.
+
+    Equal rows come from the same hourly file, so a row from outside the delivered hours is not read for comparison.
+    """
+    single = matched.groupBy("event_id").agg(
+        F.min("file_date").alias("file_date"),
+        ((total("copies") == 1) & F.bool_and("in_delivered_hours")).alias("may_be_equal"),
+    )
+    single = key_set(single.where("may_be_equal").drop("may_be_equal"))
     new, old = (
         lookup(rows, single, single.columns, "left_semi").select(schemas.STAGING_TABLE.names)
         for rows in (incoming, read_dates(staging, distinct_dates(single, "file_date")))

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import joins
-from starloom.operators.joins import key_set, lookup, within_range_of
+from starloom.operators.joins import key_set, lookup, observe_spread, within_range_of
 from starloom.session import local_rows
+from starloom.sources.scratch import materialize
 from tests.support import plan_of, values
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -40,6 +41,19 @@ def test_the_range_of_the_keys_keeps_every_possible_match(spark):
     assert within_range_of(stored, new.limit(0), "id").isEmpty()
 
 
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_a_measured_spread_keeps_every_possible_match_and_the_broadcast_limit(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    keys = [None, "", "7", "7", "é7", "10000", "90000", "1" * 21, "x" * 32, "y" * 40]
+    stored = local_rows(spark, zip([*keys, "8", "10001", "50000", "x" * 35, "z" * 33]), "id string")
+    observed, spread = observe_spread(local_rows(spark, zip(keys), "id string"), "id")
+    new = materialize(observed)
+    near = within_range_of(stored, new, "id", spread)
+    kept = set(values(near, "id"))
+    assert set(keys[1:]) <= kept and kept.isdisjoint([None, "8", "z" * 33])
+    assert ("50000" not in kept) == ("Broadcast" in plan_of(near)) == bool(limit)
+
+
 def test_old_ids_of_mixed_length_are_filtered_out_before_any_shuffle(spark):
     stored = spark.range(100_100).select(F.col("id").cast("string"))
     new = local_rows(spark, zip(["12345", *map(str, range(99_900, 100_300))]), "id string")

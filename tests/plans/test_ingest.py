@@ -4,12 +4,25 @@ import json
 from pathlib import Path
 from unittest import mock
 
+from starloom import schemas
 from starloom.plans.ingest.load_log import clear_dates, record_tries
 from starloom.plans.ingest.loading import LoadReport, load_dates, load_hours, reload_dates
 from starloom.plans.ingest.merging import merge_lines
 from starloom.plans.ingest.profiling import profile_dates
 from starloom.plans.ingest.staging import StagingReport, stage_dates, store_rejects
-from tests.support import at, bag, crash_before_publishing, january, land, rows, values
+from starloom.session import local_rows
+from tests.support import (
+    at,
+    bag,
+    crash_before_publishing,
+    january,
+    land,
+    plan_of,
+    plans_written,
+    rows,
+    scans_of,
+    values,
+)
 
 DAY = (january(1), january(1))
 
@@ -104,6 +117,36 @@ def test_a_merge_moves_updated_events_and_a_second_one_writes_nothing(warehouse,
     assert (warehouse.table("staged_events").version, files_of(warehouse, january(2))) == (version, untouched)
 
 
+def test_a_merge_of_new_files_reads_payloads_only_to_store_them(warehouse, landing):
+    land(landing, "2025-01-01-0", {"id": "a"}, {"id": "b"})
+    stage_dates(warehouse, landing, landing.dates())
+    land(landing, "2025-01-01-1", {"id": "a"}, {"id": "c"}, {"id": "c"})
+    with plans_written() as plans:
+        actions = merge_lines(warehouse, landing.read_lines([at(1)]))
+    assert [plan for plan in plans if scans_of("payload_json", [plan])] == plans[-1:]
+    assert scans_of("key_block", plans) == 0 and "Window" not in plan_of(actions)
+    assert rows(actions) == bag(("a", "updated"), ("c", "inserted"))
+    stored = rows(warehouse.read("staged_events"), "event_id", "file_hour")
+    assert stored == bag(("a", at(1)), ("b", at(0)), ("c", at(1)))
+
+
+def test_odd_lines_are_merged_once_and_no_lines_change_nothing(spark, warehouse):
+    # Made up for the test: a file name without a valid hour, an empty and a repeated id, and lines without an id.
+    odd = [
+        (1, "2025-01-01-x.json.gz", '{"id": "a"}'),
+        (2, "2025-01-02-3.json.gz", '{"id": ""}'),
+        (3, "2025-01-02-3.json.gz", '{"id": ""}'),
+        (4, "2025-01-02-3.json.gz", '{"id": null}'),
+        (5, "2025-01-02-3.json.gz", None),
+    ]
+    lines = local_rows(spark, odd, schemas.RAW_LINES)
+    assert rows(merge_lines(warehouse, lines)) == bag(("a", "inserted"), ("", "inserted"))
+    assert rows(merge_lines(warehouse, lines)) == bag(("a", "updated"), ("", "updated"))
+    assert merge_lines(warehouse, lines.limit(0)).isEmpty()
+    staging = warehouse.table("staged_events")
+    assert (staging.version, rows(staging.read(), "event_id", "file_hour")) == (1, bag(("a", None), ("", at(27))))
+
+
 def test_rejects_are_counted_and_not_doubled(warehouse, landing):
     land(landing, "2025-01-01-0", {"id": "a"}, {}, "broken", "broken")
     for _ in range(2):

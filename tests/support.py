@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import re
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
@@ -11,6 +12,7 @@ from unittest import mock
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starloom import schemas
 from starloom.functions.times import END_OF_TIME
@@ -83,6 +85,24 @@ def plan_of(frame):
     return text.getvalue()
 
 
+@contextmanager
+def plans_written():
+    """Collect the physical plan of everything that the enclosed job writes, intermediate results included."""
+    plans, begin = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        plans.append(plan_of(frame))
+        begin(writer, frame)
+
+    with mock.patch.object(DataFrameWriter, "__init__", record):
+        yield plans
+
+
+def scans_of(column, plans):
+    """How many file scans in these plans read the column."""
+    return sum(len(re.findall(rf"ReadSchema: .*[<,]{column}:", plan)) for plan in plans)
+
+
 def components_of(edges):
     """The sets of nodes that paths connect."""
     groups = set()
