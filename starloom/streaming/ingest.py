@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom import schemas
 from starloom.functions.conditions import total
 from starloom.operators.duplicates import keep_one_copy
-from starloom.operators.joins import key_set, lookup, within_range_of
+from starloom.operators.joins import key_set, lookup, observe_spread, within_range_of
 from starloom.plans.ingest.parsing import flatten, parse_lines
 from starloom.session import local_rows
 from starloom.sources.landing import LandingZone
@@ -32,8 +32,9 @@ def drop_redeliveries(warehouse: Warehouse, events: DataFrame, every: str | None
     """
 
     def write(unique: Table, batch_events: DataFrame, batch: BatchId) -> None:
-        delivered, rows_read = materialize_counted(batch_events)
-        nearby = key_set(within_range_of(unique.read(), delivered, "event_id").select("event_id"))
+        observed, id_spread = observe_spread(batch_events, "event_id")
+        delivered, rows_read = materialize_counted(observed)
+        nearby = key_set(within_range_of(unique.read(), delivered, "event_id", id_spread).select("event_id"))
         first_copies = keep_one_copy(delivered, "event_id", list(map(F.asc_nulls_last, ("file_date", "created_at"))))
         build = unique.build(lookup(first_copies, nearby, "event_id", "left_anti"))
         counts = warehouse.table("dedup_counts")

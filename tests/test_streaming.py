@@ -18,9 +18,11 @@ from tests.support import (
     damage,
     january,
     land,
+    plans_written,
     repo_versions,
     rows,
     run_sql,
+    scans_of,
     staged,
     values,
 )
@@ -88,6 +90,28 @@ def test_late_redeliveries_are_dropped_and_all_counted(spark, warehouse, feed, l
     assert rows(warehouse.read("unique_events"), "event_id", "created_at") == bag(("a", at(9000)), ("b", at(-9000)))
 
 
+def test_a_batch_is_not_read_again_for_the_ranges_of_its_ids(feed):
+    with plans_written() as first:
+        feed(ingest.drop_redeliveries, {"event_id": "a"})
+    with plans_written() as second:
+        feed(ingest.drop_redeliveries, {"event_id": "a"}, {"event_id": "b"})
+    # Choosing new events scans the batch three times and two key sets twice each. Once ids are stored, they and the
+    # batch are also scanned for the comparison.
+    assert (scans_of("event_id", first), scans_of("event_id", second), scans_of("key_block", second)) == (7, 9, 0)
+
+
+def test_odd_ids_are_compared_as_text_and_an_empty_batch_changes_nothing(spark, warehouse, feed, tmp_path):
+    ids = ["", " 7", "07", "7", "7" * 17, "7" * 40, "é"]
+    events = [{"event_id": event_id} for event_id in [*ids, *ids, None]]
+    feed(ingest.drop_redeliveries, *events, event_type="first")
+    staged(spark, []).write.parquet(f"{tmp_path}/feed/empty")
+    feed(ingest.drop_redeliveries)
+    feed(ingest.drop_redeliveries, *events, event_type="again")
+    kept = rows(warehouse.read("unique_events"), "event_id", "event_type")
+    assert kept == bag(*((event_id, "first") for event_id in [*ids, None]), (None, "again"))
+    assert rows(warehouse.read("dedup_counts")) == bag((3, 30, 9))
+
+
 def test_a_deduplicated_snapshot_has_one_input_row_per_id(spark, odd_snapshot):
     events, unique = read_table(spark, odd_snapshot, "staged_events"), queries.stream_dedup_events(spark, odd_snapshot)
     assert values(unique, "event_id") == sorted(set(values(events, "event_id")))
